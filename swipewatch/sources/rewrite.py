@@ -1,0 +1,73 @@
+"""Changing rows of a Parquet table in place, so that a stop at any point loses nothing.
+
+Spark's overwrite drops a folder's old files before the new ones are in place. So the new contents
+are first saved in full under the table's ``_rewrites`` folder, and the overwrite is done from that
+copy, as often as it takes. One job at a time may rewrite a table.
+"""
+
+from collections.abc import Sequence
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from swipewatch.sources.files import Files
+from swipewatch.sources.parquet import ParquetTable, no_rows, write_folders
+
+# Rows that carry this column are written to one file per folder and value.
+FILE_NO = "file_no"
+
+
+def replace_partitions(table: ParquetTable, rows: DataFrame) -> None:
+    """Make ``rows`` the whole contents of the folders that they fall in; others stay untouched.
+
+    The rows may be read from the table itself, after ``finish_interrupted``.
+    """
+    if not table.partition_by:
+        raise ValueError(f"{table.path} has no partition folders to replace")
+    files = Files(rows.sparkSession, table.path)
+    copy = f"{table.path}/_rewrites/{uuid4().hex}"
+    rows.write.parquet(copy)
+    files.write_text(f"{copy}.pending", "")
+    _overwrite_from(rows.sparkSession, table, copy)
+    files.remove_own(f"{copy}.pending")
+    files.remove_own(copy)
+
+
+def clear_partition(spark: SparkSession, table: ParquetTable, folder: str) -> None:
+    """Overwrite one partition folder with no rows, which ``replace_partitions`` cannot express."""
+    nothing = no_rows(spark, table.schema).drop(*table.partition_by)
+    nothing.write.mode("overwrite").parquet(f"{table.path}/{folder}")
+
+
+def finish_interrupted(spark: SparkSession, table: ParquetTable) -> None:
+    """Complete a rewrite that an earlier run saved but did not see through. Its copy is kept."""
+    files = Files(spark, table.path)
+    for marker in files.glob(f"{table.path}/_rewrites/*.pending"):
+        copy = marker.removesuffix(".pending")
+        _overwrite_from(spark, table, copy)
+        files.move(marker, f"{copy}.finished")
+
+
+def _overwrite_from(spark: SparkSession, table: ParquetTable, copy: str) -> None:
+    rows = spark.read.parquet(copy)
+    if FILE_NO in rows.columns:
+        rows = rows.repartition(*table.partition_by, FILE_NO).drop(FILE_NO)
+    else:
+        rows = rows.hint("rebalance", *table.partition_by)
+    write_folders(rows, table.path, table.partition_by, "overwrite", scope="dynamic")
+
+
+def upsert(table: ParquetTable, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Insert the rows, replacing stored rows with equal keys. The keys must decide the folder."""
+    spark = rows.sparkSession
+    finish_interrupted(spark, table)
+    key = F.struct(*keys).alias("_key")
+    kept = (
+        table.read_files(spark)
+        .join(rows.select(*table.partition_by).distinct(), list(table.partition_by), "semi")
+        .select("*", key)
+        .join(rows.select(key), "_key", "anti")
+        .drop("_key")
+    )
+    replace_partitions(table, rows.unionByName(kept))
