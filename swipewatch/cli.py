@@ -1,0 +1,197 @@
+"""The command line. Each command is a function below; its parameters are the command's options."""
+
+import argparse
+import inspect
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from swipewatch.jobs import alerts as alert_jobs
+from swipewatch.jobs import messages as message_jobs
+from swipewatch.jobs import metrics as metric_jobs
+from swipewatch.jobs import reports as report_jobs
+from swipewatch.jobs import warehouse as warehouse_jobs
+from swipewatch.operators import alert_reports, topic_audit
+from swipewatch.plans import named_queries
+from swipewatch.policy import DELIVERY_INTERVAL, HIGH_SPEND_THRESHOLD
+from swipewatch.schemas import ALERT, ARRIVAL
+from swipewatch.session import build_session
+from swipewatch.sources import stores
+from swipewatch.sources.parquet import ParquetTable
+from swipewatch.sources.scratch import clear_scratch
+from swipewatch.sources.topic import read_messages
+from swipewatch.streaming.monitor import MonitorLocations, monitor_job
+
+
+def monitor(
+    spark: SparkSession,
+    source: str,
+    alerts: str,
+    refused_alerts: str,
+    warehouse: str,
+    metrics: str,
+    checkpoint: str,
+    threshold: float = HIGH_SPEND_THRESHOLD,
+    every_seconds: float = DELIVERY_INTERVAL.total_seconds(),
+    once: bool = False,
+) -> None:
+    """Stream the topic into alerts, warehouse and metrics; with --once, only what waits now."""
+    at = MonitorLocations(source, alerts, refused_alerts, warehouse, metrics, checkpoint)
+    job = monitor_job(spark, at, threshold)
+    if once:
+        job.drain()
+    else:
+        job.run(timedelta(seconds=every_seconds))
+
+
+def reports(
+    spark: SparkSession,
+    metrics: str,
+    warehouse: str,
+    alerts: str,
+    output: str,
+    as_of: datetime | None = None,
+    grace_minutes: float = 0,
+) -> None:
+    """Write the reconciliation and the category report, and print their paths."""
+    at = report_jobs.ReportLocations(metrics, warehouse, alerts, output)
+    grace = timedelta(minutes=grace_minutes)
+    print(*report_jobs.run_reports(spark, at, as_of or datetime.now(UTC), grace), sep="\n")
+
+
+def peek(spark: SparkSession, source: str, count: int = 5) -> None:
+    """Show the first messages of the topic."""
+    topic_audit.peek(read_messages(spark, source), count).show(count, truncate=False)
+
+
+def status(spark: SparkSession, alerts: str) -> None:
+    """Show the number of alerts per rule and the five latest."""
+    stored = stores.alert_table(alerts).read(spark)
+    alert_reports.by_type(stored).show(truncate=False)
+    alert_reports.latest(stored).show(truncate=False)
+
+
+def quarantine(spark: SparkSession, source: str, output: str) -> None:
+    """Write the topic's incomplete and unreadable messages, with the reason."""
+    message_jobs.quarantine(read_messages(spark, source), output)
+
+
+def rebuild_alerts(spark: SparkSession, feed: str, alerts: str, refused_alerts: str) -> None:
+    """Replace a Parquet alert table by what both rules find in the typed feed."""
+    refused = stores.refused_alert_table(refused_alerts)
+    alert_jobs.rebuild(_read_feed(spark, feed), ParquetTable(alerts, ALERT), refused)
+
+
+def merge_alerts(spark: SparkSession, feed: str, alerts: str, refused_alerts: str) -> None:
+    """Add the typed feed's alerts that the alert table lacks."""
+    refused = stores.refused_alert_table(refused_alerts)
+    alert_jobs.merge(_read_feed(spark, feed), stores.alert_table(alerts), refused)
+
+
+def clean_alerts(spark: SparkSession, alerts: str, output: str) -> None:
+    """Write the alert table without its replays."""
+    alert_jobs.remove_replays(spark, stores.alert_table(alerts), output)
+
+
+def load_alerts(spark: SparkSession, alerts: str, database: str) -> None:
+    """Copy the alerts that the database at this JDBC URL lacks."""
+    stores.alert_database(database).append(stores.alert_table(alerts).read(spark))
+
+
+def upsert_metrics(spark: SparkSession, feed: str, output: str) -> None:
+    """Recompute the typed feed's six-hour totals into a table with one row per window."""
+    table = metric_jobs.current_metrics_table(output)
+    metric_jobs.upsert_totals(_read_feed(spark, feed), table, datetime.now(UTC))
+
+
+def backfill(spark: SparkSession, feed: str, warehouse: str) -> None:
+    """Add the typed feed's valid transactions that the warehouse lacks."""
+    warehouse_jobs.backfill(_read_feed(spark, feed), stores.warehouse_table(warehouse))
+
+
+def purge(spark: SparkSession, alerts: str, warehouse: str, before: datetime | None = None) -> None:
+    """Delete alerted transactions from the warehouse."""
+    alerted = stores.alert_table(alerts).read(spark)
+    warehouse_jobs.purge(alerted, stores.warehouse_table(warehouse), before)
+
+
+def compact(spark: SparkSession, warehouse: str, before: datetime | None = None) -> None:
+    """Merge the small files in the warehouse's hours."""
+    warehouse_jobs.compact(spark, stores.warehouse_table(warehouse), before)
+
+
+def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
+    """Run a named query on a data folder; show its first rows or write all to a new folder."""
+    result = named_queries()[name](spark, data)
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=False)
+
+
+def _read_feed(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(ARRIVAL).parquet(path)
+
+
+_COMMANDS = (
+    monitor,
+    reports,
+    peek,
+    status,
+    quarantine,
+    rebuild_alerts,
+    merge_alerts,
+    clean_alerts,
+    load_alerts,
+    upsert_metrics,
+    backfill,
+    purge,
+    compact,
+    query,
+)
+
+
+def _text(value: str) -> str:
+    if not value.strip():
+        raise argparse.ArgumentTypeError("must not be empty")
+    return value
+
+
+_CONVERTERS = {int: int, float: float, datetime | None: datetime.fromisoformat}
+
+
+def _add_options(parser: argparse.ArgumentParser, command: Callable[..., None]) -> None:
+    _, *parameters = inspect.signature(command).parameters.values()
+    for parameter in parameters:
+        option = f"--{parameter.name.replace('_', '-')}"
+        convert = _CONVERTERS.get(parameter.annotation, _text)
+        if parameter.name == "name":
+            parser.add_argument("name", choices=sorted(named_queries()), metavar="NAME")
+        elif parameter.annotation is bool:
+            parser.add_argument(option, action="store_true")
+        elif parameter.default is parameter.empty:
+            parser.add_argument(option, type=convert, required=True)
+        else:
+            parser.add_argument(option, type=convert, default=parameter.default)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="swipewatch", description="Card-transaction monitoring.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for command in _COMMANDS:
+        name, summary = command.__name__.replace("_", "-"), command.__doc__
+        subparser = commands.add_parser(name, help=summary, description=summary)
+        subparser.set_defaults(command=command)
+        _add_options(subparser, command)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    options = vars(_parser().parse_args(argv))
+    command = options.pop("command")
+    spark = build_session(f"swipewatch {command.__name__}")
+    try:
+        command(spark, **options)
+    finally:
+        clear_scratch(spark)

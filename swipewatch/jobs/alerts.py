@@ -1,12 +1,13 @@
 """Building, extending and cleaning the alert table in batch."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.operators import alerts
 from swipewatch.operators.dedupe import first_alerts, first_arrivals
 from swipewatch.policy import HIGH_SPEND_THRESHOLD
 from swipewatch.schemas import ALERT, ALERT_KEY
+from swipewatch.sources.files import Files
 from swipewatch.sources.parquet import ParquetTable
 from swipewatch.sources.scratch import materialize
 from swipewatch.sources.stores import Table
@@ -50,8 +51,12 @@ def merge(
     return last_id + 1
 
 
-def remove_replays(stored: DataFrame, path: str) -> ParquetTable:
-    """Write the alerts without their replays to a new table; ``removed_count`` counts each one's."""
+def remove_replays(spark: SparkSession, table: Table, path: str) -> ParquetTable:
+    """Write the alerts without their replays to another table; ``removed_count`` counts them."""
+    if isinstance(table, ParquetTable):
+        source, target = (Files(spark, at).absolute(at) for at in (table.path, path))
+        if source == target:
+            raise ValueError("the cleaned table must not replace the one that it is read from")
     cleaned = ParquetTable(path, f"{ALERT}, removed_count bigint")
-    cleaned.overwrite(first_alerts(stored))
+    cleaned.overwrite(first_alerts(table.read(spark)))
     return cleaned

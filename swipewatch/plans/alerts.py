@@ -12,7 +12,7 @@ from swipewatch.plans.sql_parts import ALERTS, FEED_TXNS, FIELDS, FIRST_ALERTS,
 from swipewatch.schemas import ALERT_KEY
 from swipewatch.sources import stores
 from swipewatch.sources.scratch import scratch_folder
-from swipewatch.sources.tables import read_table
+from swipewatch.sources.tables import read_table, table_path
 
 DATABASE_URL_SETTING = "spark.swipewatch.jdbc.url"
 
@@ -54,8 +54,9 @@ SELECT txn_id, fraud_type, 1, amount, true FROM raised ANTI JOIN alerts USING (t
 
 def alerts_replay_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the alert table without the repeats that replayed writes left in it, and return it."""
-    stored = read_table(spark, data_dir, "fraud_alerts")
-    return alert_jobs.remove_replays(stored, scratch_folder(spark, "cleaned-alerts")).read(spark)
+    stored = stores.alert_table(table_path(data_dir, "fraud_alerts"))
+    cleaned = alert_jobs.remove_replays(spark, stored, scratch_folder(spark, "cleaned-alerts"))
+    return cleaned.read(spark)
 
 
 ALERTS_REPLAY_CLEANUP_SQL = f"""

@@ -10,6 +10,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has row-group statistics, so time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A stream builds its plans anew for each delivery; recording call sites doubles that cost.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

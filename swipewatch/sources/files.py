@@ -27,6 +27,14 @@ class Files:
         matches = self._fs.globStatus(self._path(pattern)) or []
         return sorted(match.getPath().toString() for match in matches)
 
+    def names_in(self, path: str) -> list[str]:
+        """The names in a folder, a file's own name, or none if the path does not exist."""
+        entries = self._fs.listStatus(self._path(path)) if self.exists(path) else []
+        return [entry.getPath().getName() for entry in entries]
+
+    def absolute(self, path: str) -> str:
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 

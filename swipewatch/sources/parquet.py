@@ -66,6 +66,12 @@ class ParquetTable:
         return reader.option("basePath", self.path).parquet(*folders)
 
     def overwrite(self, rows: DataFrame) -> None:
+        """Replace the table's rows. A folder that holds anything but such a table is refused."""
+        files = Files(rows.sparkSession, self.path)
+        own = ("part-", "delivery-", "_", *[f"{column}=" for column in self.partition_by[:1]])
+        foreign = [name for name in files.names_in(self.path) if not name.startswith(own)]
+        if foreign:
+            raise ValueError(f"not replacing {self.path}: {foreign[0]} is not part of the table")
         self._write(rows, self.path, "overwrite")
 
     def append(self, rows: DataFrame) -> None:

@@ -26,11 +26,9 @@ class Locations:
             raise ValueError(f"these settings must not be empty: {', '.join(empty)}")
 
 
-def alert_table(location: str) -> Table:
-    if not location.startswith("jdbc:"):
-        return ParquetTable(location, schemas.ALERT)
+def alert_database(url: str) -> DatabaseTable:
     return DatabaseTable(
-        location,
+        url,
         "fraud_alerts",
         schemas.ALERT,
         key="alert_id",
@@ -39,12 +37,18 @@ def alert_table(location: str) -> Table:
     )
 
 
+def alert_table(location: str) -> Table:
+    if location.startswith("jdbc:"):
+        return alert_database(location)
+    return ParquetTable(location, schemas.ALERT)
+
+
 def metrics_table(location: str) -> Table:
-    if not location.startswith("jdbc:"):
-        return ParquetTable(location, schemas.METRIC)
-    return DatabaseTable(
-        location, "ingress_metrics", schemas.METRIC, key="metric_id", indexed=("window_start",)
-    )
+    if location.startswith("jdbc:"):
+        return DatabaseTable(
+            location, "ingress_metrics", schemas.METRIC, key="metric_id", indexed=("window_start",)
+        )
+    return ParquetTable(location, schemas.METRIC)
 
 
 def refused_alert_table(path: str) -> ParquetTable:
