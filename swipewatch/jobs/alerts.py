@@ -35,19 +35,25 @@ def _not_in(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     return candidates.join(keys, same_alert, "anti")
 
 
+def _append_any(table: Table, rows: DataFrame) -> None:
+    # A load that has to start over must offer the same rows under the same ids.
+    settled = materialize(rows)
+    if not settled.isEmpty():
+        table.append(settled)
+
+
 def merge(
     feed: DataFrame, table: Table, quarantine: ParquetTable, threshold: float = HIGH_SPEND_THRESHOLD
 ) -> int:
     """Add the feed's alerts that are not stored yet. Their ids start at the returned number."""
     spark = feed.sparkSession
     candidates = _candidates(feed, threshold)
-    quarantine.append(_not_in(alerts.refused(candidates), quarantine.read(spark)))
+    _append_any(quarantine, _not_in(alerts.refused(candidates), quarantine.read(spark)))
 
     stored = table.read(spark)
     (last_id,) = stored.agg(F.coalesce(F.max("alert_id"), F.lit(0))).first()
     fresh = alerts.accepted(_not_in(candidates, stored), last_id + 1, F.current_timestamp())
-    # A load that has to start over must offer the same rows under the same ids.
-    table.append(materialize(fresh))
+    _append_any(table, fresh)
     return last_id + 1
 
 

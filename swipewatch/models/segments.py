@@ -37,5 +37,7 @@ def segment_users(txns: DataFrame, segments: int = 5, seed: int = 1) -> DataFram
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="raw").transform(users)
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(vectors)
     points = scaler.transform(vectors)
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(points)
-    return model.transform(points).select(*users.columns, "segment")
+    # Unlike the block solver, this one copes with fewer distinct users than segments.
+    k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, solver="row")
+    segment = F.col("prediction").alias("segment")
+    return k_means.fit(points).transform(points).select(*users.columns, segment)
