@@ -1,27 +1,42 @@
-"""The command line. Each command is a function below; its parameters are the command's options."""
+"""What each command does. The functions' docstrings are the commands' help."""
 
-import argparse
 import inspect
-from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from swipewatch.functions import utc
 from swipewatch.jobs import alerts as alert_jobs
+from swipewatch.jobs import compaction
 from swipewatch.jobs import messages as message_jobs
 from swipewatch.jobs import metrics as metric_jobs
 from swipewatch.jobs import reports as report_jobs
 from swipewatch.jobs import warehouse as warehouse_jobs
+from swipewatch.models import fraud_score
 from swipewatch.operators import alert_reports, topic_audit
 from swipewatch.plans import named_queries
 from swipewatch.policy import DELIVERY_INTERVAL, HIGH_SPEND_THRESHOLD
-from swipewatch.schemas import ALERT, ARRIVAL
-from swipewatch.session import build_session
+from swipewatch.schemas import ARRIVAL, REVIEW
 from swipewatch.sources import stores
 from swipewatch.sources.parquet import ParquetTable
-from swipewatch.sources.scratch import clear_scratch
-from swipewatch.sources.topic import read_messages
+from swipewatch.sources.tables import stream_parquet
+from swipewatch.sources.topic import read_messages, stream_messages
+from swipewatch.streaming import totals, travel
+from swipewatch.streaming.intake import topic_job
 from swipewatch.streaming.monitor import MonitorLocations, monitor_job
+from swipewatch.streaming.runtime import StreamJob
+
+
+def _run(job: StreamJob, every: timedelta, once: bool) -> None:
+    if once:
+        job.drain()
+    else:
+        job.run(every)
+
+
+def _read_feed(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(ARRIVAL).parquet(path)
 
 
 def monitor(
@@ -33,16 +48,13 @@ def monitor(
     metrics: str,
     checkpoint: str,
     threshold: float = HIGH_SPEND_THRESHOLD,
-    every_seconds: float = DELIVERY_INTERVAL.total_seconds(),
+    id_memory: timedelta | None = None,
+    every: timedelta = DELIVERY_INTERVAL,
     once: bool = False,
 ) -> None:
-    """Stream the topic into alerts, warehouse and metrics; with --once, only what waits now."""
+    """Stream the topic into fraud alerts, the warehouse and six-hour ingress metrics."""
     at = MonitorLocations(source, alerts, refused_alerts, warehouse, metrics, checkpoint)
-    job = monitor_job(spark, at, threshold)
-    if once:
-        job.drain()
-    else:
-        job.run(timedelta(seconds=every_seconds))
+    _run(monitor_job(spark, at, threshold, id_memory), every, once)
 
 
 def reports(
@@ -52,24 +64,52 @@ def reports(
     alerts: str,
     output: str,
     as_of: datetime | None = None,
-    grace_minutes: float = 0,
+    grace: timedelta = timedelta(),
 ) -> None:
     """Write the reconciliation and the category report, and print their paths."""
     at = report_jobs.ReportLocations(metrics, warehouse, alerts, output)
-    grace = timedelta(minutes=grace_minutes)
     print(*report_jobs.run_reports(spark, at, as_of or datetime.now(UTC), grace), sep="\n")
 
 
+def live_balance(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    id_memory: timedelta | None = None,
+    every: timedelta = DELIVERY_INTERVAL,
+    once: bool = False,
+) -> None:
+    """Keep a table of ingress against validated totals current, open windows included."""
+    balance = totals.live_balance_output(spark, totals.live_balance_table(output), checkpoint)
+    job = topic_job(stream_messages(spark, source), checkpoint, balance, id_memory=id_memory)
+    _run(job, every, once)
+
+
+def watch_travel(
+    spark: SparkSession,
+    feed: str,
+    output: str,
+    checkpoint: str,
+    every: timedelta = DELIVERY_INTERVAL,
+    once: bool = False,
+) -> None:
+    """Stream the typed feed and list travel also across deliveries and window edges."""
+    matches = ParquetTable(output, travel.MATCH)
+    job = travel.partners_job(stream_parquet(spark, feed, ARRIVAL), matches, checkpoint)
+    _run(job, every, once)
+
+
 def peek(spark: SparkSession, source: str, count: int = 5) -> None:
     """Show the first messages of the topic."""
     topic_audit.peek(read_messages(spark, source), count).show(count, truncate=False)
 
 
-def status(spark: SparkSession, alerts: str) -> None:
-    """Show the number of alerts per rule and the five latest."""
+def status(spark: SparkSession, alerts: str, count: int = 5) -> None:
+    """Show the number of alerts per rule, and the latest ones."""
     stored = stores.alert_table(alerts).read(spark)
     alert_reports.by_type(stored).show(truncate=False)
-    alert_reports.latest(stored).show(truncate=False)
+    alert_reports.latest(stored, count).show(count, truncate=False)
 
 
 def quarantine(spark: SparkSession, source: str, output: str) -> None:
@@ -77,28 +117,45 @@ def quarantine(spark: SparkSession, source: str, output: str) -> None:
     message_jobs.quarantine(read_messages(spark, source), output)
 
 
-def rebuild_alerts(spark: SparkSession, feed: str, alerts: str, refused_alerts: str) -> None:
+def rebuild_alerts(
+    spark: SparkSession,
+    feed: str,
+    output: str,
+    refused_alerts: str,
+    threshold: float = HIGH_SPEND_THRESHOLD,
+) -> None:
     """Replace a Parquet alert table by what both rules find in the typed feed."""
     refused = stores.refused_alert_table(refused_alerts)
-    alert_jobs.rebuild(_read_feed(spark, feed), ParquetTable(alerts, ALERT), refused)
+    alert_jobs.rebuild(_read_feed(spark, feed), stores.alert_files(output), refused, threshold)
 
 
-def merge_alerts(spark: SparkSession, feed: str, alerts: str, refused_alerts: str) -> None:
+def merge_alerts(
+    spark: SparkSession,
+    feed: str,
+    alerts: str,
+    refused_alerts: str,
+    threshold: float = HIGH_SPEND_THRESHOLD,
+) -> None:
     """Add the typed feed's alerts that the alert table lacks."""
     refused = stores.refused_alert_table(refused_alerts)
-    alert_jobs.merge(_read_feed(spark, feed), stores.alert_table(alerts), refused)
+    alert_jobs.merge(_read_feed(spark, feed), stores.alert_table(alerts), refused, threshold)
 
 
 def clean_alerts(spark: SparkSession, alerts: str, output: str) -> None:
-    """Write the alert table without its replays."""
+    """Write the alert table without its replays. The output may be the table's own folder."""
     alert_jobs.remove_replays(spark, stores.alert_table(alerts), output)
 
 
 def load_alerts(spark: SparkSession, alerts: str, database: str) -> None:
-    """Copy the alerts that the database at this JDBC URL lacks."""
+    """Copy the alerts that a database lacks into it."""
     stores.alert_database(database).append(stores.alert_table(alerts).read(spark))
 
 
+def compact_alerts(spark: SparkSession, alerts: str, before: datetime | None = None) -> None:
+    """Merge the small files in the days of a Parquet alert table."""
+    compaction.compact(spark, stores.alert_files(alerts), before)
+
+
 def upsert_metrics(spark: SparkSession, feed: str, output: str) -> None:
     """Recompute the typed feed's six-hour totals into a table with one row per window."""
     table = metric_jobs.current_metrics_table(output)
@@ -111,14 +168,34 @@ def backfill(spark: SparkSession, feed: str, warehouse: str) -> None:
 
 
 def purge(spark: SparkSession, alerts: str, warehouse: str, before: datetime | None = None) -> None:
-    """Delete alerted transactions from the warehouse."""
+    """Take alerted transactions out of the warehouse."""
     alerted = stores.alert_table(alerts).read(spark)
     warehouse_jobs.purge(alerted, stores.warehouse_table(warehouse), before)
 
 
 def compact(spark: SparkSession, warehouse: str, before: datetime | None = None) -> None:
     """Merge the small files in the warehouse's hours."""
-    warehouse_jobs.compact(spark, stores.warehouse_table(warehouse), before)
+    compaction.compact(spark, stores.warehouse_table(warehouse), before)
+
+
+def train(spark: SparkSession, feed: str, reviews: str, model: str, cutoff: datetime) -> None:
+    """Learn a fraud score from the verdicts, and save the model in a new folder."""
+    history = fraud_score.with_history(_read_feed(spark, feed))
+    if not fraud_score.train(history, spark.read.schema(REVIEW).parquet(reviews), cutoff, model):
+        raise SystemExit("no model was fitted: there is no verdict from before the cutoff")
+
+
+def score(spark: SparkSession, feed: str, model: str, since: datetime, output: str) -> None:
+    """Score the typed feed's recent transactions with a saved model, into a new folder."""
+    history = fraud_score.with_history(_read_feed(spark, feed))
+    recent = history.where(F.col("event_time") >= utc.instant(since))
+    fraud_score.score(recent, model).write.parquet(output)
+
+
+def queries(spark: SparkSession) -> None:
+    """List the named queries."""
+    for name, function in sorted(named_queries().items()):
+        print(f"{name:34}{inspect.getdoc(function).splitlines()[0]}")
 
 
 def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
@@ -130,13 +207,11 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None)
         result.show(truncate=False)
 
 
-def _read_feed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(ARRIVAL).parquet(path)
-
-
-_COMMANDS = (
+COMMANDS = (
     monitor,
     reports,
+    live_balance,
+    watch_travel,
     peek,
     status,
     quarantine,
@@ -144,54 +219,13 @@ _COMMANDS = (
     merge_alerts,
     clean_alerts,
     load_alerts,
+    compact_alerts,
     upsert_metrics,
     backfill,
     purge,
     compact,
+    train,
+    score,
+    queries,
     query,
 )
-
-
-def _text(value: str) -> str:
-    if not value.strip():
-        raise argparse.ArgumentTypeError("must not be empty")
-    return value
-
-
-_CONVERTERS = {int: int, float: float, datetime | None: datetime.fromisoformat}
-
-
-def _add_options(parser: argparse.ArgumentParser, command: Callable[..., None]) -> None:
-    _, *parameters = inspect.signature(command).parameters.values()
-    for parameter in parameters:
-        option = f"--{parameter.name.replace('_', '-')}"
-        convert = _CONVERTERS.get(parameter.annotation, _text)
-        if parameter.name == "name":
-            parser.add_argument("name", choices=sorted(named_queries()), metavar="NAME")
-        elif parameter.annotation is bool:
-            parser.add_argument(option, action="store_true")
-        elif parameter.default is parameter.empty:
-            parser.add_argument(option, type=convert, required=True)
-        else:
-            parser.add_argument(option, type=convert, default=parameter.default)
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="swipewatch", description="Card-transaction monitoring.")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in _COMMANDS:
-        name, summary = command.__name__.replace("_", "-"), command.__doc__
-        subparser = commands.add_parser(name, help=summary, description=summary)
-        subparser.set_defaults(command=command)
-        _add_options(subparser, command)
-    return parser
-
-
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(argv))
-    command = options.pop("command")
-    spark = build_session(f"swipewatch {command.__name__}")
-    try:
-        command(spark, **options)
-    finally:
-        clear_scratch(spark)

@@ -7,10 +7,9 @@ from swipewatch.operators import alerts
 from swipewatch.operators.dedupe import first_alerts, first_arrivals
 from swipewatch.policy import HIGH_SPEND_THRESHOLD
 from swipewatch.schemas import ALERT, ALERT_KEY
-from swipewatch.sources.files import Files
 from swipewatch.sources.parquet import ParquetTable
 from swipewatch.sources.scratch import materialize
-from swipewatch.sources.stores import Table
+from swipewatch.sources.stores import DailyTable, Table
 
 
 def _candidates(feed: DataFrame, threshold: float) -> DataFrame:
@@ -58,11 +57,12 @@ def merge(
 
 
 def remove_replays(spark: SparkSession, table: Table, path: str) -> ParquetTable:
-    """Write the alerts without their replays to another table; ``removed_count`` counts them."""
-    if isinstance(table, ParquetTable):
-        source, target = (Files(spark, at).absolute(at) for at in (table.path, path))
-        if source == target:
-            raise ValueError("the cleaned table must not replace the one that it is read from")
-    cleaned = ParquetTable(path, f"{ALERT}, removed_count bigint")
+    """Write the alerts without their replays to ``path``, which may be the table's own.
+
+    Of the rows for one transaction and rule, the first raised stays; ``removed_count`` counts the
+    others.
+    """
+    cleaned = DailyTable(path, f"{ALERT}, removed_count bigint")
+    cleaned.finish_interrupted(spark)
     cleaned.overwrite(first_alerts(table.read(spark)))
     return cleaned

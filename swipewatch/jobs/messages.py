@@ -10,7 +10,7 @@ _QUARANTINED = f"{MESSAGE}, reason string, missing_fields string, payload_bytes
 
 
 def quarantine(messages: DataFrame, path: str) -> ParquetTable:
-    """Write the failing messages with their original bytes and the reason; a rerun replaces them."""
+    """Write the failing messages with their bytes and the reason; a rerun replaces them."""
     table = ParquetTable(path, _QUARANTINED)
     table.overwrite(failures(messages))
     return table

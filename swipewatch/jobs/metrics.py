@@ -9,7 +9,7 @@ from swipewatch.functions import utc
 from swipewatch.operators import ingress
 from swipewatch.operators.dedupe import first_arrivals
 from swipewatch.schemas import WINDOW_BOUNDS
-from swipewatch.sources import rewrite
+from swipewatch.sources.keyed import KeyedTable
 from swipewatch.sources.parquet import ParquetTable
 from swipewatch.sources.scratch import materialize
 
@@ -19,26 +19,25 @@ _CURRENT_METRIC = (
 )
 
 
-def current_metrics_table(path: str) -> ParquetTable:
-    """``origin`` tells how a row got there: kept from the stream's metrics, inserted or replaced."""
-    return ParquetTable(path, _CURRENT_METRIC, ("month",))
+def current_metrics_table(path: str) -> KeyedTable:
+    """``origin`` tells how a row got there: kept from the stream, inserted or replaced."""
+    return KeyedTable(ParquetTable(path, _CURRENT_METRIC, ("month",)), WINDOW_BOUNDS)
 
 
-def initialize(metrics: DataFrame, table: ParquetTable) -> None:
+def initialize(metrics: DataFrame, table: KeyedTable) -> None:
     """Fill the table with the current row of each window of the append-only metrics."""
     current = ingress.current(metrics).drop("metric_id", "version_count")
     table.overwrite(current.select("*", F.lit("kept").alias("origin"), ingress.month()))
 
 
-def upsert_totals(feed: DataFrame, table: ParquetTable, now: datetime) -> None:
-    """Recompute the totals of the feed's windows; they replace stored totals and never add to them."""
-    spark = feed.sparkSession
-    rewrite.finish_interrupted(spark, table)
-    known = table.read(spark).select(*WINDOW_BOUNDS, F.lit("replaced").alias("origin"))
+def upsert_totals(feed: DataFrame, table: KeyedTable, now: datetime) -> None:
+    """Recompute the totals of the feed's windows. They replace stored ones, never add to them."""
+    stored = table.read_for_update(feed.sparkSession)
+    known = stored.select(*WINDOW_BOUNDS, F.lit("replaced").alias("origin"))
     fresh = (
         ingress.totals(first_arrivals(feed, ["event_time", "amount"]))
         .join(known, list(WINDOW_BOUNDS), "left")
         .fillna({"origin": "inserted"})
         .select("*", utc.instant(now).alias("updated_at"), ingress.month())
     )
-    rewrite.upsert(table, materialize(fresh), WINDOW_BOUNDS)
+    table.upsert(materialize(fresh))

@@ -1,30 +1,21 @@
-"""Building and maintaining the warehouse in batch.
+"""Building the warehouse in batch, adding what it lacks and removing what does not belong in it.
 
-Only the folders that need a change are touched. Compaction and purge replace whole folders, so while
-the stream is running, give them a ``before`` that lies behind its mark. The maintenance jobs return
-one row for each folder that they changed or looked at.
+Only the folders that need a change are touched, and a second run of any job changes nothing.
 """
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.functions import utc
 from swipewatch.operators.dedupe import first_arrivals
-from swipewatch.operators.hours import as_warehouse_rows, folder_keys, folder_name
+from swipewatch.operators.hours import as_warehouse_rows, ends_before, folder_name, folder_names
 from swipewatch.operators.rules import is_valid, non_fraud
 from swipewatch.operators.skew import attach
 from swipewatch.schemas import WAREHOUSE_FOLDER
-from swipewatch.sources import rewrite
-from swipewatch.sources.files import Files
-from swipewatch.sources.parquet import ParquetTable, no_rows
+from swipewatch.sources.parquet import ParquetTable
 from swipewatch.sources.scratch import materialize
 
-TARGET_FILE_BYTES = 96 * 1024 * 1024
-
-_FOLDER = list(WAREHOUSE_FOLDER)
-
 
 def rebuild_without_fraud(feed: DataFrame, warehouse: ParquetTable) -> None:
     """Replace the warehouse by the feed's transactions that meet neither fraud rule."""
@@ -32,89 +23,36 @@ def rebuild_without_fraud(feed: DataFrame, warehouse: ParquetTable) -> None:
 
 
 def backfill(feed: DataFrame, warehouse: ParquetTable) -> DataFrame:
-    """Add the feed's valid transactions whose id is in no folder yet. Returns ``rows_added``."""
+    """Add the feed's valid transactions whose id is in no folder yet.
+
+    Returns ``rows_added`` for each folder that got some.
+    """
     spark = feed.sparkSession
-    rewrite.finish_interrupted(spark, warehouse)
+    warehouse.finish_interrupted(spark)
     stored = warehouse.read_files(spark).select(F.col("txn_id").alias("stored_id")).distinct()
     is_stored = F.col("txn_id").eqNullSafe(F.col("stored_id"))
     missing = first_arrivals(feed, where=is_valid()).join(stored, is_stored, "anti")
     added = materialize(as_warehouse_rows(missing))
     warehouse.append(added)
-    return added.groupBy(*_FOLDER).agg(F.count("*").alias("rows_added"))
-
-
-def _is_settled(before: datetime | None) -> Column:
-    """The folder's hour ended at or before ``before``."""
-    if before is None:
-        return F.lit(True)
-    return F.struct(*_FOLDER) < F.struct(*folder_keys(utc.instant(before)))
-
-
-def _names(folders: DataFrame) -> list[str]:
-    """The folders' names: 24 for each day at most, whatever the number of rows."""
-    return [name for (name,) in folders.select(folder_name()).collect()]
+    return added.groupBy(*WAREHOUSE_FOLDER).agg(F.count("*").alias("rows_added"))
 
 
 def purge(alerts: DataFrame, warehouse: ParquetTable, before: datetime | None = None) -> DataFrame:
-    """Delete the rows whose id has an alert. Returns ``rows_removed``.
+    """Take out the rows whose id has an alert. Returns ``rows_removed`` for each changed folder.
 
-    A first pass reads only the ids, to find the folders that have to be rewritten.
+    A first pass reads only the ids, to find the folders that have to be rewritten. Whole folders
+    are replaced, so while the stream is running, give a ``before`` that lies behind its mark.
     """
     spark = alerts.sparkSession
-    rewrite.finish_interrupted(spark, warehouse)
-    stored = warehouse.read_files(spark).where(_is_settled(before))
-    alerted = materialize(alerts.select("txn_id", F.lit(True).alias("is_alerted")).distinct())
-    folders = materialize(
-        attach(stored, alerted, ["txn_id"])
-        .groupBy(*_FOLDER)
-        .agg(F.count("is_alerted").alias("rows_removed"), F.count("*").alias("rows_before"))
-        .where(F.col("rows_removed") > 0)
-    )
-
-    keeps_rows = F.col("rows_removed") < F.col("rows_before")
-    if thinned := _names(folders.where(keeps_rows)):
-        affected = stored.where(folder_name().isin(thinned))
-        rewrite.replace_partitions(warehouse, attach(affected, alerted, ["txn_id"], "anti"))
-    for emptied in _names(folders.where(~keeps_rows)):
-        rewrite.clear_partition(spark, warehouse, emptied)
-    return folders.drop("rows_before")
-
-
-def file_counts(spark: SparkSession, warehouse: ParquetTable) -> DataFrame:
-    """``files`` and ``bytes`` of each folder, from the listing alone."""
-    if not Files(spark, warehouse.path).glob(f"{warehouse.path}/date=*"):
-        return no_rows(spark, "date string, hour int, files bigint, bytes bigint")
-    listing = spark.read.format("binaryFile").load(warehouse.path)
-    return listing.groupBy(F.col("date").cast("string").alias("date"), "hour").agg(
-        F.count("*").alias("files"), F.sum("length").alias("bytes")
-    )
-
-
-def compact(
-    spark: SparkSession,
-    warehouse: ParquetTable,
-    before: datetime | None = None,
-    target_bytes: int = TARGET_FILE_BYTES,
-) -> DataFrame:
-    """Rewrite the folders that have more files than their size calls for. Returns ``files_before``.
-
-    Each new file is written by a task of its own, so a large hour is spread like any other.
-    """
-    rewrite.finish_interrupted(spark, warehouse)
-    folders = materialize(
-        file_counts(spark, warehouse)
-        .where(_is_settled(before))
-        .withColumn("files_wanted", F.ceil(F.col("bytes") / target_bytes))
+    warehouse.finish_interrupted(spark)
+    stored = warehouse.read_files(spark).where(ends_before(before))
+    alerted = materialize(alerts.select("txn_id").distinct())
+    removed = materialize(
+        attach(stored, alerted, ["txn_id"], "semi")
+        .groupBy(*WAREHOUSE_FOLDER)
+        .agg(F.count("*").alias("rows_removed"))
     )
-    if fragmented := _names(folders.where(F.col("files") > F.col("files_wanted"))):
-        stored = warehouse.read_files(spark)
-        # Hashing where a row lies, not what it holds, also spreads rows that are all alike.
-        place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-        rows = (
-            stored.where(folder_name().isin(fragmented))
-            .withColumn("place", place)
-            .join(folders, _FOLDER)
-            .select(*stored.columns, F.pmod("place", "files_wanted").alias(rewrite.FILE_NO))
-        )
-        rewrite.replace_partitions(warehouse, rows)
-    return folders.select(*_FOLDER, F.col("files").alias("files_before"))
+    if affected := folder_names(removed):
+        kept = attach(stored.where(folder_name().isin(affected)), alerted, ["txn_id"], "anti")
+        warehouse.replace_folders(kept, dropped=affected)
+    return removed

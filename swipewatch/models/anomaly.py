@@ -1,9 +1,9 @@
 """How unusual a transaction is for its user, learned without labels.
 
-A user's habits are how often they buy in each place, part of the day and category, and how much they
-spend compared with everyone else in the same category. A transaction's score adds up how surprising
-each of the four is, in nats. It is judged by the user's *other* transactions, blended with everyone's
-habits so that users with a short history are not all surprising.
+A user's habits are how often they buy in each place, part of the day and category, and how much
+they spend compared with everyone else in the same category. A transaction's score adds up how
+surprising each of the four is, in nats. It is judged by the user's *other* transactions, blended
+with everyone's habits so that users with a short history are not all surprising.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -74,7 +74,8 @@ def _profiles(rows: DataFrame) -> DataFrame:
     for habit in _HABITS:
         amounts = ["mean_x", "variance_x"] if habit == "category" else []
         values = population.where(F.col("habit") == habit)
-        kinds = kinds.join(values.select(habit, F.col("rows").alias(f"{habit}_rows"), *amounts), habit)
+        rows_alike = F.col("rows").alias(f"{habit}_rows")
+        kinds = kinds.join(values.select(habit, rows_alike, *amounts), habit)
     all_rows = population.where(F.col("habit") == "hour").agg(F.sum("rows")).scalar()
 
     user = Window.partitionBy("user_id")

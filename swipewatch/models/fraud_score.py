@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from swipewatch.functions import utc
 from swipewatch.functions.columns import is_finite, share
+from swipewatch.operators.dedupe import first_arrivals
 from swipewatch.operators.rule_tuning import verdicts
+from swipewatch.operators.rules import RULE_FIELDS
 from swipewatch.operators.skew import with_preceding
 from swipewatch.sources.parquet import ParquetTable
 from swipewatch.sources.scratch import materialize
@@ -29,13 +31,13 @@ _PRIOR_VERDICTS = 10
 _EXAMPLES_PER_TASK = 20_000
 
 
-def with_history(txns: DataFrame) -> DataFrame:
-    """Add what the user did strictly before each transaction.
+def with_history(feed: DataFrame) -> DataFrame:
+    """Each transaction of the typed feed, with what its user did strictly before it.
 
     ``level`` is the log amount in thousandths: whole numbers add up to the same sum in any order.
     """
     is_priced = is_finite("amount") & (F.col("amount") > 0)
-    rows = txns.select(
+    rows = first_arrivals(feed, [*RULE_FIELDS, "merchant_category"]).select(
         "arrival_id",
         "txn_id",
         "user_id",
@@ -56,12 +58,14 @@ def with_history(txns: DataFrame) -> DataFrame:
         },
         maxima={"previous": F.struct("event_time", "level", "country")},
     )
-    return with_preceding(by_user, ["user_id", "country"], **in_time, sums={"earlier_here": F.lit(1)})
+    here = {"earlier_here": F.lit(1)}
+    return materialize(with_preceding(by_user, ["user_id", "country"], **in_time, sums=here))
 
 
 def _with_features(history: DataFrame, categories: DataFrame) -> DataFrame:
     level = F.col("level")
-    of_purchase = [level, level - F.col("usual_level"), F.col("fraud_rate"), utc.utc_hour("event_time")]
+    hour = utc.utc_hour("event_time")
+    of_purchase = [level, level - F.col("usual_level"), F.col("fraud_rate"), hour]
     of_user = [
         level - share("earlier_levels", "earlier_priced"),
         share(F.coalesce("earlier_here", F.lit(0)), "earlier"),
@@ -71,7 +75,8 @@ def _with_features(history: DataFrame, categories: DataFrame) -> DataFrame:
     ]
     known = of_purchase + [F.when(F.col("user_id").isNotNull(), feature) for feature in of_user]
     values = F.array(*[F.coalesce(feature.cast("double"), F.lit(_MISSING)) for feature in known])
-    return history.join(categories, "category", "left").withColumn("features", array_to_vector(values))
+    described = history.join(categories, "category", "left")
+    return described.withColumn("features", array_to_vector(values))
 
 
 def _categories(model_dir: str) -> ParquetTable:
@@ -103,7 +108,7 @@ def train(history: DataFrame, reviews: DataFrame, cutoff: datetime, model_dir: s
         tasks = math.ceil(example_count / _EXAMPLES_PER_TASK)
         ordered = examples.repartition(tasks, "arrival_id").sortWithinPartitions("arrival_id")
         forest = RandomForestClassifier(numTrees=40, maxDepth=7, minInstancesPerNode=2, seed=1)
-        forest.fit(ordered).write().overwrite().save(f"{model_dir}/forest")
+        forest.fit(ordered).save(f"{model_dir}/forest")
     return example_count
 
 

@@ -1,4 +1,4 @@
-"""A high-spend limit per merchant category, by clipping outliers of the log amount until none remain."""
+"""A high-spend limit per merchant category, by clipping outliers until none remain."""
 
 from itertools import count
 

@@ -44,7 +44,7 @@ def _ordinary_hours(counts: DataFrame) -> DataFrame:
 
 
 def forecast_week(txns: DataFrame, start: datetime) -> DataFrame:
-    """The 168 hours from ``start``: rows expected from earlier hours alone, found, and a week before.
+    """The 168 hours from ``start``: rows found, found a week before, and expected from the past.
 
     The expectation is the mean for the time of day, scaled by how busy the weekday is. Those 31
     numbers average over far more hours than 168 separate ones would.

@@ -1,4 +1,4 @@
-"""Raising alerts, and checking them against the alert table's constraints before they are written."""
+"""Raising alerts, and checking them against the alert table's constraints before a write."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -120,7 +120,7 @@ def user_summary(alerts: DataFrame, warehouse: DataFrame) -> DataFrame:
 
 
 def _same_purchase() -> Column:
-    """What links two users: the same amount, at the same kind of shop and place, on the same day."""
+    """What links two users: the same amount, kind of shop, place and day."""
     day = utc.utc_date("event_time").alias("day")
     return F.struct("amount", day, "merchant_category", "country", "city").alias("link")
 

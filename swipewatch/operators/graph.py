@@ -45,7 +45,9 @@ def _contract(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every child has one parent and is nobody's parent itself."""
     ends = edges.select(F.posexplode(F.array("parent", "child")).alias("is_child", "user_id"))
-    roles = ends.groupBy("user_id").agg(F.max("is_child").alias("is_child"), F.count("*").alias("n"))
+    roles = ends.groupBy("user_id").agg(
+        F.max("is_child").alias("is_child"), F.count("*").alias("n")
+    )
     return roles.where((F.col("is_child") == 1) & (F.col("n") > 1)).isEmpty()
 
 

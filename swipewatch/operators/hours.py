@@ -1,5 +1,8 @@
 """The warehouse's hours: which folder a transaction belongs in, and which hours have no data."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +18,22 @@ def folder_keys(time: ColumnOrName = "event_time") -> list[Column]:
     return [utc.utc_date(time).cast("string").alias("date"), utc.utc_hour(time).alias("hour")]
 
 
-def folder_name() -> Column:
-    """The folder of a ``date`` and ``hour``, relative to the warehouse."""
-    return F.concat(F.lit("date="), "date", F.lit("/hour="), F.col("hour").cast("string"))
+def folder_name(keys: Sequence[str] = WAREHOUSE_FOLDER) -> Column:
+    """The folder of a row's keys relative to its table, like ``date=2025-03-01/hour=7``."""
+    levels = [F.concat(F.lit(f"{key}="), F.col(key).cast("string")) for key in keys]
+    return F.concat_ws("/", *levels)
+
+
+def folder_names(folders: DataFrame, keys: Sequence[str] = WAREHOUSE_FOLDER) -> list[str]:
+    """The names for a table with one row per folder: at most 24 a day, whatever they hold."""
+    return [name for (name,) in folders.select(folder_name(keys)).collect()]
+
+
+def ends_before(moment: datetime | None, keys: Sequence[str] = WAREHOUSE_FOLDER) -> Column:
+    """The folder's hour or day ended at or before the moment. Without a moment, always true."""
+    if moment is None:
+        return F.lit(True)
+    return F.struct(*keys) < F.struct(*folder_keys(utc.instant(moment))[: len(keys)])
 
 
 def as_warehouse_rows(txns: DataFrame) -> DataFrame:
@@ -42,11 +58,15 @@ def coverage(txns: DataFrame) -> DataFrame:
     """Every hour from the first row to the last. An empty one tells how long its gap lasts."""
     filled = hourly_counts(txns)
     before, after = F.col("previous.slot"), F.col("current.slot")
+    # A wild date opens a gap of centuries, so gaps are listed a week at a time.
+    weeks = F.sequence(before + 1, after - 1, F.lit(_HOURS_PER_WEEK))
+    week_end = F.least(F.col("week") + _HOURS_PER_WEEK, after)
     empty = (
         neighbour_pairs(filled, keys=[], order=["slot"], block=floor_div("slot", _HOURS_PER_WEEK))
         .where(after - before > 1)
+        .withColumn("week", F.explode(weeks))
         .select(
-            F.explode(F.sequence(before + 1, after - 1)).alias("slot"),
+            F.explode(F.sequence("week", week_end - 1)).alias("slot"),
             (after - before - 1).alias("gap_hours"),
         )
     )

@@ -21,8 +21,14 @@ def window_end() -> Column:
     return utc.shifted("window_start", INGRESS_WINDOW).alias("window_end")
 
 
+def is_regular() -> Column:
+    """A metric row's bounds are those of an ingress window."""
+    starts_on_edge = F.col("window_start") == window_start("window_start")
+    return starts_on_edge & (F.col("window_end") == window_end())
+
+
 def month() -> Column:
-    """The month of ``window_start``. Tables of windows are split by it, so upserts rewrite little."""
+    """The month of ``window_start``. Tables of windows are split by it, to keep upserts small."""
     return F.trunc(utc.utc_date("window_start"), "month").alias("month")
 
 
@@ -30,7 +36,10 @@ def totals(txns: DataFrame) -> DataFrame:
     """Amount and number of transactions per window. Those without an amount are counted too."""
     return (
         txns.groupBy(window_start())
-        .agg(money.cents(money.total("amount")).alias("total_amount"), F.count("*").alias("txn_count"))
+        .agg(
+            money.cents(money.total("amount")).alias("total_amount"),
+            F.count("*").alias("txn_count"),
+        )
         .select("window_start", window_end(), "total_amount", "txn_count")
     )
 

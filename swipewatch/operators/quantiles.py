@@ -13,7 +13,7 @@ _BINS_PER_E_FOLD = 64
 
 
 def _bin_of(duration: Column) -> Column:
-    """A bin number that never falls as the duration rises. A bin spans at most 2% and one second."""
+    """A bin number that never falls as the duration rises. A bin spans at most 2% and a second."""
     relative = F.signum(duration) * F.floor(F.log1p(F.abs(duration)) * _BINS_PER_E_FOLD)
     return relative.cast("bigint") + floor_div(duration, utc.micros(utc.SECOND))
 

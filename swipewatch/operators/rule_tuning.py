@@ -1,15 +1,19 @@
-"""How the fraud rules perform: their alert load, their hit rate and their agreement with verdicts."""
+"""How the fraud rules perform: their alert load, hit rate and agreement with verdicts."""
+
+import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.functions import money
-from swipewatch.functions.columns import share
+from swipewatch.functions import money, utc
+from swipewatch.functions.columns import floor_div, share
 from swipewatch.operators.dedupe import last_per_key
 from swipewatch.operators.rules import flag_rules
 from swipewatch.schemas import HIGH_SPEND, IMPOSSIBLE_TRAVEL
 
 SWEPT_THRESHOLDS = range(1000, 15_001, 1000)
+SWEPT_WINDOW_MINUTES = (1, 5, 10, 20, 30, 60)
 
 
 def verdicts(reviews: DataFrame) -> DataFrame:
@@ -19,7 +23,14 @@ def verdicts(reviews: DataFrame) -> DataFrame:
     return latest.select("txn_id", "is_fraud")
 
 
-def threshold_sweep(txns: DataFrame, thresholds: range = SWEPT_THRESHOLDS) -> DataFrame:
+def _with_all_settings(hits: DataFrame, column: str, settings: Sequence[int]) -> DataFrame:
+    """Add an otherwise empty row per setting, so that one which flags nothing is still reported."""
+    one_row = hits.sparkSession.range(1, numPartitions=1)
+    blanks = one_row.select(F.explode(F.lit(list(settings))).alias(column))
+    return hits.unionByName(blanks, allowMissingColumns=True)
+
+
+def threshold_sweep(txns: DataFrame, thresholds: Sequence[int] = SWEPT_THRESHOLDS) -> DataFrame:
     """For each high-spend threshold, the transactions, users and money that it would flag."""
     hits = (
         txns.where(F.col("amount") > min(thresholds))
@@ -27,12 +38,8 @@ def threshold_sweep(txns: DataFrame, thresholds: range = SWEPT_THRESHOLDS) -> Da
         .withColumn("threshold", F.explode(F.lit(list(thresholds))))
         .where(F.col("amount") > F.col("threshold"))
     )
-    # A row without an amount for each threshold keeps those that flag nothing in the result.
-    all_thresholds = txns.sparkSession.range(
-        thresholds.start, thresholds.stop, thresholds.step, numPartitions=1
-    ).select(F.col("id").cast("int").alias("threshold"))
     return (
-        hits.unionByName(all_thresholds, allowMissingColumns=True)
+        _with_all_settings(hits, "threshold", thresholds)
         .groupBy("threshold")
         .agg(
             F.count("amount").alias("txn_count"),
@@ -42,6 +49,43 @@ def threshold_sweep(txns: DataFrame, thresholds: range = SWEPT_THRESHOLDS) -> Da
     )
 
 
+def window_sweep(txns: DataFrame, minutes: Sequence[int] = SWEPT_WINDOW_MINUTES) -> DataFrame:
+    """For each length of the travel window, the windows, transactions and users it would flag.
+
+    All lengths divide one period, and only a user's periods with several countries are tried with
+    each of them. A period lists one entry per minute, however much the user buys.
+    """
+    countries = [F.min("least").alias("least"), F.max("greatest").alias("greatest")]
+    is_mixed = F.col("least") != F.col("greatest")
+    entry = F.struct("minute", "least", "greatest", "txns")
+    mixed_periods = (
+        txns.where(F.col("user_id").isNotNull())
+        .withColumns({"least": F.col("country"), "greatest": F.col("country")})
+        .groupBy(utc.slot("event_time", utc.MINUTE).alias("minute"), "user_id")
+        .agg(*countries, F.count("*").alias("txns"))
+        .groupBy(floor_div("minute", math.lcm(*minutes)), "user_id")
+        .agg(*countries, F.collect_list(entry).alias("entries"))
+        .where(is_mixed)
+    )
+    windows = (
+        mixed_periods.select("user_id", F.inline("entries"))
+        .withColumn("window_minutes", F.explode(F.lit(list(minutes))))
+        .groupBy("window_minutes", "user_id", F.col("minute") - F.pmod("minute", "window_minutes"))
+        .agg(*countries, F.sum("txns").alias("txns"))
+        .where(is_mixed)
+        .select("window_minutes", "user_id", "txns")
+    )
+    return (
+        _with_all_settings(windows, "window_minutes", minutes)
+        .groupBy("window_minutes")
+        .agg(
+            F.count("user_id").alias("window_count"),
+            F.coalesce(F.sum("txns"), F.lit(0)).alias("txn_count"),
+            F.count_distinct("user_id").alias("user_count"),
+        )
+    )
+
+
 def flagged_rollup(txns: DataFrame) -> DataFrame:
     """Flagged against all transactions by category and country, by each alone, and in total."""
     cells = (
@@ -92,3 +136,21 @@ def precision_and_recall(txns: DataFrame, reviews: DataFrame) -> DataFrame:
         .withColumn("precision_share", share(hits, hits + F.col("false_positives")))
         .withColumn("recall_share", share(hits, hits + F.col("false_negatives")))
     )
+
+
+def backlog(txns: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per day, the flagged transactions that are confirmed, cleared and still without a verdict."""
+    fraud = F.col("is_fraud")
+    return (
+        flag_rules(txns)
+        .where("is_flagged")
+        .join(verdicts(reviews), "txn_id", "left")
+        .groupBy(utc.utc_date("event_time").alias("event_date"))
+        .agg(
+            F.count("*").alias("flagged_count"),
+            F.count_if(fraud).alias("confirmed_count"),
+            F.count_if(~fraud).alias("cleared_count"),
+            F.count_if(fraud.isNull()).alias("open_count"),
+            money.total(F.when(fraud.isNull(), F.col("amount"))).alias("open_amount"),
+        )
+    )

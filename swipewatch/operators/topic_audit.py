@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipewatch.functions import money, utc
-from swipewatch.functions.columns import floor_div
+from swipewatch.functions.columns import floor_div, share
 from swipewatch.functions.event_time import spelling
 from swipewatch.operators.messages import decode, is_readable, payload_text
 from swipewatch.operators.numbering import top_lines
@@ -42,6 +42,16 @@ def time_formats(messages: DataFrame) -> DataFrame:
     )
 
 
+def partition_load(messages: DataFrame) -> DataFrame:
+    """Per day and partition, its messages and bytes, and its load against the day's average."""
+    size = F.coalesce(F.octet_length("payload"), F.lit(0))
+    loads = messages.groupBy(_received_date(), "msg_partition").agg(
+        F.count("*").alias("message_count"), F.sum(size).alias("payload_bytes")
+    )
+    average = F.avg("message_count").over(Window.partitionBy("received_date"))
+    return loads.withColumn("load_factor", share("message_count", average))
+
+
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The ranges of offsets that are absent between two messages of a partition."""
     pairs = neighbour_pairs(

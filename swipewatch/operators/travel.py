@@ -142,7 +142,8 @@ def nearest_partners(txns: DataFrame) -> DataFrame:
     visits = purchases.groupBy("slot", "user_id", "country").agg(
         *[F.max(direction).alias(direction) for direction in _DIRECTIONS]
     )
-    user_day, user_slot = Window.partitionBy("user_id", "day"), Window.partitionBy("slot", "user_id")
+    user_day = Window.partitionBy("user_id", "day")
+    user_slot = Window.partitionBy("slot", "user_id")
     outside = (
         _two_nearest(_with_days_in_reach(visits), user_day, "slot", include_same_time=False)
         .where(_is_own_day())

@@ -17,7 +17,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def named_queries() -> dict[str, Query]:
     """All queries of this package by name."""
-    modules = [import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    modules = [import_module(f"{__name__}.{name}") for _, name, _ in pkgutil.iter_modules(__path__)]
     return {
         name: function
         for module in modules

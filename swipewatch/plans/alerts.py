@@ -10,6 +10,7 @@ from swipewatch.jobs import alerts as alert_jobs
 from swipewatch.operators import alert_reports
 from swipewatch.plans.sql_parts import ALERTS, FEED_TXNS, FIELDS, FIRST_ALERTS, JUDGED, total
 from swipewatch.schemas import ALERT_KEY
+from swipewatch.session import is_single_process
 from swipewatch.sources import stores
 from swipewatch.sources.scratch import scratch_folder
 from swipewatch.sources.tables import read_table, table_path
@@ -18,9 +19,14 @@ DATABASE_URL_SETTING = "spark.swipewatch.jdbc.url"
 
 
 def batch_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the alert table from the typed feed with both rules, and return it."""
+    """Rebuild the alert table from the typed feed with both rules, and return it.
+
+    One alert per transaction and rule that it meets, with the amount in cents. Alerts with a null
+    field or an amount out of range go to a quarantine, though their transactions still count as
+    evidence of travel.
+    """
     out = scratch_folder(spark, "rebuilt-alerts")
-    table = stores.alert_table(f"{out}/alerts")
+    table = stores.alert_files(f"{out}/alerts")
     feed = read_table(spark, data_dir, "card_txns")
     alert_jobs.rebuild(feed, table, stores.refused_alert_table(f"{out}/refused"))
     return table.read(spark).drop("alert_id", "detected_at")
@@ -30,9 +36,13 @@ BATCH_FRAUD_ALERTS_SQL = f"WITH {FEED_TXNS}, {JUDGED} SELECT * FROM raised"
 
 
 def alerts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed's alerts into a copy of the alert table; tell for each whether it is new."""
+    """Merge the feed's alerts into a copy of the alert table, adding none twice.
+
+    One row per transaction and rule in the merged table; ``inserted`` tells whether the merge added
+    it. Stored rows stay as they are, replays included.
+    """
     out = scratch_folder(spark, "merged-alerts")
-    table = stores.alert_table(f"{out}/alerts")
+    table = stores.alert_files(f"{out}/alerts")
     table.append(read_table(spark, data_dir, "fraud_alerts"))
     feed = read_table(spark, data_dir, "card_txns")
     first_new_id = alert_jobs.merge(feed, table, stores.refused_alert_table(f"{out}/refused"))
@@ -49,11 +59,16 @@ WITH {FEED_TXNS}, {JUDGED}, {ALERTS}
 SELECT txn_id, fraud_type, count(*) AS row_count, {total()} AS total_amount, false AS inserted
 FROM alerts GROUP BY txn_id, fraud_type
 UNION ALL
-SELECT txn_id, fraud_type, 1, amount, true FROM raised ANTI JOIN alerts USING (txn_id, fraud_type)"""
+SELECT txn_id, fraud_type, 1, amount, true
+FROM raised ANTI JOIN alerts USING (txn_id, fraud_type)"""
 
 
 def alerts_replay_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the alert table without the repeats that replayed writes left in it, and return it."""
+    """Write the alert table without the repeats that replayed writes left, and return it.
+
+    For each transaction and rule the alert that was raised first stays, and ``removed_count``
+    counts the others.
+    """
     stored = stores.alert_table(table_path(data_dir, "fraud_alerts"))
     cleaned = alert_jobs.remove_replays(spark, stored, scratch_folder(spark, "cleaned-alerts"))
     return cleaned.read(spark)
@@ -67,7 +82,7 @@ SELECT alert_id, {FIELDS}, fraud_type, detected_at, removed_count FROM first_ale
 def _database_url(spark: SparkSession) -> str:
     if url := spark.conf.get(DATABASE_URL_SETTING, None):
         return url
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_single_process(spark):
         raise ValueError(f"set {DATABASE_URL_SETTING}: executors cannot see an in-process database")
     return f"jdbc:derby:memory:alerts-{uuid4().hex};create=true"
 
@@ -75,8 +90,8 @@ def _database_url(spark: SparkSession) -> str:
 def alerts_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the alerts into a database twice, as a retry would, and summarise what it then holds.
 
-    The database is the one that ``spark.swipewatch.jdbc.url`` names. Without that setting, a session
-    in local mode uses a new in-process database.
+    The database is the one that ``spark.swipewatch.jdbc.url`` names. Without that setting, a
+    session in local mode uses a new in-process database. One row per rule and day.
     """
     table = stores.alert_table(_database_url(spark))
     alerts = read_table(spark, data_dir, "fraud_alerts")
@@ -87,14 +102,15 @@ def alerts_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ALERTS_DATABASE_LOAD_SQL = f"""
 WITH {ALERTS}
-SELECT fraud_type, event_time::DATE AS event_date, count(*) AS alert_count, {total()} AS total_amount,
+SELECT fraud_type, event_time::DATE AS event_date, count(*) AS alert_count,
+       {total()} AS total_amount,
        min(event_time) AS first_event_time, max(event_time) AS last_event_time,
        count(DISTINCT city) AS city_count
 FROM alerts GROUP BY ALL"""
 
 
 def fraud_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored alerts per rule, to see that both rules fire."""
+    """Stored alerts per rule, replays included, to see that both rules fire."""
     return alert_reports.by_type(read_table(spark, data_dir, "fraud_alerts"))
 
 
@@ -105,7 +121,7 @@ FROM fraud_alerts GROUP BY fraud_type"""
 
 
 def latest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most recently raised alerts."""
+    """The five most recently raised alerts, to see that the job is alive."""
     return alert_reports.latest(read_table(spark, data_dir, "fraud_alerts"))
 
 
@@ -117,7 +133,11 @@ FROM alerts QUALIFY line_no <= 5"""
 
 
 def alert_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day and rule, how soon after the purchase its alert was raised."""
+    """Per day and rule, how soon after the purchase its alert was first raised.
+
+    The median, 95th percentile and maximum are exact, in microseconds. An alert is slow if it took
+    more than a minute.
+    """
     return alert_reports.latency(read_table(spark, data_dir, "fraud_alerts"))
 
 

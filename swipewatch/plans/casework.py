@@ -25,7 +25,11 @@ links AS (
 
 
 def alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's alerts that follow closely on each other, bundled into one case."""
+    """Each user's alerts that follow closely on each other, bundled into one case.
+
+    A pause of more than ten minutes starts a new case, so an analyst opens one case for a burst and
+    not each of its alerts. Replayed alerts are left out.
+    """
     return casework.cases(read_table(spark, data_dir, "fraud_alerts"))
 
 
@@ -36,7 +40,8 @@ paused AS (
                            + INTERVAL 10 MINUTE AS after_pause
     FROM first_alerts),
 numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER BY event_time) AS case_no
+    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER BY event_time)
+              AS case_no
     FROM paused)
 SELECT user_id, min(event_time) AS case_start, max(event_time) AS case_end, count(*) AS alert_count,
        count(DISTINCT txn_id) AS txn_count, count(DISTINCT country) AS country_count,
@@ -45,7 +50,11 @@ FROM numbered GROUP BY user_id, case_no"""
 
 
 def alert_spend_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each alert with its user's validated activity in the 24 hours before it."""
+    """Each alert with its user's validated activity in the 24 hours before it.
+
+    One row per stored alert, with the number and sum of those purchases and the time and country of
+    the last, to judge whether the alerted one is out of character.
+    """
     return casework.spend_context(
         read_table(spark, data_dir, "fraud_alerts"), read_table(spark, data_dir, "validated_txns")
     )
@@ -62,7 +71,11 @@ GROUP BY a.alert_id, a.user_id"""
 
 
 def user_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's validated spend and alerts side by side."""
+    """Each user's validated spend and alerts side by side.
+
+    One row per user in either table, with zeros for a side that has nothing. Replayed alerts are
+    left out.
+    """
     return casework.user_summary(
         read_table(spark, data_dir, "fraud_alerts"), read_table(spark, data_dir, "validated_txns")
     )
@@ -81,7 +94,11 @@ WHERE user_id IS NOT NULL GROUP BY user_id"""
 
 
 def alert_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rings of users who are joined through identical high-spend purchases."""
+    """Rings of users who are joined through identical high-spend purchases.
+
+    Two users are linked by alerts with the same amount, category, place and day, which suggests one
+    hand behind both cards. A ring follows links of any length and is named after its least user.
+    """
     return casework.rings(read_table(spark, data_dir, "fraud_alerts"))
 
 
@@ -95,7 +112,12 @@ SELECT user_id, min(other) AS ring_id, count(*) AS ring_size FROM reach GROUP BY
 
 
 def fraud_exposure_hops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users to look at next: those linked to confirmed fraud by identical large purchases."""
+    """The users to look at next: those linked to confirmed fraud by identical purchases.
+
+    The search starts from users with a high-spend purchase that was confirmed as fraud, and follows
+    purchases with the same amount, category, place and day. One row per user reached, with the
+    fewest links and the nearest such source.
+    """
     txns = first_arrivals(read_table(spark, data_dir, "card_txns"), where=is_high_spend())
     return casework.exposure(txns, read_table(spark, data_dir, "txn_reviews"))
 

@@ -8,22 +8,35 @@ from swipewatch.sources.tables import read_table
 
 
 def suspect_windows_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The multi-country windows, by a country count with a standard error of at most 2%."""
+    """The multi-country windows, by a country count with a standard error of at most 2%.
+
+    A window with one country is never reported; one with several can, rarely, be missed.
+    """
     feed = read_table(spark, data_dir, "card_txns")
     return rules.suspect_windows_approx(first_arrivals(feed, rules.TRAVEL_FIELDS))
 
 
 def active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily and trailing-week active users per country, as the base for alert rates."""
+    """Daily and trailing-week active users per country, as the base for alert rates.
+
+    ``row_count`` is exact. The user counts have a standard error of about 1%.
+    """
     return sketches.active_users(read_table(spark, data_dir, "validated_txns"))
 
 
 def amount_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Amount quantiles per merchant category, to see where the fixed threshold lies in each."""
+    """Amount quantiles per merchant category, to see where the threshold lies in each.
+
+    Four rows per category, from the median to the 999th per mille. Each is a real amount whose rank
+    is off by at most a ten-thousandth of the category.
+    """
     feed = read_table(spark, data_dir, "card_txns")
     return sketches.amount_quantiles(first_arrivals(feed, ["merchant_category", "amount"]))
 
 
 def heavy_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users who send more than 1% of a day's feed."""
+    """The users who send more than 1% of a day's feed, with estimated row counts.
+
+    None of them is missed, and nobody below 0.5% is named.
+    """
     return sketches.heavy_users(read_table(spark, data_dir, "card_txns"))

@@ -9,7 +9,11 @@ from swipewatch.sources.tables import read_table
 
 
 def dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each transaction as it first arrived, with its number of copies."""
+    """Each transaction of the typed feed as it first arrived, with its number of copies.
+
+    The copy with the lowest ``arrival_id`` is kept whole, even if later ones differ. Rows without
+    an id count as copies of each other. All batch rules start from these rows.
+    """
     return first_arrivals(read_table(spark, data_dir, "card_txns"), count_as="copy_count")
 
 
@@ -20,7 +24,11 @@ FROM feed QUALIFY arrival_id = min(arrival_id) OVER (PARTITION BY txn_id)"""
 
 
 def conflicting_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids whose copies disagree, so that keeping the first one hides a change."""
+    """The ids whose copies disagree, so that keeping the first one hides a change.
+
+    One row per such id, naming the fields that vary. ``hides_high_spend`` marks those where only a
+    later copy is above the threshold, so that no alert is ever raised.
+    """
     return feed_audit.conflicting_copies(read_table(spark, data_dir, "card_txns"))
 
 
@@ -38,7 +46,11 @@ FROM feed WHERE txn_id IS NOT NULL GROUP BY txn_id HAVING version_count > 1"""
 
 
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per six hours, how late or early rows arrive, against the lateness that the stream allows."""
+    """How late or early rows arrive, against the lateness that the stream allows.
+
+    One row per six hours of arrivals, copies included, with the rows dated ahead, those delayed by
+    15 minutes or more, and the exact median, 99th percentile and greatest delay.
+    """
     return feed_audit.delay_profile(read_table(spark, data_dir, "card_txns"))
 
 
@@ -56,7 +68,11 @@ FROM delays GROUP BY window_start"""
 
 
 def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows, and how much high spend, other lateness limits would have dropped."""
+    """How many rows, and how much high spend, other lateness limits would drop.
+
+    The feed is replayed in ten-second deliveries. Always six rows, for limits from a minute to a
+    day, to weigh lost rows against how long windows stay open.
+    """
     return feed_audit.lateness_sweep(read_table(spark, data_dir, "card_txns"))
 
 

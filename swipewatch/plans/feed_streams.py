@@ -34,10 +34,14 @@ delivered AS (SELECT *, coalesce(event_time <= mark, false) AS late FROM marked)
 
 
 def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass each transaction id through the stream once, remembering ids without a time limit."""
+    """Pass each transaction id through the stream once, remembering ids for good.
+
+    The whole feed is the first delivery, so the result is the first arrival of every id.
+    """
     out = scratch_folder(spark, "dedupe")
     output = ParquetTable(f"{out}/first_copies", ARRIVAL)
-    dedupe.dedupe_job(stream_table(spark, data_dir, "card_txns"), output, f"{out}/checkpoint").drain()
+    feed = stream_table(spark, data_dir, "card_txns")
+    dedupe.dedupe_job(feed, output, f"{out}/checkpoint").drain()
     return output.read(spark).drop("received_at")
 
 
@@ -45,7 +49,11 @@ STREAM_DEDUPE_SQL = f"WITH {FEED_TXNS} SELECT arrival_id, {FIELDS} FROM txns"
 
 
 def stream_dedupe_bounded_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """De-duplicate daily deliveries with bounded memory, forgetting ids as event time moves on."""
+    """De-duplicate daily deliveries with bounded memory, forgetting ids as time moves on.
+
+    Returns the rows that got through. An id can come out again if a newly dated copy arrives after
+    it was forgotten.
+    """
     out = scratch_folder(spark, "bounded-dedupe")
     output = ParquetTable(f"{out}/first_copies", ARRIVAL)
     replay = Replay(read_table(spark, data_dir, "card_txns"))
@@ -68,7 +76,11 @@ SELECT arrival_id, txn_id, event_time, amount, delivery_date FROM emitted"""
 
 
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the lateness limit across daily deliveries, and report what it drops from each."""
+    """Apply the lateness limit across daily deliveries, and report what it drops.
+
+    One row per delivery, with its mark and the rows on either side of it. A row dated in the future
+    moves the mark like any other.
+    """
     out = scratch_folder(spark, "late-rows")
     accepted = ParquetTable(f"{out}/accepted", ARRIVAL)
     tallies = ParquetTable(f"{out}/tallies", lateness.TALLY)
@@ -85,13 +97,18 @@ FROM delivered GROUP BY ALL"""
 
 
 def stream_future_guard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold back future-dated and late rows of daily deliveries, and return them with the reason."""
+    """Hold back future-dated and late rows of daily deliveries, and return them.
+
+    A row is FUTURE if it is dated more than two minutes after its arrival. It then does not move
+    the mark, so it cannot make other rows LATE.
+    """
     out = scratch_folder(spark, "future-guard")
     accepted = ParquetTable(f"{out}/accepted", ARRIVAL)
     held_back = ParquetTable(f"{out}/held_back", lateness.HELD_BACK)
     replay = Replay(read_table(spark, data_dir, "card_txns"))
     replay.play(lateness.future_guard_job(replay.stream, accepted, held_back, f"{out}/checkpoint"))
-    return held_back.read(spark).select("arrival_id", "txn_id", "event_time", "received_at", "reason")
+    refused = held_back.read(spark)
+    return refused.select("arrival_id", "txn_id", "event_time", "received_at", "reason")
 
 
 _IS_FUTURE = "event_time > received_at + INTERVAL 2 MINUTE"
@@ -103,7 +120,11 @@ FROM delivered WHERE late OR {_IS_FUTURE}"""
 
 
 def stream_travel_within_ten_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find two countries within ten minutes in daily deliveries, also across two of them."""
+    """Find two countries within ten minutes in daily deliveries, also across them.
+
+    Returns each row that was on time and has such a match, once, even if the match came in a later
+    delivery. Copies count as rows of their own.
+    """
     out = scratch_folder(spark, "travel")
     matches = ParquetTable(f"{out}/matches", travel.MATCH)
     replay = Replay(read_table(spark, data_dir, "card_txns"))
@@ -118,7 +139,10 @@ FROM on_time a SEMI JOIN on_time b ON {ARE_PARTNERS}"""
 
 
 def stream_suspect_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each user's countries per ten-minute window, and return the suspect ones that closed."""
+    """Track each user's countries per ten-minute window, and return the suspect ones.
+
+    A window is written once, when the mark has passed its end, so the newest ones are absent.
+    """
     out = scratch_folder(spark, "suspect-windows")
     windows = ParquetTable(f"{out}/windows", travel.SUSPECT_WINDOW)
     feed = stream_table(spark, data_dir, "card_txns")
@@ -138,7 +162,11 @@ GROUP BY ALL HAVING country_count > 1"""
 
 
 def stream_category_trailing_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the 24-hour category report current from the alert stream, for every report time."""
+    """Keep the 24-hour category report current from the alert stream.
+
+    There is one window for every six-hourly report time, so each alert counts in four. No alert is
+    too late, and unfinished windows are included.
+    """
     out = scratch_folder(spark, "trailing-day")
     report = totals.trailing_day_table(f"{out}/report")
     alerts = stream_table(spark, data_dir, "fraud_alerts")

@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from swipewatch.functions import utc
 from swipewatch.models import anomaly, fraud_score, segments, spend_limits, volume_forecast
-from swipewatch.operators.dedupe import first_arrivals
-from swipewatch.operators.rules import RULE_FIELDS
-from swipewatch.sources.scratch import materialize, scratch_folder
+from swipewatch.sources.scratch import scratch_folder
 from swipewatch.sources.tables import read_table
 
 TRAINING_CUTOFF = datetime(2025, 4, 5, tzinfo=UTC)
@@ -23,18 +21,21 @@ def fraud_score_model(
 
     Without any verdict to learn from, every score is one half.
     """
-    feed = read_table(spark, data_dir, "card_txns")
-    txns = first_arrivals(feed, [*RULE_FIELDS, "merchant_category"])
-    history = materialize(fraud_score.with_history(txns))
+    history = fraud_score.with_history(read_table(spark, data_dir, "card_txns"))
     recent = history.where(F.col("event_time") >= utc.instant(cutoff))
     model_dir = scratch_folder(spark, "fraud-model")
-    if not fraud_score.train(history, read_table(spark, data_dir, "txn_reviews"), cutoff, model_dir):
+    reviews = read_table(spark, data_dir, "txn_reviews")
+    if not fraud_score.train(history, reviews, cutoff, model_dir):
         return recent.select("arrival_id", "txn_id", F.lit(0.5).alias("fraud_score"))
     return fraud_score.score(recent, model_dir)
 
 
 def category_spend_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A high-spend limit for each merchant category, derived from the warehouse."""
+    """A high-spend limit for each merchant category, derived from the warehouse.
+
+    The limit lies three standard deviations above the mean log amount, after outliers have been
+    clipped until none remain. One threshold suits groceries and travel equally badly.
+    """
     return spend_limits.category_limits(read_table(spark, data_dir, "validated_txns"))
 
 
@@ -54,17 +55,28 @@ FROM passes GROUP BY merchant_category"""
 
 
 def user_spend_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five peer groups of users by spending habits, so that alerts can be judged against peers."""
+    """Five peer groups of users by spending habits, to judge alerts against peers.
+
+    One row per user, with activity, spend, share of night purchases, reach across countries, and
+    the segment that k-means finds from these four.
+    """
     return segments.segment_users(read_table(spark, data_dir, "validated_txns"))
 
 
 def hourly_volume_forecast(
     spark: SparkSession, data_dir: str, start: datetime = FORECAST_START
 ) -> DataFrame:
-    """A week of expected against actual warehouse rows per hour."""
+    """A week of expected against actual warehouse rows per hour, to expose silent loss.
+
+    Always 168 rows from ``start``. The expectation is learned from earlier hours alone.
+    """
     return volume_forecast.forecast_week(read_table(spark, data_dir, "validated_txns"), start)
 
 
 def spend_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each validated transaction is for its user, and in which respect."""
+    """How unusual each validated transaction is for its user, and in which respect.
+
+    Every warehouse row gets a surprise for its place, hour, category and amount, and their sum. No
+    verdicts are needed.
+    """
     return anomaly.score_transactions(read_table(spark, data_dir, "validated_txns"))

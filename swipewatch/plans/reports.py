@@ -38,7 +38,8 @@ _BALANCES = f"""{CURRENT_METRICS}, {WAREHOUSE},
 stored AS (SELECT {SIX_HOURS} AS window_start, {total()} AS validated FROM warehouse GROUP BY 1),
 balances AS (SELECT * FROM came_in FULL JOIN stored USING (window_start))"""
 
-_BALANCE = """coalesce(ingress, 0) AS total_ingress_amount, coalesce(validated, 0) AS validated_amount,
+_BALANCE = """coalesce(ingress, 0) AS total_ingress_amount,
+       coalesce(validated, 0) AS validated_amount,
        coalesce(ingress, 0) - coalesce(validated, 0) AS difference"""
 
 _CATEGORY_ORDER = "ORDER BY fraud_count DESC, fraud_amount DESC, merchant_category"
@@ -54,7 +55,10 @@ def _locations(spark: SparkSession, data_dir: str) -> reports.ReportLocations:
 
 
 def ingress_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Amount and number of the feed's transactions per six-hour window, high spend included."""
+    """Amount and number of the feed's transactions per six-hour window.
+
+    This is what the stream's ingress metrics would say if no row were late. High spend is included.
+    """
     feed = read_table(spark, data_dir, "card_txns")
     return ingress.totals(first_arrivals(feed, ["event_time", "amount"]))
 
@@ -67,7 +71,10 @@ FROM txns GROUP BY ALL"""
 
 
 def ingress_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current row of each window in the append-only metrics table."""
+    """The current row of each window in the append-only metrics table.
+
+    The row written last wins, even if its totals are smaller; ``version_count`` counts them all.
+    """
     return ingress.current(read_table(spark, data_dir, "ingress_metrics")).drop("metric_id")
 
 
@@ -78,7 +85,11 @@ FROM current_metrics"""
 
 
 def ingress_metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert totals recomputed from the feed into a metrics table with one row per window."""
+    """Upsert totals recomputed from the feed into a table with one row per window.
+
+    The table starts from the stream's current metrics. ``origin`` tells whether a window was kept,
+    replaced or inserted.
+    """
     table = metric_jobs.current_metrics_table(scratch_folder(spark, "current-metrics"))
     metric_jobs.initialize(read_table(spark, data_dir, "ingress_metrics"), table)
     metric_jobs.upsert_totals(read_table(spark, data_dir, "card_txns"), table, datetime.now(UTC))
@@ -97,7 +108,11 @@ FROM current_metrics ANTI JOIN fresh USING (window_start, window_end)"""
 def reconciliation_report(
     spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME
 ) -> DataFrame:
-    """Write the reconciliation of the last completed six-hour window, and return its one line."""
+    """Write the reconciliation of the last completed six-hour window, and return it.
+
+    Always one line: the ingress total, the warehouse's sum and their difference, with 0 for a side
+    that has nothing. The difference includes high spend, which is never stored.
+    """
     path = reports.write_reconciliation(spark, _locations(spark, data_dir), as_of)
     return read_report(spark, path, RECONCILIATION_REPORT).drop("line_no")
 
@@ -105,13 +120,18 @@ def reconciliation_report(
 RECONCILIATION_REPORT_SQL = f"""
 WITH {_BALANCES}
 SELECT '2025-03-28T12:00:00Z' AS window_start, '2025-03-28T18:00:00Z' AS window_end, {_BALANCE}
-FROM (SELECT TIMESTAMP '2025-03-28 12:00:00' AS window_start) LEFT JOIN balances USING (window_start)"""
+FROM (SELECT TIMESTAMP '2025-03-28 12:00:00' AS window_start)
+LEFT JOIN balances USING (window_start)"""
 
 
 def fraud_by_category_report(
     spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME
 ) -> DataFrame:
-    """Write the report on the last 24 hours of alerts by merchant category, and return its lines."""
+    """Write the report on the last 24 hours of alerts by category, and return its lines.
+
+    Every alert dated from 24 hours before ``as_of`` counts, replays included. The category with the
+    most alerts comes first.
+    """
     path = reports.write_categories(spark, _locations(spark, data_dir), as_of)
     return read_report(spark, path, CATEGORY_REPORT)
 
@@ -127,13 +147,22 @@ FRAUD_BY_CATEGORY_REPORT_SQL = f"WITH {ALERTS} {_categories_since('2025-03-27 18
 
 
 def _lines_of(spark: SparkSession, paths: Iterable[str], schema: str) -> DataFrame:
-    files = [read_report(spark, p, schema).withColumn("file_name", F.lit(name_of(p))) for p in paths]
+    files = [
+        read_report(spark, path, schema).withColumn("file_name", F.lit(name_of(path)))
+        for path in paths
+    ]
     lines = reduce(DataFrame.unionByName, files)
     return lines.select("file_name", "line_no", *lines.drop("file_name", "line_no").columns)
 
 
-def scheduled_reports_job(spark: SparkSession, data_dir: str, day: datetime = REPORT_DAY) -> DataFrame:
-    """Do one day's four report runs, and return the lines of the files that they leave."""
+def scheduled_reports_job(
+    spark: SparkSession, data_dir: str, day: datetime = REPORT_DAY
+) -> DataFrame:
+    """Do one day's four report runs, and return the lines of the files that they leave.
+
+    Each run writes its own reconciliation and replaces the day's category report, so five files
+    remain. A line has nulls in the other report's columns.
+    """
     at = _locations(spark, data_dir)
     run_times = [day + n * INGRESS_WINDOW for n in range(utc.DAY // INGRESS_WINDOW)]
     balances, categories = zip(*[reports.run_reports(spark, at, as_of) for as_of in run_times])
@@ -158,7 +187,11 @@ FROM ({_categories_since("2025-03-27 18:00:00")})"""
 
 
 def reconciliation_all_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the reconciliation of every six-hour window at once, and return its lines."""
+    """Write the reconciliation of every six-hour window at once, and return its lines.
+
+    This makes up for skipped runs. ``sides`` tells whether the metrics, the warehouse or both know
+    the window.
+    """
     path = reports.write_reconciliation_history(
         read_table(spark, data_dir, "ingress_metrics"),
         read_table(spark, data_dir, "validated_txns"),
@@ -177,7 +210,11 @@ FROM balances"""
 
 
 def reconciliation_explained(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each window's difference split into high spend, repeated rows and an unexplained rest."""
+    """Each window's difference split into high spend, repeated rows and a rest.
+
+    High spend is kept out of the warehouse on purpose, and repeated rows inflate it. Only
+    ``unexplained_amount`` points to lost data.
+    """
     return reconciliation.explained(
         read_table(spark, data_dir, "ingress_metrics"),
         read_table(spark, data_dir, "validated_txns"),
@@ -200,7 +237,11 @@ SELECT *, difference + repeated_amount - high_spend_amount AS unexplained_amount
 
 
 def reconciliation_as_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which report runs came too early for their ingress total, and whether waiting would help."""
+    """Which report runs came too early for their ingress total, and if waiting helps.
+
+    Two rows per past run: the total that it found at once and after 30 minutes, each against the
+    final one. Use it to choose the reports' grace period.
+    """
     return reconciliation.as_run(
         read_table(spark, data_dir, "ingress_metrics"), read_table(spark, data_dir, "report_runs")
     )
@@ -209,7 +250,8 @@ def reconciliation_as_run(spark: SparkSession, data_dir: str) -> DataFrame:
 RECONCILIATION_AS_RUN_SQL = f"""
 WITH {METRICS}, {RUNS},
 attempts AS (
-    SELECT *, unnest([0, 30]) AS wait_minutes, time_bucket(INTERVAL 6 HOUR, started_at) AS window_end,
+    SELECT *, unnest([0, 30]) AS wait_minutes,
+           time_bucket(INTERVAL 6 HOUR, started_at) AS window_end,
            window_end - INTERVAL 6 HOUR AS window_start
     FROM runs),
 found AS (
@@ -225,7 +267,10 @@ FROM found"""
 
 
 def category_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The category report as each past run saw it, since later runs replace the day's file."""
+    """The category report as each past run saw it, since later runs replace its file.
+
+    A run saw the alerts that had been raised by its start and were dated at most 24 hours before.
+    """
     return alert_reports.category_history(
         read_table(spark, data_dir, "fraud_alerts"), read_table(spark, data_dir, "report_runs")
     )

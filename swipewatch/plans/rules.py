@@ -22,7 +22,11 @@ from swipewatch.sources.tables import read_table
 def high_spend_transactions(
     spark: SparkSession, data_dir: str, threshold: float = HIGH_SPEND_THRESHOLD
 ) -> DataFrame:
-    """The transactions above the high-spend threshold."""
+    """The transactions above the high-spend threshold.
+
+    The unrounded amount of the first copy decides. NaN counts as above the threshold; a missing
+    amount and the threshold itself do not.
+    """
     feed = read_table(spark, data_dir, "card_txns")
     return first_arrivals(feed, where=rules.is_high_spend(threshold))
 
@@ -34,16 +38,24 @@ WITH {FEED_TXNS} SELECT arrival_id, {FIELDS} FROM txns WHERE amount > 5000"""
 def valid_transactions(
     spark: SparkSession, data_dir: str, threshold: float = HIGH_SPEND_THRESHOLD
 ) -> DataFrame:
-    """The transactions that the streaming job would store, with their date and hour folders."""
+    """The transactions that the streaming job would store, with their date and hour.
+
+    These are the first copies with an amount of at most the threshold. Travel is not looked at.
+    """
     feed = read_table(spark, data_dir, "card_txns")
     return as_warehouse_rows(first_arrivals(feed, where=rules.is_valid(threshold)))
 
 
-VALID_TRANSACTIONS_SQL = f"WITH {FEED_TXNS} SELECT {FIELDS}, {FOLDER} FROM txns WHERE amount <= 5000"
+VALID_TRANSACTIONS_SQL = f"""
+WITH {FEED_TXNS} SELECT {FIELDS}, {FOLDER} FROM txns WHERE amount <= 5000"""
 
 
 def suspect_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten-minute windows in which a user paid in more than one country."""
+    """The ten-minute windows in which a user paid in more than one country.
+
+    One row per user and clock-aligned window, listing its countries. ``txn_count`` also counts the
+    window's transactions without a country.
+    """
     feed = read_table(spark, data_dir, "card_txns")
     return rules.suspect_windows(first_arrivals(feed, rules.TRAVEL_FIELDS))
 
@@ -57,7 +69,11 @@ FROM txns WHERE user_id IS NOT NULL GROUP BY ALL HAVING country_count > 1"""
 
 
 def flag_travel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every transaction with its ten-minute window and a flag for impossible travel."""
+    """Every transaction with its ten-minute window and a flag for impossible travel.
+
+    All of a user's transactions in a window with several countries are flagged. Purchases on the
+    two sides of a window edge do not flag each other.
+    """
     feed = read_table(spark, data_dir, "card_txns")
     return rules.flag_travel(first_arrivals(feed, rules.TRAVEL_FIELDS))
 
@@ -70,7 +86,10 @@ FROM judged"""
 
 
 def impossible_travel_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transactions that meet the travel rule, also those too incomplete to become alerts."""
+    """The transactions that meet the travel rule, with all their fields.
+
+    Unlike the alert table, this includes those that are too incomplete to become alerts.
+    """
     return rules.impossible_travel(first_arrivals(read_table(spark, data_dir, "card_txns")))
 
 
@@ -79,7 +98,11 @@ WITH {FEED_TXNS}, {JUDGED} SELECT arrival_id, {FIELDS} FROM judged WHERE travel"
 
 
 def alert_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per rule and constraint, how many alerts the alert table would refuse."""
+    """Per rule and constraint, how many alerts the alert table would refuse.
+
+    Always 18 rows: for both rules, a null check of each field, ``amount_range`` for amounts that do
+    not fit decimal(18,2), and ``any``. Nothing is written, so it can precede a load.
+    """
     txns = first_arrivals(read_table(spark, data_dir, "card_txns"))
     return alerts.constraint_counts(alerts.candidate_alerts(txns))
 
@@ -106,7 +129,10 @@ FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE (fraud_type, candidate_count))
 
 
 def high_spend_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alert load that each high-spend threshold from 1000 to 15000 would bring."""
+    """The alert load that each high-spend threshold from 1000 to 15000 would bring.
+
+    Always 15 rows, with the transactions above the threshold, their different users and their sum.
+    """
     feed = read_table(spark, data_dir, "card_txns")
     return rule_tuning.threshold_sweep(first_arrivals(feed, ["user_id", "amount"]))
 
@@ -118,16 +144,43 @@ SELECT level::INT AS threshold, count(amount) AS txn_count, count(DISTINCT user_
 FROM range(1000, 15001, 1000) AS levels(level) LEFT JOIN txns ON amount > level GROUP BY level"""
 
 
+def travel_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert load that travel windows of 1 to 60 minutes would bring.
+
+    Always six rows, with the suspect windows, their transactions and their different users. The
+    row for ten minutes is the rule as it runs.
+    """
+    feed = read_table(spark, data_dir, "card_txns")
+    return rule_tuning.window_sweep(first_arrivals(feed, rules.TRAVEL_FIELDS))
+
+
+TRAVEL_WINDOW_SWEEP_SQL = f"""
+WITH {FEED_TXNS},
+lengths AS (SELECT unnest([1, 5, 10, 20, 30, 60]) AS window_minutes),
+suspect AS (
+    SELECT window_minutes, user_id, count(*) AS n FROM txns JOIN lengths ON user_id IS NOT NULL
+    GROUP BY window_minutes, user_id, time_bucket(to_minutes(window_minutes), event_time)
+    HAVING count(DISTINCT country) > 1)
+SELECT window_minutes, count(n) AS window_count, coalesce(sum(n), 0)::BIGINT AS txn_count,
+       count(DISTINCT user_id) AS user_count
+FROM lengths LEFT JOIN suspect USING (window_minutes) GROUP BY window_minutes"""
+
+
 def fraud_rate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flagged against all transactions by merchant category and country, with subtotals."""
+    """Flagged against all transactions by merchant category and country, with subtotals.
+
+    A transaction that meets both rules counts once. ``grain`` tells a subtotal from a group whose
+    category or country is missing.
+    """
     feed = read_table(spark, data_dir, "card_txns")
-    return rule_tuning.flagged_rollup(first_arrivals(feed, [*rules.RULE_FIELDS, "merchant_category"]))
+    txns = first_arrivals(feed, [*rules.RULE_FIELDS, "merchant_category"])
+    return rule_tuning.flagged_rollup(txns)
 
 
 FRAUD_RATE_ROLLUP_SQL = f"""
 WITH {FEED_TXNS}, {JUDGED}
-SELECT ['category_country', 'category', 'country', 'total'][grouping(merchant_category, country) + 1]
-           AS grain,
+SELECT list_extract(['category_country', 'category', 'country', 'total'],
+                    grouping(merchant_category, country) + 1) AS grain,
        merchant_category, country, count(*) AS txn_count,
        count(*) FILTER (high_spend OR travel) AS flagged_count,
        {total(where="high_spend OR travel")} AS flagged_amount,
@@ -136,7 +189,11 @@ FROM judged GROUP BY CUBE (merchant_category, country) HAVING txn_count > 0"""
 
 
 def rule_precision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision and recall of the fraud rules, measured against the verdicts."""
+    """Precision and recall of the fraud rules, measured against the verdicts.
+
+    Always four rows: each rule, either and both. A transaction's latest decided verdict counts, and
+    those without one count only as flagged.
+    """
     txns = first_arrivals(read_table(spark, data_dir, "card_txns"), rules.RULE_FIELDS)
     return rule_tuning.precision_and_recall(txns, read_table(spark, data_dir, "txn_reviews"))
 
@@ -156,3 +213,22 @@ SELECT rule_name, count(*) FILTER (flagged) AS flagged_count,
        true_positives / nullif(true_positives + false_positives, 0) AS precision_share,
        true_positives / nullif(true_positives + false_negatives, 0) AS recall_share
 FROM outcomes GROUP BY rule_name"""
+
+
+def verdict_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of what the rules flagged still waits for a verdict.
+
+    One row per day with flagged transactions: how many were confirmed as fraud, how many cleared,
+    and the number and amount of those that nobody has decided yet.
+    """
+    txns = first_arrivals(read_table(spark, data_dir, "card_txns"), rules.RULE_FIELDS)
+    return rule_tuning.backlog(txns, read_table(spark, data_dir, "txn_reviews"))
+
+
+VERDICT_BACKLOG_SQL = f"""
+WITH {FEED_TXNS}, {JUDGED}, {VERDICTS}
+SELECT event_time::DATE AS event_date, count(*) AS flagged_count,
+       count(*) FILTER (is_fraud) AS confirmed_count,
+       count(*) FILTER (NOT is_fraud) AS cleared_count,
+       count(*) - count(is_fraud) AS open_count, {total(where="is_fraud IS NULL")} AS open_amount
+FROM judged LEFT JOIN verdicts USING (txn_id) WHERE high_spend OR travel GROUP BY event_date"""

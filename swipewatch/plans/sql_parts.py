@@ -77,7 +77,8 @@ raised AS (
 FIRST_ALERTS = f"""{ALERTS},
 first_alerts AS (
     SELECT *, count(*) OVER (PARTITION BY txn_id, fraud_type) - 1 AS removed_count FROM alerts
-    QUALIFY row_number() OVER (PARTITION BY txn_id, fraud_type ORDER BY detected_at, alert_id) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY txn_id, fraud_type
+                               ORDER BY detected_at, alert_id) = 1)"""
 
 CURRENT_METRICS = f"""{METRICS},
 current_metrics AS (
@@ -92,4 +93,5 @@ came_in AS (
 VERDICTS = """
 verdicts AS (
     SELECT txn_id, is_fraud FROM txn_reviews WHERE is_fraud IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY reviewed_at DESC, review_id DESC) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY txn_id
+                               ORDER BY reviewed_at DESC, review_id DESC) = 1)"""

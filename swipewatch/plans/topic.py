@@ -10,7 +10,11 @@ from swipewatch.sources.tables import read_table
 
 
 def parse_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readable messages as typed transactions, repeats included."""
+    """The topic's readable messages as typed transactions, repeats included.
+
+    A message is readable if it is one JSON object whose ``event_time`` is a real ISO date, alone or
+    with a time. Any other field that is missing or has the wrong type comes out as null.
+    """
     return messages.parse(read_table(spark, data_dir, "transactions_raw")).drop("received_at")
 
 
@@ -18,7 +22,12 @@ PARSE_TRANSACTIONS_SQL = f"WITH {DECODED} SELECT msg_partition, msg_offset, {FIE
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the messages that are not complete transactions, and list them with the reason."""
+    """Set aside the messages that are not complete transactions, and list them.
+
+    The quarantine keeps the original bytes, so that a sender can be shown what arrived. ``reason``
+    is the first of EMPTY, NOT_JSON_OBJECT, NO_EVENT_TIME, BAD_EVENT_TIME and INCOMPLETE that
+    applies; for the last, ``missing_fields`` names the null fields.
+    """
     topic = read_table(spark, data_dir, "transactions_raw")
     table = quarantine(topic, scratch_folder(spark, "quarantine"))
     return table.read(spark).drop("received_at", "payload")
@@ -44,7 +53,11 @@ FROM checked WHERE reason IS NOT NULL"""
 
 
 def event_time_formats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, which event-time spellings senders use and how many cannot be read."""
+    """Per day, which event-time spellings senders use and how many cannot be read.
+
+    Senders should write seconds or milliseconds with a zone; any other readable spelling counts as
+    ``fallback``. Messages without an event time are left out.
+    """
     return topic_audit.time_formats(read_table(spark, data_dir, "transactions_raw"))
 
 
@@ -61,7 +74,10 @@ FROM decoded WHERE time_text IS NOT NULL GROUP BY ALL"""
 
 
 def peek_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first five messages of the topic."""
+    """The five messages that reached the topic first, to see what senders write.
+
+    Payloads are shown whole and unparsed, or as null if they are not UTF-8.
+    """
     return topic_audit.peek(read_table(spark, data_dir, "transactions_raw"))
 
 
@@ -73,7 +89,11 @@ FROM messages QUALIFY line_no <= 5"""
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranges of lost messages that the streaming job skips without complaint."""
+    """The ranges of lost messages, which the streaming job skips silently.
+
+    One row per hole in a partition's offsets, with the arrival times on both sides, which tell what
+    period to ask the senders for again.
+    """
     return topic_audit.offset_gaps(read_table(spark, data_dir, "transactions_raw"))
 
 
@@ -86,8 +106,29 @@ FROM messages WINDOW w AS (PARTITION BY msg_partition ORDER BY msg_offset)
 QUALIFY missing_count > 0"""
 
 
+def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly each day's messages are spread over the topic's partitions.
+
+    One row per day and partition with messages. ``load_factor`` is 1 for an average partition; one
+    far above that holds up every consumer.
+    """
+    return topic_audit.partition_load(read_table(spark, data_dir, "transactions_raw"))
+
+
+TOPIC_PARTITION_LOAD_SQL = f"""
+WITH {MESSAGES}
+SELECT received_at::DATE AS received_date, msg_partition, count(*) AS message_count,
+       coalesce(sum(octet_length(payload)), 0)::BIGINT AS payload_bytes,
+       count(*) / (sum(count(*)) OVER day / count(*) OVER day) AS load_factor
+FROM messages GROUP BY received_date, msg_partition WINDOW day AS (PARTITION BY received_date)"""
+
+
 def message_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, where every message ends up, so that the counts add up to the whole topic."""
+    """Per day, where every message ends up, so that the counts add up to the topic.
+
+    A message is unreadable, a duplicate of an earlier one on any day, without an amount, high spend
+    or validated, whichever comes first. Lateness is not applied.
+    """
     return topic_audit.fates(read_table(spark, data_dir, "transactions_raw"))
 
 
@@ -100,5 +141,6 @@ fates AS (
                 WHEN amount > 5000 THEN 'high_spend' ELSE 'validated' END AS fate
     FROM readable
     UNION ALL SELECT received_at, NULL, 'unreadable' FROM decoded WHERE event_time IS NULL)
-SELECT received_at::DATE AS received_date, fate, count(*) AS message_count, {total()} AS total_amount
+SELECT received_at::DATE AS received_date, fate, count(*) AS message_count,
+       {total()} AS total_amount
 FROM fates GROUP BY ALL"""

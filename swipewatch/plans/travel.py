@@ -20,11 +20,16 @@ _SAME_WINDOW = (
 
 
 def _located(spark: SparkSession, data_dir: str, fields: Sequence[str]) -> DataFrame:
-    return first_arrivals(read_table(spark, data_dir, "card_txns"), fields, where=travel.is_located())
+    feed = read_table(spark, data_dir, "card_txns")
+    return first_arrivals(feed, fields, where=travel.is_located())
 
 
 def travel_within_ten_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transactions whose user paid in another country at most ten minutes before or after."""
+    """The transactions whose user paid in another country within ten minutes of them.
+
+    This judges by elapsed time, ten minutes exactly included, and so also finds what the alerting
+    rule loses at window edges. Both sides of a match are returned, each once.
+    """
     return travel.with_partner(_located(spark, data_dir, TXN_FIELDS))
 
 
@@ -34,7 +39,11 @@ SELECT arrival_id, {FIELDS} FROM located a SEMI JOIN located b ON {ARE_PARTNERS}
 
 
 def travel_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each such transaction, the nearest purchase in another country that proves it."""
+    """For each transaction with impossible travel, the purchase abroad that proves it.
+
+    That is the user's nearest purchase in another country within ten minutes; of equally near ones,
+    the first to arrive. ``gap_us`` is negative if it came before.
+    """
     return travel.nearest_partners(_located(spark, data_dir, [*TRAVEL_FIELDS, "city"]))
 
 
@@ -48,7 +57,11 @@ QUALIFY row_number() OVER (PARTITION BY a.arrival_id ORDER BY abs(gap_us), b.arr
 
 
 def travel_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Between which countries users jump within ten minutes, and how often."""
+    """Between which countries users jump within ten minutes, and how often.
+
+    A jump is two consecutive purchases of a user. A corridor with many users is more likely a
+    border or a wrongly coded terminal than fraud.
+    """
     return travel.corridors(_located(spark, data_dir, TRAVEL_FIELDS))
 
 
@@ -64,7 +77,11 @@ FROM steps WHERE from_country <> to_country AND gap <= 600000000 GROUP BY ALL"""
 
 
 def travel_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, how much travel the live rule misses through deliveries and window edges."""
+    """Per day, how much travel the live rule misses through deliveries and window edges.
+
+    The counts narrow from all transactions to those with a purchase abroad within ten minutes,
+    within the same window, and within the same window and ten-second delivery.
+    """
     return travel.compare_rules(_located(spark, data_dir, [*TRAVEL_FIELDS, "received_at"]))
 
 
@@ -75,12 +92,17 @@ SELECT a.event_time::DATE AS event_date, count(DISTINCT a.arrival_id) AS txn_cou
        count(DISTINCT a.arrival_id) FILTER ({_SAME_WINDOW}) AS same_window_count,
        count(DISTINCT a.arrival_id) FILTER (
            {_SAME_WINDOW} AND time_bucket(INTERVAL 10 SECOND, a.received_at)
-                              = time_bucket(INTERVAL 10 SECOND, b.received_at)) AS same_delivery_count
+                              = time_bucket(INTERVAL 10 SECOND, b.received_at))
+           AS same_delivery_count
 FROM located a LEFT JOIN located b ON {ARE_PARTNERS} GROUP BY ALL"""
 
 
 def missed_travel_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The travel alerts that the stream failed to raise, found by rechecking stored history."""
+    """The travel alerts that the stream failed to raise, found in stored history.
+
+    Warehouse and alerts are pooled, since high spend is only among the alerts. ``same_window`` is
+    true if separate deliveries hid the travel, and false if a window edge did.
+    """
     return travel.missed_alerts(
         read_table(spark, data_dir, "validated_txns"), read_table(spark, data_dir, "fraud_alerts")
     )

@@ -22,18 +22,27 @@ def _working_copy(spark: SparkSession, data_dir: str) -> ParquetTable:
 
 
 def non_fraud_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a warehouse of the transactions that meet neither fraud rule, and return it."""
+    """Write a warehouse of the transactions that meet neither fraud rule, and return it.
+
+    Unlike the stream's warehouse, this one also leaves out impossible travel. Transactions without
+    an amount are left out as well.
+    """
     warehouse = warehouse_table(scratch_folder(spark, "warehouse"))
     warehouse_jobs.rebuild_without_fraud(read_table(spark, data_dir, "card_txns"), warehouse)
     return warehouse.read(spark)
 
 
 NON_FRAUD_TRANSACTIONS_SQL = f"""
-WITH {FEED_TXNS}, {JUDGED} SELECT {FIELDS}, {FOLDER} FROM judged WHERE amount <= 5000 AND NOT travel"""
+WITH {FEED_TXNS}, {JUDGED}
+SELECT {FIELDS}, {FOLDER} FROM judged WHERE amount <= 5000 AND NOT travel"""
 
 
 def warehouse_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the feed's valid transactions that the warehouse lacks; show each folder's outcome."""
+    """Add the feed's valid transactions that a copy of the warehouse lacks.
+
+    An id counts as stored if any hour has it. One row per folder afterwards, with the rows that it
+    had and gained.
+    """
     warehouse = _working_copy(spark, data_dir)
     added = warehouse_jobs.backfill(read_table(spark, data_dir, "card_txns"), warehouse)
     rows_before = (F.col("row_count") - F.col("rows_added")).alias("rows_before")
@@ -59,7 +68,11 @@ FROM merged GROUP BY ALL"""
 
 
 def warehouse_purge_alerted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete the alerted transactions from the warehouse; show each folder's outcome."""
+    """Take the alerted transactions out of a copy of the warehouse.
+
+    The stream stores purchases with impossible travel like any other, and this job removes them
+    later. One row per folder that had rows, with what it lost and kept.
+    """
     warehouse = _working_copy(spark, data_dir)
     removed = warehouse_jobs.purge(read_table(spark, data_dir, "fraud_alerts"), warehouse)
     return (
@@ -78,20 +91,27 @@ def warehouse_purge_alerted(spark: SparkSession, data_dir: str) -> DataFrame:
 WAREHOUSE_PURGE_ALERTED_SQL = f"""
 WITH {WAREHOUSE},
 marked AS (
-    SELECT *, EXISTS (FROM fraud_alerts a WHERE a.txn_id = warehouse.txn_id) AS alerted FROM warehouse)
-SELECT {FOLDER}, count(*) FILTER (alerted) AS rows_removed, count(*) FILTER (NOT alerted) AS rows_left,
+    SELECT *, EXISTS (FROM fraud_alerts a WHERE a.txn_id = warehouse.txn_id) AS alerted
+    FROM warehouse)
+SELECT {FOLDER}, count(*) FILTER (alerted) AS rows_removed,
+       count(*) FILTER (NOT alerted) AS rows_left,
        {total(where="NOT alerted")} AS amount_left
 FROM marked GROUP BY ALL"""
 
 
 def warehouse_hour_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warehouse's hours with their row counts, exposing stretches without data."""
+    """The warehouse's hours with their row counts, exposing stretches without data.
+
+    One row per hour from the first row's to the last's. An empty hour has the length of its whole
+    gap in ``gap_hours``.
+    """
     return hours.coverage(read_table(spark, data_dir, "validated_txns"))
 
 
 WAREHOUSE_HOUR_COVERAGE_SQL = f"""
 WITH {WAREHOUSE},
-filled AS (SELECT date_trunc('hour', event_time) AS event_time, count(*) AS n FROM warehouse GROUP BY 1),
+filled AS (
+    SELECT date_trunc('hour', event_time) AS event_time, count(*) AS n FROM warehouse GROUP BY 1),
 calendar AS (
     SELECT unnest(generate_series(min(event_time), max(event_time), INTERVAL 1 HOUR)) AS event_time
     FROM filled),

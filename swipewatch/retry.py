@@ -11,7 +11,9 @@ log = logging.getLogger(__name__)
 Result = TypeVar("Result")
 
 
-def with_retries(step: Callable[[], Result], retries: int, pause: timedelta = timedelta()) -> Result:
+def with_retries(
+    step: Callable[[], Result], retries: int, pause: timedelta = timedelta()
+) -> Result:
     """Run ``step`` up to ``retries`` more times if it fails. The last failure is raised."""
     for _ in range(retries):
         try:

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Unlike the default INT96, this type has row-group statistics, so time filters skip data.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A stream builds its plans anew for each delivery; recording call sites doubles that cost.
+    # A stream builds its plans anew for each delivery. Recording call sites doubles that cost, and
+    # the default cache is too small to keep their compiled code from one delivery to the next.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With isolation, every streaming query's session loads and compiles classes of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -21,6 +23,17 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode, where all tasks share one JVM and one disk."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
+    """The session's settings that start with the prefix, by the rest of their name."""
+    settings = spark.conf.getAll.items()
+    return {key.removeprefix(prefix): value for key, value in settings if key.startswith(prefix)}
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block and put the session's own back afterwards."""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from swipewatch.retry import with_retries
+from swipewatch.session import settings_under
 from swipewatch.sources.parquet import DeliveryId
 
 _PROPERTY_PREFIX = "spark.swipewatch.jdbc."
@@ -68,7 +69,8 @@ class DatabaseTable:
         with self._connection(spark) as connection:
             catalog = connection.getMetaData()
             stored_name = self.name.upper() if catalog.storesUpperCaseIdentifiers() else self.name
-            with closing(catalog.getTables(None, connection.getSchema(), stored_name, None)) as found:
+            tables = catalog.getTables(None, connection.getSchema(), stored_name, None)
+            with closing(tables) as found:
                 if found.next():
                     return
             with closing(connection.createStatement()) as statement:
@@ -92,12 +94,7 @@ class DatabaseTable:
         return f"{name} {column.dataType.simpleString().upper()} NOT NULL"
 
     def _options(self, spark: SparkSession) -> dict[str, str]:
-        properties = {
-            key.removeprefix(_PROPERTY_PREFIX): value
-            for key, value in spark.conf.getAll.items()
-            if key.startswith(_PROPERTY_PREFIX)
-        }
-        return properties | {"url": self.url}
+        return settings_under(spark, _PROPERTY_PREFIX) | {"url": self.url}
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         reader = spark.read.format("jdbc").option("fetchsize", _ROWS_PER_CALL)

@@ -1,39 +1,49 @@
 """The few file operations that the sinks need, on any file system that Spark can write to."""
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
+
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
+_CALLS_IN_FLIGHT = 16
+
 
 def name_of(path: str) -> str:
     return path.rstrip("/").rpartition("/")[2]
 
 
+def for_each(operation: Callable[[str], None], paths: Iterable[str]) -> None:
+    """Do a file operation for many paths at a time, since each call mostly waits for the store."""
+    with ThreadPoolExecutor(_CALLS_IN_FLIGHT) as pool:
+        list(pool.map(operation, paths))
+
+
 class Files:
-    """Hadoop's client for the file system that holds ``location``. No table data goes through it."""
+    """Hadoop's client for the file system that holds ``location``. No rows go through it."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._gateway = spark.sparkContext._gateway
-        self._hadoop = self._gateway.jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path
+        self._path = self._hadoop("Path")
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._path(location).getFileSystem(self._conf)
 
+    def _hadoop(self, name: str) -> JavaClass:
+        return getattr(self._gateway.jvm, f"org.apache.hadoop.fs.{name}")
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 
-    def glob(self, pattern: str) -> list[str]:
-        matches = self._fs.globStatus(self._path(pattern)) or []
-        return sorted(match.getPath().toString() for match in matches)
-
-    def names_in(self, path: str) -> list[str]:
-        """The names in a folder, a file's own name, or none if the path does not exist."""
-        entries = self._fs.listStatus(self._path(path)) if self.exists(path) else []
-        return [entry.getPath().getName() for entry in entries]
-
-    def absolute(self, path: str) -> str:
-        return self._fs.makeQualified(self._path(path)).toString()
+    def find(self, folder: str, pattern: str = "*") -> list[str]:
+        """What matches a glob pattern inside the folder, as sorted paths relative to it."""
+        matches = self._fs.globStatus(self._path(f"{folder}/{pattern}")) or []
+        depth = pattern.count("/") + 1
+        paths = (match.getPath().toString() for match in matches)
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
@@ -47,25 +57,19 @@ class Files:
 
     def publish(self, source: str, target: str) -> None:
         """Rename a finished file so that it takes the place of an earlier edition."""
-        rename = self._hadoop.Options.Rename
+        rename = self._hadoop("Options$Rename")
         options = self._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
-        context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._conf)
+        context = self._hadoop("FileContext").getFileContext(self._fs.getUri(), self._conf)
         context.rename(self._path(source), self._path(target), options)
 
     def read_text(self, path: str) -> str:
-        stream = self._fs.open(self._path(path))
-        try:
+        with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text(self, path: str, text: str) -> None:
-        stream = self._fs.create(self._path(path))
-        try:
+        with closing(self._fs.create(self._path(path))) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
 
     def remove_own(self, path: str) -> None:
         """Remove a working file or folder. Only for what the caller itself made in this run."""

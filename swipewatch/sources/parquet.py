@@ -1,5 +1,6 @@
 """Tables kept as plain Parquet folders, which any engine can read."""
 
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -7,8 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.session import configured
-from swipewatch.sources.files import Files, name_of
+from swipewatch.sources.files import Files, for_each
+from swipewatch.sources.swap import Swap, unfinished_swaps
 
+_WRITE_SETTINGS = {
+    # Unlike the default INT96, this type has row-group statistics, so time filters skip data.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
 # Opening a file costs the same however few rows it gets, so a write to many folders keeps all cores
 # busy even where the rows alone would fit in one task.
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
@@ -21,17 +27,16 @@ class DeliveryId(NamedTuple):
     stream: str
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*")
+class Replacement(NamedTuple):
+    """The folders that were written anew, and where their earlier contents are kept."""
+
+    folders: set[str]
+    archive: str
 
 
-def write_folders(
-    rows: DataFrame, path: str, partition_by: tuple[str, ...], mode: str, scope: str = "static"
-) -> None:
-    """Write rows as they are partitioned. A ``dynamic`` overwrite replaces only their own folders."""
-    writer = rows.write.mode(mode).partitionBy(*partition_by).option("partitionOverwriteMode", scope)
-    with configured(rows.sparkSession, _SPREAD_SMALL_WRITES if partition_by else {}):
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    row = F.lit(None).cast(f"struct<{schema}>").alias("row")
+    return spark.range(0).select(row).select("row.*")
 
 
 def _file_prefix(delivery_number: int) -> str:
@@ -40,79 +45,129 @@ def _file_prefix(delivery_number: int) -> str:
 
 @dataclass(frozen=True)
 class ParquetTable:
+    """A folder of Parquet files, with one level of subfolders per column of ``partition_by``."""
+
     path: str
     schema: str
     partition_by: tuple[str, ...] = ()
 
-    def read(self, spark: SparkSession, folders: list[str] | None = None) -> DataFrame:
-        """The completely written rows, of the whole table or of some of its partition folders."""
+    def read(self, spark: SparkSession, folders: Sequence[str] | None = None) -> DataFrame:
+        """The completely written rows, of the whole table or of some of its folders."""
         files = Files(spark, self.path)
-        if not files.exists(self._deliveries):
+        if unfinished_swaps(files, self.path):
+            raise OSError(f"{self.path} is being rewritten; if that job stopped, run it again")
+        if folders == [] or not files.exists(self._deliveries):
             return self.read_files(spark, folders)
         last = self._last_delivery(files)
         name = F.col("_metadata.file_name")
-        is_unfinished = name.startswith("delivery-") & (
-            name >= _file_prefix(last.number + 1 if last else 0)
-        )
+        first_unfinished = _file_prefix(last.number + 1 if last else 0)
+        is_unfinished = name.startswith("delivery-") & (name >= first_unfinished)
         return self.read_files(spark, folders).where(~is_unfinished)
 
-    def read_files(self, spark: SparkSession, folders: list[str] | None = None) -> DataFrame:
+    def read_files(self, spark: SparkSession, folders: Sequence[str] | None = None) -> DataFrame:
         """The rows of every data file. A table that was never written has none."""
         if folders == [] or not Files(spark, self.path).exists(self.path):
             return no_rows(spark, self.schema)
         reader = spark.read.schema(self.schema)
         if folders is None:
             return reader.parquet(self.path)
-        return reader.option("basePath", self.path).parquet(*folders)
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the table's rows. A folder that holds anything but such a table is refused."""
-        files = Files(rows.sparkSession, self.path)
-        own = ("part-", "delivery-", "_", *[f"{column}=" for column in self.partition_by[:1]])
-        foreign = [name for name in files.names_in(self.path) if not name.startswith(own)]
-        if foreign:
-            raise ValueError(f"not replacing {self.path}: {foreign[0]} is not part of the table")
-        self._write(rows, self.path, "overwrite")
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return reader.option("basePath", self.path).parquet(*paths)
 
     def append(self, rows: DataFrame) -> None:
-        self._write(rows, self.path, "append")
+        self._check_layout(Files(rows.sparkSession, self.path))
+        self._write(self._arranged(rows), self.path, "append")
 
     def append_once(self, rows: DataFrame, delivery: DeliveryId) -> None:
         """Append a stream's delivery exactly once, however often it is attempted.
 
         The rows are written to a hidden folder, the finished files are renamed into the table, and
-        a receipt then shows them to ``read`` all at once. A later attempt carries on from whichever
-        of these steps was reached. Spark's own file sink is not available inside ``foreachBatch``,
-        and its log would rule out compacting, purging or backfilling the table afterwards.
+        a receipt then shows them to ``read`` all at once. A later attempt carries on from the step
+        that was reached. Spark's own file sink is not available inside ``foreachBatch``, and its
+        log would rule out compacting, purging or backfilling the table afterwards.
         """
         files = Files(rows.sparkSession, self.path)
         last = self._last_delivery(files)
-        if last and last.stream != delivery.stream:
+        if last is None:
+            self._check_layout(files)
+        elif last.stream != delivery.stream:
             raise ValueError(f"{self.path} is filled by a stream with another checkpoint")
-        if last and last.number >= delivery.number:
+        elif last.number >= delivery.number:
             return
 
         staged = f"{self._deliveries}/{delivery.number}_{delivery.stream}"
-        is_first_attempt = not files.exists(f"{staged}/_SUCCESS")
-        if is_first_attempt:
-            self._write(rows, staged, "overwrite")
-        depth = len(self.partition_by)
-        for file in files.glob(f"{staged}{'/*' * depth}/part-*"):
-            *folders, name = file.split("/")[-depth - 1 :]
-            files.move(file, "/".join([self.path, *folders, _file_prefix(delivery.number) + name]))
+        is_written_now = not files.exists(f"{staged}/_SUCCESS")
+        if is_written_now:
+            self._write(self._arranged(rows), staged, "overwrite")
+
+        def move_in(file: str) -> None:
+            folder, slash, name = file.rpartition("/")
+            target = f"{self.path}/{folder}{slash}{_file_prefix(delivery.number)}{name}"
+            files.move(f"{staged}/{file}", target)
 
+        for_each(move_in, files.find(staged, "*/" * len(self.partition_by) + "part-*"))
         if last:
             files.move(self._receipt(last), self._receipt(delivery))
         else:
             files.write_text(self._receipt(delivery), "")
-        if is_first_attempt:
+        if is_written_now:
             files.remove_own(staged)
 
-    def _write(self, rows: DataFrame, path: str, mode: str) -> None:
-        if self.partition_by:
-            # Gathers each folder's rows into few files, and splits one that is too large for a task.
-            rows = rows.hint("rebalance", *self.partition_by)
-        write_folders(rows, path, self.partition_by, mode)
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace all rows. The stored ones stay readable until the new ones are complete.
+
+        A folder that holds anything but such a table is refused.
+        """
+        files = Files(rows.sparkSession, self.path)
+        if not files.exists(self.path):
+            self._write(self._arranged(rows), self.path)
+            return
+        self.finish_interrupted(rows.sparkSession)
+        stored = [name for name in files.find(self.path) if not name.startswith(("_", "."))]
+        own = ("part-", "delivery-", *[f"{column}=" for column in self.partition_by[:1]])
+        if foreign := [name for name in stored if not name.startswith(own)]:
+            raise ValueError(f"not replacing {self.path}: {foreign[0]} is not part of the table")
+        swap = Swap(files, self.path)
+        self._write(self._arranged(rows), swap.draft)
+        swap.commit(files.find(swap.draft), dropped=stored)
+
+    def replace_folders(
+        self, rows: DataFrame, dropped: Collection[str] = (), rearrange: bool = True
+    ) -> Replacement:
+        """Make ``rows`` the whole contents of the folders that they fall in; others stay untouched.
+
+        ``dropped`` names folders that go even if no row falls in them. The rows may be read from
+        the table itself, after ``finish_interrupted``. Without ``rearrange``, each of their tasks
+        writes one file per folder.
+        """
+        files = Files(rows.sparkSession, self.path)
+        self._check_layout(files)
+        swap = Swap(files, self.path)
+        self._write(self._arranged(rows) if rearrange else rows, swap.draft)
+        written = files.find(swap.draft, "/".join(f"{key}=*" for key in self.partition_by))
+        swap.commit(written, dropped)
+        return Replacement(set(written), swap.archive)
+
+    def finish_interrupted(self, spark: SparkSession) -> None:
+        """Complete a replacement that an earlier run did not see through."""
+        for swap in unfinished_swaps(Files(spark, self.path), self.path):
+            swap.resume()
+
+    def _check_layout(self, files: Files) -> None:
+        # Once a table has subfolders, Spark no longer reads the files beside them.
+        if self.partition_by and files.find(self.path, "*.parquet"):
+            raise ValueError(f"{self.path} is not laid out in {self.partition_by[0]} folders")
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Gather each folder's rows into few files; a folder too large for one task is split."""
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
+    def _write(self, rows: DataFrame, path: str, mode: str = "error") -> None:
+        writer = rows.write.mode(mode).partitionBy(*self.partition_by)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        settings = _WRITE_SETTINGS | (_SPREAD_SMALL_WRITES if self.partition_by else {})
+        with configured(rows.sparkSession, settings):
+            writer.parquet(path)
 
     @property
     def _deliveries(self) -> str:
@@ -122,5 +177,5 @@ class ParquetTable:
         return f"{self._deliveries}/done_{delivery.number}_{delivery.stream}"
 
     def _last_delivery(self, files: Files) -> DeliveryId | None:
-        receipts = [name_of(path).split("_", 2) for path in files.glob(f"{self._deliveries}/done_*")]
-        return max((DeliveryId(int(number), stream) for _, number, stream in receipts), default=None)
+        receipts = [name.split("_", 2) for name in files.find(self._deliveries, "done_*")]
+        return max((DeliveryId(int(n), stream) for _, n, stream in receipts), default=None)

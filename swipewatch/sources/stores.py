@@ -3,7 +3,9 @@
 Alerts and metrics may live in a Parquet folder or, if the location is a JDBC URL, in a database.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, fields
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +28,22 @@ class Locations:
             raise ValueError(f"these settings must not be empty: {', '.join(empty)}")
 
 
+@dataclass(frozen=True)
+class DailyTable(ParquetTable):
+    """A table that files its rows under the UTC date of their ``event_time``.
+
+    The date is neither given nor read back, so the rows are the same as in a database table.
+    """
+
+    partition_by: tuple[str, ...] = ("date",)
+
+    def read(self, spark: SparkSession, folders: Sequence[str] | None = None) -> DataFrame:
+        return super().read(spark, folders).drop("date")
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return super()._arranged(rows.withColumn("date", utc.utc_date("event_time")))
+
+
 def alert_database(url: str) -> DatabaseTable:
     return DatabaseTable(
         url,
@@ -37,10 +55,12 @@ def alert_database(url: str) -> DatabaseTable:
     )
 
 
+def alert_files(path: str) -> DailyTable:
+    return DailyTable(path, schemas.ALERT)
+
+
 def alert_table(location: str) -> Table:
-    if location.startswith("jdbc:"):
-        return alert_database(location)
-    return ParquetTable(location, schemas.ALERT)
+    return alert_database(location) if location.startswith("jdbc:") else alert_files(location)
 
 
 def metrics_table(location: str) -> Table:
@@ -51,14 +71,28 @@ def metrics_table(location: str) -> Table:
     return ParquetTable(location, schemas.METRIC)
 
 
-def refused_alert_table(path: str) -> ParquetTable:
-    return ParquetTable(path, schemas.REFUSED_ALERT)
+def refused_alert_table(path: str) -> DailyTable:
+    return DailyTable(path, schemas.REFUSED_ALERT)
 
 
 def warehouse_table(path: str) -> ParquetTable:
     return ParquetTable(path, schemas.WAREHOUSE_ROW, schemas.WAREHOUSE_FOLDER)
 
 
+def read_recent_alerts(spark: SparkSession, table: Table, since: datetime) -> DataFrame:
+    """At least the alerts dated ``since`` or later, without listing the folders of earlier days.
+
+    A table that is not laid out in folders is returned whole, for the caller's filter to cut down.
+    """
+    if isinstance(table, DatabaseTable):
+        return table.read(spark)
+    days = Files(spark, table.path).find(table.path, "date=*")
+    first = f"date={utc.in_utc(since).date()}"
+    # A year of five digits is written with a sign, which sorts before all digits.
+    recent = [day for day in days if day >= first or not day.removeprefix("date=")[0].isdigit()]
+    return table.read(spark, recent if days else None)
+
+
 def read_warehouse_hours(
     spark: SparkSession, warehouse: ParquetTable, window: utc.TimeWindow
 ) -> DataFrame:
@@ -67,8 +101,8 @@ def read_warehouse_hours(
     A warehouse that is not laid out in folders is returned whole.
     """
     files = Files(spark, warehouse.path)
-    if not files.glob(f"{warehouse.path}/date=*"):
+    if not files.find(warehouse.path, "date=*"):
         return warehouse.read(spark)
     hours = [window.start + n * utc.HOUR for n in range((window.end - window.start) // utc.HOUR)]
-    folders = [f"{warehouse.path}/date={hour.date()}/hour={hour.hour}" for hour in hours]
-    return warehouse.read(spark, [folder for folder in folders if files.exists(folder)])
+    folders = [f"date={hour.date()}/hour={hour.hour}" for hour in hours]
+    return warehouse.read(spark, [f for f in folders if files.exists(f"{warehouse.path}/{f}")])

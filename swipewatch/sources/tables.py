@@ -29,9 +29,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, name), TABLES[name])
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
     if Files(spark, path).is_file(path):
         # The file source takes a folder or a pattern, so one file is named by a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).parquet(path)
+    return spark.readStream.schema(schema).options(**options).parquet(path)

@@ -1,15 +1,23 @@
-"""The topic of raw messages: ``kafka://broker:port[,broker:port]/topic``, or Parquet files of them.
+"""The topic of raw messages: ``kafka://broker:port[,broker:port]/topic``, or Parquet files.
 
-Kafka needs the ``spark-sql-kafka`` package on Spark's class path.
+Kafka needs the ``spark-sql-kafka`` package on Spark's class path. A session setting
+``spark.swipewatch.topic.<option>`` is passed on to Spark's source, for example
+``kafka.security.protocol``, or ``maxOffsetsPerTrigger`` to work off a backlog in steps.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.schemas import MESSAGE
+from swipewatch.session import settings_under
 from swipewatch.sources.tables import stream_parquet
 
 _KAFKA = "kafka://"
+_OPTION_PREFIX = "spark.swipewatch.topic."
+
+
+def is_kafka(source: str) -> bool:
+    return source.startswith(_KAFKA)
 
 
 def kafka_options(source: str, starting_offsets: str) -> dict[str, str]:
@@ -35,17 +43,23 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
+def _kafka_settings(spark: SparkSession, source: str, starting_offsets: str) -> dict[str, str]:
+    # By default one task reads a whole Kafka partition, however much of the traffic it has.
+    spread = {"minPartitions": str(spark.sparkContext.defaultParallelism)}
+    return kafka_options(source, starting_offsets) | spread | settings_under(spark, _OPTION_PREFIX)
+
+
 def stream_messages(spark: SparkSession, source: str) -> DataFrame:
-    """The topic as a stream. On its first start a job joins Kafka at the end, and files at the start."""
-    if not source.startswith(_KAFKA):
-        return stream_parquet(spark, source, MESSAGE)
-    options = kafka_options(source, "latest")
+    """The topic as a stream. A job's first start joins Kafka at the end, and files at the start."""
+    if not is_kafka(source):
+        return stream_parquet(spark, source, MESSAGE, **settings_under(spark, _OPTION_PREFIX))
+    options = _kafka_settings(spark, source, "latest")
     return from_kafka(spark.readStream.format("kafka").options(**options).load())
 
 
 def read_messages(spark: SparkSession, source: str) -> DataFrame:
     """Everything that the topic holds now."""
-    if not source.startswith(_KAFKA):
+    if not is_kafka(source):
         return spark.read.schema(MESSAGE).parquet(source)
-    options = kafka_options(source, "earliest")
+    options = _kafka_settings(spark, source, "earliest")
     return from_kafka(spark.read.format("kafka").options(**options).load())

@@ -1,6 +1,7 @@
 """Letting each transaction through a stream once."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,23 +16,29 @@ from swipewatch.streaming.lateness import on_time, with_clock
 from swipewatch.streaming.runtime import Delivery, Stage, StreamJob
 
 
-def sightings(stream: DataFrame, order: Sequence[str]) -> DataFrame:
+def sightings(
+    stream: DataFrame, order: Sequence[str], id_memory: timedelta | None = None
+) -> DataFrame:
     """One row per delivery and ``txn_id`` among the rows that are on time; needs update mode.
 
     ``is_new`` is true in the first delivery that holds the id, and the row is then that delivery's
-    first copy in ``order``. ``newest_event_time`` covers all copies. Ids are never forgotten.
+    first copy in ``order``. ``newest_event_time`` covers all copies.
+
+    Ids are never forgotten, unless ``id_memory`` bounds the state. They are then remembered per
+    event-time window of that length, until the mark has passed it. An unchanged copy still never
+    gets through, since it falls in the same window; one that is dated into another window does.
 
     This is an aggregate rather than ``dropDuplicates``, which would keep whichever copy left the
     shuffle first and would send every copy of a hot id to one task.
     """
+    period = [F.window("clock", utc.interval_text(id_memory))] if id_memory else []
+    row = F.struct(*[c for c in stream.columns if c != "txn_id"])
     return (
         on_time(stream, *order)
         .withColumn("delivered_at", F.current_timestamp())
-        .groupBy("txn_id")
+        .groupBy("txn_id", *period)
         .agg(
-            F.min_by(
-                F.struct(*[c for c in stream.columns if c != "txn_id"]), F.struct(*order)
-            ).alias("first"),
+            F.min_by(row, F.struct(*order)).alias("first"),
             (F.min("delivered_at") == F.max("delivered_at")).alias("is_new"),
             F.max("event_time").alias("newest_event_time"),
         )

@@ -10,7 +10,7 @@ from swipewatch.operators.messages import decode, is_readable
 from swipewatch.schemas import MESSAGE_POSITION, TRANSACTION, TXN_FIELDS
 from swipewatch.sources.files import Files
 from swipewatch.sources.parquet import ParquetTable
-from swipewatch.sources.topic import read_messages, stream_messages
+from swipewatch.sources.topic import is_kafka, read_messages, stream_messages
 from swipewatch.streaming.runtime import Delivery, Stage, StreamJob
 
 LANDED = f"msg_partition bigint, msg_offset bigint, {TRANSACTION}"
@@ -25,12 +25,26 @@ def _subscribe(
     ends = ParquetTable(f"{folder}/ends", "msg_partition bigint, end_offset bigint")
     if not files.exists(started):
         earlier = read_messages(spark, source).where(F.col("received_at") < utc.instant(now))
-        ends.overwrite(earlier.groupBy("msg_partition").agg(F.max("msg_offset").alias("end_offset")))
+        end_offset = F.max("msg_offset").alias("end_offset")
+        ends.overwrite(earlier.groupBy("msg_partition").agg(end_offset))
         files.write_text(f"{started}.draft", utc.in_utc(now).isoformat())
         files.move(f"{started}.draft", started)
     return datetime.fromisoformat(files.read_text(started)), ends.read(spark)
 
 
+def _stream_from_end(spark: SparkSession, source: str, now: datetime, folder: str) -> DataFrame:
+    """Kafka starts at its end by itself. For a topic in files, the ends are looked up and saved."""
+    messages = stream_messages(spark, source)
+    if is_kafka(source):
+        return messages
+    started_at, ends = _subscribe(spark, source, now, folder)
+    return (
+        messages.where(F.col("received_at") >= utc.instant(started_at))
+        .join(ends, "msg_partition", "left")
+        .where(F.col("end_offset").isNull() | (F.col("msg_offset") > F.col("end_offset")))
+    )
+
+
 def landing_job(
     spark: SparkSession,
     source: str,
@@ -43,14 +57,6 @@ def landing_job(
 
     Only the first start looks at ``now``; a restart continues from its saved progress.
     """
-    started_at, ends = _subscribe(spark, source, now, f"{checkpoint}/subscription")
-    beyond_end = F.col("end_offset").isNull() | (F.col("msg_offset") > F.col("end_offset"))
-    messages = (
-        stream_messages(spark, source)
-        .where(F.col("received_at") >= utc.instant(started_at))
-        .join(ends, "msg_partition", "left")
-        .where(beyond_end)
-    )
 
     def handle(delivery: Delivery) -> None:
         offsets = delivery.rows.groupBy("msg_partition").agg(
@@ -61,6 +67,7 @@ def landing_job(
         landed.append_once(delivery.rows.where(is_readable()), delivery.id)
         consumed.append_once(offsets, delivery.id)
 
+    messages = _stream_from_end(spark, source, now, f"{checkpoint}/subscription")
     rows = decode(messages).select(*MESSAGE_POSITION, *TXN_FIELDS)
     return StreamJob(Stage(rows, handle, f"{checkpoint}/progress"))
 

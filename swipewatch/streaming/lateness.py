@@ -45,7 +45,7 @@ def late_rows_job(
         late = delivery.is_late()
         tally = delivery.rows.agg(
             utc.utc_date(F.max("received_at")).alias("delivery_date"),
-            F.lit(delivery.mark).cast("timestamp").alias("mark"),
+            delivery.mark.alias("mark"),
             F.count_if(~late).alias("accepted_count"),
             F.count_if(late).alias("late_count"),
             money.total(F.when(~late, F.col("amount"))).alias("accepted_amount"),

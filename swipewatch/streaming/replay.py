@@ -31,9 +31,10 @@ class Replay:
 
     def releases(self) -> Iterator[int]:
         """Release the waiting deliveries in order, yielding each one's number."""
-        folders = self._files.glob(f"{self._folder}/waiting/delivery=*")
-        for number, folder in sorted((int(path.rpartition("=")[2]), path) for path in folders):
-            self._files.move(folder, f"{self._folder}/released/{number}")
+        waiting = f"{self._folder}/waiting"
+        folders = self._files.find(waiting, "delivery=*")
+        for number in sorted(int(name.removeprefix("delivery=")) for name in folders):
+            self._files.move(f"{waiting}/delivery={number}", f"{self._folder}/released/{number}")
             yield number
 
     def play(self, job: StreamJob) -> None:

@@ -5,21 +5,26 @@ earlier deliveries, cut to milliseconds, minus the allowed lateness.
 """
 
 import json
+import logging
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from swipewatch.functions import utc
-from swipewatch.functions.columns import ColumnOrName, as_column
-from swipewatch.session import configured, persisted
+from swipewatch.functions.columns import ColumnOrName, as_column, is_true
+from swipewatch.session import configured, is_single_process, persisted
 from swipewatch.sources.files import Files
 from swipewatch.sources.parquet import DeliveryId, ParquetTable
 
+log = logging.getLogger(__name__)
+
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -30,12 +35,21 @@ class Delivery:
 
     rows: DataFrame
     id: DeliveryId
-    started_at: datetime
-    mark: datetime | None
+    started_ms: int
+    mark_ms: int | None
+
+    @property
+    def started_at(self) -> Column:
+        return F.timestamp_millis(F.lit(self.started_ms))
+
+    @property
+    def mark(self) -> Column:
+        """Null in the first delivery."""
+        return F.timestamp_millis(F.lit(self.mark_ms))
 
     def is_late(self, time: ColumnOrName = "event_time") -> Column:
         """The time is at or before the mark. Nothing is late in the first delivery."""
-        return as_column(time) <= utc.instant(self.mark) if self.mark else F.lit(False)
+        return is_true(as_column(time) <= self.mark)
 
 
 def _delivery(rows: DataFrame, number: int, checkpoint: str) -> Delivery:
@@ -43,19 +57,20 @@ def _delivery(rows: DataFrame, number: int, checkpoint: str) -> Delivery:
     files = Files(rows.sparkSession, checkpoint)
     stream = json.loads(files.read_text(f"{checkpoint}/metadata"))
     batch = json.loads(files.read_text(f"{checkpoint}/offsets/{number}").splitlines()[1])
-    started_at, mark = (
-        utc.EPOCH + timedelta(milliseconds=batch[key])
-        for key in ("batchTimestampMs", "batchWatermarkMs")
-    )
-    return Delivery(
-        rows, DeliveryId(number, stream["id"]), started_at, mark if mark > utc.EPOCH else None
-    )
+    started_ms, mark_ms = batch["batchTimestampMs"], batch["batchWatermarkMs"] or None
+    return Delivery(rows, DeliveryId(number, stream["id"]), started_ms, mark_ms)
+
+
+def _state_partitions(spark: SparkSession) -> int:
+    """The checkpoint fixes this number for good, and a cluster may still be growing at first."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_single_process(spark) else max(cores, int(spark.conf.get(_PARTITIONS)))
 
 
 def _defaults(spark: SparkSession) -> dict[str, str]:
     """Settings for large state, where the session has not chosen its own."""
     wanted = {
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        _PARTITIONS: str(_state_partitions(spark)),
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
         f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
@@ -77,13 +92,16 @@ class Stage:
 
     def start(self, **trigger: object) -> StreamingQuery:
         spark = self.rows.sparkSession
-        writer = self.rows.writeStream.outputMode(self.mode).trigger(**trigger)
-        writer.option("checkpointLocation", self.checkpoint)
         if isinstance(self.sink, ParquetTable):
-            writer.format("parquet").option("path", self.sink.path)
+            writer = self.rows.writeStream.format("parquet").option("path", self.sink.path)
             writer.partitionBy(*self.sink.partition_by)
         else:
-            writer.foreachBatch(self._deliver)
+            # A plan that reads a batch twice misses its cache, and so runs the stateful operators
+            # again, if the batch is partitioned by one of its columns. In a struct it never is.
+            packed = self.rows.select(F.struct("*").alias("row"))
+            writer = packed.writeStream.foreachBatch(self._deliver)
+        writer.option("checkpointLocation", self.checkpoint)
+        writer.outputMode(self.mode).trigger(**trigger)
         settings = {
             **_defaults(spark),
             # By default Spark drops late rows by the mark of the delivery before the current one.
@@ -96,13 +114,18 @@ class Stage:
             return writer.start()
 
     def _deliver(self, batch: DataFrame, number: int) -> None:
-        # Spark turns adaptive execution off for a stream, but the batch work relies on it for skew.
-        adaptive = configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"})
-        # Spark 4.1 cannot cache a bare micro-batch that ends in a sorted aggregate, only a projection.
-        with adaptive, persisted(batch.withColumn("_number", F.lit(number))) as rows:
+        spark = batch.sparkSession
+        with persisted(batch.select("row.*")) as rows:
             # State and mark advance only if the whole batch is read, even if no sink needs it.
-            if rows.count():
-                self.sink(_delivery(rows.drop("_number"), number, self.checkpoint))
+            with configured(spark, {_ADAPTIVE: "false"}):
+                size = rows.count()
+            if not size:
+                return
+            delivery = _delivery(rows, number, self.checkpoint)
+            log.info("%s has %d rows", delivery.id, size)
+            # Spark turns adaptive execution off for a stream, but the sinks rely on it for skew.
+            with configured(spark, {_ADAPTIVE: "true"}):
+                self.sink(delivery)
 
 
 class StreamJob:

@@ -21,7 +21,7 @@ _AMOUNTS += [7000.0] * 5 + [15_000.01, 3e18, -3e18, math.inf, -math.inf, math.na
 _STORED_AMOUNTS = ["-3.10", "0.00", "7000.00", "7000.01", "8000.00", "9000.00", "99999999999999.99"]
 
 _CLOCK_TIMES = [timedelta(hours=hours) for hours in (0, 0, 6, 12, 18, 18.25, 23.75)]
-_STEPS = [timedelta(seconds=seconds) for seconds in (0, 0, 1, 10, 60, 120, 300, 600, 900, 1200, 1800)]
+_STEPS = [timedelta(seconds=n) for n in (0, 0, 1, 10, 60, 120, 300, 600, 900, 1200, 1800)]
 _NUDGES = [timedelta(microseconds=micros) for micros in (0, 0, 0, 1, -1, 999, 1000)]
 _DELAYS = [timedelta(minutes=minutes) for minutes in (0, 0, 0, 0.1, 1, 15, 30, 1440, -2, -2.1, -20)]
 
@@ -42,7 +42,7 @@ class _Maker:
         return {
             "txn_id": self.txn_id(),
             "user_id": self.pick(_USERS),
-            "event_time": self.time(*days) if self.random.random() > 0.02 else self.time("1970-01-01"),
+            "event_time": self.time(*(days if self.random.random() > 0.02 else ["1970-01-01"])),
             "merchant_category": self.pick(_CATEGORIES),
             "amount": self.pick(_AMOUNTS),
             "country": self.pick(_COUNTRIES),
@@ -97,7 +97,8 @@ class _Maker:
         fields |= self.pick([{}] * 9 + [{"txn_id": 77}, {"extra": {"city": [1]}}, {"CITY": "x"}])
         text = json.dumps(fields, ensure_ascii=self.pick([True, False])).encode()
         cut = text[: self.random.randrange(len(text))]
-        return self.pick([text] * 40 + [cut, cut, b"[" + text + b"]", b"\xff" + text, b"", b"7", None])
+        damaged = [cut, cut, b"[" + text + b"]", b"\xff" + text, b"", b"7", None]
+        return self.pick([text] * 40 + damaged)
 
     def message(self):
         one = self.txn("2025-04-08", "2025-04-10", "2025-04-12")
@@ -115,7 +116,7 @@ def awkward_tables(seed=1):
     maker = _Maker(seed)
     stored = [maker.txn("2025-03-27", "2025-03-28") for _ in range(400)]
     stored = [row for row in stored + stored[:40] + stored[:5] if row["amount"] is not None]
-    topic = sorted((maker.message() for _ in range(700)), key=lambda message: message["received_at"])
+    topic = sorted((maker.message() for _ in range(700)), key=lambda sent: sent["received_at"])
     offset = 16_000
     for message in topic:
         offset += maker.pick([1] * 30 + [20_000])

@@ -19,13 +19,11 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
-            # Half an hour off and with daylight saving, so that any use of the session's zone shows.
+            # Half an hour off and with daylight saving, so that any use of this zone shows.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",
-            # The tests run many short queries, for which compiling costs more than running.
-            "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.sql.artifact.isolation.enabled": "false",
             "spark.driver.memory": "3g",
+            # The tests run many short queries, for which compiling costs more than running.
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m "
                 f"-Dderby.stream.error.file={folder / 'derby.log'}"

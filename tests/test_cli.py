@@ -1,13 +1,13 @@
 import pytest
 
 from swipewatch import cli
-from swipewatch.schemas import ARRIVAL, MESSAGE
-from tests.builders import arrivals, data_files, messages, txn, values, write_parquet
+from swipewatch.schemas import ARRIVAL, MESSAGE, REVIEW
+from tests.builders import arrivals, at, data_files, messages, txn, values, write_parquet
 
 
 @pytest.fixture
 def run(spark, monkeypatch, tmp_path, capsys):
-    """Run a command line, in which ``@`` stands for the test's folder, and return what it prints."""
+    """Run a command line, where ``@`` stands for the test's folder, and return what it prints."""
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
 
     def run(line):
@@ -25,9 +25,11 @@ def test_a_day_of_operations(spark, run, tmp_path):
     stores = "--alerts @alerts --warehouse @warehouse"
 
     assert "junk" in run("peek --source @topic")
-    run(f"monitor --once --source @topic {stores} --refused-alerts @no --metrics @m --checkpoint @c")
+    others = "--refused-alerts @no --metrics @m --checkpoint @c"
+    run(f"monitor --once --source @topic {stores} {others} --id-memory 1d")
     assert "|IMPOSSIBLE_TRAVEL|2 " in run("status --alerts @alerts")
-    balance, _ = run(f"reports {stores} --metrics @m --output @reports --as-of 2025-03-01T12:30Z").split()
+    when = "--as-of 2025-03-01T12:30Z --grace 20m"
+    balance, _ = run(f"reports {stores} --metrics @m --output @reports {when}").split()
     assert (tmp_path / balance).read_text().endswith(",20.00,20.00,0.00\n")
 
     run("backfill --feed @feed --warehouse @warehouse")
@@ -46,8 +48,44 @@ def test_a_named_query_is_shown_or_written(spark, run, sample_dir, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "arguments", [[], ["compact"], ["compact", "--warehouse", ""], ["query", "unknown", "--data", "d"]]
+    "arguments",
+    [[], ["compact"], ["compact", "--warehouse", ""], ["query", "unknown", "--data", "d"]],
 )
 def test_missing_empty_and_unknown_arguments_are_refused(arguments):
     with pytest.raises(SystemExit):
         cli.main(arguments)
+
+
+def test_the_queries_are_listed_with_their_purpose(run):
+    assert "fraud_by_type                     Stored alerts per rule" in run("queries")
+
+
+def test_the_side_streams_and_repairs(spark, run, tmp_path):
+    sent = [txn("a", "11:09"), txn("b", "11:11", country="FR", amount=200.0)]
+    write_parquet(tmp_path / "topic" / "0.parquet", messages(*sent), MESSAGE)
+    write_parquet(tmp_path / "feed" / "0.parquet", arrivals(*sent), ARRIVAL)
+
+    run("live-balance --once --source @topic --output @balance --checkpoint @c1")
+    run("watch-travel --once --feed @feed --output @travel --checkpoint @c2")
+    run("upsert-metrics --feed @feed --output @metrics")
+    run("rebuild-alerts --feed @feed --output @alerts --refused-alerts @no --threshold 100")
+    run("clean-alerts --alerts @alerts --output @alerts")
+    run("compact-alerts --alerts @alerts")
+
+    def stored(table, column):
+        return values(spark.read.parquet(str(tmp_path / table)), column)
+
+    assert stored("balance", "validated_amount") == stored("metrics", "total_amount") == [210]
+    assert stored("travel", "txn_id") == ["a", "b"]
+    assert stored("alerts", "txn_id") == ["b"]
+
+
+def test_a_model_trained_by_one_command_scores_in_another(spark, run, tmp_path):
+    feed = arrivals(txn("old", "01:00"), txn("new", "13:00"))
+    verdict = {"review_id": 1, "txn_id": "old", "is_fraud": True, "reviewed_at": at("02:00")}
+    write_parquet(tmp_path / "feed" / "0.parquet", feed, ARRIVAL)
+    write_parquet(tmp_path / "reviews" / "0.parquet", [verdict], REVIEW)
+
+    run("train --feed @feed --reviews @reviews --model @model --cutoff 2025-03-01T12:00")
+    run("score --feed @feed --model @model --since 2025-03-01T12:00 --output @scores")
+    assert values(spark.read.parquet(f"{tmp_path}/scores"), "txn_id", "fraud_score") == [("new", 1)]

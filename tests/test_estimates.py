@@ -61,7 +61,8 @@ def test_active_users(spark, data_dir):
         SELECT d.day, d.country, count(*) FILTER (v.day = d.day),
                count(DISTINCT user_id) FILTER (v.day = d.day), count(DISTINCT user_id)
         FROM (SELECT DISTINCT day, country FROM visits) d
-        JOIN visits v ON v.country IS NOT DISTINCT FROM d.country AND v.day BETWEEN d.day - 6 AND d.day
+        JOIN visits v ON v.country IS NOT DISTINCT FROM d.country
+                     AND v.day BETWEEN d.day - 6 AND d.day
         GROUP BY ALL"""
     exact = by_key(duck(data_dir).execute(sql).fetchall())
     found = by_key(estimates.active_users_approx(spark, data_dir).collect())
@@ -74,10 +75,11 @@ def test_active_users(spark, data_dir):
 def test_amount_quantiles(spark, data_dir):
     sql = f"""
         WITH {FEED_TXNS}
-        SELECT merchant_category, list(amount ORDER BY amount) FROM txns WHERE isfinite(amount) GROUP BY 1"""
+        SELECT merchant_category, list(amount ORDER BY amount)
+        FROM txns WHERE isfinite(amount) GROUP BY 1"""
     amounts = dict(duck(data_dir).execute(sql).fetchall())
     found = by_key(estimates.amount_quantiles_approx(spark, data_dir).collect())
-    assert found.keys() == {(category, part) for category in amounts for part in (500, 900, 990, 999)}
+    assert found.keys() == {(name, part) for name in amounts for part in (500, 900, 990, 999)}
     for (category, per_mille), (count, amount) in found.items():
         ordered = amounts[category]
         first, last = bisect_left(ordered, amount) + 1, bisect_right(ordered, amount)
@@ -93,7 +95,8 @@ def test_heavy_users(spark, data_dir):
         FROM feed WHERE user_id IS NOT NULL GROUP BY day, user_id"""
     exact = by_key(duck(data_dir).execute(sql).fetchall())
     found = by_key(estimates.heavy_users_approx(spark, data_dir).collect())
-    assert found.keys() >= {key for key, (rows, day_rows) in exact.items() if rows > 0.01 * day_rows}
+    heavy = {key for key, (rows, day_rows) in exact.items() if rows > 0.01 * day_rows}
+    assert found.keys() >= heavy
     for key, (estimate, day_rows) in found.items():
         rows, exact_day_rows = exact[key]
         assert day_rows == exact_day_rows

@@ -49,7 +49,12 @@ def test_bounded_memory_forgets_an_id_once_the_mark_has_passed_it(spark, play, t
     play(
         dedupe.bounded_dedupe_job,
         [output],
-        [txn("forgotten", "11:30"), txn("remembered", "11:30:00.000001"), txn("gone", "01:00"), txn(None)],
+        [
+            txn("forgotten", "11:30"),
+            txn("remembered", "11:30:00.000001"),
+            txn("gone", "01:00"),
+            txn(None),
+        ],
         [txn("forgotten", "11:45"), txn("forgotten"), txn("remembered"), txn(None)],
     )
     assert sorted(values(output.read(spark), "arrival_id")) == [0, 1, 2, 3, 101]
@@ -87,7 +92,8 @@ def test_a_future_dated_row_makes_no_other_row_late(spark, play, table):
         [txn("b", "11:48"), txn("late", "11:47")],
     )
     assert values(accepted.read(spark), "txn_id") == ["a", "b"]
-    assert values(held_back.read(spark), "txn_id", "reason") == [("future", "FUTURE"), ("late", "LATE")]
+    reasons = values(held_back.read(spark), "txn_id", "reason")
+    assert reasons == [("future", "FUTURE"), ("late", "LATE")]
 
 
 def test_travel_is_found_across_deliveries_and_reported_once(spark, play, table, tmp_path):

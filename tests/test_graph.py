@@ -42,7 +42,8 @@ def test_components_equal_those_of_a_plain_search(spark):
 
 
 def test_nearest_sources_equal_those_of_a_plain_search(spark):
-    groups, sources = tangle(chain_length=12), ["c3", "c7", "u5", "u150", "u151", "alone", "unlinked"]
+    groups = tangle(chain_length=12)
+    sources = ["c3", "c7", "u5", "u150", "u151", "alone", "unlinked"]
     offers = defaultdict(list)
     for source in sources:
         for user, hops in distances_from(source, groups).items():

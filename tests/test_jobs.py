@@ -8,10 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from swipewatch.jobs import alerts, metrics, reports
-from swipewatch.jobs.warehouse import backfill, compact, file_counts, purge, rebuild_without_fraud
+from swipewatch.jobs.compaction import compact, file_counts
+from swipewatch.jobs.warehouse import backfill, purge, rebuild_without_fraud
 from swipewatch.operators.hours import as_warehouse_rows
 from swipewatch.schemas import ALERT, ARRIVAL, METRIC, TRANSACTION
-from swipewatch.sources import rewrite, stores
+from swipewatch.sources import stores
+from swipewatch.sources.files import Files
+from swipewatch.sources.parquet import DeliveryId
 from tests.builders import alert, arrivals, at, data_files, frame, txn, values, write_parquet
 from tests.faults import Stopped, stop_at_call
 
@@ -43,7 +46,8 @@ def warehouse(tmp_path):
 
 @pytest.fixture
 def alert_tables(tmp_path):
-    return stores.alert_table(f"{tmp_path}/alerts"), stores.refused_alert_table(f"{tmp_path}/refused")
+    quarantine = stores.refused_alert_table(f"{tmp_path}/refused")
+    return stores.alert_table(f"{tmp_path}/alerts"), quarantine
 
 
 @pytest.fixture
@@ -83,6 +87,16 @@ def test_a_rerun_replaces_its_own_reports_and_leaves_the_others(spark, locations
     assert Path(categories).read_text().endswith("\nfood,2,12000.00\n")
 
 
+def test_reports_on_streamed_stores_with_nothing_in_their_span(spark, locations, warehouse):
+    first = DeliveryId(0, "stream")
+    warehouse.append_once(as_warehouse_rows(frame(spark, [txn("a")], TRANSACTION)), first)
+    stores.alert_table(locations.alerts).append_once(frame(spark, [alert(1, "b")], ALERT), first)
+    later = at("2025-03-09 06:00")
+    balance, categories = reports.run_reports(spark, locations, later, retry_pause=NO_PAUSE)
+    assert Path(balance).read_text().endswith(",0.00,0.00,0.00\n")
+    assert Path(categories).read_text().count("\n") == 1
+
+
 def test_a_grace_period_picks_the_window_whose_total_is_complete(spark, locations):
     path = reports.write_reconciliation(spark, locations, at("12:10"), grace=timedelta(minutes=20))
     assert path.endswith("reconciliation_20250301T000000Z_20250301T060000Z.csv")
@@ -121,15 +135,15 @@ def test_merging_gives_unused_ids_and_a_second_merge_changes_nothing(spark, aler
     assert values(quarantine.read(spark), "violations") == ["txn_id"]
 
 
-def test_cleaning_twice_removes_nothing_and_never_replaces_its_input(spark, alert_tables, tmp_path):
+def test_cleaning_works_in_place_and_a_second_time_removes_nothing(spark, alert_tables, tmp_path):
     table, _ = alert_tables
     table.append(frame(spark, [alert(1, "a", detected_at=at("13:00")), alert(2, "a")], ALERT))
-    once = alerts.remove_replays(spark, table, f"{tmp_path}/once")
+    once = alerts.remove_replays(spark, table, table.path)
     twice = alerts.remove_replays(spark, once, f"{tmp_path}/twice")
     assert values(once.read(spark), "alert_id", "removed_count") == [(2, 1)]
     assert values(twice.read(spark), "alert_id", "removed_count") == [(2, 0)]
-    with pytest.raises(ValueError, match="must not replace"):
-        alerts.remove_replays(spark, table, f"file:{table.path}/")
+    (earlier,) = Path(table.path).glob("_replaced/*")
+    assert values(stores.alert_files(str(earlier)).read(spark), "alert_id") == [1, 2]
 
 
 def test_upserted_totals_replace_stored_ones_and_stay_the_same_a_second_time(spark, tmp_path):
@@ -137,7 +151,8 @@ def test_upserted_totals_replace_stored_ones_and_stay_the_same_a_second_time(spa
     stored = [metric(1, "12:00", "18:00", "99"), metric(2, "12:00", "13:00", "3")]
     metrics.initialize(frame(spark, stored, METRIC), table)
     for _ in range(2):
-        metrics.upsert_totals(feed(spark, txn("a"), txn("a"), txn("b", "18:00")), table, at("23:30"))
+        txns = feed(spark, txn("a"), txn("a"), txn("b", "18:00"))
+        metrics.upsert_totals(txns, table, at("23:30"))
     assert values(table.read(spark), "window_end", "total_amount", "updated_at") == [
         (at("13:00"), 3, at("23:00")),
         (at("18:00"), 10, at("23:30")),
@@ -148,7 +163,8 @@ def test_upserted_totals_replace_stored_ones_and_stay_the_same_a_second_time(spa
 def test_rebuilding_the_warehouse_replaces_all_its_folders(spark, warehouse):
     for time in ("01:00", "07:00"):
         rebuild_without_fraud(feed(spark, txn("a", time), txn("b", amount=6000.0)), warehouse)
-    assert [name.rpartition("/")[0] for name in data_files(warehouse.path)] == ["date=2025-03-01/hour=7"]
+    folders = [name.rpartition("/")[0] for name in data_files(warehouse.path)]
+    assert folders == ["date=2025-03-01/hour=7"]
 
 
 def test_a_backfill_adds_only_unknown_ids_and_nothing_the_second_time(spark, warehouse):
@@ -163,11 +179,17 @@ def test_a_backfill_adds_only_unknown_ids_and_nothing_the_second_time(spark, war
 
 
 def test_a_purge_rewrites_only_affected_folders_and_empties_those_that_lose_all(spark, warehouse):
-    hours = {"01:00": ["bad", "good", None], "02:00": ["bad", "bad"], "03:00": ["ok"], "10:00": ["bad"]}
+    hours = {
+        "01:00": ["bad", "good", None],
+        "02:00": ["bad", "bad"],
+        "03:00": ["ok"],
+        "10:00": ["bad"],
+    }
     store(spark, warehouse, *[txn(name, time) for time, names in hours.items() for name in names])
     alerted = frame(spark, [alert(1, "bad"), alert(2, "bad")], ALERT)
     before = data_files(warehouse.path)
-    assert values(purge(alerted, warehouse, at("10:59")), "hour", "rows_removed") == [(1, 1), (2, 2)]
+    removed = purge(alerted, warehouse, at("10:59"))
+    assert values(removed, "hour", "rows_removed") == [(1, 1), (2, 2)]
     assert untouched_hours(before, warehouse) == ["hour=10", "hour=3"]
     left = set(values(warehouse.read(spark), "hour", "txn_id"))
     assert left == {(1, "good"), (1, None), (3, "ok"), (10, "bad")}
@@ -196,14 +218,15 @@ def test_a_large_hour_of_equal_rows_is_compacted_into_several_files(spark, wareh
     assert sum(per_file) == 3000 and 1 < len(per_file) <= 3
 
 
-def test_a_compaction_stopped_after_dropping_a_folder_is_made_good_by_the_next(spark, warehouse):
+@pytest.mark.parametrize("failing_move", [1, 2, 3, 4])
+def test_a_stopped_compaction_is_never_read_and_is_made_good(spark, warehouse, failing_move):
     for name in "ab":
         store(spark, warehouse, txn(name, "01:00"), txn(name, "02:00"))
     rows = sorted(warehouse.read(spark).collect())
-    with stop_at_call(rewrite, "write_folders", 1), pytest.raises(Stopped):
+    with stop_at_call(Files, "move", failing_move), pytest.raises(Stopped):
         compact(spark, warehouse)
-    for file in Path(warehouse.path).glob("date=*/hour=1/part-*"):
-        file.unlink()
+    with pytest.raises(OSError, match="being rewritten"):
+        warehouse.read(spark)
 
     compact(spark, warehouse)
     assert sorted(warehouse.read(spark).collect()) == rows
@@ -212,6 +235,18 @@ def test_a_compaction_stopped_after_dropping_a_folder_is_made_good_by_the_next(s
     assert warehouse.read(spark).count() == 5 and len(data_files(warehouse.path)) == 2
 
 
+def test_the_days_of_the_alert_table_are_compacted_too(spark, alert_tables):
+    table, _ = alert_tables
+    for number in (1, 2):
+        rows = [alert(number, "a"), alert(number + 2, "b", "2025-03-02 01:00")]
+        table.append(frame(spark, rows, ALERT))
+    stored = sorted(table.read(spark).collect())
+    compact(spark, table, before=at("2025-03-02 12:00"))
+    found = values(file_counts(spark, table), "date", "files")
+    assert found == [("2025-03-01", 1), ("2025-03-02", 2)]
+    assert sorted(table.read(spark).collect()) == stored
+
+
 def test_maintaining_a_missing_warehouse_does_nothing(spark, warehouse):
     assert compact(spark, warehouse).isEmpty()
     assert purge(frame(spark, [alert(1, "a")], ALERT), warehouse).isEmpty()

@@ -64,7 +64,7 @@ def test_the_quarantine_keeps_the_original_bytes_with_the_first_reason(spark, tm
 
 def test_kafka_records_become_messages(spark):
     record = {"value": b"{}", "partition": 2, "offset": 7, "timestamp": at("12:00")}
-    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
     found = from_kafka(frame(spark, [record], schema))
     expected = frame(spark, messages(b"{}", first_offset=7, partition=2), MESSAGE)
     assert (found.dtypes, found.collect()) == (expected.dtypes, expected.collect())

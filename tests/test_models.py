@@ -43,7 +43,9 @@ def test_fraud_scores_rank_unseen_fraud_first(sample_dir, fraud_scores):
     assert area_under_curve(*zip(*judged)) >= 0.85
 
 
-def test_fraud_scores_ignore_later_verdicts_and_transactions(spark, sample_dir, fraud_scores, tmp_path):
+def test_fraud_scores_ignore_later_verdicts_and_transactions(
+    spark, sample_dir, fraud_scores, tmp_path
+):
     cutoff = utc.instant(models.TRAINING_CUTOFF)
     reviews, feed = (read_table(spark, sample_dir, name) for name in ("txn_reviews", "card_txns"))
     flipped = reviews.withColumn("is_fraud", F.col("is_fraud") == (F.col("reviewed_at") < cutoff))
@@ -65,20 +67,23 @@ def test_every_odd_transaction_gets_a_fraud_score(spark, tmp_path, verdicts):
         {"review_id": 1, "txn_id": "old", "is_fraud": verdict, "reviewed_at": at("02:00")}
         for verdict in verdicts
     ]
-    folder = data_folder(tmp_path, card_txns=arrivals(txn("old", "01:00"), *recent), txn_reviews=reviews)
+    feed = arrivals(txn("old", "01:00"), *recent)
+    folder = data_folder(tmp_path, card_txns=feed, txn_reviews=reviews)
     scores = values(models.fraud_score_model(spark, folder, at("12:00")), "fraud_score")
     assert len(scores) == 3 and all(0 <= score <= 1 for score in scores)
 
 
 def test_limits_are_clipped_until_nothing_more_is_removed(spark):
-    amounts = {"stairs": [10.0] * 60 + [20.0, 1e2, 1e4, 1e9, 1e30], "flat": [0.1] * 3, "none": [0.0]}
+    stairs = [10.0] * 60 + [20.0, 1e2, 1e4, 1e9, 1e30]
+    amounts = {"stairs": stairs, "flat": [0.1] * 3, "none": [0.0]}
     odd = [-1.0, math.nan, math.inf]
     rows = [txn("t", merchant_category=c, amount=a) for c in amounts for a in amounts[c] + odd]
     logs, passes = np.log(amounts["stairs"]), 0
     while logs.max() > (bound := logs.mean() + 3 * logs.std()) + 1e-9:
         logs, passes = logs[logs <= bound + 1e-9], passes + 1
     assert passes > 3
-    assert sorted(map(tuple, spend_limits.category_limits(frame(spark, rows, TRANSACTION)).collect())) == [
+    limits = spend_limits.category_limits(frame(spark, rows, TRANSACTION))
+    assert sorted(map(tuple, limits.collect())) == [
         ("flat", 3, 3, 0, 0.1),
         ("stairs", 65, len(logs), passes, pytest.approx(math.exp(bound))),
     ]
@@ -119,7 +124,7 @@ def test_the_forecast_beats_last_weeks_counts(spark, sample_dir):
 def test_the_forecast_ignores_outages_floods_and_its_own_week(spark):
     start = at("2025-03-22")
     counts = {hour: 5 + hour % 24 // 12 for hour in range(-336, 0)} | {-200: 0, -160: 400, 3: 90}
-    rows = [txn("t", start + hour * utc.HOUR) for hour, count in counts.items() for _ in range(count)]
+    rows = [txn("t", start + hour * utc.HOUR) for hour in counts for _ in range(counts[hour])]
     week = sorted(volume_forecast.forecast_week(frame(spark, rows, TRANSACTION), start).collect())
     assert [tuple(row) for row in week] == [
         (start + h * utc.HOUR, counts.get(h, 0), counts[h - 168], pytest.approx(5 + h % 24 // 12))
@@ -130,7 +135,8 @@ def test_the_forecast_ignores_outages_floods_and_its_own_week(spark):
 def test_anomalies_are_judged_by_each_users_own_habits(spark):
     draw = random.Random(7)
     ann = {"user_id": "ann", "time": "12:00", "amount": 10.0}
-    bo = {"user_id": "bo", "time": "03:00", "amount": 900.0, "country": "FR", "merchant_category": "art"}
+    bo = {"user_id": "bo", "time": "03:00", "amount": 900.0}
+    bo |= {"country": "FR", "merchant_category": "art"}
 
     def purchase(name, time, amount, **habits):
         when = at(time) + timedelta(days=draw.randrange(20))
@@ -154,8 +160,9 @@ def test_every_odd_row_gets_a_finite_anomaly_score(spark):
     assert len(scores) == len(rows) and all(0 <= score < math.inf for score in scores)
 
 
-def test_transactions_with_a_travel_alert_score_as_unusual_without_being_labelled(spark, sample_dir):
+def test_transactions_with_a_travel_alert_score_as_unusual_without_labels(spark, sample_dir):
     alerted = set(values(read_table(spark, sample_dir, "fraud_alerts"), "txn_id"))
-    ids, scores = zip(*values(models.spend_anomaly_scores(spark, sample_dir), "txn_id", "anomaly_score"))
+    scored = models.spend_anomaly_scores(spark, sample_dir)
+    ids, scores = zip(*values(scored, "txn_id", "anomaly_score"))
     # Only one of the two purchases behind a travel alert is away from home, so 0.75 is the best.
     assert area_under_curve(scores, [txn_id in alerted for txn_id in ids]) > 0.65

@@ -1,4 +1,4 @@
-"""Every named query that has a statement in SQL returns what DuckDB computes from that statement."""
+"""Every named query that has a statement in SQL returns what DuckDB computes from it."""
 
 import inspect
 

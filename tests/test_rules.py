@@ -92,7 +92,8 @@ def test_refused_alerts_are_set_aside_but_still_count_as_evidence(spark):
         ("a", "HIGH_SPEND", Decimal("5000.00"), at("13:00")),
         ("a", "IMPOSSIBLE_TRAVEL", Decimal("5000.00"), at("13:00")),
     ]
-    assert values(alerts.refused(candidates), "txn_id", "violations") == [("b", "city,amount_range")] * 2
+    refused = values(alerts.refused(candidates), "txn_id", "violations")
+    assert refused == [("b", "city,amount_range")] * 2
 
 
 def test_an_unknown_fraud_type_breaks_a_constraint(spark):

@@ -1,4 +1,4 @@
-"""The building blocks that keep hot keys apart give the plain answers, and plans stay distributed."""
+"""The building blocks for hot keys give the plain answers, and plans stay distributed."""
 
 import math
 import random
@@ -16,11 +16,11 @@ from swipewatch.operators.numbering import serial_id
 from swipewatch.operators.quantiles import duration_profile
 from swipewatch.operators.skew import neighbour_pairs, with_preceding
 from swipewatch.plans import named_queries
-from swipewatch.schemas import METRIC, TRANSACTION
+from swipewatch.schemas import ALERT, METRIC, TRANSACTION
 from swipewatch.session import configured
 from swipewatch.sources import stores
 from swipewatch.sources.tables import read_table
-from tests.builders import at, frame, txn, values
+from tests.builders import alert, at, frame, txn, values
 
 
 def plan_of(rows):
@@ -46,11 +46,13 @@ def test_neighbour_pairs_equal_those_of_a_full_sort(spark, points):
 
 def test_running_totals_equal_those_of_a_full_scan(spark, points):
     rows = frame(spark, points, "id int, key string, at bigint")
-    running = with_preceding(rows, ["key"], F.col("at"), 7, {"sum": F.col("id")}, {"top": F.col("id")})
+    sums, maxima = {"sum": F.col("id")}, {"top": F.col("id")}
+    running = with_preceding(rows, ["key"], F.col("at"), 7, sums, maxima)
     expected = []
     for point in points:
         earlier = [p["id"] for p in points if p["key"] == point["key"] and p["at"] < point["at"]]
-        expected.append((point["id"], sum(earlier) if earlier else None, max(earlier, default=None)))
+        total = sum(earlier) if earlier else None
+        expected.append((point["id"], total, max(earlier, default=None)))
     assert sorted(values(running, "id", "sum", "top")) == expected
 
 
@@ -64,7 +66,8 @@ def test_percentiles_equal_those_of_a_full_sort(spark):
     }
     rows = [{"name": name, "us": us} for name, durations in groups.items() for us in durations]
     percentiles = {f"p{p}": p for p in (1, 50, 51, 99, 100)}
-    profile = duration_profile(frame(spark, rows, "name string, us bigint"), ["name"], "us", percentiles, {})
+    durations = frame(spark, rows, "name string, us bigint")
+    profile = duration_profile(durations, ["name"], "us", percentiles, {})
     assert {name: found for name, *found in values(profile, "name", *percentiles)} == {
         name: [sorted(group)[math.ceil(p * len(group) / 100) - 1] for p in percentiles.values()]
         for name, group in groups.items()
@@ -81,7 +84,8 @@ def test_serial_ids_are_unique_and_do_not_depend_on_partitioning(spark):
 
 
 @pytest.mark.parametrize("rule", [rules.impossible_travel, travel.with_partner])
-def test_one_users_burst_in_one_window_is_split_over_several_tasks(spark, rule):
+@pytest.mark.parametrize("join, hash_up_to", [("SortMergeJoin", "0"), ("ShuffledHashJoin", "1m")])
+def test_one_users_burst_in_one_window_is_split_over_several_tasks(spark, rule, join, hash_up_to):
     is_hot = F.col("id") % 3 == 0
     txns = spark.range(0, 60_000, 1, 8).select(
         F.md5(F.col("id").cast("string")).alias("txn_id"),
@@ -94,11 +98,12 @@ def test_one_users_burst_in_one_window_is_split_over_several_tasks(spark, rule):
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": hash_up_to,
     }
     with configured(spark, as_if_large):
         flagged = rule(txns)
         assert len(flagged.collect()) == 20_000
-    assert "SortMergeJoin(skew=true)" in plan_of(flagged)
+    assert f"{join}(skew=true)" in plan_of(flagged)
 
 
 @pytest.mark.parametrize("name", ["flag_travel", "fraud_rate_rollup", "travel_within_ten_minutes"])
@@ -148,3 +153,11 @@ def test_reconciliation_reads_two_columns_of_its_own_hours(spark, tmp_path):
     assert sorted(path.split("/")[-2] for path in stored.inputFiles()) == ["hour=11", "hour=6"]
     line = reconciliation.one_window(frame(spark, [], METRIC), stored, window)
     assert "struct<event_time:timestamp,amount:double>" in plan_of(line)
+
+
+def test_the_category_report_opens_only_the_days_in_its_span(spark, tmp_path):
+    table = stores.alert_files(str(tmp_path / "alerts"))
+    days = ["1999-12-31", "2025-03-01", "2025-03-02", "2025-04-01"]
+    table.append(frame(spark, [alert(n, "a", day) for n, day in enumerate(days)], ALERT))
+    recent = stores.read_recent_alerts(spark, table, at("2025-03-02 18:00"))
+    assert sorted(path.split("/")[-2][5:] for path in recent.inputFiles()) == days[2:]

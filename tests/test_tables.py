@@ -10,12 +10,13 @@ from py4j.protocol import Py4JJavaError
 
 from swipewatch.operators.hours import as_warehouse_rows
 from swipewatch.schemas import ALERT, TRANSACTION
-from swipewatch.sources import rewrite, stores
+from swipewatch.sources import stores
 from swipewatch.sources.csv_reports import read_report, write_report
 from swipewatch.sources.files import Files
+from swipewatch.sources.keyed import KeyedTable
 from swipewatch.sources.parquet import DeliveryId
 from swipewatch.sources.scratch import materialize, scratch_folder
-from tests.builders import alert, data_files, frame, txn, values
+from tests.builders import alert, data_files, frame, txn, values, write_parquet
 from tests.faults import Stopped, stop_at_call
 
 
@@ -30,7 +31,8 @@ def database():
 
 
 def rows_at(spark, *times, **changes):
-    return as_warehouse_rows(frame(spark, [txn(time, time, **changes) for time in times], TRANSACTION))
+    txns = [txn(time, time, **changes) for time in times]
+    return as_warehouse_rows(frame(spark, txns, TRANSACTION))
 
 
 def test_a_table_that_was_never_written_is_empty(spark, warehouse):
@@ -68,16 +70,43 @@ def test_a_folder_with_other_contents_is_not_overwritten(spark, tmp_path):
 def test_an_upsert_replaces_equal_keys_and_leaves_other_folders_alone(spark, warehouse):
     warehouse.append(rows_at(spark, "01:00", "01:30", "05:00"))
     before = data_files(warehouse.path)
-    rewrite.upsert(warehouse, rows_at(spark, "01:30", "02:00", amount=7.0), ["event_time"])
+    KeyedTable(warehouse, ["event_time"]).upsert(rows_at(spark, "01:30", "02:00", amount=7.0))
     found = dict(values(warehouse.read(spark), "txn_id", "amount"))
     assert found == {"01:00": 10.0, "01:30": 7.0, "02:00": 7.0, "05:00": 10.0}
     (untouched,) = before.items() & data_files(warehouse.path).items()
     assert "hour=5" in untouched[0]
 
 
+def test_upserts_keep_what_earlier_runs_wrote_but_not_their_own_editions(spark, warehouse):
+    warehouse.append(rows_at(spark, "01:00"))
+    table = KeyedTable(warehouse, ["event_time"])
+    for amount in (1.0, 2.0, 3.0):
+        table.upsert(rows_at(spark, "01:00", amount=amount))
+    assert values(table.read(spark), "amount") == [3.0]
+    (kept,) = Path(warehouse.path).glob("_replaced/*")
+    assert values(spark.read.parquet(str(kept)), "amount") == [10.0]
+    assert not any(Path(warehouse.path).glob("_drafts/*"))
+
+
+def test_a_failed_overwrite_leaves_the_stored_rows(spark, warehouse):
+    warehouse.overwrite(rows_at(spark, "01:00"))
+    with stop_at_call(Files, "write_text", 2), pytest.raises(Stopped):
+        warehouse.overwrite(rows_at(spark, "2025-03-05 02:00"))
+    assert values(warehouse.read(spark), "txn_id") == ["01:00"]
+
+
+def test_folders_are_not_added_beside_loose_files_that_they_would_hide(spark, tmp_path):
+    write_parquet(tmp_path / "old.parquet", [alert(1, "a")], ALERT)
+    table = stores.alert_files(str(tmp_path))
+    with pytest.raises(ValueError, match="not laid out in date folders"):
+        table.append(frame(spark, [alert(2, "b")], ALERT))
+    assert values(table.read(spark), "alert_id") == [1]
+
+
 def test_alerts_come_back_from_the_database_unchanged_and_only_once(spark, database):
     texts = ["Oslo", "Oslo ", "", "o'霧\n", "x" * 70_000]
-    rows = [alert(n * 2**40 - 3, text, "02:30:00.000001", city=text) for n, text in enumerate(texts)]
+    time = "02:30:00.000001"
+    rows = [alert(n * 2**40 - 3, text, time, city=text) for n, text in enumerate(texts)]
     rows.append(alert(7, "large", amount=Decimal("9999999999999999.99")))
     assert database.read(spark).isEmpty()
     database.append(frame(spark, rows[1:3], ALERT))
@@ -97,7 +126,8 @@ def test_the_database_enforces_its_constraints(spark, database, rows):
 
 
 def test_a_report_keeps_its_order_and_any_text(spark, tmp_path):
-    texts = ["plain", " padded ", "", 'a "b", c', "two\nlines", "cr\r\nlf", "#", "\\", '""', "霧", "\t"]
+    texts = ["plain", " padded ", "", 'a "b", c', "two\nlines", "cr\r\nlf"]
+    texts += ["#", "\\", '""', "霧", "\t"]
     schema = "text string, n int"
     lines = frame(spark, [{"text": text, "n": n} for n, text in enumerate(texts, 1)], schema)
     path = write_report(lines.repartition(4), str(tmp_path / "new"), "report.csv", ["n"])
