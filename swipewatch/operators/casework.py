@@ -51,13 +51,11 @@ def cases(alerts: DataFrame, longest_gap: timedelta = timedelta(minutes=10)) ->
     )
 
 
-def spend_context(
-    alerts: DataFrame, warehouse: DataFrame, lookback: timedelta = utc.DAY
-) -> DataFrame:
-    """For each alert, the user's validated activity from ``lookback`` before it up to its time.
+def _activity_before(moments: DataFrame, warehouse: DataFrame, lookback: timedelta) -> DataFrame:
+    """For distinct pairs of ``user_id`` and ``moment``, the user's purchases in the span before.
 
-    Each alert reads the user's running totals at both ends of its span and takes the difference, so
-    the work is the sum of alerts and purchases and not their product.
+    The user's running totals are read at both ends of the span and subtracted, so the work is the
+    sum of moments and purchases and not their product.
     """
     purchases = (
         warehouse.where(F.col("user_id").isNotNull())
@@ -68,10 +66,8 @@ def spend_context(
             F.struct("event_time", F.min("country").alias("country")).alias("sighting"),
         )
     )
-    both_ends = F.array(utc.shifted("event_time", -lookback), "event_time")
-    readings = alerts.select(
-        "alert_id", "user_id", F.posexplode(both_ends).alias("is_end", "event_time")
-    )
+    both_ends = F.array(utc.shifted("moment", -lookback), "moment")
+    readings = moments.select("*", F.posexplode(both_ends).alias("is_end", "event_time"))
     running = with_preceding(
         purchases.unionByName(readings, allowMissingColumns=True),
         keys=["user_id"],
@@ -84,19 +80,36 @@ def spend_context(
     def rise(total: Column) -> Column:
         return F.sum(F.when(F.col("is_end") == 1, total).otherwise(-total))
 
-    spans = (
-        running.where(F.col("alert_id").isNotNull())
-        .groupBy("alert_id", "user_id")
+    return (
+        running.where(F.col("moment").isNotNull())
+        .groupBy("moment", "user_id")
         .agg(
             F.coalesce(rise(F.col("rows")), F.lit(0)).alias("prior_count"),
             money.or_zero(rise(F.col("spent"))).alias("prior_amount"),
             F.max("sighting").alias("sighting"),
         )
     )
+
+
+def spend_context(
+    alerts: DataFrame, warehouse: DataFrame, lookback: timedelta = utc.DAY
+) -> DataFrame:
+    """For each alert, the user's validated activity from ``lookback`` before it up to its time.
+
+    Alerts with one user and time, such as replays, are worked out once however many there are.
+    """
+    keys = ["moment", "user_id"]
+    dated = alerts.select("alert_id", "user_id", F.col("event_time").alias("moment"))
+    activity = _activity_before(dated.select(*keys).distinct(), warehouse, lookback)
     last = F.when(F.col("prior_count") > 0, F.col("sighting"))
-    return spans.withColumns(
-        {"last_event_time": last["event_time"], "last_country": last["country"]}
-    ).drop("sighting")
+    return attach(dated, activity, keys, "inner").select(
+        "alert_id",
+        "user_id",
+        "prior_count",
+        "prior_amount",
+        last["event_time"].alias("last_event_time"),
+        last["country"].alias("last_country"),
+    )
 
 
 def user_summary(alerts: DataFrame, warehouse: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from swipewatch.models import anomaly, fraud_score, segments, spend_limits, volu
 from swipewatch.sources.scratch import scratch_folder
 from swipewatch.sources.tables import read_table
 
+# By default, the models are tried on the last days of the sample's feed and warehouse.
 TRAINING_CUTOFF = datetime(2025, 4, 5, tzinfo=UTC)
 FORECAST_START = datetime(2025, 3, 22, tzinfo=UTC)
 

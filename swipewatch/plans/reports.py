@@ -31,6 +31,7 @@ from swipewatch.sources.files import name_of
 from swipewatch.sources.scratch import scratch_folder
 from swipewatch.sources.tables import read_table, table_path
 
+# Default report times, on the last day of the sample's stored tables.
 REPORT_DAY = datetime(2025, 3, 28, tzinfo=UTC)
 REPORT_TIME = datetime(2025, 3, 28, 18, 40, tzinfo=UTC)
 
@@ -165,7 +166,8 @@ def scheduled_reports_job(
     """
     at = _locations(spark, data_dir)
     run_times = [day + n * INGRESS_WINDOW for n in range(utc.DAY // INGRESS_WINDOW)]
-    balances, categories = zip(*[reports.run_reports(spark, at, as_of) for as_of in run_times])
+    runs = [reports.run_reports(spark, at, as_of, retry_pause=utc.SECOND) for as_of in run_times]
+    balances, categories = zip(*runs)
     return (
         _lines_of(spark, balances, RECONCILIATION_REPORT)
         .drop(*WINDOW_BOUNDS)

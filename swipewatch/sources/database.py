@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from swipewatch.retry import with_retries
 from swipewatch.session import settings_under
-from swipewatch.sources.parquet import DeliveryId
+from swipewatch.sources.parquet import DeliveryId, no_rows
 
 _PROPERTY_PREFIX = "spark.swipewatch.jdbc."
 _ROWS_PER_CALL = 10_000
@@ -36,7 +36,8 @@ class DatabaseTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows, fetched in parallel by key range. A table that was never written has none."""
-        self.create_if_missing(spark)
+        if not self.exists(spark):
+            return no_rows(spark, self.schema)
         bounds = f'SELECT MIN("{self.key}") AS low, MAX("{self.key}") AS high FROM {self.name}'
         low, high = self._reader(spark).option("query", bounds).load().first()
         return self._read_between(spark, low or 0, high or 0)
@@ -65,33 +66,42 @@ class DatabaseTable:
         """Append a stream's delivery. The primary key already recognises a repeated one."""
         self.append(rows)
 
-    def create_if_missing(self, spark: SparkSession) -> None:
+    def exists(self, spark: SparkSession) -> bool:
         with self._connection(spark) as connection:
             catalog = connection.getMetaData()
-            stored_name = self.name.upper() if catalog.storesUpperCaseIdentifiers() else self.name
-            tables = catalog.getTables(None, connection.getSchema(), stored_name, None)
-            with closing(tables) as found:
-                if found.next():
-                    return
-            with closing(connection.createStatement()) as statement:
-                for ddl in self.definition():
-                    statement.executeUpdate(ddl)
+            name = self.name.upper() if catalog.storesUpperCaseIdentifiers() else self.name
+            with closing(catalog.getTables(None, connection.getSchema(), name, None)) as found:
+                return found.next()
+
+    def create_if_missing(self, spark: SparkSession) -> None:
+        if self.exists(spark):
+            return
+        with self._connection(spark) as connection, closing(connection.createStatement()) as sql:
+            for statement in self.definition():
+                sql.executeUpdate(statement)
 
     def definition(self) -> list[str]:
         """The statements that create the table with its key, constraints and indexes."""
-        columns = [self._column(column) for column in StructType.fromDDL(self.schema)]
-        table = f'CREATE TABLE {self.name} ({", ".join(columns)}, PRIMARY KEY ("{self.key}"))'
-        indexes = [f'CREATE INDEX {self.name}_{c} ON {self.name} ("{c}")' for c in self.indexed]
-        return [table, *indexes]
-
-    def _column(self, column: StructField) -> str:
-        name = f'"{column.name}"'
-        if values := self.allowed_values.get(column.name):
+        types = {column.name: self._type_of(column) for column in StructType.fromDDL(self.schema)}
+        parts = [f'"{name}" {sql_type} NOT NULL' for name, sql_type in types.items()]
+        parts.append(f'PRIMARY KEY ("{self.key}")')
+        for name, values in self.allowed_values.items():
             listed = ", ".join(f"'{value}'" for value in values)
-            return f"{name} VARCHAR({max(map(len, values))}) NOT NULL CHECK ({name} IN ({listed}))"
+            parts.append(f'CHECK ("{name}" IN ({listed}))')
+        indexes = [
+            f'CREATE INDEX {self.name}_{name} ON {self.name} ("{name}")'
+            for name in self.indexed
+            if types[name] != "CLOB"
+        ]
+        return [f"CREATE TABLE {self.name} ({', '.join(parts)})", *indexes]
+
+    def _type_of(self, column: StructField) -> str:
+        if values := self.allowed_values.get(column.name):
+            return f"VARCHAR({max(map(len, values))})"
         if column.dataType == StringType():
-            return f"{name} {'CLOB' if self.url.startswith('jdbc:derby:') else 'TEXT'} NOT NULL"
-        return f"{name} {column.dataType.simpleString().upper()} NOT NULL"
+            # Derby's only type for text of any length cannot be indexed.
+            return "CLOB" if self.url.startswith("jdbc:derby:") else "TEXT"
+        return column.dataType.simpleString().upper()
 
     def _options(self, spark: SparkSession) -> dict[str, str]:
         return settings_under(spark, _PROPERTY_PREFIX) | {"url": self.url}

@@ -11,6 +11,9 @@ from swipewatch.session import configured
 from swipewatch.sources.files import Files, for_each
 from swipewatch.sources.swap import Swap, unfinished_swaps
 
+# Where Spark's streaming file sink lists the files that it has written.
+SINK_LOG = "_spark_metadata"
+
 _WRITE_SETTINGS = {
     # Unlike the default INT96, this type has row-group statistics, so time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -123,7 +126,8 @@ class ParquetTable:
             self._write(self._arranged(rows), self.path)
             return
         self.finish_interrupted(rows.sparkSession)
-        stored = [name for name in files.find(self.path) if not name.startswith(("_", "."))]
+        names = files.find(self.path)
+        stored = [name for name in names if name == SINK_LOG or not name.startswith(("_", "."))]
         own = ("part-", "delivery-", *[f"{column}=" for column in self.partition_by[:1]])
         if foreign := [name for name in stored if not name.startswith(own)]:
             raise ValueError(f"not replacing {self.path}: {foreign[0]} is not part of the table")
@@ -154,7 +158,9 @@ class ParquetTable:
             swap.resume()
 
     def _check_layout(self, files: Files) -> None:
-        # Once a table has subfolders, Spark no longer reads the files beside them.
+        """Refuse a write after which Spark would overlook the new files, or the stored ones."""
+        if files.exists(f"{self.path}/{SINK_LOG}"):
+            raise ValueError(f"{self.path} can be changed only by its streaming file sink")
         if self.partition_by and files.find(self.path, "*.parquet"):
             raise ValueError(f"{self.path} is not laid out in {self.partition_by[0]} folders")
 

@@ -8,12 +8,13 @@ from dataclasses import dataclass, fields
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from swipewatch import schemas
 from swipewatch.functions import utc
 from swipewatch.sources.database import DatabaseTable
 from swipewatch.sources.files import Files
-from swipewatch.sources.parquet import ParquetTable
+from swipewatch.sources.parquet import SINK_LOG, ParquetTable
 
 Table = ParquetTable | DatabaseTable
 
@@ -50,7 +51,7 @@ def alert_database(url: str) -> DatabaseTable:
         "fraud_alerts",
         schemas.ALERT,
         key="alert_id",
-        indexed=("event_time",),
+        indexed=("event_time", "user_id", "merchant_category"),
         allowed_values={"fraud_type": schemas.FRAUD_TYPES},
     )
 
@@ -104,5 +105,9 @@ def read_warehouse_hours(
     if not files.find(warehouse.path, "date=*"):
         return warehouse.read(spark)
     hours = [window.start + n * utc.HOUR for n in range((window.end - window.start) // utc.HOUR)]
+    if files.exists(f"{warehouse.path}/{SINK_LOG}"):
+        # Only a read from the top consults the log, which knows the files that were completed.
+        on_day = F.col("date").isin([str(hour.date()) for hour in hours])
+        return warehouse.read(spark).where(on_day & F.col("hour").isin([h.hour for h in hours]))
     folders = [f"date={hour.date()}/hour={hour.hour}" for hour in hours]
     return warehouse.read(spark, [f for f in folders if files.exists(f"{warehouse.path}/{f}")])

@@ -68,12 +68,13 @@ def _state_partitions(spark: SparkSession) -> int:
 
 
 def _defaults(spark: SparkSession) -> dict[str, str]:
-    """Settings for large state, where the session has not chosen its own."""
+    """Settings for large state and short-lived caches, where the session has none of its own."""
     wanted = {
         _PARTITIONS: str(_state_partitions(spark)),
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
         f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+        "spark.sql.inMemoryColumnarStorage.compressed": "false",
     }
     return {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
 

@@ -6,6 +6,27 @@ import pytest
 
 from swipewatch.session import build_session
 
+_BULKY_EVENTS = [
+    "SparkListenerJobStart",
+    "SparkListenerStageSubmitted",
+    "SparkListenerStageCompleted",
+    "SparkListenerTaskStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+]
+
+
+def _task_log(folder):
+    """Settings for one plain event log, in which the tests of hot keys look up task metrics."""
+    return {
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(folder),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.includeTaskMetricsAccumulators": "false",
+        "spark.eventLog.excludedPatterns": ",".join(_BULKY_EVENTS),
+    }
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -28,6 +49,7 @@ def spark(tmp_path_factory):
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m "
                 f"-Dderby.stream.error.file={folder / 'derby.log'}"
             ),
+            **_task_log(tmp_path_factory.mktemp("events")),
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -8,6 +8,7 @@ from uuid import uuid4
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from swipewatch.functions import utc
 from swipewatch.operators.hours import as_warehouse_rows
 from swipewatch.schemas import ALERT, TRANSACTION
 from swipewatch.sources import stores
@@ -16,7 +17,9 @@ from swipewatch.sources.files import Files
 from swipewatch.sources.keyed import KeyedTable
 from swipewatch.sources.parquet import DeliveryId
 from swipewatch.sources.scratch import materialize, scratch_folder
-from tests.builders import alert, data_files, frame, txn, values, write_parquet
+from swipewatch.sources.tables import stream_parquet
+from swipewatch.streaming.runtime import Stage, StreamJob
+from tests.builders import alert, at, data_files, frame, txn, values, write_parquet
 from tests.faults import Stopped, stop_at_call
 
 
@@ -103,12 +106,28 @@ def test_folders_are_not_added_beside_loose_files_that_they_would_hide(spark, tm
     assert values(table.read(spark), "alert_id") == [1]
 
 
+def test_a_warehouse_of_sparks_file_sink_is_read_by_its_log_and_left_alone(
+    spark, warehouse, tmp_path
+):
+    write_parquet(tmp_path / "in" / "0.parquet", [txn("a", "01:00"), txn("b")], TRANSACTION)
+    stream = as_warehouse_rows(stream_parquet(spark, str(tmp_path / "in"), TRANSACTION))
+    StreamJob(Stage(stream, warehouse, str(tmp_path / "checkpoint"))).drain()
+    unlisted = f"{warehouse.path}/date=2025-03-01/hour=1/part-unlisted.parquet"
+    write_parquet(unlisted, [txn("never completed", "01:00")], TRANSACTION)
+
+    window = utc.last_completed_window(at("06:00"), 6 * utc.HOUR)
+    assert values(stores.read_warehouse_hours(spark, warehouse, window), "txn_id") == ["a"]
+    for write in (warehouse.append, warehouse.replace_folders, warehouse.overwrite):
+        with pytest.raises(ValueError, match="file sink|_spark_metadata"):
+            write(rows_at(spark, "01:30"))
+
+
 def test_alerts_come_back_from_the_database_unchanged_and_only_once(spark, database):
     texts = ["Oslo", "Oslo ", "", "o'霧\n", "x" * 70_000]
     time = "02:30:00.000001"
     rows = [alert(n * 2**40 - 3, text, time, city=text) for n, text in enumerate(texts)]
     rows.append(alert(7, "large", amount=Decimal("9999999999999999.99")))
-    assert database.read(spark).isEmpty()
+    assert database.read(spark).isEmpty() and not database.exists(spark)
     database.append(frame(spark, rows[1:3], ALERT))
     database.append(frame(spark, rows, ALERT))
     assert sorted(database.read(spark).collect()) == sorted(frame(spark, rows, ALERT).collect())
@@ -125,6 +144,12 @@ def test_the_database_enforces_its_constraints(spark, database, rows):
     assert database.read(spark).isEmpty()
 
 
+def test_a_database_server_gets_text_columns_and_all_indexes(spark):
+    table, *indexes = stores.alert_database("jdbc:postgresql:cards").definition()
+    assert '"city" TEXT NOT NULL' in table and '"amount" DECIMAL(18,2) NOT NULL' in table
+    assert len(indexes) == 3
+
+
 def test_a_report_keeps_its_order_and_any_text(spark, tmp_path):
     texts = ["plain", " padded ", "", 'a "b", c', "two\nlines", "cr\r\nlf"]
     texts += ["#", "\\", '""', "霧", "\t"]
