@@ -162,9 +162,11 @@ def upsert_metrics(spark: SparkSession, feed: str, output: str) -> None:
     metric_jobs.upsert_totals(_read_feed(spark, feed), table, datetime.now(UTC))
 
 
-def backfill(spark: SparkSession, feed: str, warehouse: str) -> None:
+def backfill(
+    spark: SparkSession, feed: str, warehouse: str, threshold: float = HIGH_SPEND_THRESHOLD
+) -> None:
     """Add the typed feed's valid transactions that the warehouse lacks."""
-    warehouse_jobs.backfill(_read_feed(spark, feed), stores.warehouse_table(warehouse))
+    warehouse_jobs.backfill(_read_feed(spark, feed), stores.warehouse_table(warehouse), threshold)
 
 
 def purge(spark: SparkSession, alerts: str, warehouse: str, before: datetime | None = None) -> None:

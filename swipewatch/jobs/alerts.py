@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.operators import alerts
-from swipewatch.operators.dedupe import first_alerts, first_arrivals
+from swipewatch.operators.dedupe import first_alerts, first_arrivals, first_unseen
 from swipewatch.policy import HIGH_SPEND_THRESHOLD
 from swipewatch.schemas import ALERT, ALERT_KEY
 from swipewatch.sources.parquet import ParquetTable
@@ -28,31 +28,20 @@ def rebuild(
     table.overwrite(alerts.accepted(candidates, 1, F.current_timestamp()))
 
 
-def _not_in(candidates: DataFrame, stored: DataFrame) -> DataFrame:
-    same_alert = [F.col(key).eqNullSafe(F.col(f"stored_{key}")) for key in ALERT_KEY]
-    keys = stored.select(*[F.col(key).alias(f"stored_{key}") for key in ALERT_KEY]).distinct()
-    return candidates.join(keys, same_alert, "anti")
-
-
-def _append_any(table: Table, rows: DataFrame) -> None:
-    # A load that has to start over must offer the same rows under the same ids.
-    settled = materialize(rows)
-    if not settled.isEmpty():
-        table.append(settled)
-
-
 def merge(
     feed: DataFrame, table: Table, quarantine: ParquetTable, threshold: float = HIGH_SPEND_THRESHOLD
 ) -> int:
     """Add the feed's alerts that are not stored yet. Their ids start at the returned number."""
     spark = feed.sparkSession
     candidates = _candidates(feed, threshold)
-    _append_any(quarantine, _not_in(alerts.refused(candidates), quarantine.read(spark)))
+    refused = first_unseen(alerts.refused(candidates), quarantine.read(spark), ALERT_KEY)
+    quarantine.append(refused)
 
     stored = table.read(spark)
     (last_id,) = stored.agg(F.coalesce(F.max("alert_id"), F.lit(0))).first()
-    fresh = alerts.accepted(_not_in(candidates, stored), last_id + 1, F.current_timestamp())
-    _append_any(table, fresh)
+    fresh = first_unseen(candidates, stored, ALERT_KEY)
+    # A load that has to start over must offer the same rows under the same ids.
+    table.append(materialize(alerts.accepted(fresh, last_id + 1, F.current_timestamp())))
     return last_id + 1
 
 

@@ -36,7 +36,7 @@ def compact(
 ) -> DataFrame:
     """Rewrite the folders that have more files than their size calls for.
 
-    There are as many tasks as new files, so a large hour is spread like any other. Whole folders
+    A large hour is cut into pieces of the target size, which are spread over tasks. Whole folders
     are replaced, so while the stream is running, give a ``before`` that lies behind its mark.
     Returns ``files_before`` for each folder that was looked at.
     """
@@ -49,8 +49,8 @@ def compact(
     )
     fragmented = folders.where(F.col("files") > F.col("files_wanted"))
     if names := folder_names(fragmented, keys):
-        (new_files,) = fragmented.agg(F.sum("files_wanted")).first()
-        tasks = max(new_files, spark.sparkContext.defaultParallelism)
+        (size,) = fragmented.agg(F.sum("bytes")).first()
+        tasks = max(size // target_bytes, spark.sparkContext.defaultParallelism)
         stored = table.read_files(spark)
         # Hashing where a row lies, not what it holds, also spreads rows that are all alike.
         place = F.xxhash64("_metadata.file_name", "_metadata.row_index")

@@ -8,33 +8,32 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.operators.dedupe import first_arrivals
+from swipewatch.operators.dedupe import first_arrivals, first_unseen
 from swipewatch.operators.hours import as_warehouse_rows, ends_before, folder_name, folder_names
 from swipewatch.operators.rules import is_valid, non_fraud
 from swipewatch.operators.skew import attach
-from swipewatch.schemas import WAREHOUSE_FOLDER
+from swipewatch.policy import HIGH_SPEND_THRESHOLD
+from swipewatch.schemas import TXN_FIELDS, WAREHOUSE_FOLDER
 from swipewatch.sources.parquet import ParquetTable
 from swipewatch.sources.scratch import materialize
 
 
-def rebuild_without_fraud(feed: DataFrame, warehouse: ParquetTable) -> None:
+def rebuild_without_fraud(
+    feed: DataFrame, warehouse: ParquetTable, threshold: float = HIGH_SPEND_THRESHOLD
+) -> None:
     """Replace the warehouse by the feed's transactions that meet neither fraud rule."""
-    warehouse.overwrite(as_warehouse_rows(non_fraud(first_arrivals(feed))))
+    warehouse.overwrite(as_warehouse_rows(non_fraud(first_arrivals(feed), threshold)))
 
 
-def backfill(feed: DataFrame, warehouse: ParquetTable) -> DataFrame:
-    """Add the feed's valid transactions whose id is in no folder yet.
-
-    Returns ``rows_added`` for each folder that got some.
-    """
+def backfill(
+    feed: DataFrame, warehouse: ParquetTable, threshold: float = HIGH_SPEND_THRESHOLD
+) -> None:
+    """Add the feed's valid transactions whose id is in no folder yet."""
     spark = feed.sparkSession
     warehouse.finish_interrupted(spark)
-    stored = warehouse.read_files(spark).select(F.col("txn_id").alias("stored_id")).distinct()
-    is_stored = F.col("txn_id").eqNullSafe(F.col("stored_id"))
-    missing = first_arrivals(feed, where=is_valid()).join(stored, is_stored, "anti")
-    added = materialize(as_warehouse_rows(missing))
-    warehouse.append(added)
-    return added.groupBy(*WAREHOUSE_FOLDER).agg(F.count("*").alias("rows_added"))
+    arrivals, stored = feed.select("arrival_id", *TXN_FIELDS), warehouse.read_files(spark)
+    missing = first_unseen(arrivals, stored, ["txn_id"], ["arrival_id"], where=is_valid(threshold))
+    warehouse.append(as_warehouse_rows(missing))
 
 
 def purge(alerts: DataFrame, warehouse: ParquetTable, before: datetime | None = None) -> DataFrame:

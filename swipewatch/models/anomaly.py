@@ -22,19 +22,20 @@ _PRIOR_WEIGHT = 3.0
 _LEAST_VARIANCE = 0.05
 
 _HABITS = ("place", "hour", "category")
-_MOMENTS = ("priced", "sum_x", "sum_xx")
+# What a kind of transaction is: one user's purchases that agree in all habits.
+_KIND = ("user", *_HABITS)
 
 
 def _described(txns: DataFrame) -> DataFrame:
-    """Add ``x``, the log amount, and ``kind``: the user and the habits, where null equals null."""
-    kind = F.struct(
-        "user_id",
-        F.struct("country", "city").alias("place"),
+    """Add ``x``, the log amount, and the kind. Its parts are hashes: short, and never null."""
+    return txns.select(
+        *TXN_FIELDS,
+        F.xxhash64("user_id").alias("user"),
+        F.xxhash64("country", "city").alias("place"),
         floor_div(utc.utc_hour("event_time"), _HOURS_PER_PART_OF_DAY).alias("hour"),
-        F.struct("merchant_category").alias("category"),
+        F.xxhash64("merchant_category").alias("category"),
+        F.when(is_finite("amount"), F.log1p(F.abs("amount"))).alias("x"),
     )
-    x = F.when(is_finite("amount"), F.log1p(F.abs("amount")))
-    return txns.select(*TXN_FIELDS, kind.alias("kind"), x.alias("x"))
 
 
 def _population(rows: DataFrame) -> DataFrame:
@@ -42,9 +43,7 @@ def _population(rows: DataFrame) -> DataFrame:
     sets = [[habit] for habit in _HABITS]
     which = F.coalesce(*[F.when(F.grouping(habit) == 0, habit) for habit in _HABITS])
     return materialize(
-        rows.select("kind.*", "x")
-        .groupingSets(sets, *_HABITS)
-        .agg(
+        rows.groupingSets(sets, *_HABITS).agg(
             which.alias("habit"),
             F.count("*").alias("rows"),
             F.avg("x").alias("mean_x"),
@@ -60,15 +59,11 @@ def _profiles(rows: DataFrame) -> DataFrame:
     places, parts of the day and categories, however much the user buys.
     """
     x = F.col("x")
-    kinds = (
-        rows.groupBy("kind")
-        .agg(
-            F.count("*").alias("rows"),
-            F.count(x).alias("priced"),
-            F.sum(x).alias("sum_x"),
-            F.sum(x * x).alias("sum_xx"),
-        )
-        .select("kind", "kind.*", "rows", *_MOMENTS)
+    kinds = rows.groupBy(*_KIND).agg(
+        F.count("*").alias("rows"),
+        F.count(x).alias("priced"),
+        F.sum(x).alias("sum_x"),
+        F.sum(x * x).alias("sum_xx"),
     )
     population = _population(rows)
     for habit in _HABITS:
@@ -78,10 +73,10 @@ def _profiles(rows: DataFrame) -> DataFrame:
         kinds = kinds.join(values.select(habit, rows_alike, *amounts), habit)
     all_rows = population.where(F.col("habit") == "hour").agg(F.sum("rows")).scalar()
 
-    user = Window.partitionBy("user_id")
+    user = Window.partitionBy("user")
 
     def surprise(habit: str) -> Column:
-        alike = F.sum("rows").over(Window.partitionBy("user_id", habit)) - 1
+        alike = F.sum("rows").over(Window.partitionBy("user", habit)) - 1
         prior = _PRIOR_WEIGHT * F.col(f"{habit}_rows") / all_rows
         likelihood = (alike + prior) / (F.col("user_rows") - 1 + _PRIOR_WEIGHT)
         return F.abs(F.log(likelihood)).alias(f"{habit}_surprise")
@@ -97,7 +92,7 @@ def _profiles(rows: DataFrame) -> DataFrame:
         "user_squared_offsets": F.sum(squared_offsets).over(user),
     }
     return kinds.withColumns(per_user).select(
-        "kind", "mean_x", "variance_x", *per_user, *map(surprise, _HABITS)
+        *_KIND, "mean_x", "variance_x", *per_user, *map(surprise, _HABITS)
     )
 
 
@@ -123,7 +118,7 @@ def score_transactions(txns: DataFrame) -> DataFrame:
         for reason, size in surprises.items()
     ]
     return (
-        attach(rows, _profiles(rows), ["kind"])
+        attach(rows, _profiles(rows), _KIND)
         .withColumn("amount_surprise", _amount_surprise())
         .select(
             *TXN_FIELDS,

@@ -55,18 +55,23 @@ def _activity_before(moments: DataFrame, warehouse: DataFrame, lookback: timedel
     """For distinct pairs of ``user_id`` and ``moment``, the user's purchases in the span before.
 
     The user's running totals are read at both ends of the span and subtracted, so the work is the
-    sum of moments and purchases and not their product.
+    sum of moments and purchases and not their product. Days that no span touches are left out.
     """
-    purchases = (
-        warehouse.where(F.col("user_id").isNotNull())
-        .groupBy("event_time", "user_id")
+    start = utc.shifted("moment", -lookback)
+    days = F.sequence(utc.slot(start, utc.DAY), utc.slot("moment", utc.DAY))
+    needed = moments.select("user_id", F.explode(days).alias("day")).distinct()
+    instants = (
+        warehouse.groupBy("event_time", "user_id")
         .agg(
             F.count("*").alias("rows"),
             money.total("amount").alias("spent"),
-            F.struct("event_time", F.min("country").alias("country")).alias("sighting"),
+            F.min("country").alias("country"),
         )
+        .withColumn("day", utc.slot("event_time", utc.DAY))
     )
-    both_ends = F.array(utc.shifted("moment", -lookback), "moment")
+    purchases = materialize(attach(instants, needed, ["day", "user_id"], "semi"))
+    sighting = F.when(F.col("rows") > 0, F.struct("event_time", "country"))
+    both_ends = F.array(start, "moment")
     readings = moments.select("*", F.posexplode(both_ends).alias("is_end", "event_time"))
     running = with_preceding(
         purchases.unionByName(readings, allowMissingColumns=True),
@@ -74,7 +79,7 @@ def _activity_before(moments: DataFrame, warehouse: DataFrame, lookback: timedel
         position=F.unix_micros("event_time"),
         block_size=utc.micros(utc.MINUTE),
         sums={"rows": F.col("rows"), "spent": F.col("spent")},
-        maxima={"sighting": F.col("sighting")},
+        maxima={"sighting": sighting},
     )
 
     def rise(total: Column) -> Column:

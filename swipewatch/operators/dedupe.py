@@ -54,6 +54,25 @@ def last_per_key(
     return _one_per_key(rows, keys, order, F.max_by, count_as, None)
 
 
+def first_unseen(
+    rows: DataFrame,
+    seen: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str] = (),
+    where: Column | None = None,
+) -> DataFrame:
+    """Like ``first_per_key``, but without the keys that ``seen`` holds.
+
+    The seen keys take part in the choice as rows that come first, which spares a second shuffle for
+    an anti join.
+    """
+    pooled = rows.withColumn("_unseen", F.lit(True)).unionByName(
+        seen.select(*keys, F.lit(False).alias("_unseen")), allowMissingColumns=True
+    )
+    wanted = F.col("_unseen") if where is None else F.col("_unseen") & where
+    return first_per_key(pooled, keys, ["_unseen", *order], where=wanted).drop("_unseen")
+
+
 def first_arrivals(
     feed: DataFrame,
     fields: Sequence[str] = TXN_FIELDS,

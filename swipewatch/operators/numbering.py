@@ -15,9 +15,20 @@ def line_no(*order: ColumnOrName, within: Sequence[str] = ()) -> Column:
     return F.row_number().over(Window.partitionBy(*within).orderBy(*order)).alias("line_no")
 
 
-def top_lines(rows: DataFrame, count: int, *order: ColumnOrName) -> DataFrame:
-    """The first ``count`` rows, numbered. Each task passes on only its own first ``count``."""
-    return rows.orderBy(*order).limit(count).select(line_no(*order), "*")
+def top_lines(
+    rows: DataFrame, count: int, order: Sequence[str], descending: bool = False
+) -> DataFrame:
+    """The first ``count`` rows, numbered. The first column of ``order`` must have no nulls.
+
+    A scan of that column alone finds the last value that can make it, so the other columns are read
+    only from the few row groups that reach it.
+    """
+    keys = [F.desc(column) if descending else F.asc(column) for column in order]
+    leading = F.col(order[0])
+    best = rows.select(leading).orderBy(keys[0]).limit(count)
+    last = best.agg(F.min(leading) if descending else F.max(leading)).scalar()
+    contenders = rows.where(leading >= last if descending else leading <= last)
+    return contenders.orderBy(*keys).limit(count).select(line_no(*keys), "*")
 
 
 def serial_id(keys: Sequence[str], start: int) -> Column:

@@ -22,7 +22,7 @@ def _received_date() -> Column:
 
 def peek(messages: DataFrame, count: int = 5) -> DataFrame:
     """The first messages of the topic, with their payloads as text."""
-    return top_lines(messages, count, *MESSAGE_ORDER).select(
+    return top_lines(messages, count, MESSAGE_ORDER).select(
         "line_no", *MESSAGE_POSITION, "received_at", payload_text().alias("payload_text")
     )
 

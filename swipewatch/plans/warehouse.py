@@ -44,13 +44,18 @@ def warehouse_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     had and gained.
     """
     warehouse = _working_copy(spark, data_dir)
-    added = warehouse_jobs.backfill(read_table(spark, data_dir, "card_txns"), warehouse)
-    rows_before = (F.col("row_count") - F.col("rows_added")).alias("rows_before")
+    warehouse_jobs.backfill(read_table(spark, data_dir, "card_txns"), warehouse)
+    before = (
+        read_table(spark, data_dir, "validated_txns")
+        .groupBy(*hours.folder_keys())
+        .agg(F.count("*").alias("rows_before"))
+    )
+    rows_added = (F.col("row_count") - F.col("rows_before")).alias("rows_added")
     return (
         hours.folder_totals(warehouse.read(spark))
-        .join(added, list(WAREHOUSE_FOLDER), "left")
-        .fillna({"rows_added": 0})
-        .select(*WAREHOUSE_FOLDER, rows_before, "rows_added", "total_amount")
+        .join(before, list(WAREHOUSE_FOLDER), "left")
+        .fillna({"rows_before": 0})
+        .select(*WAREHOUSE_FOLDER, "rows_before", rows_added, "total_amount")
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.functions import utc
-from swipewatch.operators.dedupe import first_per_key
+from swipewatch.operators.dedupe import first_unseen
 from swipewatch.policy import ALLOWED_LATENESS
 from swipewatch.session import persisted
 from swipewatch.sources.parquet import ParquetTable
@@ -61,19 +61,14 @@ def bounded_dedupe_job(feed: DataFrame, output: ParquetTable, checkpoint: str) -
     An id is forgotten once the mark has passed its event time by the allowed lateness. An unchanged
     copy is late by then, but a newly dated one gets through again.
     """
-    seen = CarriedRows(f"{checkpoint}/seen", "seen_id string, expires_at timestamp")
+    seen = CarriedRows(f"{checkpoint}/seen", "txn_id string, expires_at timestamp")
+    expires_at = utc.shifted("event_time", ALLOWED_LATENESS).alias("expires_at")
 
     def handle(delivery: Delivery) -> None:
         remembered = seen.received(delivery).where(~delivery.is_late("expires_at"))
         rows = delivery.rows.where(~delivery.is_late()).select(*feed.columns)
-        firsts = first_per_key(rows, ["txn_id"], ["arrival_id"])
-        is_known = F.col("txn_id").eqNullSafe(F.col("seen_id"))
-        with persisted(firsts.join(remembered, is_known, "anti")) as fresh:
+        with persisted(first_unseen(rows, remembered, ["txn_id"], ["arrival_id"])) as fresh:
             output.append_once(fresh, delivery.id)
-            learned = fresh.select(
-                F.col("txn_id").alias("seen_id"),
-                utc.shifted("event_time", ALLOWED_LATENESS).alias("expires_at"),
-            )
-            seen.hand_on(learned.unionByName(remembered), delivery)
+            seen.hand_on(fresh.select("txn_id", expires_at).union(remembered), delivery)
 
     return StreamJob(Stage(with_clock(feed), handle, f"{checkpoint}/progress"))

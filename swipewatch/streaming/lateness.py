@@ -21,7 +21,8 @@ def with_clock(stream: DataFrame, time: ColumnOrName = "event_time") -> DataFram
     """Add ``clock``, the watermarked time that moves the mark.
 
     Spark's first watermark is the epoch, which would drop a row dated 1970-01-01 or earlier even
-    from the first delivery. The clock of such rows stands just after the epoch.
+    from the first delivery. The clock of such rows stands just after the epoch, and there is no
+    mark until it has passed the epoch.
     """
     clock = F.greatest(time, F.timestamp_millis(F.lit(1)))
     marked = stream.withColumn("clock", clock)

@@ -16,7 +16,8 @@ class Replay:
     """A file stream that is fed one delivery at a time.
 
     The rows are split once, by all executors, into a folder per value of the integer ``delivery``
-    (by default the UTC day of arrival). Releasing a delivery only renames its folder.
+    (by default the UTC day of arrival). Releasing a delivery only renames its folder, and the copy
+    is removed once it has been played.
     """
 
     def __init__(self, rows: DataFrame, delivery: Column | None = None):
@@ -38,11 +39,13 @@ class Replay:
             yield number
 
     def play(self, job: StreamJob) -> None:
-        """Let the job finish each delivery before the next is released."""
-        with job.running() as queries:
-            for _ in self.releases():
-                for query in queries:
-                    query.processAllAvailable()
+        """Run the job once per delivery, so that it sees each one whole and alone.
+
+        All that a run knows of earlier deliveries comes from the job's checkpoint.
+        """
+        for _ in self.releases():
+            job.drain()
+        self._files.remove_own(self._folder)
 
     def play_live(self, job: StreamJob, every: timedelta, pace: timedelta) -> None:
         """Release at a fixed ``pace`` while the job, on its own clock, takes what has arrived."""
@@ -51,3 +54,4 @@ class Replay:
                 time.sleep(pace.total_seconds())
             for query in queries:
                 query.processAllAvailable()
+        self._files.remove_own(self._folder)

@@ -6,6 +6,7 @@ earlier deliveries, cut to milliseconds, minus the allowed lateness.
 
 import json
 import logging
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
@@ -28,6 +29,9 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# A query copies the session's settings as it starts, so two must not borrow them at the same time.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -104,14 +108,12 @@ class Stage:
         writer.option("checkpointLocation", self.checkpoint)
         writer.outputMode(self.mode).trigger(**trigger)
         settings = {
-            **_defaults(spark),
             # By default Spark drops late rows by the mark of the delivery before the current one.
             "spark.sql.streaming.statefulOperator.allowMultiple": "false",
             "spark.sql.streaming.noDataMicroBatches.enabled": str(self.closes_windows).lower(),
             **self.settings,
         }
-        # A query keeps a copy of the settings that it starts with.
-        with configured(spark, settings):
+        with _STARTING, configured(spark, _defaults(spark) | settings):
             return writer.start()
 
     def _deliver(self, batch: DataFrame, number: int) -> None:

@@ -59,7 +59,7 @@ def test_bounded_memory_forgets_an_id_once_the_mark_has_passed_it(spark, play, t
     )
     assert sorted(values(output.read(spark), "arrival_id")) == [0, 1, 2, 3, 101]
     state = spark.read.parquet(str(tmp_path / "checkpoint" / "seen" / "1"))
-    assert values(state, "seen_id") == [None, "forgotten", "remembered"]
+    assert values(state, "txn_id") == [None, "forgotten", "remembered"]
 
 
 def test_a_running_job_keeps_only_its_last_two_saved_states(spark, table, tmp_path):

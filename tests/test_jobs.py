@@ -171,10 +171,11 @@ def test_a_backfill_adds_only_unknown_ids_and_nothing_the_second_time(spark, war
     store(spark, warehouse, txn("a", "01:00"), txn(None, "02:00"))
     txns = feed(spark, txn("a", "09:00"), txn(None), txn("b", "03:00"), txn("c", amount=None))
     before = data_files(warehouse.path)
-    assert values(backfill(txns, warehouse), "hour", "rows_added") == [(3, 1)]
+    backfill(txns, warehouse)
+    assert values(warehouse.read(spark), "hour", "txn_id") == [(1, "a"), (2, None), (3, "b")]
     assert untouched_hours(before, warehouse) == ["hour=1", "hour=2"]
     before = data_files(warehouse.path)
-    assert backfill(txns, warehouse).isEmpty()
+    backfill(txns, warehouse)
     assert data_files(warehouse.path) == before
 
 
