@@ -79,6 +79,7 @@ def _defaults(spark: SparkSession) -> dict[str, str]:
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
         f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.inMemoryColumnarStorage.compressed": "false",
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     }
     return {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
 
