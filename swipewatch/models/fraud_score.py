@@ -17,7 +17,7 @@ from swipewatch.functions.columns import is_finite, share
 from swipewatch.operators.dedupe import first_arrivals
 from swipewatch.operators.rule_tuning import verdicts
 from swipewatch.operators.rules import RULE_FIELDS
-from swipewatch.operators.skew import with_preceding
+from swipewatch.operators.skew import ROWS_PER_BLOCK, with_position, with_preceding
 from swipewatch.sources.parquet import ParquetTable
 from swipewatch.sources.scratch import materialize
 
@@ -32,7 +32,7 @@ _EXAMPLES_PER_TASK = 20_000
 
 
 def with_history(feed: DataFrame) -> DataFrame:
-    """Each transaction of the typed feed, with what its user did strictly before it.
+    """Each transaction of the typed feed, with what its user did before it.
 
     ``level`` is the log amount in thousandths: whole numbers add up to the same sum in any order.
     """
@@ -46,9 +46,9 @@ def with_history(feed: DataFrame) -> DataFrame:
         F.coalesce(F.lower(F.trim("merchant_category")), F.lit("")).alias("category"),
         F.when(is_priced, F.floor(F.log("amount") * 1000)).alias("level"),
     )
-    in_time = {"position": F.unix_micros("event_time"), "block_size": utc.micros(utc.MINUTE)}
+    in_time = {"position": F.col("position"), "block_size": ROWS_PER_BLOCK}
     by_user = with_preceding(
-        materialize(rows),
+        with_position(rows, ["user_id", "event_time", "arrival_id"]),
         ["user_id"],
         **in_time,
         sums={

@@ -11,7 +11,7 @@ from swipewatch.operators.dedupe import first_alerts
 from swipewatch.operators.graph import connected_components, nearest_sources
 from swipewatch.operators.rule_tuning import verdicts
 from swipewatch.operators.rules import is_high_spend
-from swipewatch.operators.skew import attach, with_preceding
+from swipewatch.operators.skew import ROWS_PER_BLOCK, attach, with_position, with_preceding
 from swipewatch.schemas import HIGH_SPEND, IMPOSSIBLE_TRAVEL, TXN_FIELDS
 from swipewatch.sources.scratch import materialize
 
@@ -69,15 +69,17 @@ def _activity_before(moments: DataFrame, warehouse: DataFrame, lookback: timedel
         )
         .withColumn("day", utc.slot("event_time", utc.DAY))
     )
-    purchases = materialize(attach(instants, needed, ["day", "user_id"], "semi"))
+    purchases = attach(instants, needed, ["day", "user_id"], "semi")
     sighting = F.when(F.col("rows") > 0, F.struct("event_time", "country"))
     both_ends = F.array(start, "moment")
     readings = moments.select("*", F.posexplode(both_ends).alias("is_end", "event_time"))
+    # A reading has no rows, so it sorts before the purchases at its own time.
+    timeline = purchases.unionByName(readings, allowMissingColumns=True)
     running = with_preceding(
-        purchases.unionByName(readings, allowMissingColumns=True),
+        with_position(timeline, ["user_id", "event_time", "rows"]),
         keys=["user_id"],
-        position=F.unix_micros("event_time"),
-        block_size=utc.micros(utc.MINUTE),
+        position=F.col("position"),
+        block_size=ROWS_PER_BLOCK,
         sums={"rows": F.col("rows"), "spent": F.col("spent")},
         maxima={"sighting": sighting},
     )

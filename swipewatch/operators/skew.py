@@ -10,6 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipewatch.functions.columns import floor_div
+from swipewatch.sources.scratch import materialize
+
+# For positions that no two rows of a key share: the most rows that one task must see together.
+ROWS_PER_BLOCK = 16_384
 
 
 def attach(
@@ -27,6 +31,15 @@ def attach(
     return left.join(right, ["_digest", *keys], how).select(*rows.columns, *added)
 
 
+def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``position``, a unique integer that rises along the order, to cut blocks by.
+
+    Blocks of time would put a burst into one task; blocks of positions are small whatever the data.
+    The sort is by ranges, which split a hot key, and is saved so that all readers agree on it.
+    """
+    return materialize(rows.orderBy(*order).withColumn("position", F.monotonically_increasing_id()))
+
+
 def neighbour_pairs(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column
 ) -> DataFrame:

@@ -9,12 +9,10 @@ from swipewatch.functions.event_time import spelling
 from swipewatch.operators.messages import decode, is_readable, payload_text
 from swipewatch.operators.numbering import top_lines
 from swipewatch.operators.rules import is_high_spend
-from swipewatch.operators.skew import neighbour_pairs
+from swipewatch.operators.skew import ROWS_PER_BLOCK, neighbour_pairs
 from swipewatch.policy import HIGH_SPEND_THRESHOLD
 from swipewatch.schemas import MESSAGE_ORDER, MESSAGE_POSITION
 
-_OFFSETS_PER_BLOCK = 16_384
-
 
 def _received_date() -> Column:
     return utc.utc_date("received_at").alias("received_date")
@@ -58,7 +56,7 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
         messages.select(*MESSAGE_POSITION, "received_at"),
         keys=["msg_partition"],
         order=["msg_offset"],
-        block=floor_div("msg_offset", _OFFSETS_PER_BLOCK),
+        block=floor_div("msg_offset", ROWS_PER_BLOCK),
     )
     lower, upper = F.col("previous.msg_offset"), F.col("current.msg_offset")
     return pairs.where(upper - lower > 1).select(

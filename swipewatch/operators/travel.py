@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from swipewatch.functions import utc
-from swipewatch.functions.columns import is_true
+from swipewatch.functions.columns import floor_div, is_true
 from swipewatch.operators.rules import spans_countries
-from swipewatch.operators.skew import attach, neighbour_pairs
+from swipewatch.operators.skew import ROWS_PER_BLOCK, attach, neighbour_pairs, with_position
 from swipewatch.policy import DELIVERY_INTERVAL, TRAVEL_WINDOW
 from swipewatch.schemas import IMPOSSIBLE_TRAVEL
 from swipewatch.sources.scratch import materialize
@@ -121,22 +121,23 @@ def _two_nearest(
 def nearest_partners(txns: DataFrame) -> DataFrame:
     """For each transaction with a partner, the nearest one in time; ties go to the first arrival.
 
-    Purchases within the same second are searched row by row, and all others through visits of one
-    second, so even a burst from one user is spread over many tasks.
+    Purchases at one instant and in one country are searched as one. Instants within the same second
+    are searched row by row, and all others through visits of one second, so even a burst from one
+    user is spread over many tasks.
     """
-    own = ["arrival_id", "user_id", "event_time", "country"]
-    suspects = materialize(with_partner(txns.select(*own, "city")))
-    purchases = suspects.select(
-        *own,
-        utc.window_start("event_time", utc.SECOND).alias("slot"),
-        *[
-            F.struct(
-                (F.unix_micros("event_time") * sign).alias("nearness"),
-                F.bitwise_not("arrival_id").alias("priority"),
-                *["event_time", "arrival_id", "country", "city"],
-            ).alias(direction)
-            for direction, sign in _DIRECTIONS.items()
-        ],
+    instant = ["user_id", "event_time", "country"]
+    suspects = materialize(with_partner(txns.select("arrival_id", *instant, "city")))
+
+    def seen_from(direction: str) -> Column:
+        """A purchase as a struct that is the greater, the better a partner it makes."""
+        nearness = F.unix_micros("event_time") * _DIRECTIONS[direction]
+        ranks = nearness.alias("nearness"), F.bitwise_not("arrival_id").alias("priority")
+        return F.struct(*ranks, "event_time", "arrival_id", "country", "city")
+
+    purchases = (
+        suspects.groupBy(*instant)
+        .agg(*[F.max(seen_from(direction)).alias(direction) for direction in _DIRECTIONS])
+        .withColumn("slot", utc.window_start("event_time", utc.SECOND))
     )
 
     visits = purchases.groupBy("slot", "user_id", "country").agg(
@@ -162,21 +163,21 @@ def nearest_partners(txns: DataFrame) -> DataFrame:
         return F.when(purchase["country"] != F.col("country"), partner)
 
     candidates = F.flatten(F.array_compact(F.array("back", "ahead", "far_back", "far_ahead")))
-    return (
-        inside.join(outside, ["slot", "user_id"])
-        .select(*own, F.array_min(F.transform(candidates, as_partner)).alias("nearest"))
-        .select(*own, "nearest.*")
-        .drop("distance")
+    nearest = inside.join(outside, ["slot", "user_id"]).select(
+        *instant, F.array_min(F.transform(candidates, as_partner)).alias("nearest")
     )
+    proven = attach(suspects, nearest, instant, "inner")
+    return proven.select("arrival_id", *instant, "nearest.*").drop("distance")
 
 
 def corridors(txns: DataFrame) -> DataFrame:
     """How often, and by how many users, one purchase is followed within reach by one abroad."""
+    order = ["user_id", "event_time", "arrival_id"]
     steps = neighbour_pairs(
-        txns.select("user_id", "event_time", "arrival_id", "country"),
+        with_position(txns.select(*order, "country"), order),
         keys=["user_id"],
-        order=["event_time", "arrival_id"],
-        block=utc.slot("event_time", utc.MINUTE),
+        order=["position"],
+        block=floor_div("position", ROWS_PER_BLOCK),
     ).select(
         "user_id",
         F.col("previous.country").alias("from_country"),

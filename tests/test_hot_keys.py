@@ -11,8 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from swipewatch.plans import named_queries
+from swipewatch.schemas import REVIEW
 from swipewatch.session import configured
 from swipewatch.sources.tables import read_table
+from tests.builders import write_parquet
 
 ROWS = 150_000
 HOT_ROWS = ROWS // 3
@@ -29,12 +31,12 @@ AS_IF_LARGE = {
 
 @pytest.fixture(scope="module")
 def hot_dir(spark, tmp_path_factory):
-    """A day's rows: a third are one user's, a third are copies of one row, the rest are spread."""
+    """A third are one user's rows at one instant, a third copies of one row, the rest spread."""
     folder = tmp_path_factory.mktemp("hot")
     number = F.col("id")
     is_busy_user, is_copy = number % 3 == 0, number % 3 == 1
     original = F.when(is_copy, 1).otherwise(number)
-    time = F.timestamp_millis(1_740_787_200_000 + original * 500)
+    time = F.timestamp_millis(1_740_787_200_000 + F.when(is_busy_user, 0).otherwise(original * 500))
     rows = spark.range(0, ROWS, 1, 8).withColumns(
         {
             "txn_id": F.md5(original.cast("string")),
@@ -60,6 +62,7 @@ def hot_dir(spark, tmp_path_factory):
         "fraud_alerts": rows.withColumns(as_alert),
         "transactions_raw": rows.withColumns(as_message),
     }
+    write_parquet(folder / "txn_reviews.parquet", [], REVIEW)
     for name, table in tables.items():
         table.write.parquet(str(folder / f"{name}.parquet"))
     return str(folder)
@@ -92,6 +95,8 @@ def test_a_plain_shuffle_by_user_is_seen_to_be_skewed(spark, hot_dir):
         "flag_travel",
         "travel_within_ten_minutes",
         "travel_corridors",
+        "travel_evidence",
+        "fraud_score_model",
         "alert_cases",
         "alert_spend_context",
         "topic_offset_gaps",
