@@ -2,7 +2,8 @@
 
 A paragraph runs through its line break. A section ends with a blank line, or with a paragraph whose
 hash says so, which gives texts without blank lines sections that an edit elsewhere does not move.
-Paragraphs cover every character, so roots are equal exactly if texts are. All of it is Spark's own
+A paragraph is hashed over its sentences, so that texts of one paragraph can be partly alike too.
+The leaves cover every character, so roots are equal exactly if texts are. All of it is Spark's own
 expressions on one row, and needs no shuffle.
 """
 
@@ -14,6 +15,8 @@ from swipewatch.llm.batches import whole_text
 
 # One paragraph in eight has a hash below this, and ends its section.
 _SECTION_END = "2"
+_PARAGRAPH = r"[^\n]++\n?|\n|\A\z"
+_SENTENCE = r"[^.!?]++[.!?]*+\s*+|[.!?]++\s*+"
 
 
 def _hash(level: str, content: Column) -> Column:
@@ -21,16 +24,24 @@ def _hash(level: str, content: Column) -> Column:
     return F.sha2(F.concat(F.lit(f"{level}:"), content), 256)
 
 
+def _leaf(sentence: Column) -> Column:
+    return F.concat_ws(":", F.length(sentence), _hash("sentence", sentence))
+
+
 def _paragraphs(parts: Column) -> Column:
-    def leaf(part: Column, end: Column) -> Column:
-        return F.struct(
-            _hash("paragraph", part).alias("hash"),
-            (end - F.length(part)).alias("start"),
-            end.alias("end"),
-            part.rlike(r"\A\s*+\z").alias("blank"),
-        )
+    def paragraph(part: Column, end: Column) -> Column:
+        def over(sentences: Column) -> Column:
+            return F.struct(
+                _hash("paragraph", F.array_join(sentences, "")).alias("hash"),
+                (end - F.length(part)).alias("start"),
+                end.alias("end"),
+                part.rlike(r"\A\s*+\z").alias("blank"),
+                sentences.alias("sentences"),
+            )
 
-    return F.zip_with(parts, running(F.transform(parts, lambda part: F.length(part))), leaf)
+        return let(F.transform(F.regexp_extract_all(part, F.lit(_SENTENCE), 0), _leaf), over)
+
+    return F.zip_with(parts, running(F.transform(parts, lambda part: F.length(part))), paragraph)
 
 
 def _sections(paragraphs: Column) -> Column:
@@ -54,15 +65,15 @@ def _sections(paragraphs: Column) -> Column:
 def merkle_tree(text: Column) -> Column:
     """A struct of ``root`` and ``sections``, each with its ``hash`` and ``paragraphs``.
 
-    A paragraph has a ``hash``, and ``start`` and ``end`` in code points. Null counts as empty, which
-    is one empty paragraph.
+    A paragraph has a ``hash``, ``start`` and ``end`` in code points, and ``sentences``, each as
+    "length:hash". Null counts as empty, which is one paragraph without sentences.
     """
 
     def tree(sections: Column) -> Column:
         root = _hash("root", F.array_join(sections["hash"], ""))
         return F.struct(root.alias("root"), sections.alias("sections"))
 
-    parts = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[^\n]++\n?|\n|\A\z"), 0)
+    parts = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_PARAGRAPH), 0)
     return let(let(let(parts, _paragraphs), _sections), tree)
 
 
@@ -92,7 +103,7 @@ def _lacking(nodes: Column, others: Column) -> Column:
     return let(F.sort_array(both), unmatched)
 
 
-def _leaves(sections: Column) -> Column:
+def _all_paragraphs(sections: Column) -> Column:
     return F.flatten(sections["paragraphs"])
 
 
@@ -106,24 +117,27 @@ def edits(tree: Column, other: Column) -> Column:
         return let(nodes, lambda bound: _lacking(bound, others))
 
     changed = lacking(tree["sections"], other["sections"])
-    found = lacking(_leaves(changed), _leaves(other["sections"]))
-    spans = F.transform(found, lambda leaf: leaf.dropFields("hash", "blank"))
+    found = lacking(_all_paragraphs(changed), _all_paragraphs(other["sections"]))
+    spans = F.transform(found, lambda paragraph: paragraph.dropFields("hash", "blank", "sentences"))
     return F.when(tree["root"] == other["root"], F.array()).otherwise(spans)
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """The share of two texts' characters that lie in paragraphs which both have, from 0 to 1.
+    """The share of two trees' distinct leaves that both have, by length, from 0 to 1.
 
-    Two empty texts are alike, and so are texts that differ only in the order of paragraphs.
+    Two empty texts are alike, and so are texts that differ only in order or repetition.
     """
 
-    def characters(spans: Column) -> Column:
-        zero = F.lit(0).cast("long")
-        return F.aggregate(spans, zero, lambda total, span: total + span["end"] - span["start"])
+    def characters(leaves: Column) -> Column:
+        def add(total: Column, leaf: Column) -> Column:
+            return total + F.substring_index(leaf, ":", 1).cast("long")
+
+        return F.aggregate(leaves, F.lit(0).cast("long"), add)
 
-    changed = characters(edits(tree, other)) + characters(edits(other, tree))
-    both = characters(_leaves(tree["sections"])) + characters(_leaves(other["sections"]))
-    return 1 - changed / F.greatest(both, F.lit(1))
+    own, others = (F.flatten(_all_paragraphs(each["sections"])["sentences"]) for each in (tree, other))
+    shared = characters(F.array_intersect(own, others))
+    both = characters(F.array_distinct(own)) + characters(F.array_distinct(others))
+    return F.when(tree["root"] == other["root"], 1.0).otherwise(2 * shared / both)
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
