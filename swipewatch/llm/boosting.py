@@ -11,7 +11,8 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TREES_SCHEMA = "array<struct<splits: array<struct<feature: int, above: int>>, leaves: array<double>>>"
+_SPLIT = "struct<feature: int, above: int>"
+_TREES_SCHEMA = f"array<struct<splits: array<{_SPLIT}>, leaves: array<double>>>"
 
 
 def _best_split(
@@ -44,7 +45,7 @@ class BoostedTrees:
         depth: int = 5,
         rate: float = 0.4,
     ) -> "BoostedTrees":
-        """Newton boosting of the log loss. Features are small integers from 0, one row per example."""
+        """Newton boosting of the log loss. Each row of features holds small integers from 0."""
         trees, logits = [], np.zeros(len(labels))
         for _ in range(n_trees if len(labels) else 0):
             chance = 1 / (1 + np.exp(-logits))

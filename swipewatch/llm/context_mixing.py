@@ -35,7 +35,7 @@ _CORPUS_RATE, _DOCUMENT_RATE = 0.03, 2e-4
 
 
 def _events(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte and each text's end, an integer of it and its context; and the texts' offsets."""
+    """Each byte and each text's end, in one integer with its context; and the texts' offsets."""
     gaps = np.repeat(texts.offsets, 8)
     padded = np.insert(texts.lower().data, gaps, _END)
     ending_at = np.ndarray(len(padded) - 7, ">u8", padded, strides=(1,))
@@ -45,7 +45,7 @@ def _events(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _bit_contexts(events: np.ndarray, table_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """By event and bit: the bit, the byte's earlier bits behind a 1, and each order's table slot."""
+    """By event and bit: the bit, the byte's earlier bits behind a 1, and each order's slot."""
     marked = events[:, None] & 0xFF | 0x100
     earlier, bits = marked >> np.arange(8, 0, -1), marked >> np.arange(7, -1, -1) & 1
     top = 1 << 8 * np.arange(_MAX_ORDER + 1)
@@ -190,7 +190,8 @@ def fit_context_model(docs: DataFrame, max_table_bits: int = 22) -> ContextModel
     beyond that, contexts share slots. Shards of bounded size train the mixers side by side, and
     their weights are averaged.
     """
-    parts = docs.select(whole_text().alias("text")).mapInArrow(_count_events, "event long, count long")
+    texts = docs.select(whole_text().alias("text"))
+    parts = texts.mapInArrow(_count_events, "event long, count long")
     events = materialize(parts.groupBy("event").agg(F.sum("count").alias("count")))
     n_events = events.count()
     table_bits = min(max_table_bits, max(12, (16 * n_events).bit_length()))

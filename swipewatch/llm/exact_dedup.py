@@ -94,7 +94,7 @@ def chunk_recipes(docs: DataFrame, chunk_bytes: int = 1024, digest_bits: int = 6
 
 
 def find_exact_copies(docs: DataFrame, chunk_bytes: int = 1024, digest_bits: int = 64) -> DataFrame:
-    """For each row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``, ``text_key``.
+    """Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``, ``text_key``.
 
     Texts are equal if they are identical with A-Z in lower case; null equals empty. Exactly one row
     of each group is kept, the one with the largest ``doc_id`` (null is the least). A repeated row

@@ -56,7 +56,7 @@ def _sections(paragraphs: Column) -> Column:
     def between(ends: Column) -> Column:
         begins = F.slice(F.array_prepend(ends, 0), 1, F.size(ends))
         return F.zip_with(
-            begins, ends, lambda begin, end: let(F.slice(paragraphs, begin + 1, end - begin), section)
+            begins, ends, lambda at, end: let(F.slice(paragraphs, at + 1, end - at), section)
         )
 
     return let(F.array_compact(F.transform(paragraphs, end_after)), between)
@@ -134,7 +134,9 @@ def likeness(tree: Column, other: Column) -> Column:
 
         return F.aggregate(leaves, F.lit(0).cast("long"), add)
 
-    own, others = (F.flatten(_all_paragraphs(each["sections"])["sentences"]) for each in (tree, other))
+    own, others = (
+        F.flatten(_all_paragraphs(each["sections"])["sentences"]) for each in (tree, other)
+    )
     shared = characters(F.array_intersect(own, others))
     both = characters(F.array_distinct(own)) + characters(F.array_distinct(others))
     return F.when(tree["root"] == other["root"], 1.0).otherwise(2 * shared / both)

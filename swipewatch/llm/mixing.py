@@ -80,7 +80,8 @@ def allocate(budget: int, room: Mapping[Path, int], recipe: Recipe, depth: int =
     shares = _divide(budget, weights, {node: sum(below[node].values()) for node in below})
     budgets = {}
     for node, share in shares.items():
-        budgets |= {node: share} if node in room else allocate(share, below[node], recipe, depth + 1)
+        is_leaf = node in room
+        budgets |= {node: share} if is_leaf else allocate(share, below[node], recipe, depth + 1)
     return budgets
 
 
@@ -95,7 +96,7 @@ def _place(seed: int) -> Column:
 
 
 def _cut_offs(sizes: DataFrame, leaves: DataFrame, seed: int) -> DataFrame:
-    """For each leaf, the ``cut_off``: the first place at which its running total exceeds ``rest``."""
+    """Each leaf's ``cut_off``: the first place at which its running total exceeds ``rest``."""
     leaf, tokens, rest = ["lang", "source"], F.col("tokens"), F.col("rest")
     placed = (
         sizes.join(F.broadcast(leaves), leaf)
@@ -168,7 +169,7 @@ def mix_sources(
     """The mixture, one row per draw: ``document`` (the row as a struct), ``domain`` and ``epoch``.
 
     ``budget`` is a number of tokens or, as a float, a multiple of the corpus's tokens. ``tokens``
-    defaults to ``word_tokens``; null or less than 1 counts as 1. Each leaf repeats its documents for
+    defaults to ``word_tokens``; null or less than 1 counts as 1. Each leaf repeats its rows for
     up to ``max_epochs``, each epoch in a seeded order of its own, and takes the longest prefix that
     fits its budget. Rows with the same ``doc_id`` (null too) in a leaf are drawn together or not at
     all. A budget beyond what the corpus can give yields all epochs, and no rows give no rows.

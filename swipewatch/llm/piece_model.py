@@ -79,7 +79,7 @@ class PieceModel:
         byte_ids = [number for number in numbers if source.is_byte(number)]
         sample = " A  ﬁ\n"
         if len(byte_ids) != 256 or source.normalize(sample) != f" {sample}".replace(" ", SPACE):
-            raise ValueError(f"{path} must have byte fallback, a leading space and no normalisation")
+            raise ValueError(f"{path} needs byte fallback, a leading space and no normalisation")
 
         pieces, surfaces = {}, []
         for number in numbers:
@@ -138,7 +138,7 @@ class PieceModel:
         return verdicts & 1 == 1
 
     def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Replay both histories by priority, leftmost first, watching for a merge across the seam."""
+        """Replay both histories by priority, leftmost first, and watch the seam for a merge."""
         apart, pair = np.ones(len(left), bool), np.arange(len(left))
         left_step, right_step = left * self.longest, right * self.longest
         while len(pair):

@@ -67,14 +67,16 @@ class SpanModel:
 
         proposed = let(F.coalesce(text, F.lit("")), candidates)
         chosen = _with_reach(F.filter(F.transform(proposed, scored), counts), outermost)
-        return F.transform(F.sort_array(chosen), lambda span: span.withField("kind", _kind_name(span)))
+        by_kind = F.sort_array(chosen)
+        return F.transform(by_kind, lambda span: span.withField("kind", _kind_name(span)))
 
 
 def _threshold(steps: list[tuple[int, int, int]], precision: float) -> float:
-    """From (score step, candidates, true ones): the least score from 0.5 that keeps the precision."""
+    """From (score step, candidates, true ones), the least score from 0.5 up that is as precise."""
     for least in range(_SCORE_STEPS // 2, _SCORE_STEPS):
         chosen = [(size, true) for step, size, true in steps if step >= least]
-        if chosen and sum(true for _, true in chosen) >= precision * sum(size for size, _ in chosen):
+        n_true = sum(true for _, true in chosen)
+        if chosen and n_true >= precision * sum(size for size, _ in chosen):
             return least / _SCORE_STEPS
     return _NEVER
 
@@ -126,7 +128,8 @@ def redact(text: Column, spans: Column) -> Column:
 
         def up_to(span: Column, at: Column) -> Column:
             tag = F.format_string("[%s]", F.upper(span["kind"]))
-            return F.when(span["start"] >= reach[at], F.concat(stretch(reach[at], span["start"]), tag))
+            start = span["start"]
+            return F.when(start >= reach[at], F.concat(stretch(reach[at], start), tag))
 
         rest = stretch(F.element_at(reach, -1), F.size(characters))
         return F.concat(F.array_join(F.transform(ordered, up_to), ""), rest)
@@ -142,5 +145,6 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
 
     A null text counts as empty and has no spans.
     """
-    found = docs.select("doc_id", whole_text().alias("text"), model.spans(whole_text()).alias("spans"))
+    text = whole_text()
+    found = docs.select("doc_id", text.alias("text"), model.spans(text).alias("spans"))
     return found.select("doc_id", "spans", redact(F.col("text"), F.col("spans")).alias("redacted"))

@@ -108,7 +108,8 @@ GENERATORS = (
     Generator(
         "card",
         "digit",
-        r"(?<![0-9])[0-9]{4}(?:[0-9]{9,15}|(?:[ .-][0-9]{4}){3}|[ .-][0-9]{6}[ .-][0-9]{4,5})(?![0-9])",
+        r"(?<![0-9])[0-9]{4}"
+        r"(?:[0-9]{9,15}|(?:[ .-][0-9]{4}){3}|[ .-][0-9]{6}[ .-][0-9]{4,5})(?![0-9])",
     ),
     # Phone numbers without a country code, or next to other numbers.
     Generator(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from swipewatch.llm.pii_candidates import luhn_sum
 
-# In a template, # is a digit, ^ one from 2 to 9, ~ a hex digit, * a letter and ! a Luhn check digit.
+# In templates, # is a digit, ^ one from 2 to 9, ~ a hex digit, * a letter and ! a Luhn check digit.
 # Each kind has its templates and the words that may introduce it. Kind None is harmless.
 _TEMPLATES = {
     "email": (
@@ -80,7 +80,7 @@ _INTRODUCTIONS = {
     "ip": ("login from", "The server is", "IP"),
     "card": ("Paid by card", "Visa", "credit card no."),
     "phone": ("Call me on", "Tel.", "phone:"),
-    None: ("Order", "invoice no.", "ISBN", "serial", "version", "tracking id", "Total:", "timestamp"),
+    None: ("Order", "invoice no.", "ISBN", "serial", "version", "tracking", "Total:", "timestamp"),
 }
 # These are personal after the words of their kind, and harmless after those of kind None.
 _AMBIGUOUS = {"card": ("4##############!",), "phone": ("^#########", "^##-^##-####")}

@@ -97,7 +97,9 @@ def _sum_equations(
         yield pa.record_batch({"row": np.arange(len(total)), "sums": _as_lists(total)})
 
 
-def _normal_equations(examples: DataFrame, features: FourierFeatures, base_rate: float) -> np.ndarray:
+def _normal_equations(
+    examples: DataFrame, features: FourierFeatures, base_rate: float
+) -> np.ndarray:
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0
         for batch in batches:

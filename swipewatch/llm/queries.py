@@ -140,7 +140,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training mixture, with one row for each time that a document is drawn."""
     n_tokens = mixing.word_tokens().alias("n_tokens")
-    sizes = materialize(read_documents(spark, data_dir).select("doc_id", "lang", "source", n_tokens))
+    docs = read_documents(spark, data_dir)
+    sizes = materialize(docs.select("doc_id", "lang", "source", n_tokens))
     drawn = mixing.mix_sources(
         sizes, MIXTURE, MIXTURE_BUDGET, MIXTURE_EPOCHS, tokens=F.col("n_tokens")
     )

@@ -36,7 +36,7 @@ def _symbols(model: PieceModel, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def viterbi(model: PieceModel, words: np.ndarray) -> np.ndarray:
-    """Segment words of equal length, one per row. Gives each piece at its last character, else -1."""
+    """Segment rows of equally long words. Gives each piece at its last character, elsewhere -1."""
     n, length = words.shape
     word = np.arange(n)
     best = np.zeros((length + 1, n))
@@ -112,7 +112,7 @@ def decode(token_ids: Column, model: PieceModel) -> Column:
 
 
 def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """Every row with ``token_ids``, ``n_tokens`` and ``round_trip``: whether they decode to its text.
+    """Every row with ``token_ids``, ``n_tokens`` and ``round_trip`` (they decode to its text).
 
     Columns that have these names already are replaced, and all others are passed through.
     """

@@ -193,7 +193,7 @@ def _tiles(cells: DataFrame, block_size: int) -> DataFrame:
 def link_fingerprints(
     points: DataFrame, max_bits: int = 4, segment_bits: int = 2, block_size: int = 1024
 ) -> DataFrame:
-    """Of distinct values of ``fingerprint``, the linked ones, each with its component's ``root``."""
+    """Of distinct values of ``fingerprint``, the linked ones, with their component's ``root``."""
     grids = Grids.for_points(points.count(), max_bits, segment_bits)
     # A point becomes many rows, so a few small files must not decide how many tasks there are.
     spread = points.select("fingerprint").repartition("fingerprint")

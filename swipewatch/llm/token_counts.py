@@ -120,7 +120,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
 
     # Each miss is fetched from one document that holds it, so copies never gather in a task.
     keys = ["digest", "holder"]
-    misses = materialize(contents.select(keys).join(_stored_counts(spark, folder), "digest", "anti"))
+    known = _stored_counts(spark, folder)
+    misses = materialize(contents.select(keys).join(known, "digest", "anti"))
     n_tokens = map_texts(counter, F.col("text"), "long", _BATCH_BYTES).alias("n_tokens")
     fresh = texts.join(misses, keys, "semi").dropDuplicates(keys).select("digest", n_tokens)
     fresh.write.mode("append").parquet(folder)

@@ -100,7 +100,8 @@ class ToxicityModel:
                 for column in (at, _EMBEDDING + at)
             )
             by_bucket = np.bincount(windows.buckets, by_word, _WORD_BUCKETS)
-            by_byte = np.bincount(words.data, np.repeat(by_mean / words.lengths, words.lengths), 256)
+            by_character = np.repeat(by_mean / words.lengths, words.lengths)
+            by_byte = np.bincount(words.data, by_character, 256)
             self.weights["words"][:, at] -= _EMBEDDING_RATE * by_bucket
             self.weights["characters"][:, at] -= _EMBEDDING_RATE * by_byte
         return gradients
@@ -141,7 +142,7 @@ def fit_toxicity(
 ) -> ToxicityModel | None:
     """Learn from documents that have a ``label`` (1: toxic). None if a class has no example.
 
-    The fit uses a bounded, seeded sample. Spark counts cues over up to ``max_examples`` documents of
+    The fit uses a bounded, seeded sample. Spark counts cues over up to ``max_examples`` texts of
     each class, copies counting once. Of these, up to ``max_network_examples`` of each class and of
     at most ``max_network_bytes`` are collected to train the network.
     """

@@ -15,7 +15,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.llm.batches import Texts, in_batches, lists, map_texts, offsets_of, owners, whole_text
+from swipewatch.llm.batches import (
+    Texts,
+    in_batches,
+    lists,
+    map_texts,
+    offsets_of,
+    owners,
+    whole_text,
+)
 from swipewatch.sources.scratch import materialize
 
 # No word is empty, so the empty string can stand for the end of a text.

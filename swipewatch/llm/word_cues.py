@@ -22,7 +22,7 @@ N_CUES = 1 + len(_PREFIXES) + len(_SUFFIXES)
 
 
 def split_words(texts: Texts) -> tuple[Texts, np.ndarray, np.ndarray]:
-    """The distinct words in lower case, each word's place among them, and each text's first word."""
+    """The distinct lower-case words, each word's place among them, and each text's first word."""
     words, first_word = texts.lower().words(WHITE_SPACE + string.punctuation.encode())
     return *words.distinct(), first_word
 

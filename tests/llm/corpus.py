@@ -14,14 +14,14 @@ ODD_TEXTS = [
     "A",
     "one two three",
     "  leading and   trailing  ",
-    "Ünïcödé ÄÖÜ äöü İ ß 日本語のテキスト 🙂🙂 \U0010ffff é",
-    "nul\x00byte and\x0bvertical\x0cfeed no-break em\x85next",
+    "Ünïcödé ÄÖÜ äöü İ ß 日本語のテキスト 🙂🙂 \U0010ffff e\u0301",
+    "nul\x00byte and\x0bvertical\x0cfeed\xa0no-break\u2003em\x85next",
     "it's <|endoftext|> they'll<|endoftext|><s> </s>",
     "x" * 3000,
     "word " * 20_000,
 ]
 # Extra columns whose names the operators also use.
-CLASHING = ["score", "digest", "fingerprint", "row", "label", "text_key", "_salt", "tokens", "spans"]
+CLASHING = "score digest fingerprint row label text_key _salt tokens spans".split()
 
 _SYLLABLES = ["ka", "lo", "mi", "ne", "su", "ta", "ri", "po", "ve", "da", "é", "un"]
 

@@ -19,7 +19,8 @@ def test_the_sample_matches_its_statement_in_sql(spark, sample_dir):
 
 def test_chunks_cover_the_text_and_outlast_an_insertion():
     text = prose(1, 5000).encode()
-    plain, empty, shifted = cut_chunks(Texts.of(pa.array([text, b"", b"new " + text])), 256).to_pylist()
+    texts = Texts.of(pa.array([text, b"", b"new " + text]))
+    plain, empty, shifted = cut_chunks(texts, 256).to_pylist()
     assert b"".join(plain) == text and empty == [b""]
     assert all(64 <= len(chunk) <= 1024 for chunk in plain[:-1])
     assert len(set(plain) - set(shifted)) <= 2

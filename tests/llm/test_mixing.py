@@ -55,7 +55,8 @@ def test_each_leaf_takes_the_longest_prefix_of_its_epochs(spark):
                 expected.append((at, leaf[0], epoch))
 
     drawn = mix_sources(docs.repartition(5), RECIPE, 9000, max_epochs=3, seed=7)
-    assert unordered(drawn.select("document.doc_id", "domain", "epoch").collect()) == unordered(expected)
+    found = drawn.select("document.doc_id", "domain", "epoch").collect()
+    assert unordered(found) == unordered(expected)
     assert {epoch for *_, epoch in expected} == {0, 1, 2}
 
 

@@ -124,5 +124,6 @@ def test_boosted_trees_learn_an_interaction(spark):
     features = np.random.default_rng(0).integers(0, 6, (400, 3))
     truth = (features[:, 0] > 1) ^ (features[:, 2] > 3)
     chance = BoostedTrees.fit(features[:300], truth[:300], depth=2).probability(F.col("features"))
-    unseen = spark.createDataFrame([[row] for row in features[300:].tolist()], "features array<int>")
+    rows = [[row] for row in features[300:].tolist()]
+    unseen = spark.createDataFrame(rows, "features array<int>")
     assert [row[0] > 0.5 for row in unseen.select(chance).collect()] == truth[300:].tolist()

@@ -26,7 +26,8 @@ def statistics_of(texts):
 
 def test_held_out_documents_of_the_sample_are_judged_right(spark, sample_dir):
     truth = spark.read.parquet(f"{sample_dir}/labels.parquet")
-    rows = queries.quality_scores(spark, sample_dir).where("held_out").join(truth, "doc_id").collect()
+    held_out = queries.quality_scores(spark, sample_dir).where("held_out")
+    rows = held_out.join(truth, "doc_id").collect()
     assert len(rows) > 100
     assert np.mean([row.predicted == row.quality for row in rows]) >= 0.98
 

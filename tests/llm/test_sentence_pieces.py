@@ -14,7 +14,7 @@ from tests.llm.corpus import awkward, by_id, documents
 
 @pytest.fixture(scope="module")
 def library(tokenizer_dir):
-    return sentencepiece.SentencePieceProcessor(model_file=str(tokenizer_dir / "piece_bpe_32k.model"))
+    return sentencepiece.SentencePieceProcessor(str(tokenizer_dir / "piece_bpe_32k.model"))
 
 
 @pytest.fixture(scope="module")
@@ -68,6 +68,7 @@ def test_with_unigram_scores_the_best_of_all_segmentations_wins():
 
     words = np.array(list(product([0, 1], repeat=7)))
     for word, found in zip(words, viterbi(unigram, words)):
-        spelled, chosen = "".join(pieces[at] for at in word), [pieces[at] for at in found[found >= 0]]
+        spelled = "".join(pieces[at] for at in word)
+        chosen = [pieces[at] for at in found[found >= 0]]
         assert "".join(chosen) == spelled
         assert sum(map(scores.get, chosen)) == pytest.approx(best(spelled))

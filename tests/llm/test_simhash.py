@@ -13,7 +13,8 @@ from tests.llm.corpus import awkward, documents, unordered, words_of
 def plain_simhash(text):
     words = words_of(text)
     shingles = [words[at : at + 4] for at in range(max(len(words) - 3, bool(words)))]
-    hashes = np.array([xxhash.xxh64_intdigest(" ".join(s).encode(), 42) for s in shingles], np.uint64)
+    digests = [xxhash.xxh64_intdigest(" ".join(shingle).encode(), 42) for shingle in shingles]
+    hashes = np.array(digests, np.uint64)
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 

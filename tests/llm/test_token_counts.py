@@ -43,7 +43,7 @@ def test_each_kind_of_tokenizer(tokenizer_dir, name):
 
 def test_counting_word_by_word_changes_no_count(byte_bpe):
     counter, count = TokenCounter(byte_bpe), library_count(byte_bpe)
-    parts = st.sampled_from([" ", "  ", "\n", "\t", "a", "the", "'s", "7", "é", " ", "<|endoftext|>"])
+    parts = st.sampled_from([*" \n\ta7é\xa0", "  ", "the", "'s", "<|endoftext|>"])
 
     @settings(max_examples=300, deadline=None, database=None)
     @given(st.lists(st.lists(parts | st.text(max_size=2)).map("".join), min_size=1, max_size=4))

@@ -48,7 +48,8 @@ def test_gradients_agree_with_finite_differences():
 
 def test_held_out_documents_of_the_sample_are_judged_well(spark, sample_dir):
     truth = spark.read.parquet(f"{sample_dir}/labels.parquet")
-    rows = queries.toxicity_scores(spark, sample_dir).where("held_out").join(truth, "doc_id").collect()
+    held_out = queries.toxicity_scores(spark, sample_dir).where("held_out")
+    rows = held_out.join(truth, "doc_id").collect()
     assert np.mean([row.predicted for row in rows if row.toxic]) >= 0.75
     assert np.mean([row.predicted for row in rows if not row.toxic]) <= 0.03
 
@@ -61,7 +62,8 @@ def test_new_texts_and_unseen_forms_of_an_insult(spark, model):
 
 def test_a_passage_counts_wherever_it_stands_in_a_long_text(spark, model):
     long, passage = prose(500, 20_000), " you grobnik, zwarf and grobnar "
-    clean, *toxic = scores(spark, model, [long, passage + long, long + passage + long, long + passage])
+    texts = [long, passage + long, long + passage + long, long + passage]
+    clean, *toxic = scores(spark, model, texts)
     assert clean < 0.7 <= min(toxic)
 
 
