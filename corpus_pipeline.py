@@ -33,7 +33,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw documents to the target weights. One of a scarce source comes once for each epoch."""
-    drawn = mixing.mix_sources(docs, queries.MIXTURE, queries.MIXTURE_BUDGET, queries.MIXTURE_EPOCHS)
+    budget, epochs = queries.MIXTURE_BUDGET, queries.MIXTURE_EPOCHS
+    drawn = mixing.mix_sources(docs, queries.MIXTURE, budget, epochs)
     return drawn.select("document.*")
 
 
@@ -52,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, saving each result as Parquet in shared storage."""
+    """Apply the stages to the folder's documents, saving each result in shared storage."""
     docs = queries.read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), scratch_folder(spark, name))
