@@ -4,6 +4,7 @@ import hashlib
 import json
 from functools import cached_property
 from pathlib import Path
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -95,7 +96,7 @@ def _splits_at_spaces(definition: dict) -> bool:
 def _stored_counts(spark: SparkSession, folder: str) -> DataFrame:
     if not Files(spark, folder).exists(folder):
         return spark.createDataFrame([], _CACHE_SCHEMA).limit(0)
-    return spark.read.schema(_CACHE_SCHEMA).parquet(folder)
+    return spark.read.schema(_CACHE_SCHEMA).parquet(folder).drop("run")
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataFrame:
@@ -103,7 +104,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
 
     The cache is a Parquet table on shared storage, with one folder per tokenizer version. Texts
     whose SHA-256 it lacks are encoded once each, however many copies there are, and appended at
-    once. Only those texts reach Python. Two runs may append the same count without harm.
+    once. Only those texts reach Python. Each run adds its own folder, so runs may overlap.
 
     Texts are normalised only in ways that no tokenizer can tell: null becomes empty (0 bytes, 0
     tokens) and broken UTF-8 becomes U+FFFD. Null and repeated ids are passed through.
@@ -124,7 +125,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
     misses = materialize(contents.select(keys).join(known, "digest", "anti"))
     n_tokens = map_texts(counter, F.col("text"), "long", _BATCH_BYTES).alias("n_tokens")
     fresh = texts.join(misses, keys, "semi").dropDuplicates(keys).select("digest", n_tokens)
-    fresh.write.mode("append").parquet(folder)
+    fresh.write.parquet(f"{folder}/run=r{uuid4().hex}")
 
     stored = _stored_counts(spark, folder)
     counted = contents.drop("holder").join(stored, "digest").dropDuplicates(["digest"])

@@ -66,7 +66,7 @@ def test_stored_counts_are_used_and_only_misses_are_added(spark, tmp_path, token
     count_tokens(documents(spark, ["known text"]), byte_bpe, first)
     # A count that no tokenizer would give, stored twice, shows where an answer came from.
     marked = spark.read.parquet(first).withColumn("n_tokens", F.lit(999).cast("long"))
-    marked.union(marked).write.partitionBy("tokenizer").parquet(cache)
+    marked.union(marked).write.partitionBy("tokenizer", "run").parquet(cache)
 
     docs = documents(spark, ["known text", "new", "new"])
     counts = count_tokens(docs, byte_bpe, cache).collect()
