@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from swipewatch.llm.batches import Texts, map_texts, offsets_of, owners, scramble, whole_text
 from swipewatch.llm.groups import hand_back, keep_rows, summarise, text_key
 from swipewatch.operators.graph import connected_components
+from swipewatch.operators.skew import attach
 from swipewatch.sources.scratch import materialize
 
 _HASH_SEED = 42
@@ -170,44 +171,69 @@ class _Forest:
         return root
 
 
-def _tiles(cells: DataFrame, block_size: int) -> DataFrame:
-    """Deal the points of shared cells into tiles of bounded size.
+def _block(n_points: Column, block_size: int) -> Column:
+    """A point's block, if this many points of its cell are dealt into blocks."""
+    return F.pmod(F.xxhash64("cell", "fingerprint"), F.ceil(n_points / block_size))
 
-    Most cells are one tile. A crowded cell is cut into blocks, and each block alone and each two
-    blocks make a tile, so that many tasks share the cell and all its points still meet.
+
+def _tiles_for_strays(members: DataFrame, block_size: int) -> DataFrame:
+    """Tiles in which each point outside its cell's largest component meets all points of the cell.
+
+    Two points of that component need not meet, so a large group of near copies costs little.
     """
-    sizes = summarise(cells, "cell", "fingerprint", F.count("*").alias("size"))
-    blocks = F.ceil(F.col("size") / block_size)
-    own, other = F.pmod(F.xxhash64("cell", "fingerprint"), blocks), F.col("other")
-    return (
-        hand_back(cells, sizes.where(F.col("size") > 1), "cell", "fingerprint")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select(
-            F.xxhash64("cell", F.least(own, other), F.greatest(own, other)).alias("tile"),
-            F.when(own == other, 0).when(own < other, 1).otherwise(2).alias("side"),
-            "fingerprint",
+    parts = members.groupBy("cell", "root").count()
+    largest = parts.groupBy("cell").agg(F.max(F.struct("count", "root")).alias("largest"))
+    n_all, n_strays = F.col("size"), F.col("size") - F.col("largest.count")
+    unsettled = attach(members, largest, ["cell"], "inner").where(n_strays > 0)
+
+    def side(rows: DataFrame, number: int, n_opposite: Column, *blocks: Column) -> DataFrame:
+        opposite = F.sequence(F.lit(0), F.ceil(n_opposite / block_size) - 1)
+        return rows.withColumn("opposite", F.explode(opposite)).select(
+            F.xxhash64("cell", *blocks).alias("tile"), F.lit(number).alias("side"), "fingerprint"
         )
+
+    strays, other = unsettled.where(F.col("root") != F.col("largest.root")), F.col("opposite")
+    return side(strays, 1, n_all, _block(n_strays, block_size), other).union(
+        side(unsettled, 2, n_strays, other, _block(n_all, block_size))
     )
 
 
+def _compare(tiles: DataFrame, grids: Grids) -> DataFrame:
+    in_order = tiles.repartition("tile").sortWithinPartitions("tile", "side")
+    return in_order.mapInArrow(grids.link, "member long, link long")
+
+
+def _roots(memberships: DataFrame) -> DataFrame:
+    components = connected_components(materialize(memberships.toDF("user_id", "link").distinct()))
+    return components.select("user_id", "component").toDF("fingerprint", "root")
+
+
 def link_fingerprints(
     points: DataFrame, max_bits: int = 4, segment_bits: int = 2, block_size: int = 1024
 ) -> DataFrame:
-    """Of distinct values of ``fingerprint``, the linked ones, with their component's ``root``."""
+    """Of distinct values of ``fingerprint``, the linked ones, with their component's ``root``.
+
+    Points are compared in tiles of bounded size, and most cells are one tile. A crowded cell is cut
+    into blocks, which are first searched one by one. A second pass then compares, across blocks,
+    the points that this has not yet connected.
+    """
     grids = Grids.for_points(points.count(), max_bits, segment_bits)
     # A point becomes many rows, so a few small files must not decide how many tasks there are.
     spread = points.select("fingerprint").repartition("fingerprint")
-    cells = spread.mapInArrow(grids.place, "fingerprint long, cell long")
-    memberships = (
-        _tiles(cells, block_size)
-        .repartition("tile")
-        .sortWithinPartitions("tile", "side")
-        .mapInArrow(grids.link, "member long, link long")
-    )
-    saved = materialize(memberships.distinct().withColumnRenamed("member", "user_id"))
-    return connected_components(saved).select(
-        F.col("user_id").alias("fingerprint"), F.col("component").alias("root")
-    )
+    cells, size = spread.mapInArrow(grids.place, "fingerprint long, cell long"), F.col("size")
+    sizes = summarise(cells, "cell", "fingerprint", F.count("*").alias("size"))
+    shared = materialize(sizes.where(size > 1))
+
+    tile = F.xxhash64("cell", _block(size, block_size)).alias("tile")
+    blocks = hand_back(cells, shared, "cell", "fingerprint")
+    roots = _roots(_compare(blocks.select(tile, F.lit(0).alias("side"), "fingerprint"), grids))
+    crowded = shared.where(size > block_size)
+    if crowded.isEmpty():
+        return roots
+
+    members = hand_back(cells, crowded, "cell", "fingerprint").join(roots, "fingerprint", "left")
+    members = materialize(members.withColumn("root", F.coalesce("root", "fingerprint")))
+    return _roots(_compare(_tiles_for_strays(members, block_size), grids).union(roots))
 
 
 def find_near_copies(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
