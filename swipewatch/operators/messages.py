@@ -13,25 +13,40 @@ _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "flawed_text",
+    # With the parser's usual limits, a sender could hide a payment behind an oversized extra field.
+    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
 }
 
+# The parser's limit on field names cannot be lifted, so names that no known field has are emptied.
+_LONG_NAME = 1000
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+_NO_LONG_NAME = rf'[^"]++|"{_CHARACTER}{{0,{_LONG_NAME}}}+"|"{_CHARACTER}*+"(?!\s*+:)'
+_UP_TO_LONG_NAME = rf'\G((?:{_NO_LONG_NAME})*+)"{_CHARACTER}*+"'
+
 
 def payload_text() -> Column:
     """The payload as text, or null if it is not valid UTF-8."""
     return F.try_validate_utf8(F.col("payload").cast("string"))
 
 
+def _without_long_names(text: Column) -> Column:
+    shortened = F.regexp_replace(text, _UP_TO_LONG_NAME, '$1""')
+    return F.when(F.octet_length("payload") > _LONG_NAME, shortened).otherwise(text)
+
+
 def decode(messages: DataFrame) -> DataFrame:
     """Add the transaction fields, ``event_time_text`` and ``is_json_object`` to every message.
 
     No payload raises an error. A field that is missing or has the wrong type is null, and a
     message is readable exactly if its ``event_time`` is not null.
     """
-    parsed = F.from_json(payload_text(), f"{WIRE_TRANSACTION}, flawed_text string", _STRICT_JSON)
+    text = _without_long_names(payload_text())
+    parsed = F.from_json(text, f"{WIRE_TRANSACTION}, flawed_text string", _STRICT_JSON)
     record, flawed = F.col("record"), F.col("record.flawed_text")
     # The parser keeps the fields it could read both when one has the wrong type and when the text
     # is cut off. Only these few payloads are parsed a second time to tell the two apart.
-    is_whole = flawed.rlike(r"\A\s*\{") & F.try_parse_json(flawed).isNotNull()
+    untyped = F.from_json(flawed, "event_time string, flawed_text string", _STRICT_JSON)
+    is_whole = flawed.rlike(r"\A\s*\{") & untyped["flawed_text"].isNull()
     is_object = record.isNotNull() & (flawed.isNull() | is_whole)
     return (
         messages.select("*", computed_once(parsed).alias("record"))

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from swipewatch.jobs.messages import quarantine
+from swipewatch.operators.alerts import candidate_alerts
 from swipewatch.operators.messages import failures, parse
 from swipewatch.schemas import MESSAGE
 from swipewatch.sources.topic import from_kafka, kafka_options
@@ -28,6 +29,26 @@ def test_fields_of_the_wrong_type_read_as_null_and_whole_numbers_as_digits(spark
     }
 
 
+@pytest.mark.parametrize(
+    "extra",
+    [
+        '"x": ' + "[" * 1200 + "]" * 1200,
+        '"x": ' + '{"a":' * 50_000 + "1" + "}" * 50_000,
+        '"x": ' + "7" * 1200,
+        '"' + 'n\\"' * 60_000 + '" : {"' + "m" * 60_000 + '": 1}',
+    ],
+    ids=["deep", "very deep", "long number", "long names"],
+)
+def test_an_oversized_extra_field_hides_no_transaction(spark, extra):
+    city = 'a": ' * 20_000
+    sent = txn("rich", amount=9000, city=city), txn("quoted", amount="1")
+    payloads = [f"{{{extra}, {json.dumps(one, default=str)[1:]}" for one in sent]
+    topic = frame(spark, messages(*payloads, payloads[0][:-1]), MESSAGE)
+    found = values(parse(topic), "txn_id", "amount", "city")
+    assert found == [("quoted", None, "Oslo"), ("rich", 9000.0, city)]
+    assert values(candidate_alerts(parse(topic)), "txn_id") == ["rich"]
+
+
 def test_a_payload_cut_off_anywhere_is_not_a_json_object(spark):
     fields = {"event_time": "2025-03-01", "amount": "5", "user_id": {"a": [1]}, "city": "a\n霧"}
     whole = json.dumps(fields, ensure_ascii=False).encode()
