@@ -76,23 +76,26 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Each user who can be reached from ``sources``, with ``hops`` and ``source_user_id``.
 
     The search is breadth-first and runs until no new user is found. Of equally near sources, the
-    least wins.
+    least wins. A link is followed once and then leaves the search with all its memberships, so each
+    pass reads only the part of the graph that is still unexplored.
     """
     spark = memberships.sparkSession
     levels = scratch_folder(spark, "hops")
-    members = materialize(_shared(memberships).drop("least_user"))
-    least_source = F.min("source_user_id").alias("source_user_id")
+    unexplored = materialize(_shared(memberships).drop("least_user"))
+    source = F.col("source_user_id")
+    least_source = F.min(source).alias("source_user_id")
 
     starts = sources.select("user_id", F.col("user_id").alias("source_user_id")).distinct()
-    frontier = behind = materialize(starts, f"{levels}/hops=0")
+    frontier = materialize(starts, f"{levels}/hops=0")
     for hops in count(1):
         if frontier.isEmpty():
             break
-        links = members.join(frontier, "user_id").groupBy("link").agg(least_source)
-        reached = attach(members, links, ["link"], "inner").groupBy("user_id").agg(least_source)
-        # Links run both ways, so a neighbour who was seen before is in one of the last two levels.
-        fresh = reached.join(frontier.unionByName(behind), "user_id", "anti")
-        behind, frontier = frontier, materialize(fresh, f"{levels}/hops={hops}")
+        links = unexplored.join(frontier, "user_id").groupBy("link").agg(least_source)
+        followed = materialize(attach(unexplored, links, ["link"]))
+        reached = followed.where(source.isNotNull()).groupBy("user_id").agg(least_source)
+        # Users of earlier levels have no links left, so only the frontier can be met again.
+        frontier = materialize(reached.join(frontier, "user_id", "anti"), f"{levels}/hops={hops}")
+        unexplored = followed.where(source.isNull()).drop("source_user_id")
 
     found = spark.read.schema("user_id string, source_user_id string, hops int").parquet(levels)
     return found.select("user_id", "hops", "source_user_id")

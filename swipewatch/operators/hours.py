@@ -58,13 +58,14 @@ def coverage(txns: DataFrame) -> DataFrame:
     """Every hour from the first row to the last. An empty one tells how long its gap lasts."""
     filled = hourly_counts(txns)
     before, after = F.col("previous.slot"), F.col("current.slot")
-    # A wild date opens a gap of centuries, so gaps are listed a week at a time.
+    # A wild date opens a gap of centuries, so gaps are spread over tasks by the week.
     weeks = F.sequence(before + 1, after - 1, F.lit(_HOURS_PER_WEEK))
     week_end = F.least(F.col("week") + _HOURS_PER_WEEK, after)
     empty = (
         neighbour_pairs(filled, keys=[], order=["slot"], block=floor_div("slot", _HOURS_PER_WEEK))
         .where(after - before > 1)
         .withColumn("week", F.explode(weeks))
+        .repartition(txns.sparkSession.sparkContext.defaultParallelism, "week")
         .select(
             F.explode(F.sequence("week", week_end - 1)).alias("slot"),
             (after - before - 1).alias("gap_hours"),

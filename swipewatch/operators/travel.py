@@ -233,7 +233,7 @@ def missed_alerts(warehouse: DataFrame, alerts: DataFrame) -> DataFrame:
     """
     fields = ["txn_id", "user_id", "event_time", "country"]
     stored = warehouse.select(*fields).unionByName(alerts.select(*fields)).dropna()
-    suspects = materialize(with_partner(stored).distinct())
+    suspects = materialize(with_partner(stored.distinct()))
     slotted = suspects.withColumn("slot", utc.slot("event_time", TRAVEL_WINDOW))
 
     side = ["slot", "user_id", "step", "country"]
