@@ -1,65 +1,80 @@
 """Merging the small files that a stream leaves in the warehouse's hours or the alerts' days."""
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipewatch.operators.hours import ends_before, folder_name, folder_names
+from swipewatch.functions import utc
+from swipewatch.operators.hours import ends_before, folder_names
 from swipewatch.sources.files import Files
 from swipewatch.sources.parquet import ParquetTable, no_rows
 from swipewatch.sources.scratch import materialize
 
 TARGET_FILE_BYTES = 96 * 1024 * 1024
+# Spark holds the listing of this many days at a time.
+DAYS_PER_STEP = 16
 
 
-def _listing(spark: SparkSession, path: str) -> DataFrame:
-    """One row per data file in a date folder, with the folder's keys and the file's ``length``."""
-    if Files(spark, path).exists(path):
-        listing = spark.read.format("binaryFile").load(path)
-        if "date" in listing.columns:
-            return listing.withColumn("date", F.col("date").cast("string"))
-    return no_rows(spark, "date string, hour int, length bigint")
+def _days(spark: SparkSession, table: ParquetTable, since: datetime | None = None) -> list[str]:
+    days = Files(spark, table.path).find(table.path, "date=*")
+    return [day for day in days if since is None or day >= f"date={utc.in_utc(since).date()}"]
 
 
-def file_counts(spark: SparkSession, table: ParquetTable) -> DataFrame:
-    """``files`` and ``bytes`` of each folder, from the listing alone."""
-    folders = _listing(spark, table.path).groupBy(*table.partition_by)
+def file_counts(
+    spark: SparkSession, table: ParquetTable, days: Sequence[str] | None = None
+) -> DataFrame:
+    """``files`` and ``bytes`` of each folder of these days, or of all, from the listing alone."""
+    listing = no_rows(spark, "date string, hour int, length bigint")
+    if paths := [f"{table.path}/{day}" for day in (_days(spark, table) if days is None else days)]:
+        files = spark.read.format("binaryFile").option("basePath", table.path).load(paths)
+        if "date" in files.columns:
+            listing = files.withColumn("date", F.col("date").cast("string"))
+    folders = listing.groupBy(*table.partition_by)
     return folders.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 
+def _rewrite(table: ParquetTable, folders: DataFrame, target_bytes: int) -> None:
+    """Open only the folders that have too many files, and write them anew."""
+    spark, keys = folders.sparkSession, list(table.partition_by)
+    sized = folders.withColumn("files_wanted", F.ceil(F.col("bytes") / target_bytes))
+    fragmented = sized.where(F.col("files") > F.col("files_wanted"))
+    if names := folder_names(fragmented, keys):
+        (size,) = fragmented.agg(F.sum("bytes")).first()
+        tasks = max(size // target_bytes, spark.sparkContext.defaultParallelism)
+        stored = table.read_files(spark, names)
+        # Hashing where a row lies, not what it holds, also spreads rows that are all alike.
+        place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+        rows = (
+            stored.withColumn("place", place)
+            .join(fragmented, keys)
+            .repartition(tasks, *keys, F.pmod("place", "files_wanted"))
+            .select(*stored.columns)
+        )
+        table.replace_folders(rows, dropped=names, rearrange=False)
+
+
 def compact(
     spark: SparkSession,
     table: ParquetTable,
     before: datetime | None = None,
+    since: datetime | None = None,
     target_bytes: int = TARGET_FILE_BYTES,
 ) -> DataFrame:
     """Rewrite the folders that have more files than their size calls for.
 
     A large hour is cut into pieces of the target size, which are spread over tasks. Whole folders
-    are replaced, so while the stream is running, give a ``before`` that lies behind its mark.
+    are replaced, so while the stream is running, give a ``before`` that lies behind its mark. Days
+    before that of ``since`` are not even listed, which keeps a daily run as fast as the first.
     Returns ``files_before`` for each folder that was looked at.
     """
-    keys = list(table.partition_by)
     table.finish_interrupted(spark)
-    folders = materialize(
-        file_counts(spark, table)
-        .where(ends_before(before, keys))
-        .withColumn("files_wanted", F.ceil(F.col("bytes") / target_bytes))
-    )
-    fragmented = folders.where(F.col("files") > F.col("files_wanted"))
-    if names := folder_names(fragmented, keys):
-        (size,) = fragmented.agg(F.sum("bytes")).first()
-        tasks = max(size // target_bytes, spark.sparkContext.defaultParallelism)
-        stored = table.read_files(spark)
-        # Hashing where a row lies, not what it holds, also spreads rows that are all alike.
-        place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-        rows = (
-            stored.where(folder_name(keys).isin(names))
-            .withColumn("place", place)
-            .join(fragmented, keys)
-            .repartition(tasks, *keys, F.pmod("place", "files_wanted"))
-            .select(*stored.columns)
-        )
-        table.replace_folders(rows, dropped=names, rearrange=False)
-    return folders.select(*keys, F.col("files").alias("files_before"))
+    days, steps = _days(spark, table, since), []
+    for first in range(0, max(len(days), 1), DAYS_PER_STEP):
+        counts = file_counts(spark, table, days[first : first + DAYS_PER_STEP])
+        steps.append(materialize(counts.where(ends_before(before, table.partition_by))))
+        _rewrite(table, steps[-1], target_bytes)
+    looked_at = reduce(DataFrame.union, steps)
+    return looked_at.select(*table.partition_by, F.col("files").alias("files_before"))

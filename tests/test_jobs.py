@@ -210,6 +210,28 @@ def test_compaction_merges_small_files_and_leaves_whole_or_open_hours_alone(spar
     assert sorted(warehouse.read(spark).collect()) == rows
 
 
+def test_compaction_opens_only_the_folders_that_it_rewrites(spark, warehouse):
+    for name in "ab":
+        store(spark, warehouse, txn(name, "2025-01-01 01:00"), txn(name, "01:00"))
+    # These files are broken on purpose: reading one would fail.
+    for folder in ("date=2025-01-01/hour=1", "date=2025-03-01/hour=5"):
+        Path(warehouse.path, folder).mkdir(exist_ok=True)
+        Path(warehouse.path, folder, "part-broken.parquet").write_text("not Parquet")
+    looked_at = compact(spark, warehouse, since=at("00:00"))
+    assert values(looked_at, "hour", "files_before") == [(1, 2), (5, 1)]
+    assert values(file_counts(spark, warehouse), "hour", "files") == [(1, 1), (1, 3), (5, 1)]
+
+
+def test_compaction_keeps_every_row_of_a_long_history(spark, warehouse):
+    days = [f"2025-03-{day:02} 01:00" for day in range(1, 21)]
+    for name in ("a", None):
+        store(spark, warehouse, *[txn(name, day) for day in days * 2])
+    rows = values(warehouse.read(spark), "txn_id", "date")
+    assert values(compact(spark, warehouse), "files_before") == [2] * 20
+    assert values(warehouse.read(spark), "txn_id", "date") == rows
+    assert len(data_files(warehouse.path)) == 20
+
+
 def test_a_large_hour_of_equal_rows_is_compacted_into_several_files(spark, warehouse):
     for _ in range(6):
         store(spark, warehouse, *[txn("same")] * 500)
