@@ -7,6 +7,9 @@ from contextlib import closing
 from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
+# With this setting, a task's commit moves its files straight to the output folder.
+COMMIT_BY_TASKS = ("mapreduce.fileoutputcommitter.algorithm.version", "2")
+
 _CALLS_IN_FLIGHT = 16
 
 
@@ -55,6 +58,18 @@ class Files:
         if not self._fs.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target}")
 
+    def merge(self, source: str, target: str) -> None:
+        """Move all that lies under one folder to the same place under another.
+
+        This is the step with which Hadoop's committer ends any append. It renames a whole folder
+        where the target lacks it, and can be repeated after a stop.
+        """
+        mapreduce = self._gateway.jvm.org.apache.hadoop.mapreduce
+        attempt = mapreduce.task.TaskAttemptContextImpl(self._conf, mapreduce.TaskAttemptID())
+        attempt.getConfiguration().set(*COMMIT_BY_TASKS)
+        committer = mapreduce.lib.output.FileOutputCommitter(self._path(target), attempt)
+        committer.commitTask(attempt, self._path(source))
+
     def publish(self, source: str, target: str) -> None:
         """Rename a finished file so that it takes the place of an earlier edition."""
         rename = self._hadoop("Options$Rename")

@@ -1,12 +1,18 @@
 """Parquet tables with one row per key, kept current by upserts."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swipewatch.retry import with_retries
 from swipewatch.sources.files import Files
 from swipewatch.sources.parquet import ParquetTable
+from swipewatch.sources.scratch import materialize
+
+_READ_RETRIES = 10
+_READ_PAUSE = timedelta(milliseconds=500)
 
 
 class KeyedTable:
@@ -17,12 +23,24 @@ class KeyedTable:
         self._written_by_this_run: set[str] = set()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._table.read(spark)
+        """The rows as they are now, copied to a working folder so that no upsert disturbs them.
+
+        If an upsert overtakes the copying, it starts again. These tables are as small as reports.
+        """
+
+        def copy() -> DataFrame:
+            rows = self._table.read(spark)
+            copied = materialize(rows)
+            if set(rows.inputFiles()) != set(self._table.read(spark).inputFiles()):
+                raise OSError(f"{self._table.path} changed while it was read")
+            return copied
+
+        return with_retries(copy, _READ_RETRIES, _READ_PAUSE)
 
     def read_for_update(self, spark: SparkSession) -> DataFrame:
         """The rows for the writer, who first completes an upsert that a stop has interrupted."""
         self._table.finish_interrupted(spark)
-        return self.read(spark)
+        return self._table.read(spark)
 
     def overwrite(self, rows: DataFrame) -> None:
         self._table.overwrite(rows)

@@ -6,9 +6,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from swipewatch.session import configured
-from swipewatch.sources.files import Files, for_each
+from swipewatch.sources.files import COMMIT_BY_TASKS, Files
 from swipewatch.sources.swap import Swap, unfinished_swaps
 
 # Where Spark's streaming file sink lists the files that it has written.
@@ -77,6 +78,9 @@ class ParquetTable:
         paths = [f"{self.path}/{folder}" for folder in folders]
         return reader.option("basePath", self.path).parquet(*paths)
 
+    def type_of(self, spark: SparkSession, column: str) -> DataType:
+        return StructType.fromDDL(self.schema)[column].dataType
+
     def append(self, rows: DataFrame) -> None:
         self._check_layout(Files(rows.sparkSession, self.path))
         self._write(self._arranged(rows), self.path, "append")
@@ -84,10 +88,10 @@ class ParquetTable:
     def append_once(self, rows: DataFrame, delivery: DeliveryId) -> None:
         """Append a stream's delivery exactly once, however often it is attempted.
 
-        The rows are written to a hidden folder, the finished files are renamed into the table, and
-        a receipt then shows them to ``read`` all at once. A later attempt carries on from the step
-        that was reached. Spark's own file sink is not available inside ``foreachBatch``, and its
-        log would rule out compacting, purging or backfilling the table afterwards.
+        Tasks write the files under their final names to a hidden folder, one call merges that into
+        the table, and a receipt then shows them to ``read`` all at once. A later attempt carries on
+        from the step that was reached. Spark's own file sink is not available inside
+        ``foreachBatch``, and its log would rule out compacting, purging or backfilling the table.
         """
         files = Files(rows.sparkSession, self.path)
         last = self._last_delivery(files)
@@ -99,16 +103,16 @@ class ParquetTable:
             return
 
         staged = f"{self._deliveries}/{delivery.number}_{delivery.stream}"
-        is_written_now = not files.exists(f"{staged}/_SUCCESS")
+        is_written_now = not files.exists(f"{staged}/written")
         if is_written_now:
-            self._write(self._arranged(rows), staged, "overwrite")
-
-        def move_in(file: str) -> None:
-            folder, slash, name = file.rpartition("/")
-            target = f"{self.path}/{folder}{slash}{_file_prefix(delivery.number)}{name}"
-            files.move(f"{staged}/{file}", target)
-
-        for_each(move_in, files.find(staged, "*/" * len(self.partition_by) + "part-*"))
+            options = dict([COMMIT_BY_TASKS]) | {
+                "mapreduce.output.basename": f"{_file_prefix(delivery.number)}part",
+                "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+            }
+            self._write(self._arranged(rows), f"{staged}/rows", "overwrite", **options)
+            files.write_text(f"{staged}/written", "")
+
+        files.merge(f"{staged}/rows", self.path)
         if last:
             files.move(self._receipt(last), self._receipt(delivery))
         else:
@@ -166,11 +170,10 @@ class ParquetTable:
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Gather each folder's rows into few files; a folder too large for one task is split."""
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        return rows.hint("rebalance", *self.partition_by)
 
-    def _write(self, rows: DataFrame, path: str, mode: str = "error") -> None:
-        writer = rows.write.mode(mode).partitionBy(*self.partition_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    def _write(self, rows: DataFrame, path: str, mode: str = "error", **options: str) -> None:
+        writer = rows.write.mode(mode).partitionBy(*self.partition_by).options(**options)
         settings = _WRITE_SETTINGS | (_SPREAD_SMALL_WRITES if self.partition_by else {})
         with configured(rows.sparkSession, settings):
             writer.parquet(path)

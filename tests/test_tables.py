@@ -2,6 +2,7 @@
 
 from decimal import Decimal
 from pathlib import Path
+from threading import Timer
 from types import SimpleNamespace
 from uuid import uuid4
 
@@ -15,7 +16,7 @@ from swipewatch.sources import stores
 from swipewatch.sources.csv_reports import read_report, write_report
 from swipewatch.sources.files import Files
 from swipewatch.sources.keyed import KeyedTable
-from swipewatch.sources.parquet import DeliveryId
+from swipewatch.sources.parquet import DeliveryId, ParquetTable
 from swipewatch.sources.scratch import materialize, scratch_folder
 from swipewatch.sources.tables import stream_parquet
 from swipewatch.streaming.runtime import Stage, StreamJob
@@ -43,12 +44,19 @@ def test_a_table_that_was_never_written_is_empty(spark, warehouse):
     assert warehouse.read(spark).dtypes == rows_at(spark).dtypes
 
 
-@pytest.mark.parametrize("failing_move", [1, 2, 3])
-def test_a_stopped_delivery_stays_hidden_and_is_completed_once(spark, warehouse, failing_move):
+@pytest.mark.parametrize(
+    ("failing_step", "files_merged"), [("write_text", 0), ("merge", 0), ("merge", 1), ("move", 0)]
+)
+def test_a_stopped_delivery_stays_hidden_and_is_completed_once(
+    spark, warehouse, failing_step, files_merged
+):
     warehouse.append_once(rows_at(spark, "01:00"), DeliveryId(0, "s"))
     second = rows_at(spark, "01:30", "02:00")
-    with stop_at_call(Files, "move", failing_move), pytest.raises(Stopped):
+    with stop_at_call(Files, failing_step, 1), pytest.raises(Stopped):
         warehouse.append_once(second, DeliveryId(1, "s"))
+    staged = Path(warehouse.path, "_deliveries/1_s/rows")
+    for file in sorted(staged.glob("*/*/delivery-*"))[:files_merged]:
+        file.rename(warehouse.path / file.relative_to(staged))
     assert values(warehouse.read(spark), "txn_id") == ["01:00"]
 
     for _ in range(2):
@@ -57,6 +65,19 @@ def test_a_stopped_delivery_stays_hidden_and_is_completed_once(spark, warehouse,
     assert spark.read.parquet(warehouse.path).count() == 3
 
 
+def test_a_delivery_to_many_folders_is_not_moved_file_by_file(spark, warehouse):
+    with stop_at_call(Files, "move", 1):
+        rows = rows_at(spark, *[f"{hour:02}:00" for hour in range(24)])
+        warehouse.append_once(rows, DeliveryId(0, "s"))
+    assert warehouse.read(spark).count() == len(data_files(warehouse.path)) == 24
+
+
+def test_a_small_delivery_from_many_tasks_is_one_file(spark, tmp_path):
+    table = ParquetTable(str(tmp_path), "id long")
+    table.append_once(spark.range(0, 99, 1, 20), DeliveryId(0, "s"))
+    assert len(data_files(tmp_path)) == 1
+
+
 def test_a_stream_with_a_new_checkpoint_cannot_write_over_an_old_ones_numbers(spark, warehouse):
     warehouse.append_once(rows_at(spark, "01:00"), DeliveryId(0, "old"))
     with pytest.raises(ValueError, match="another checkpoint"):
@@ -80,6 +101,17 @@ def test_an_upsert_replaces_equal_keys_and_leaves_other_folders_alone(spark, war
     assert "hour=5" in untouched[0]
 
 
+def test_reads_succeed_across_and_during_an_upsert(spark, warehouse):
+    warehouse.append(rows_at(spark, "01:00"))
+    table = KeyedTable(warehouse, ["event_time"])
+    begun_before = table.read(spark)
+    with stop_at_call(Files, "move", 2), pytest.raises(Stopped):
+        table.upsert(rows_at(spark, "01:00", amount=7.0))
+    Timer(1, warehouse.finish_interrupted, [spark]).start()
+    assert values(table.read(spark), "amount") == [7.0]
+    assert values(begun_before, "amount") == [10.0]
+
+
 def test_upserts_keep_what_earlier_runs_wrote_but_not_their_own_editions(spark, warehouse):
     warehouse.append(rows_at(spark, "01:00"))
     table = KeyedTable(warehouse, ["event_time"])
