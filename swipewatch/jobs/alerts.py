@@ -1,16 +1,25 @@
 """Building, extending and cleaning the alert table in batch."""
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.operators import alerts
 from swipewatch.operators.dedupe import first_alerts, first_arrivals, first_unseen
+from swipewatch.operators.numbering import first_id_at
 from swipewatch.policy import HIGH_SPEND_THRESHOLD
-from swipewatch.schemas import ALERT, ALERT_KEY
+from swipewatch.schemas import ALERT, ALERT_KEY, TXN_FIELDS
 from swipewatch.sources.parquet import ParquetTable
 from swipewatch.sources.scratch import materialize
 from swipewatch.sources.stores import DailyTable, Table
 
+_STAMPS = ("alert_id", "detected_at")
+
+
+def _next_id(stored: DataFrame) -> int:
+    return stored.agg(F.coalesce(F.max("alert_id"), F.lit(0))).first()[0] + 1
+
 
 def _candidates(feed: DataFrame, threshold: float) -> DataFrame:
     return materialize(alerts.candidate_alerts(first_arrivals(feed), threshold))
@@ -22,27 +31,42 @@ def rebuild(
     quarantine: ParquetTable,
     threshold: float = HIGH_SPEND_THRESHOLD,
 ) -> None:
-    """Replace the alert table and its quarantine by what both rules find in the whole feed."""
-    candidates = _candidates(feed, threshold)
+    """Replace the alert table and its quarantine by what both rules find in the whole feed.
+
+    An alert that is stored with the same fields keeps its ``alert_id`` and ``detected_at``, so
+    copies of the table elsewhere stay true. All others get ids that were never used before.
+    """
+    spark, candidates = feed.sparkSession, _candidates(feed, threshold)
     quarantine.overwrite(alerts.refused(candidates))
-    table.overwrite(alerts.accepted(candidates, 1, F.current_timestamp()))
+
+    table.finish_interrupted(spark)
+    stored, fields = table.read(spark), [*TXN_FIELDS, "fraud_type"]
+    first_id = max(_next_id(stored), first_id_at(time.time_ns() // 10**6))
+    raised = alerts.accepted(candidates, first_id, F.current_timestamp())
+    known = first_alerts(stored).select(*fields, F.struct(*_STAMPS).alias("stored"))
+    kept_stamps = {name: F.coalesce(f"stored.{name}", name) for name in _STAMPS}
+    rebuilt = raised.join(known, fields, "left").withColumns(kept_stamps)
+    table.overwrite(rebuilt.select(*raised.columns))
 
 
 def merge(
     feed: DataFrame, table: Table, quarantine: ParquetTable, threshold: float = HIGH_SPEND_THRESHOLD
 ) -> int:
     """Add the feed's alerts that are not stored yet. Their ids start at the returned number."""
-    spark = feed.sparkSession
-    candidates = _candidates(feed, threshold)
+    return add_missing(_candidates(feed, threshold), table, quarantine)
+
+
+def add_missing(candidates: DataFrame, table: Table, quarantine: ParquetTable) -> int:
+    """Add the candidates that are not stored yet. Their ids start at the returned number."""
+    spark = candidates.sparkSession
     refused = first_unseen(alerts.refused(candidates), quarantine.read(spark), ALERT_KEY)
     quarantine.append(refused)
 
     stored = table.read(spark)
-    (last_id,) = stored.agg(F.coalesce(F.max("alert_id"), F.lit(0))).first()
-    fresh = first_unseen(candidates, stored, ALERT_KEY)
+    first_id, fresh = _next_id(stored), first_unseen(candidates, stored, ALERT_KEY)
     # A load that has to start over must offer the same rows under the same ids.
-    table.append(materialize(alerts.accepted(fresh, last_id + 1, F.current_timestamp())))
-    return last_id + 1
+    table.append(materialize(alerts.accepted(fresh, first_id, F.current_timestamp())))
+    return first_id
 
 
 def remove_replays(spark: SparkSession, table: Table, path: str) -> ParquetTable:

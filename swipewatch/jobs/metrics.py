@@ -14,7 +14,7 @@ from swipewatch.sources.parquet import ParquetTable
 from swipewatch.sources.scratch import materialize
 
 _CURRENT_METRIC = (
-    "window_start timestamp, window_end timestamp, total_amount decimal(18,2), txn_count bigint, "
+    "window_start timestamp, window_end timestamp, total_amount decimal(38,2), txn_count bigint, "
     "origin string, updated_at timestamp, month date"
 )
 
@@ -27,6 +27,7 @@ def current_metrics_table(path: str) -> KeyedTable:
 def initialize(metrics: DataFrame, table: KeyedTable) -> None:
     """Fill the table with the current row of each window of the append-only metrics."""
     current = ingress.current(metrics).drop("metric_id", "version_count")
+    current = current.withColumn("total_amount", F.col("total_amount").cast("decimal(38,2)"))
     table.overwrite(current.select("*", F.lit("kept").alias("origin"), ingress.month()))
 
 

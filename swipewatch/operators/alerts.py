@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from swipewatch.functions import money
 from swipewatch.functions.columns import is_true, names_where
 from swipewatch.operators.numbering import serial_id
-from swipewatch.operators.rules import flag_rules
+from swipewatch.operators.rules import impossible_travel, is_high_spend
 from swipewatch.policy import HIGH_SPEND_THRESHOLD
 from swipewatch.schemas import ALERT_KEY, FRAUD_TYPES, HIGH_SPEND, IMPOSSIBLE_TRAVEL, TXN_FIELDS
 
@@ -16,25 +16,33 @@ def _field_violations() -> dict[str, Column]:
     return {field: F.col(field).isNull() for field in TXN_FIELDS} | {"amount_range": out_of_range}
 
 
+def can_be_alerted() -> Column:
+    """The alert table would take the transaction's fields."""
+    return names_where(_field_violations()) == ""
+
+
+def has_unknown_type() -> Column:
+    """``fraud_type`` is null or names no rule."""
+    return ~is_true(F.col("fraud_type").isin(*FRAUD_TYPES))
+
+
 def violations() -> Column:
     """The names of the constraints that an alert breaks; empty text if the table would take it."""
-    unknown_type = ~is_true(F.col("fraud_type").isin(*FRAUD_TYPES))
-    return names_where(_field_violations() | {"fraud_type": unknown_type})
+    return names_where(_field_violations() | {"fraud_type": has_unknown_type()})
+
+
+def as_candidates(high_spend: DataFrame, travel: DataFrame) -> DataFrame:
+    """The transactions that meet each rule as one table, with ``fraud_type`` and ``violations``."""
+    first, second = (
+        txns.select(*TXN_FIELDS, F.lit(rule).alias("fraud_type"))
+        for rule, txns in ((HIGH_SPEND, high_spend), (IMPOSSIBLE_TRAVEL, travel))
+    )
+    return first.union(second).withColumn("violations", violations())
 
 
 def candidate_alerts(txns: DataFrame, threshold: float = HIGH_SPEND_THRESHOLD) -> DataFrame:
     """One row per transaction and rule that it meets, with ``fraud_type`` and ``violations``."""
-    rules_met = F.array(
-        F.when(F.col("is_high_spend"), HIGH_SPEND),
-        F.when(F.col("is_impossible_travel"), IMPOSSIBLE_TRAVEL),
-    )
-    return (
-        flag_rules(txns.select(*TXN_FIELDS), threshold)
-        .where("is_flagged")
-        .select(*TXN_FIELDS, F.explode(rules_met).alias("fraud_type"))
-        .where(F.col("fraud_type").isNotNull())
-        .withColumn("violations", violations())
-    )
+    return as_candidates(txns.where(is_high_spend(threshold)), impossible_travel(txns))
 
 
 def accepted(candidates: DataFrame, first_id: int, detected_at: Column) -> DataFrame:

@@ -36,10 +36,7 @@ def totals(txns: DataFrame) -> DataFrame:
     """Amount and number of transactions per window. Those without an amount are counted too."""
     return (
         txns.groupBy(window_start())
-        .agg(
-            money.cents(money.total("amount")).alias("total_amount"),
-            F.count("*").alias("txn_count"),
-        )
+        .agg(money.total("amount").alias("total_amount"), F.count("*").alias("txn_count"))
         .select("window_start", window_end(), "total_amount", "txn_count")
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from swipewatch.functions.columns import ColumnOrName
 
 _ID_LANES = 4096
+_IDS_PER_MILLISECOND = 2**20
 
 
 def line_no(*order: ColumnOrName, within: Sequence[str] = ()) -> Column:
@@ -31,6 +32,11 @@ def top_lines(
     return contenders.orderBy(*keys).limit(count).select(line_no(*keys), "*")
 
 
+def first_id_at(epoch_ms: int) -> int:
+    """The first id of a write that starts at this time, which spares it a look at stored ids."""
+    return epoch_ms * _IDS_PER_MILLISECOND
+
+
 def serial_id(keys: Sequence[str], start: int) -> Column:
     """A number from ``start`` upwards that is unique among rows with distinct ``keys``.
 

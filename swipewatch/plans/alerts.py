@@ -79,7 +79,8 @@ WITH {FIRST_ALERTS}
 SELECT alert_id, {FIELDS}, fraud_type, detected_at, removed_count FROM first_alerts"""
 
 
-def _database_url(spark: SparkSession) -> str:
+def database_url(spark: SparkSession) -> str:
+    """The session's database, or in local mode a new one inside this process."""
     if url := spark.conf.get(DATABASE_URL_SETTING, None):
         return url
     if not is_single_process(spark):
@@ -93,7 +94,7 @@ def alerts_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     The database is the one that ``spark.swipewatch.jdbc.url`` names. Without that setting, a
     session in local mode uses a new in-process database. One row per rule and day.
     """
-    table = stores.alert_table(_database_url(spark))
+    table = stores.alert_table(database_url(spark))
     alerts = read_table(spark, data_dir, "fraud_alerts")
     table.append(alerts)
     table.append(alerts)

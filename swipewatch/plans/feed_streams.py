@@ -9,6 +9,7 @@ from swipewatch.plans.sql_parts import (
     FEED,
     FEED_TXNS,
     FIELDS,
+    IS_FUTURE,
     SIX_HOURS,
     TEN_MINUTES,
     total,
@@ -111,12 +112,10 @@ def stream_future_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     return refused.select("arrival_id", "txn_id", "event_time", "received_at", "reason")
 
 
-_IS_FUTURE = "event_time > received_at + INTERVAL 2 MINUTE"
-
 STREAM_FUTURE_GUARD_SQL = f"""
-WITH {_daily_deliveries(moves_mark=f"NOT {_IS_FUTURE}")}
-SELECT arrival_id, txn_id, event_time, received_at, if({_IS_FUTURE}, 'FUTURE', 'LATE') AS reason
-FROM delivered WHERE late OR {_IS_FUTURE}"""
+WITH {_daily_deliveries(moves_mark=f"NOT {IS_FUTURE}")}
+SELECT arrival_id, txn_id, event_time, received_at, if({IS_FUTURE}, 'FUTURE', 'LATE') AS reason
+FROM delivered WHERE late OR {IS_FUTURE}"""
 
 
 def stream_travel_within_ten_minutes(spark: SparkSession, data_dir: str) -> DataFrame:

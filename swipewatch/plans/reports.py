@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipewatch.functions import utc
+from swipewatch.functions import money, utc
 from swipewatch.jobs import metrics as metric_jobs
 from swipewatch.jobs import reports
 from swipewatch.operators import alert_reports, ingress, reconciliation
@@ -67,7 +67,7 @@ def ingress_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 INGRESS_TOTALS_SQL = f"""
 WITH {FEED_TXNS}
 SELECT {SIX_HOURS} AS window_start, {SIX_HOURS} + INTERVAL 6 HOUR AS window_end,
-       TRY_CAST({total()} AS DECIMAL(18,2)) AS total_amount, count(*) AS txn_count
+       {total()} AS total_amount, count(*) AS txn_count
 FROM txns GROUP BY ALL"""
 
 
@@ -89,12 +89,13 @@ def ingress_metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert totals recomputed from the feed into a table with one row per window.
 
     The table starts from the stream's current metrics. ``origin`` tells whether a window was kept,
-    replaced or inserted.
+    replaced or inserted. The result shows totals as decimal(18,2); the table holds any size.
     """
     table = metric_jobs.current_metrics_table(scratch_folder(spark, "current-metrics"))
     metric_jobs.initialize(read_table(spark, data_dir, "ingress_metrics"), table)
     metric_jobs.upsert_totals(read_table(spark, data_dir, "card_txns"), table, datetime.now(UTC))
-    return table.read(spark).drop("updated_at", "month")
+    stored = table.read(spark).drop("updated_at", "month")
+    return stored.withColumn("total_amount", money.cents("total_amount"))
 
 
 INGRESS_METRICS_UPSERT_SQL = f"""

@@ -16,6 +16,10 @@ def total(amount: str = "amount", where: str = "true") -> str:
     return f"coalesce(sum({cents(amount)}) FILTER ({where}), 0)::DECIMAL(38,2)"
 
 
+# The alert table would take the transaction.
+WHOLE = f"txn_id || user_id || merchant_category || country || city || {cents()} IS NOT NULL"
+
+
 def _in_utc(table: str, *times: str) -> str:
     replaced = ", ".join(f"make_timestamp(epoch_us({time})) AS {time}" for time in times)
     return f"(SELECT * REPLACE ({replaced}) FROM {table})"
@@ -54,6 +58,21 @@ IS_FIRST_MESSAGE = (
     "row_number() OVER (PARTITION BY txn_id ORDER BY received_at, msg_partition, msg_offset) = 1"
 )
 
+DAILY = "received_at::DATE - DATE '1970-01-01'"
+IS_FUTURE = "event_time > received_at + INTERVAL 2 MINUTE"
+
+
+def topic_deliveries(delivery: str = DAILY, moves_mark: str = "true") -> str:
+    """Defines marked: the readable messages with their ``delivery``, ``mark`` and ``late``."""
+    return f"""{DECODED},
+delivered AS (SELECT *, {delivery} AS delivery FROM readable),
+marked AS (
+    SELECT *, date_trunc('millisecond', max(event_time) FILTER ({moves_mark}) OVER (
+               ORDER BY delivery RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+           - INTERVAL 15 MINUTE AS mark, coalesce(event_time <= mark, false) AS late
+    FROM delivered)"""
+
+
 # Both of these define txns: one row per transaction, from the topic or from the typed feed.
 TOPIC_TXNS = f"{DECODED}, txns AS (SELECT * FROM readable QUALIFY {IS_FIRST_MESSAGE})"
 FEED_TXNS = f"""{FEED},
@@ -74,6 +93,16 @@ raised AS (
     SELECT * FROM (SELECT * REPLACE ({cents()} AS amount) FROM candidates)
     WHERE COLUMNS(*) IS NOT NULL)"""
 
+# Follows txns from the topic.
+WINDOWS = f"""
+windows AS (
+    SELECT *, total_ingress_amount - validated_amount AS difference,
+           window_end + INTERVAL 15 MINUTE <= (SELECT max(event_time) FROM readable) AS is_closed
+    FROM (SELECT {SIX_HOURS} AS window_start, {SIX_HOURS} + INTERVAL 6 HOUR AS window_end,
+                 count(*) AS txn_count, {total()} AS total_ingress_amount,
+                 {total(where="amount <= 5000")} AS validated_amount
+          FROM txns GROUP BY ALL))"""
+
 FIRST_ALERTS = f"""{ALERTS},
 first_alerts AS (
     SELECT *, count(*) OVER (PARTITION BY txn_id, fraud_type) - 1 AS removed_count FROM alerts

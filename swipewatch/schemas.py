@@ -19,6 +19,13 @@ MESSAGE = "msg_partition bigint, msg_offset bigint, received_at timestamp, paylo
 MESSAGE_POSITION = ("msg_partition", "msg_offset")
 MESSAGE_ORDER = ("received_at", "msg_partition", "msg_offset")
 
+# A readable message that a stream did not let in, since it was dated in the FUTURE or came LATE.
+HELD_BACK_MESSAGE = (
+    f"msg_partition bigint, msg_offset bigint, received_at timestamp, {TRANSACTION}, reason string"
+)
+FUTURE = "FUTURE"
+LATE = "LATE"
+
 # A row of the typed feed: one arrival of a transaction, before copies are removed.
 ARRIVAL = f"arrival_id bigint, {TRANSACTION}, received_at timestamp"
 
@@ -41,6 +48,8 @@ METRIC = (
     "metric_id bigint, window_start timestamp, window_end timestamp, "
     "total_amount decimal(18,2), txn_count bigint, updated_at timestamp"
 )
+# The same as this system stores it. Amounts that each fit decimal(18,2) can add up to more.
+WIDE_METRIC = METRIC.replace("decimal(18,2)", "decimal(38,2)")
 WINDOW_BOUNDS = ("window_start", "window_end")
 
 WAREHOUSE_ROW = f"{TRANSACTION}, date string, hour int"

@@ -7,24 +7,45 @@ of Spark's JDBC source.
 
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import reduce
+from operator import and_
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, DecimalType, StringType, StructField, StructType
 
 from swipewatch.retry import with_retries
 from swipewatch.session import settings_under
 from swipewatch.sources.parquet import DeliveryId, no_rows
 
+# The name of a key that the database generates.
+GENERATED_KEY = "id"
+
 _PROPERTY_PREFIX = "spark.swipewatch.jdbc."
 _ROWS_PER_CALL = 10_000
+_DERBY_DIGITS = 31
+
+
+def _in_time_span_of(rows: DataFrame) -> Column:
+    """Each time column lies between the least and the greatest value that it has in ``rows``."""
+    times = [name for name, kind in rows.dtypes if kind == "timestamp"]
+    spans = [F.array(*[F.unix_micros(bound(time)) for bound in (F.min, F.max)]) for time in times]
+    within = [
+        F.col(time).between(*[F.timestamp_micros(F.lit(bound)) for bound in span])
+        for time, span in zip(times, rows.agg(*spans).first())
+    ]
+    return reduce(and_, within)
 
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """A table whose columns are all NOT NULL and whose primary key is one integer column."""
+    """A table whose columns are all NOT NULL and whose primary key is one integer column.
+
+    A table that exists already may have a generated ``id`` in the place of ``key``. That is never
+    written, and is read under the name of ``key``. Stored names may be in either case.
+    """
 
     url: str = field(repr=False)
     name: str
@@ -38,33 +59,86 @@ class DatabaseTable:
         """The rows, fetched in parallel by key range. A table that was never written has none."""
         if not self.exists(spark):
             return no_rows(spark, self.schema)
-        bounds = f'SELECT MIN("{self.key}") AS low, MAX("{self.key}") AS high FROM {self.name}'
+        key = self._stored_key(spark)
+        bounds = f'SELECT MIN("{key}") AS low, MAX("{key}") AS high FROM {self.name}'
         low, high = self._reader(spark).option("query", bounds).load().first()
         return self._read_between(spark, low or 0, high or 0)
 
+    def read_where(self, spark: SparkSession, condition: Column) -> DataFrame:
+        """The rows that meet a condition, which the database applies.
+
+        Recent rows have neighbouring keys, so they are shared out by remainder and not by range.
+        """
+        if not self.exists(spark):
+            return no_rows(spark, self.schema)
+        key, parts = self._stored_key(spark), self.max_connections
+        shares = [f'ABS(MOD("{key}", {parts})) = {part}' for part in range(parts)]
+        properties = {"fetchsize": str(_ROWS_PER_CALL)} | self._options(spark)
+        rows = spark.read.jdbc(self.url, self.name, predicates=shares, properties=properties)
+        return self._typed(rows.withColumnRenamed(key, self.key)).where(condition)
+
+    def type_of(self, spark: SparkSession, column: str) -> DataType:
+        """The column's type in the database, which may be narrower than in ``schema``."""
+        self.create_if_missing(spark)
+        return self._stored_columns(spark)[column].dataType
+
     def append(self, rows: DataFrame, retries: int = 2) -> None:
-        """Insert the rows whose key is not stored yet, so that loading them again adds nothing.
+        """Insert the rows that are not stored yet, so that loading them again adds nothing.
+
+        Their keys must be distinct. A key that holds a different row in the database is an error.
+        """
+        spark = rows.sparkSession
+        self.create_if_missing(spark)
+        if self.key in self._stored_columns(spark):
+            self._insert_by_key(self._typed(rows), retries)
+        else:
+            self._insert_without_key(self._typed(rows), retries)
+
+    def append_once(self, rows: DataFrame, delivery: DeliveryId) -> None:
+        """Append a stream's delivery. A repeated one has the same rows, with the same stamps."""
+        self.append(rows)
+
+    def _insert_by_key(self, rows: DataFrame, retries: int) -> tuple[int, int] | None:
+        """Returns the range of the rows' keys.
 
         Each task inserts in one transaction. If a task is lost after its commit, its second attempt
         breaks the primary key; the load then starts over with what is still missing.
         """
         spark = rows.sparkSession
-        self.create_if_missing(spark)
         low, high = rows.agg(F.min(self.key), F.max(self.key)).first()
         if low is None:
-            return
+            return None
+        stored = self._read_between(spark, low, high)
+        contents = F.xxhash64(*rows.columns)
+        both = rows.join(stored.select(self.key, contents.alias("_stored")), self.key)
+        if clash := both.where(contents != F.col("_stored")).select(self.key).first():
+            raise ValueError(f"{self.name} holds a different row with {self.key} {clash[0]}")
 
         def insert_missing() -> None:
-            stored = self._read_between(spark, low, high).select(self.key)
             writer = rows.join(stored, self.key, "anti").write.format("jdbc").mode("append")
             writer.options(batchsize=_ROWS_PER_CALL, numPartitions=self.max_connections)
             writer.options(**self._options(spark), dbtable=self.name).save()
 
         with_retries(insert_missing, retries)
+        return low, high
 
-    def append_once(self, rows: DataFrame, delivery: DeliveryId) -> None:
-        """Append a stream's delivery. The primary key already recognises a repeated one."""
-        self.append(rows)
+    def _insert_without_key(self, rows: DataFrame, retries: int) -> None:
+        """Insert the rows that no stored row equals in all other columns, time stamps included.
+
+        A generated key would let a repeated task insert its rows again. So tasks fill a keyed table
+        beside this one, from which the database takes the rows over in one transaction.
+        """
+        spark, stored_as = rows.sparkSession, self._stored_columns(rows.sparkSession)
+        fields = [column for column in rows.columns if column != self.key]
+        stored = self.read_where(spark, _in_time_span_of(rows))
+        incoming = replace(self, name=f"{self.name}_incoming", indexed=())
+        incoming.create_if_missing(spark)
+        if keys := incoming._insert_by_key(self._typed(rows.join(stored, fields, "anti")), retries):
+            targets = ", ".join(f'"{stored_as[column].name}"' for column in fields)
+            sources = ", ".join(f'"{column}"' for column in fields)
+            waiting = f'{incoming.name} WHERE "{self.key}" BETWEEN {keys[0]} AND {keys[1]}'
+            take_over = f"INSERT INTO {self.name} ({targets}) SELECT {sources} FROM {waiting}"
+            self.execute(spark, take_over, f"DELETE FROM {waiting}")
 
     def exists(self, spark: SparkSession) -> bool:
         with self._connection(spark) as connection:
@@ -73,18 +147,29 @@ class DatabaseTable:
             with closing(catalog.getTables(None, connection.getSchema(), name, None)) as found:
                 return found.next()
 
-    def create_if_missing(self, spark: SparkSession) -> None:
-        if self.exists(spark):
-            return
-        with self._connection(spark) as connection, closing(connection.createStatement()) as sql:
-            for statement in self.definition():
-                sql.executeUpdate(statement)
+    def create_if_missing(self, spark: SparkSession, generates_key: bool = False) -> None:
+        if not self.exists(spark):
+            self.execute(spark, *self.definition(generates_key))
 
-    def definition(self) -> list[str]:
+    def execute(self, spark: SparkSession, *statements: str) -> None:
+        """Run SQL statements in one transaction."""
+        with self._connection(spark) as connection, closing(connection.createStatement()) as sql:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    sql.executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def definition(self, generates_key: bool = False) -> list[str]:
         """The statements that create the table with its key, constraints and indexes."""
-        types = {column.name: self._type_of(column) for column in StructType.fromDDL(self.schema)}
-        parts = [f'"{name}" {sql_type} NOT NULL' for name, sql_type in types.items()]
-        parts.append(f'PRIMARY KEY ("{self.key}")')
+        types = {column.name: self._sql_type(column) for column in StructType.fromDDL(self.schema)}
+        key, key_type = self.key, types.pop(self.key)
+        if generates_key:
+            key, key_type = GENERATED_KEY, f"{key_type} GENERATED ALWAYS AS IDENTITY"
+        parts = [f'"{key}" {key_type} NOT NULL PRIMARY KEY']
+        parts += [f'"{name}" {sql_type} NOT NULL' for name, sql_type in types.items()]
         for name, values in self.allowed_values.items():
             listed = ", ".join(f"'{value}'" for value in values)
             parts.append(f'CHECK ("{name}" IN ({listed}))')
@@ -95,13 +180,28 @@ class DatabaseTable:
         ]
         return [f"CREATE TABLE {self.name} ({', '.join(parts)})", *indexes]
 
-    def _type_of(self, column: StructField) -> str:
+    def _sql_type(self, column: StructField) -> str:
+        is_derby, kind = self.url.startswith("jdbc:derby:"), column.dataType
         if values := self.allowed_values.get(column.name):
             return f"VARCHAR({max(map(len, values))})"
-        if column.dataType == StringType():
+        if kind == StringType():
             # Derby's only type for text of any length cannot be indexed.
-            return "CLOB" if self.url.startswith("jdbc:derby:") else "TEXT"
-        return column.dataType.simpleString().upper()
+            return "CLOB" if is_derby else "TEXT"
+        if is_derby and isinstance(kind, DecimalType):
+            kind = DecimalType(min(kind.precision, _DERBY_DIGITS), kind.scale)
+        return kind.simpleString().upper()
+
+    def _stored_columns(self, spark: SparkSession) -> dict[str, StructField]:
+        stored = self._reader(spark).option("dbtable", self.name).load()
+        return {column.name.lower(): column for column in stored.schema}
+
+    def _stored_key(self, spark: SparkSession) -> str:
+        columns = self._stored_columns(spark)
+        return columns[self.key if self.key in columns else GENERATED_KEY].name
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        columns = StructType.fromDDL(self.schema)
+        return rows.select(*[F.col(c.name).cast(c.dataType).alias(c.name) for c in columns])
 
     def _options(self, spark: SparkSession) -> dict[str, str]:
         return settings_under(spark, _PROPERTY_PREFIX) | {"url": self.url}
@@ -111,15 +211,16 @@ class DatabaseTable:
         return reader.options(**self._options(spark))
 
     def _read_between(self, spark: SparkSession, low: int, high: int) -> DataFrame:
+        key = self._stored_key(spark)
         reader = self._reader(spark).options(
             dbtable=self.name,
-            partitionColumn=self.key,
+            partitionColumn=key,
             lowerBound=low,
             upperBound=high,
             numPartitions=max(1, min(self.max_connections, high - low)),
         )
-        typed = [F.col(c.name).cast(c.dataType) for c in StructType.fromDDL(self.schema)]
-        return reader.load().where(F.col(self.key).between(low, high)).select(*typed)
+        rows = reader.load().withColumnRenamed(key, self.key)
+        return self._typed(rows.where(F.col(self.key).between(low, high)))
 
     @contextmanager
     def _connection(self, spark: SparkSession) -> Iterator[JavaObject]:

@@ -64,12 +64,22 @@ def alert_table(location: str) -> Table:
     return alert_database(location) if location.startswith("jdbc:") else alert_files(location)
 
 
+def metrics_database(url: str) -> DatabaseTable:
+    return DatabaseTable(
+        url, "ingress_metrics", schemas.WIDE_METRIC, key="metric_id", indexed=("window_start",)
+    )
+
+
+def metrics_files(path: str) -> ParquetTable:
+    return ParquetTable(path, schemas.WIDE_METRIC)
+
+
 def metrics_table(location: str) -> Table:
-    if location.startswith("jdbc:"):
-        return DatabaseTable(
-            location, "ingress_metrics", schemas.METRIC, key="metric_id", indexed=("window_start",)
-        )
-    return ParquetTable(location, schemas.METRIC)
+    return metrics_database(location) if location.startswith("jdbc:") else metrics_files(location)
+
+
+def held_back_table(path: str) -> DailyTable:
+    return DailyTable(path, schemas.HELD_BACK_MESSAGE)
 
 
 def refused_alert_table(path: str) -> DailyTable:
@@ -86,7 +96,7 @@ def read_recent_alerts(spark: SparkSession, table: Table, since: datetime) -> Da
     A table that is not laid out in folders is returned whole, for the caller's filter to cut down.
     """
     if isinstance(table, DatabaseTable):
-        return table.read(spark)
+        return table.read_where(spark, F.col("event_time") >= utc.instant(since))
     days = Files(spark, table.path).find(table.path, "date=*")
     first = f"date={utc.in_utc(since).date()}"
     # A year of five digits is written with a sign, which sorts before all digits.
@@ -94,6 +104,14 @@ def read_recent_alerts(spark: SparkSession, table: Table, since: datetime) -> Da
     return table.read(spark, recent if days else None)
 
 
+def read_days(table: ParquetTable, rows: DataFrame, time: str) -> DataFrame:
+    """What a table in date folders holds for the UTC dates of a time column of other rows."""
+    spark = rows.sparkSession
+    dates = rows.select(utc.utc_date(time).cast("string")).distinct().collect()
+    stored = Files(spark, table.path).find(table.path, "date=*")
+    return table.read(spark, sorted({f"date={date}" for (date,) in dates}.intersection(stored)))
+
+
 def read_warehouse_hours(
     spark: SparkSession, warehouse: ParquetTable, window: utc.TimeWindow
 ) -> DataFrame:

@@ -13,6 +13,8 @@ TABLES = {
     "fraud_alerts": schemas.ALERT,
     "ingress_metrics": schemas.METRIC,
     "report_runs": schemas.REPORT_RUN,
+    "unchecked_alerts": schemas.ALERT,
+    "unchecked_metrics": schemas.METRIC,
 }
 
 

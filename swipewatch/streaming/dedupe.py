@@ -1,6 +1,7 @@
 """Letting each transaction through a stream once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -12,47 +13,83 @@ from swipewatch.policy import ALLOWED_LATENESS
 from swipewatch.session import persisted
 from swipewatch.sources.parquet import ParquetTable
 from swipewatch.streaming.carry import CarriedRows
-from swipewatch.streaming.lateness import on_time, with_clock
+from swipewatch.streaming.lateness import is_future, on_time, reason_to_hold_back, with_clock
 from swipewatch.streaming.runtime import Delivery, Stage, StreamJob
 
 
-def sightings(
-    stream: DataFrame, order: Sequence[str], id_memory: timedelta | None = None
-) -> DataFrame:
-    """One row per delivery and ``txn_id`` among the rows that are on time; needs update mode.
+@dataclass(frozen=True)
+class FirstCopies(Delivery):
+    """A delivery whose ``rows`` are the first copies of the ids that no earlier one let in."""
 
-    ``is_new`` is true in the first delivery that holds the id, and the row is then that delivery's
-    first copy in ``order``. ``newest_event_time`` covers all copies.
+    # All rows that were let in, copies included.
+    admitted: DataFrame
+    # The others, each with its ``reason``.
+    held_back: DataFrame
 
-    Ids are never forgotten, unless ``id_memory`` bounds the state. They are then remembered per
-    event-time window of that length, until the mark has passed it. An unchanged copy still never
-    gets through, since it falls in the same window; one that is dated into another window does.
+
+def _first_positions(
+    stream: DataFrame, order: Sequence[str], id_memory: timedelta | None
+) -> DataFrame:
+    """Where each new ``txn_id`` first stands among the rows that are on time; needs update mode.
 
     This is an aggregate rather than ``dropDuplicates``, which would keep whichever copy left the
     shuffle first and would send every copy of a hot id to one task.
     """
     period = [F.window("clock", utc.interval_text(id_memory))] if id_memory else []
-    row = F.struct(*[c for c in stream.columns if c != "txn_id"])
     return (
-        on_time(stream, *order)
+        on_time(stream.select("txn_id", "event_time", *order), *order)
         .withColumn("delivered_at", F.current_timestamp())
         .groupBy("txn_id", *period)
         .agg(
-            F.min_by(row, F.struct(*order)).alias("first"),
+            F.min(F.struct(*order)).alias("position"),
             (F.min("delivered_at") == F.max("delivered_at")).alias("is_new"),
-            F.max("event_time").alias("newest_event_time"),
         )
-        .select("txn_id", "first.*", "is_new", "newest_event_time")
+        .select("position.*", "is_new")
     )
 
 
+def first_copies_stage(
+    stream: DataFrame,
+    order: Sequence[str],
+    handle: Callable[[FirstCopies], None],
+    checkpoint: str,
+    id_memory: timedelta | None = None,
+    clock_tolerance: timedelta | None = None,
+) -> Stage:
+    """Pass on the first copy in ``order`` of each ``txn_id``, among the rows that are on time.
+
+    Only ids, positions and times go through the stateful operators. The rows travel beside them
+    without a shuffle, and the winning positions pick them out of the same delivery.
+
+    Ids are never forgotten, unless ``id_memory`` bounds the state. They are then remembered per
+    event-time window of that length, until the mark has passed it. An unchanged copy still never
+    gets through, since it falls in the same window; one that is dated into another window does.
+    With a ``clock_tolerance``, future-dated rows neither move the mark nor use up their id.
+    """
+
+    def pick(delivery: Delivery) -> None:
+        is_new, reason = F.col("is_new"), reason_to_hold_back(delivery, clock_tolerance)
+        rows = delivery.rows.where(is_new.isNull()).select(*stream.columns)
+        admitted = rows.where(reason.isNull())
+        held_back = rows.where(reason.isNotNull()).withColumn("reason", reason)
+        chosen = admitted.join(delivery.rows.where(is_new).select(*order), list(order), "semi")
+        # A source may repeat a row, position and all.
+        with persisted(chosen.dropDuplicates(list(order)).select(*stream.columns)) as firsts:
+            stamps = delivery.id, delivery.started_ms, delivery.mark_ms
+            handle(FirstCopies(firsts, *stamps, admitted, held_back))
+
+    positions = _first_positions(stream.where(~is_future(clock_tolerance)), order, id_memory)
+    both = stream.unionByName(positions, allowMissingColumns=True)
+    return Stage(both, pick, checkpoint, mode="update")
+
+
 def dedupe_job(feed: DataFrame, output: ParquetTable, checkpoint: str) -> StreamJob:
     """Append the first arrival of each id, however long after it a copy comes."""
 
     def handle(delivery: Delivery) -> None:
-        output.append_once(delivery.rows.where("is_new").select(*feed.columns), delivery.id)
+        output.append_once(delivery.rows, delivery.id)
 
-    return StreamJob(Stage(sightings(feed, ["arrival_id"]), handle, checkpoint, mode="update"))
+    return StreamJob(first_copies_stage(feed, ["arrival_id"], handle, checkpoint))
 
 
 def bounded_dedupe_job(feed: DataFrame, output: ParquetTable, checkpoint: str) -> StreamJob:
@@ -65,10 +102,11 @@ def bounded_dedupe_job(feed: DataFrame, output: ParquetTable, checkpoint: str) -
     expires_at = utc.shifted("event_time", ALLOWED_LATENESS).alias("expires_at")
 
     def handle(delivery: Delivery) -> None:
-        remembered = seen.received(delivery).where(~delivery.is_late("expires_at"))
+        remembered = seen.received(delivery)
         rows = delivery.rows.where(~delivery.is_late()).select(*feed.columns)
         with persisted(first_unseen(rows, remembered, ["txn_id"], ["arrival_id"])) as fresh:
             output.append_once(fresh, delivery.id)
-            seen.hand_on(fresh.select("txn_id", expires_at).union(remembered), delivery)
+            known = fresh.select("txn_id", expires_at).union(remembered)
+            seen.hand_on(known.where(~delivery.will_be_late("expires_at", rows)), delivery)
 
     return StreamJob(Stage(with_clock(feed), handle, f"{checkpoint}/progress"))

@@ -17,10 +17,8 @@ LANDED = f"msg_partition bigint, msg_offset bigint, {TRANSACTION}"
 CONSUMED = "msg_partition bigint, first_offset bigint, next_offset bigint, message_count bigint"
 
 
-def _subscribe(
-    spark: SparkSession, source: str, now: datetime, folder: str
-) -> tuple[datetime, DataFrame]:
-    """When the job first started, and the ``end_offset`` that each partition had then."""
+def _subscribe(spark: SparkSession, source: str, now: datetime, folder: str) -> DataFrame:
+    """The ``end_offset`` that each partition had when the job first started."""
     files, started = Files(spark, folder), f"{folder}/started_at"
     ends = ParquetTable(f"{folder}/ends", "msg_partition bigint, end_offset bigint")
     if not files.exists(started):
@@ -29,7 +27,7 @@ def _subscribe(
         ends.overwrite(earlier.groupBy("msg_partition").agg(end_offset))
         files.write_text(f"{started}.draft", utc.in_utc(now).isoformat())
         files.move(f"{started}.draft", started)
-    return datetime.fromisoformat(files.read_text(started)), ends.read(spark)
+    return ends.read(spark)
 
 
 def _stream_from_end(spark: SparkSession, source: str, now: datetime, folder: str) -> DataFrame:
@@ -37,12 +35,9 @@ def _stream_from_end(spark: SparkSession, source: str, now: datetime, folder: st
     messages = stream_messages(spark, source)
     if is_kafka(source):
         return messages
-    started_at, ends = _subscribe(spark, source, now, folder)
-    return (
-        messages.where(F.col("received_at") >= utc.instant(started_at))
-        .join(ends, "msg_partition", "left")
-        .where(F.col("end_offset").isNull() | (F.col("msg_offset") > F.col("end_offset")))
-    )
+    is_newer = F.col("end_offset").isNull() | (F.col("msg_offset") > F.col("end_offset"))
+    ends = _subscribe(spark, source, now, folder)
+    return messages.join(ends, "msg_partition", "left").where(is_newer)
 
 
 def landing_job(

@@ -1,12 +1,14 @@
 """The lateness limit: dropping rows that fall behind the mark, or setting them aside to be seen."""
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.functions import money, utc
-from swipewatch.functions.columns import ColumnOrName
+from swipewatch.functions.columns import ColumnOrName, is_true
 from swipewatch.policy import ALLOWED_LATENESS, CLOCK_TOLERANCE
-from swipewatch.schemas import ARRIVAL
+from swipewatch.schemas import ARRIVAL, FUTURE, LATE
 from swipewatch.sources.parquet import ParquetTable
 from swipewatch.streaming.runtime import Delivery, Stage, StreamJob
 
@@ -37,6 +39,18 @@ def on_time(stream: DataFrame, *identity: str) -> DataFrame:
     return with_clock(stream).dropDuplicates([*identity, "clock"])
 
 
+def is_future(tolerance: timedelta | None) -> Column:
+    """The row is dated more than the tolerance after its arrival. Without a tolerance, none is."""
+    if tolerance is None:
+        return F.lit(False)
+    return is_true(utc.micros_between("received_at", "event_time") > utc.micros(tolerance))
+
+
+def reason_to_hold_back(delivery: Delivery, tolerance: timedelta | None) -> Column:
+    """FUTURE, LATE, or null for a row that may pass."""
+    return F.when(is_future(tolerance), FUTURE).when(delivery.is_late(), LATE)
+
+
 def late_rows_job(
     feed: DataFrame, accepted: ParquetTable, tallies: ParquetTable, checkpoint: str
 ) -> StreamJob:
@@ -65,14 +79,13 @@ def future_guard_job(
     A row dated ahead of its arrival does not move the mark, so one sender's wrong clock cannot make
     everyone else's rows late.
     """
-    is_future = utc.micros_between("received_at", "event_time") > utc.micros(CLOCK_TOLERANCE)
 
     def handle(delivery: Delivery) -> None:
-        reason = F.when(is_future, "FUTURE").when(delivery.is_late(), "LATE")
+        reason = reason_to_hold_back(delivery, CLOCK_TOLERANCE)
         rows = delivery.rows.select(*feed.columns)
         accepted.append_once(rows.where(reason.isNull()), delivery.id)
         refused = rows.where(reason.isNotNull()).withColumn("reason", reason)
         held_back.append_once(refused, delivery.id)
 
-    trusted_time = F.when(~is_future, F.col("event_time"))
+    trusted_time = F.when(~is_future(CLOCK_TOLERANCE), F.col("event_time"))
     return StreamJob(Stage(with_clock(feed, trusted_time), handle, checkpoint))

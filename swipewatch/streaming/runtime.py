@@ -9,7 +9,7 @@ import logging
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from swipewatch.functions import utc
 from swipewatch.functions.columns import ColumnOrName, as_column, is_true
+from swipewatch.policy import ALLOWED_LATENESS
 from swipewatch.session import configured, is_single_process, persisted
 from swipewatch.sources.files import Files
 from swipewatch.sources.parquet import DeliveryId, ParquetTable
@@ -55,6 +56,12 @@ class Delivery:
         """The time is at or before the mark. Nothing is late in the first delivery."""
         return is_true(as_column(time) <= self.mark)
 
+    def will_be_late(self, time: ColumnOrName, admitted: DataFrame) -> Column:
+        """The time is at or before the next delivery's mark, which the ``admitted`` rows move."""
+        (newest_ms,) = admitted.agg(F.unix_millis(F.max("event_time"))).first()
+        moved_ms = (newest_ms or 0) - ALLOWED_LATENESS // timedelta(milliseconds=1)
+        return replace(self, mark_ms=max(self.mark_ms or 0, moved_ms) or None).is_late(time)
+
 
 def _delivery(rows: DataFrame, number: int, checkpoint: str) -> Delivery:
     # foreachBatch is not told the watermark, but Spark records it before the batch starts.

@@ -1,10 +1,14 @@
 import os
 import time
+from itertools import count
 from pathlib import Path
 
 import pytest
 
+from swipewatch.schemas import MESSAGE
 from swipewatch.session import build_session
+from swipewatch.streaming.monitor import MonitorLocations
+from tests.builders import messages, write_parquet
 
 _BULKY_EVENTS = [
     "SparkListenerJobStart",
@@ -60,4 +64,24 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """A data folder with some ten thousand transactions."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return str(Path(folder) / "sf0.01")
+
+
+@pytest.fixture
+def site(tmp_path):
+    return MonitorLocations.under(str(tmp_path), source=str(tmp_path / "topic"))
+
+
+@pytest.fixture
+def send(spark, site):
+    """Put transactions on the topic."""
+    offsets = count(0, 100)
+
+    def send(*txns, **position):
+        offset = next(offsets)
+        topic = messages(*txns, first_offset=offset, **position)
+        write_parquet(f"{site.source}/{offset}.parquet", topic, MESSAGE)
+
+    return send

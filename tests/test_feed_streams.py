@@ -69,6 +69,15 @@ def test_a_running_job_keeps_only_its_last_two_saved_states(spark, table, tmp_pa
     assert sorted(folder.name for folder in (tmp_path / "seen").iterdir()) == ["2", "3"]
 
 
+def test_saved_states_are_released_across_restarts_too(spark, play, table, tmp_path):
+    output = table(ARRIVAL)
+    days = [[txn(day, f"2025-03-{day} 12:00")] for day in ("01", "02", "03", "10")]
+    play(dedupe.bounded_dedupe_job, [output], *days)
+    assert values(output.read(spark), "txn_id") == ["01", "02", "03", "10"]
+    state = spark.read.parquet(str(tmp_path / "checkpoint" / "seen" / "[0-9]*"))
+    assert values(state, "txn_id") == ["03", "10"]
+
+
 def test_the_mark_comes_from_earlier_deliveries_only(spark, play, table):
     accepted, tallies = table(ARRIVAL), table(lateness.TALLY)
     play(

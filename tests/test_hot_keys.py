@@ -10,9 +10,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from swipewatch.jobs.warehouse import purge
+from swipewatch.operators.hours import as_warehouse_rows, coverage
 from swipewatch.plans import named_queries
-from swipewatch.schemas import REVIEW
+from swipewatch.schemas import REVIEW, TXN_FIELDS
 from swipewatch.session import configured
+from swipewatch.sources.stores import warehouse_table
 from swipewatch.sources.tables import read_table
 from tests.builders import write_parquet
 
@@ -56,6 +59,7 @@ def hot_dir(spark, tmp_path_factory):
     }
     partition = F.when(is_busy_user, 0).otherwise(number % 100)
     as_message = {"msg_partition": partition, "msg_offset": number * 2, "received_at": time}
+    as_message["payload"] = F.to_json(F.struct(*TXN_FIELDS)).cast("binary")
     tables = {
         "card_txns": rows.withColumns({"arrival_id": number, "received_at": time}),
         "validated_txns": rows,
@@ -100,10 +104,29 @@ def test_a_plain_shuffle_by_user_is_seen_to_be_skewed(spark, hot_dir):
         "alert_cases",
         "alert_spend_context",
         "topic_offset_gaps",
+        "missed_travel_alerts",
         "stream_dedupe",
+        "stream_fraud_alerts",
     ],
 )
 def test_no_task_reads_a_whole_hot_key(spark, hot_dir, name):
     with configured(spark, AS_IF_LARGE):
         per_task = rows_read_per_task(spark, lambda: named_queries()[name](spark, hot_dir))
     assert 0 < max(per_task) < HOT_ROWS / 2
+
+
+def test_no_task_of_a_purge_reads_a_whole_hot_id(spark, hot_dir, tmp_path):
+    warehouse = warehouse_table(str(tmp_path / "warehouse"))
+    rows = as_warehouse_rows(read_table(spark, hot_dir, "validated_txns"))
+    rows.write.partitionBy(*warehouse.partition_by).parquet(warehouse.path)
+    alerts = read_table(spark, hot_dir, "fraud_alerts")
+    with configured(spark, AS_IF_LARGE | {"spark.sql.files.maxPartitionBytes": "1m"}):
+        per_task = rows_read_per_task(spark, lambda: purge(alerts, warehouse))
+    assert 0 < max(per_task) < HOT_ROWS / 2
+
+
+def test_the_hours_of_a_long_gap_are_spread_over_tasks(spark):
+    time = F.timestamp_seconds(F.col("id") * 3600 * 99_999)
+    ends = spark.range(2).select(time.alias("event_time"))
+    per_task = coverage(ends).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(size for _, size in per_task) == 100_000 > 1.5 * max(size for _, size in per_task)
