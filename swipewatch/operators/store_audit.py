@@ -1,6 +1,6 @@
 """Audits of what earlier runs stored: rows that break the system's promises, and missing ones."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from swipewatch.functions import money
 from swipewatch.operators import ingress
-from swipewatch.operators.rules import is_high_spend
+from swipewatch.operators.alerts import can_be_alerted, has_unknown_type
+from swipewatch.operators.rules import is_high_spend, is_valid
 from swipewatch.policy import HIGH_SPEND_THRESHOLD
-from swipewatch.schemas import ALERT_KEY, FRAUD_TYPES, HIGH_SPEND, WINDOW_BOUNDS
+from swipewatch.schemas import ALERT_KEY, HIGH_SPEND, WINDOW_BOUNDS
 
 
 def _checked(table_name: str, rows: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
@@ -24,8 +25,13 @@ def _checked(table_name: str, rows: DataFrame, checks: Mapping[str, Column]) ->
     return lines.select("table_name", "check_name", "row_count", "violation_count")
 
 
-def _repeats(first_key: str, *other_keys: str) -> Column:
-    return F.count(first_key) - F.count_distinct(first_key, *other_keys)
+def _repeats(*keys: str) -> Column:
+    """Rows beyond the first of their key. A key with a null in it repeats nothing."""
+    return F.call_function("count", *map(F.col, keys)) - F.count_distinct(*keys)
+
+
+def _nulls(columns: Sequence[str]) -> dict[str, Column]:
+    return {f"null_{column}": F.count_if(F.col(column).isNull()) for column in columns}
 
 
 def integrity(
@@ -34,21 +40,29 @@ def integrity(
     metrics: DataFrame,
     threshold: float = HIGH_SPEND_THRESHOLD,
 ) -> DataFrame:
-    """For each store and each thing that it should never hold, how many such rows it has."""
+    """For each store and each thing that it should never hold, how many such rows it has.
+
+    This covers the alert and metric tables' constraints (no nulls, a unique key, a known fraud
+    type) and what the jobs promise beyond them. A row counts in every check that it fails.
+    """
     # Stored amounts are rounded, so a true high-spend alert can show exactly the threshold.
     is_too_small = (F.col("fraud_type") == HIGH_SPEND) & (F.col("amount") < threshold)
     of_warehouse = {
+        **_nulls(["txn_id", "event_time", "amount"]),
         "high_spend": F.count_if(is_high_spend(threshold)),
-        "no_id": F.count_if(F.col("txn_id").isNull()),
         "repeated_id": _repeats("txn_id"),
     }
     of_alerts = {
+        **_nulls(alerts.columns),
+        "repeated_key": _repeats("alert_id"),
+        "unknown_type": F.count_if(has_unknown_type()),
         "below_threshold": F.count_if(is_too_small),
-        "unknown_type": F.count_if(~F.col("fraud_type").isin(*FRAUD_TYPES)),
         "raised_before_purchase": F.count_if(F.col("detected_at") < F.col("event_time")),
         "replayed": _repeats(*ALERT_KEY),
     }
     of_metrics = {
+        **_nulls(metrics.columns),
+        "repeated_key": _repeats("metric_id"),
         "irregular_window": F.count_if(~ingress.is_regular()),
         "written_while_open": F.count_if(F.col("updated_at") < F.col("window_end")),
         "superseded": _repeats(*WINDOW_BOUNDS),
@@ -67,17 +81,27 @@ def lost(
     alerts: DataFrame,
     threshold: float = HIGH_SPEND_THRESHOLD,
 ) -> DataFrame:
-    """The transactions that are ``missing`` from their store, or ``changed`` in amount there.
+    """Every transaction that its store does not hold with its amount, and the ``problem``.
 
-    High spend belongs in the alerts and any other amount in the warehouse. Only transactions with
-    an id and an amount, dated within the warehouse's first and last row, are looked for.
+    High spend belongs in the alerts and any other amount in the warehouse. A transaction that is
+    stored with another amount is ``changed``. One that is not found has the first that applies of
+    ``no_amount``, ``no_id``, ``refused`` (by the alert table's constraints), ``before_stored`` or
+    ``after_stored`` (dated outside the span of the warehouse's rows) and ``missing``.
     """
+    store = F.when(is_high_spend(threshold), "alerts").when(is_valid(threshold), "warehouse")
+    amount, time = money.cents("amount").alias("amount"), F.col("event_time")
     first, last = (warehouse.agg(bound("event_time")).scalar() for bound in (F.min, F.max))
-    store = F.when(is_high_spend(threshold), "alerts").otherwise("warehouse").alias("store")
-    amount = money.cents("amount").alias("amount")
-    is_traceable = F.col("txn_id").isNotNull() & F.col("amount").isNotNull()
-    covered = txns.where(is_traceable & F.col("event_time").between(first, last))
-    expected = covered.select("txn_id", "event_time", store, amount)
+    if_absent = (
+        F.when(store.isNull(), "no_amount")
+        .when(F.col("txn_id").isNull(), "no_id")
+        .when(is_high_spend(threshold) & ~can_be_alerted(), "refused")
+        .when(time < first, "before_stored")
+        .when(time > last, "after_stored")
+        .otherwise("missing")
+    )
+    expected = txns.select(
+        "txn_id", time, store.alias("store"), amount, if_absent.alias("if_absent")
+    )
 
     high_spend_alerts = alerts.where(F.col("fraud_type") == HIGH_SPEND)
     # Inside a struct, an amount without cents takes part in min and max like any other value.
@@ -89,9 +113,9 @@ def lost(
         .agg(F.min(boxed).alias("least"), F.max(boxed).alias("greatest"))
     )
     differs = (F.col("least") != boxed) | (F.col("greatest") != boxed)
-    problem = F.when(F.col("least").isNull(), "missing").when(differs, "changed")
+    problem = F.when(F.col("least").isNull(), F.col("if_absent")).when(differs, "changed")
     return (
         expected.join(stored, ["txn_id", "store"], "left")
-        .select(*expected.columns, problem.alias("problem"))
+        .select("txn_id", "event_time", "store", "amount", problem.alias("problem"))
         .where(F.col("problem").isNotNull())
     )

@@ -4,15 +4,62 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swipewatch.operators import store_audit
 from swipewatch.operators.dedupe import first_arrivals
-from swipewatch.plans.sql_parts import ALERTS, FEED_TXNS, METRICS, WAREHOUSE, cents
+from swipewatch.plans.sql_parts import ALERTS, FEED_TXNS, WAREHOUSE, WHOLE, cents
+from swipewatch.schemas import TXN_FIELDS, WINDOW_BOUNDS
 from swipewatch.sources.tables import read_table
 
 
+def _checks_sql(name: str, rows: str, required: list[str], **failing: str) -> str:
+    checks = {f"null_{column}": f"{column} IS NULL" for column in required} | failing
+    flags = ", ".join(f"{condition} AS {check}" for check, condition in checks.items())
+    counts = ", ".join(f"count(*) FILTER ({check})" for check in checks)
+    return f"""
+SELECT '{name}' AS table_name, unnest({list(checks)}) AS check_name, count(*) AS row_count,
+       unnest([{counts}]) AS violation_count
+FROM (SELECT {flags} FROM {rows})"""
+
+
+def _is_repeat_sql(*keys: str) -> str:
+    filled = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+    return f"{filled} AND row_number() OVER (PARTITION BY {', '.join(keys)}) > 1"
+
+
+def _integrity_sql(alerts: str, metrics: str) -> str:
+    of_warehouse = _checks_sql(
+        "warehouse",
+        "validated_txns",
+        ["txn_id", "event_time", "amount"],
+        high_spend="amount > 5000",
+        repeated_id=_is_repeat_sql("txn_id"),
+    )
+    of_alerts = _checks_sql(
+        "alerts",
+        alerts,
+        ["alert_id", *TXN_FIELDS, "fraud_type", "detected_at"],
+        repeated_key=_is_repeat_sql("alert_id"),
+        unknown_type="coalesce(fraud_type, '') NOT IN ('HIGH_SPEND', 'IMPOSSIBLE_TRAVEL')",
+        below_threshold="fraud_type = 'HIGH_SPEND' AND amount < 5000",
+        raised_before_purchase="detected_at < event_time",
+        replayed=_is_repeat_sql("txn_id", "fraud_type"),
+    )
+    of_metrics = _checks_sql(
+        "metrics",
+        metrics,
+        ["metric_id", *WINDOW_BOUNDS, "total_amount", "txn_count", "updated_at"],
+        repeated_key=_is_repeat_sql("metric_id"),
+        irregular_window="""epoch_us(window_start) % 21600000000 <> 0
+            OR epoch_us(window_end) - epoch_us(window_start) <> 21600000000""",
+        written_while_open="updated_at < window_end",
+        superseded=_is_repeat_sql(*WINDOW_BOUNDS),
+    )
+    return " UNION ALL ".join([of_warehouse, of_alerts, of_metrics])
+
+
 def store_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many stored rows break what the system promises about its three stores.
+    """How many stored rows break a constraint, or what the system promises about its stores.
 
-    Always ten rows, one per store and check, such as high spend in the warehouse, replayed alerts
-    or metrics with irregular bounds. It tells which of the repair jobs is due.
+    Always one row per store and check, such as a null field, a repeated key, high spend in the
+    warehouse or a replayed alert. It tells which of the repair jobs is due.
     """
     return store_audit.integrity(
         read_table(spark, data_dir, "validated_txns"),
@@ -21,37 +68,41 @@ def store_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-STORE_INTEGRITY_CHECK_SQL = f"""
-WITH {WAREHOUSE}, {ALERTS}, {METRICS}
-SELECT 'warehouse' AS table_name, unnest(['high_spend', 'no_id', 'repeated_id']) AS check_name,
-       count(*) AS row_count,
-       unnest([count(*) FILTER (amount > 5000), count(*) FILTER (txn_id IS NULL),
-               count(txn_id) FILTER (copy_no > 1)]) AS violation_count
-FROM (SELECT *, row_number() OVER (PARTITION BY txn_id) AS copy_no FROM warehouse)
-UNION ALL
-SELECT 'alerts', unnest(['below_threshold', 'unknown_type', 'raised_before_purchase', 'replayed']),
-       count(*),
-       unnest([count(*) FILTER (fraud_type = 'HIGH_SPEND' AND amount < 5000),
-               count(*) FILTER (fraud_type NOT IN ('HIGH_SPEND', 'IMPOSSIBLE_TRAVEL')),
-               count(*) FILTER (detected_at < event_time), count(*) FILTER (copy_no > 1)])
-FROM (SELECT *, row_number() OVER (PARTITION BY txn_id, fraud_type) AS copy_no FROM alerts)
-UNION ALL
-SELECT 'metrics', unnest(['irregular_window', 'written_while_open', 'superseded']), count(*),
-       unnest([count(*) FILTER (window_start <> time_bucket(INTERVAL 6 HOUR, window_start)
-                                OR window_end <> window_start + INTERVAL 6 HOUR),
-               count(*) FILTER (updated_at < window_end), count(*) FILTER (copy_no > 1)])
-FROM (SELECT *, row_number() OVER (PARTITION BY window_start, window_end) AS copy_no
-      FROM metrics)"""
+STORE_INTEGRITY_CHECK_SQL = _integrity_sql("fraud_alerts", "ingress_metrics")
+
+
+def unchecked_rows_import_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What would be wrong with the stores if another writer's unchecked rows were added.
+
+    The same checks as ``store_integrity_check``, so the difference is what an import would break,
+    also by clashing with stored keys.
+    """
+
+    def both(stored: str, unchecked: str) -> DataFrame:
+        return read_table(spark, data_dir, stored).union(read_table(spark, data_dir, unchecked))
+
+    return store_audit.integrity(
+        read_table(spark, data_dir, "validated_txns"),
+        both("fraud_alerts", "unchecked_alerts"),
+        both("ingress_metrics", "unchecked_metrics"),
+    )
+
+
+UNCHECKED_ROWS_IMPORT_CHECK_SQL = _integrity_sql(
+    "(FROM fraud_alerts UNION ALL BY NAME FROM unchecked_alerts)",
+    "(FROM ingress_metrics UNION ALL BY NAME FROM unchecked_metrics)",
+)
 
 
 def lost_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single transactions behind a reconciliation difference.
 
-    Where the feed overlaps the stored period, each of its transactions is looked up in the store
-    that should hold it. One row for each that is ``missing`` there or ``changed`` in amount.
+    Every transaction of the feed is looked up in the store that should hold it. One row for each
+    that is absent or has another amount; ``problem`` tells a hole in the stores from a stream
+    that has stopped, and from rows that no store would take.
     """
     return store_audit.lost(
-        first_arrivals(read_table(spark, data_dir, "card_txns"), ["event_time", "amount"]),
+        first_arrivals(read_table(spark, data_dir, "card_txns")),
         read_table(spark, data_dir, "validated_txns"),
         read_table(spark, data_dir, "fraud_alerts"),
     )
@@ -60,16 +111,19 @@ def lost_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 LOST_TRANSACTIONS_SQL = f"""
 WITH {FEED_TXNS}, {WAREHOUSE}, {ALERTS},
 expected AS (
-    SELECT txn_id, event_time, if(amount > 5000, 'alerts', 'warehouse') AS store, {cents()} AS cents
-    FROM txns
-    WHERE txn_id IS NOT NULL AND amount IS NOT NULL
-      AND event_time >= (SELECT min(event_time) FROM warehouse)
-      AND event_time <= (SELECT max(event_time) FROM warehouse)),
+    SELECT txn_id, event_time, {cents()} AS cents,
+           CASE WHEN amount > 5000 THEN 'alerts' WHEN amount <= 5000 THEN 'warehouse' END AS store,
+           CASE WHEN amount IS NULL THEN 'no_amount'
+                WHEN txn_id IS NULL THEN 'no_id'
+                WHEN amount > 5000 AND NOT ({WHOLE}) THEN 'refused'
+                WHEN event_time < (SELECT min(event_time) FROM warehouse) THEN 'before_stored'
+                WHEN event_time > (SELECT max(event_time) FROM warehouse) THEN 'after_stored'
+                ELSE 'missing' END AS if_absent
+    FROM txns),
 stored AS (
     SELECT txn_id AS stored_id, 'warehouse' AS held_in, {cents()} AS stored_cents FROM warehouse
     UNION ALL SELECT txn_id, 'alerts', amount FROM alerts WHERE fraud_type = 'HIGH_SPEND')
-SELECT txn_id, event_time, store, cents AS amount,
-       if(count(stored_id) = 0, 'missing', 'changed') AS problem
+SELECT DISTINCT txn_id, event_time, store, cents AS amount,
+       if(stored_id IS NULL, if_absent, 'changed') AS problem
 FROM expected LEFT JOIN stored ON txn_id = stored_id AND store = held_in
-WHERE stored_id IS NULL OR cents IS DISTINCT FROM stored_cents
-GROUP BY txn_id, event_time, store, cents"""
+WHERE stored_id IS NULL OR cents IS DISTINCT FROM stored_cents"""
