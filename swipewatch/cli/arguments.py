@@ -42,12 +42,17 @@ def _span(meaning: str) -> dict[str, Any]:
     return {"type": _time_span, "metavar": "SPAN", "help": meaning}
 
 
+def _switch(meaning: str) -> dict[str, Any]:
+    return {"action": "store_true", "help": meaning}
+
+
 _OPTIONS = {
     "source": _location("the topic: kafka://broker:port/topic, or a folder of Parquet messages"),
     "feed": _location("the typed feed, in Parquet"),
     "reviews": _location("the verdicts on transactions, in Parquet"),
     "alerts": _location("the alert table: a Parquet folder or a JDBC URL"),
     "refused_alerts": _location("the folder for alerts that break the table's constraints"),
+    "held_back": _location("the folder for late and future-dated messages and refused totals"),
     "warehouse": _location("the warehouse folder"),
     "metrics": _location("the ingress metrics: a Parquet folder or a JDBC URL"),
     "database": _location("a JDBC URL"),
@@ -58,11 +63,14 @@ _OPTIONS = {
     "as_of": _moment("the time to report for; by default now"),
     "before": _moment("leave alone the folders that end after this time"),
     "cutoff": _moment("learn from what was known before this time"),
-    "since": _moment("score the transactions from this time on"),
+    "since": _moment("leave out what is dated before this time"),
     "every": _span("the time between two deliveries, like 10s (default: %(default)s)"),
     "grace": _span("report the last window that ended at least this long ago, like 20m"),
     "id_memory": _span("remember ids per window of this length, like 1d; by default for good"),
-    "once": {"action": "store_true", "help": "process what waits now, then stop"},
+    "clock_tolerance": _span("hold back messages dated this far past their arrival, like 2m"),
+    "exact_travel": _switch("alert on travel also across deliveries and window edges"),
+    "clean_warehouse": _switch("as --exact-travel, and keep travel fraud out of the warehouse"),
+    "once": _switch("process what waits now, then stop"),
     "threshold": {"type": float, "help": "high spend is above this amount (default: %(default)s)"},
     "count": {"type": int, "help": "how many rows to show (default: %(default)s)"},
     "name": {"type": _query_name, "metavar": "NAME", "help": "the query to run"},

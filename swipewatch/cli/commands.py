@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from swipewatch.functions import utc
 from swipewatch.jobs import alerts as alert_jobs
-from swipewatch.jobs import compaction
+from swipewatch.jobs import compaction, recovery
 from swipewatch.jobs import messages as message_jobs
 from swipewatch.jobs import metrics as metric_jobs
 from swipewatch.jobs import reports as report_jobs
@@ -49,12 +49,47 @@ def monitor(
     checkpoint: str,
     threshold: float = HIGH_SPEND_THRESHOLD,
     id_memory: timedelta | None = None,
+    exact_travel: bool = False,
+    clean_warehouse: bool = False,
+    clock_tolerance: timedelta | None = None,
+    held_back: str | None = None,
     every: timedelta = DELIVERY_INTERVAL,
     once: bool = False,
 ) -> None:
     """Stream the topic into fraud alerts, the warehouse and six-hour ingress metrics."""
-    at = MonitorLocations(source, alerts, refused_alerts, warehouse, metrics, checkpoint)
-    _run(monitor_job(spark, at, threshold, id_memory), every, once)
+    outputs = alerts, refused_alerts, warehouse, metrics
+    job = monitor_job(
+        spark,
+        MonitorLocations(source, *outputs, checkpoint, held_back or f"{checkpoint}/held_back"),
+        threshold,
+        id_memory,
+        exact_travel=exact_travel,
+        clean_warehouse=clean_warehouse,
+        clock_tolerance=clock_tolerance,
+        keep_late=held_back is not None,
+    )
+    _run(job, every, once)
+
+
+def recover(
+    spark: SparkSession,
+    source: str,
+    alerts: str,
+    refused_alerts: str,
+    warehouse: str,
+    metrics: str,
+    checkpoint: str,
+    output: str,
+    held_back: str | None = None,
+    threshold: float = HIGH_SPEND_THRESHOLD,
+) -> None:
+    """Add what the main job held back as late to its stores, and write the changed reports.
+
+    Give it the main job's locations, when that has read all of the topic and is stopped.
+    """
+    outputs = alerts, refused_alerts, warehouse, metrics
+    at = MonitorLocations(source, *outputs, checkpoint, held_back or f"{checkpoint}/held_back")
+    recovery.recover(spark, read_messages(spark, source), at, output, threshold)
 
 
 def reports(
@@ -151,9 +186,11 @@ def load_alerts(spark: SparkSession, alerts: str, database: str) -> None:
     stores.alert_database(database).append(stores.alert_table(alerts).read(spark))
 
 
-def compact_alerts(spark: SparkSession, alerts: str, before: datetime | None = None) -> None:
+def compact_alerts(
+    spark: SparkSession, alerts: str, before: datetime | None = None, since: datetime | None = None
+) -> None:
     """Merge the small files in the days of a Parquet alert table."""
-    compaction.compact(spark, stores.alert_files(alerts), before)
+    compaction.compact(spark, stores.alert_files(alerts), before, since)
 
 
 def upsert_metrics(spark: SparkSession, feed: str, output: str) -> None:
@@ -175,9 +212,14 @@ def purge(spark: SparkSession, alerts: str, warehouse: str, before: datetime | N
     warehouse_jobs.purge(alerted, stores.warehouse_table(warehouse), before)
 
 
-def compact(spark: SparkSession, warehouse: str, before: datetime | None = None) -> None:
+def compact(
+    spark: SparkSession,
+    warehouse: str,
+    before: datetime | None = None,
+    since: datetime | None = None,
+) -> None:
     """Merge the small files in the warehouse's hours."""
-    compaction.compact(spark, stores.warehouse_table(warehouse), before)
+    compaction.compact(spark, stores.warehouse_table(warehouse), before, since)
 
 
 def train(spark: SparkSession, feed: str, reviews: str, model: str, cutoff: datetime) -> None:
@@ -211,6 +253,7 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None)
 
 COMMANDS = (
     monitor,
+    recover,
     reports,
     live_balance,
     watch_travel,
