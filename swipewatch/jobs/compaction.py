@@ -44,14 +44,11 @@ def _rewrite(table: ParquetTable, folders: DataFrame, target_bytes: int) -> None
     if names := folder_names(fragmented, keys):
         (size,) = fragmented.agg(F.sum("bytes")).first()
         tasks = max(size // target_bytes, spark.sparkContext.defaultParallelism)
-        stored = table.read_files(spark, names)
-        # Hashing where a row lies, not what it holds, also spreads rows that are all alike.
-        place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
         rows = (
-            stored.withColumn("place", place)
-            .join(fragmented, keys)
+            table.read_placed(spark, names)
+            .join(fragmented.select(*keys, "files_wanted"), keys)
             .repartition(tasks, *keys, F.pmod("place", "files_wanted"))
-            .select(*stored.columns)
+            .drop("place", "files_wanted")
         )
         table.replace_folders(rows, dropped=names, rearrange=False)
 

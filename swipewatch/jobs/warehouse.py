@@ -17,6 +17,9 @@ from swipewatch.schemas import TXN_FIELDS, WAREHOUSE_FOLDER
 from swipewatch.sources.parquet import ParquetTable
 from swipewatch.sources.scratch import materialize
 
+# Over how many tasks the copies of one id are spread.
+_SALTS = 256
+
 
 def rebuild_without_fraud(
     feed: DataFrame, warehouse: ParquetTable, threshold: float = HIGH_SPEND_THRESHOLD
@@ -44,14 +47,13 @@ def purge(alerts: DataFrame, warehouse: ParquetTable, before: datetime | None =
     """
     spark = alerts.sparkSession
     warehouse.finish_interrupted(spark)
-    stored = warehouse.read_files(spark).where(ends_before(before))
-    alerted = materialize(alerts.select("txn_id").distinct())
-    removed = materialize(
-        attach(stored, alerted, ["txn_id"], "semi")
-        .groupBy(*WAREHOUSE_FOLDER)
-        .agg(F.count("*").alias("rows_removed"))
-    )
+    stored = warehouse.read_placed(spark).where(ends_before(before))
+    salted = stored.withColumn("salt", F.pmod("place", F.lit(_SALTS))).drop("place")
+    copies = salted.groupBy("txn_id", "salt", *WAREHOUSE_FOLDER).count()
+    doomed = materialize(attach(copies, alerts.select("txn_id").distinct(), ["txn_id"], "semi"))
+    removed = doomed.groupBy(*WAREHOUSE_FOLDER).agg(F.sum("count").alias("rows_removed"))
     if affected := folder_names(removed):
-        kept = attach(stored.where(folder_name().isin(affected)), alerted, ["txn_id"], "anti")
-        warehouse.replace_folders(kept, dropped=affected)
+        rewritten = salted.where(folder_name().isin(affected))
+        kept = attach(rewritten, doomed, ["txn_id", "salt"], "anti")
+        warehouse.replace_folders(kept.drop("salt"), dropped=affected)
     return removed

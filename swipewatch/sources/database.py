@@ -89,25 +89,24 @@ class DatabaseTable:
         """
         spark = rows.sparkSession
         self.create_if_missing(spark)
-        if self.key in self._stored_columns(spark):
-            self._insert_by_key(self._typed(rows), retries)
-        else:
-            self._insert_without_key(self._typed(rows), retries)
+        low, high = rows.agg(F.min(self.key), F.max(self.key)).first()
+        if low is None:
+            return
+        has_key = self.key in self._stored_columns(spark)
+        insert = self._insert_by_key if has_key else self._insert_without_key
+        insert(self._typed(rows), low, high, retries)
 
     def append_once(self, rows: DataFrame, delivery: DeliveryId) -> None:
         """Append a stream's delivery. A repeated one has the same rows, with the same stamps."""
         self.append(rows)
 
-    def _insert_by_key(self, rows: DataFrame, retries: int) -> tuple[int, int] | None:
-        """Returns the range of the rows' keys.
+    def _insert_by_key(self, rows: DataFrame, low: int, high: int, retries: int) -> None:
+        """Insert the rows whose key is not stored. All keys lie from ``low`` to ``high``.
 
         Each task inserts in one transaction. If a task is lost after its commit, its second attempt
         breaks the primary key; the load then starts over with what is still missing.
         """
         spark = rows.sparkSession
-        low, high = rows.agg(F.min(self.key), F.max(self.key)).first()
-        if low is None:
-            return None
         stored = self._read_between(spark, low, high)
         contents = F.xxhash64(*rows.columns)
         both = rows.join(stored.select(self.key, contents.alias("_stored")), self.key)
@@ -120,9 +119,8 @@ class DatabaseTable:
             writer.options(**self._options(spark), dbtable=self.name).save()
 
         with_retries(insert_missing, retries)
-        return low, high
 
-    def _insert_without_key(self, rows: DataFrame, retries: int) -> None:
+    def _insert_without_key(self, rows: DataFrame, low: int, high: int, retries: int) -> None:
         """Insert the rows that no stored row equals in all other columns, time stamps included.
 
         A generated key would let a repeated task insert its rows again. So tasks fill a keyed table
@@ -133,12 +131,15 @@ class DatabaseTable:
         stored = self.read_where(spark, _in_time_span_of(rows))
         incoming = replace(self, name=f"{self.name}_incoming", indexed=())
         incoming.create_if_missing(spark)
-        if keys := incoming._insert_by_key(self._typed(rows.join(stored, fields, "anti")), retries):
-            targets = ", ".join(f'"{stored_as[column].name}"' for column in fields)
-            sources = ", ".join(f'"{column}"' for column in fields)
-            waiting = f'{incoming.name} WHERE "{self.key}" BETWEEN {keys[0]} AND {keys[1]}'
-            take_over = f"INSERT INTO {self.name} ({targets}) SELECT {sources} FROM {waiting}"
-            self.execute(spark, take_over, f"DELETE FROM {waiting}")
+        waiting = f'{incoming.name} WHERE "{self.key}" BETWEEN {low} AND {high}'
+        # A load that was stopped may have left some of its rows waiting.
+        self.execute(spark, f"DELETE FROM {waiting}")
+        incoming._insert_by_key(self._typed(rows.join(stored, fields, "anti")), low, high, retries)
+
+        targets = ", ".join(f'"{stored_as[column].name}"' for column in fields)
+        sources = ", ".join(f'"{column}"' for column in fields)
+        take_over = f"INSERT INTO {self.name} ({targets}) SELECT {sources} FROM {waiting}"
+        self.execute(spark, take_over, f"DELETE FROM {waiting}")
 
     def exists(self, spark: SparkSession) -> bool:
         with self._connection(spark) as connection:

@@ -78,6 +78,13 @@ class ParquetTable:
         paths = [f"{self.path}/{folder}" for folder in folders]
         return reader.option("basePath", self.path).parquet(*paths)
 
+    def read_placed(self, spark: SparkSession, folders: Sequence[str] | None = None) -> DataFrame:
+        """``read_files`` with ``place``, a hash of where a row lies, which spreads equal rows."""
+        if folders == [] or not Files(spark, self.path).exists(self.path):
+            return no_rows(spark, f"{self.schema}, place bigint")
+        place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+        return self.read_files(spark, folders).withColumn("place", place)
+
     def type_of(self, spark: SparkSession, column: str) -> DataType:
         return StructType.fromDDL(self.schema)[column].dataType
 

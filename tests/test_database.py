@@ -82,7 +82,7 @@ def test_a_total_too_large_for_an_existing_table_is_set_aside(spark, site, send,
 
 def test_a_load_stopped_before_the_take_over_is_completed_once(spark, existing):
     rows = frame(spark, [alert(1, "a"), alert(2, "b")], ALERT)
-    with stop_at_call(DatabaseTable, "execute", 2), pytest.raises(Stopped):
+    with stop_at_call(DatabaseTable, "execute", 3), pytest.raises(Stopped):
         existing.append(rows)
     assert existing.read(spark).isEmpty()
     for _ in range(2):
