@@ -10,6 +10,7 @@ from swipewatch.llm.batches import scramble
 
 SPACE = "▁"
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
+_DIRECTORY_BITS = 18
 _REMEMBERED_BITS = 20
 
 
@@ -62,6 +63,8 @@ class PieceModel:
         self._keys = spelling @ self._powers[-2::-1]
         self._by_key = np.argsort(self._keys).astype(np.int32)
         self._sorted_keys = self._keys[self._by_key]
+        leading = np.arange(1 << _DIRECTORY_BITS, dtype=np.uint64) << 64 - _DIRECTORY_BITS
+        self._directory = np.searchsorted(self._sorted_keys[:-1], leading).astype(np.int32)
 
         characters = {ord(piece): number for piece, number in ids.items() if len(piece) == 1}
         self.character_ids = np.full(max(characters) + 2, -1, np.int32)
@@ -121,8 +124,11 @@ class PieceModel:
 
     def probe(self, hashes: np.ndarray) -> np.ndarray:
         """The pieces with these keys, or -1."""
-        at = np.searchsorted(self._sorted_keys[:-1], hashes)
-        return np.where(self._sorted_keys[at] == hashes, self._by_key[at], -1)
+        # The first key with the same leading bits settles nearly every probe without a search.
+        at = self._directory.take((hashes >> 64 - _DIRECTORY_BITS).view(np.int64))
+        further = self._sorted_keys.take(at) < hashes
+        at[further] = np.searchsorted(self._sorted_keys[:-1], hashes[further])
+        return np.where(self._sorted_keys.take(at) == hashes, self._by_key.take(at), -1)
 
     def may_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether merging the characters of two pieces gives back just these two pieces."""
