@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from swipewatch.llm.batches import Texts, lists, map_texts, offsets_of, whole_text
 from swipewatch.llm.piece_model import HASH_BASE, SPACE, PieceModel
 
+_SHORT_WORD, _LONG_WORD, _FEW_WORDS = 20, 1024, 32
 _ROWS_PER_DECODE = 256
 
 
@@ -63,16 +64,65 @@ def viterbi(model: PieceModel, words: np.ndarray) -> np.ndarray:
     return found
 
 
+def _lattice(model: PieceModel, word: np.ndarray) -> np.ndarray:
+    """By start and length less one, the pieces in a word, or -1. The last row is its end."""
+    lattice = np.full((len(word) + 1, model.longest), -1, np.int32)
+    hashes = np.zeros(len(word) + 1, np.uint64)
+    for column in range(model.longest):
+        hashes = hashes[:-1] * HASH_BASE + word[column:].astype(np.uint64) + 1
+        lattice[: len(hashes), column] = model.probe(hashes)
+    return lattice
+
+
+def _viterbi_alone(model: PieceModel, word: np.ndarray) -> np.ndarray:
+    """The same search for one very long word, for which a numpy step per character is too slow."""
+    lattice, barred = _lattice(model, word), set()
+    starts, pieces = np.nonzero(lattice >= 0)[0], lattice[lattice >= 0]
+    if model.merged:
+        ends = starts + model.lengths[pieces]
+        for following in (column[ends] for column in lattice.T):
+            pairs = np.unique((pieces.astype(np.int64) << 32 | following)[following >= 0])
+            barred.update(pairs[~model.may_follow(*np.divmod(pairs, 1 << 32))].tolist())
+
+    scores, lengths = model.scores.tolist(), model.lengths.tolist()
+    best, back = [0.0] + [-np.inf] * len(word), [-1] * (len(word) + 1)
+    for start, piece in zip(memoryview(starts), memoryview(pieces)):
+        end, path = start + lengths[piece], best[start] + scores[piece]
+        if path > best[end] and back[start] << 32 | piece not in barred:
+            best[end], back[end] = path, piece
+
+    found, end = np.full(len(word), -1, np.int32), len(word)
+    while end:
+        found[end - 1] = back[end]
+        end -= lengths[back[end]]
+    return found
+
+
+def _segment(model: PieceModel, letters: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Search words that lie end to end, in groups of equal length.
+
+    Long words are rare, so they are filled up to a power of two with a byte, which joins no piece.
+    """
+    found, lengths = np.empty_like(letters), np.diff(bounds)
+    widths = np.where(lengths <= _SHORT_WORD, lengths, 1 << np.ceil(np.log2(lengths)).astype(int))
+    for width in np.unique(widths):
+        at = bounds[:-1][widths == width, None] + np.arange(width)
+        inside = at < bounds[1:][widths == width, None]
+        words = np.where(inside, letters.take(at, mode="clip"), model.byte_ids[0])
+        if width > _LONG_WORD and len(words) < _FEW_WORDS:
+            pieces = np.array([_viterbi_alone(model, word) for word in words])
+        else:
+            pieces = viterbi(model, words)
+        found[at[inside]] = pieces[inside]
+    return found
+
+
 def _encode(model: PieceModel, texts: Texts) -> pa.Array:
     symbols, offsets = _symbols(model, texts)
     words, first_word = Texts(symbols, offsets).cut(model.starts_word(symbols))
     distinct, places = Texts(symbols.view(np.uint8), symbols.itemsize * words.offsets).distinct()
     letters, bounds = distinct.data.view(symbols.dtype), distinct.offsets // symbols.itemsize
-
-    found, lengths = np.empty_like(letters), np.diff(bounds)
-    for length in np.unique(lengths):
-        at = bounds[:-1][lengths == length, None] + np.arange(length)
-        found[at] = viterbi(model, letters[at])
+    found = _segment(model, letters, bounds)
     encoded = lists(offsets_of(found >= 0)[bounds], found[found >= 0]).take(places)
     return lists(encoded.offsets.to_numpy()[first_word], encoded.values)
 

@@ -35,6 +35,7 @@ def test_glued_pieces_and_runs_get_the_ids_of_the_library(spark, model, library)
     texts = ["".join(draw.choices(pieces, k=20)) for _ in range(1000)]
     texts += ["".join(draw.choices(" a=-.\n", k=40)) for _ in range(200)]
     texts += [mark * size + tail for mark in " =a*" for size in range(70) for tail in ("", "the")]
+    texts += ["a" * 100_001, " " * 1000 + "end", "".join(draw.choices("etaoinshr", k=50_000))]
     for row in encode_documents(documents(spark, texts), model).collect():
         assert row.token_ids == library.encode(row.text) and row.round_trip, row.text
 
