@@ -19,6 +19,7 @@ from swipewatch.llm.piece_model import HASH_BASE, SPACE, PieceModel
 
 _SHORT_WORD, _LONG_WORD, _FEW_WORDS = 20, 1024, 32
 _ROWS_PER_DECODE = 256
+_ENCODED = ["token_ids", "n_tokens", "round_trip"]
 
 
 def _symbols(model: PieceModel, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -132,11 +133,11 @@ def encode(text: Column, model: PieceModel) -> Column:
     return map_texts(partial(_encode, model), text, "array<int>")
 
 
-def _decode(model: PieceModel, surfaces: pa.Array, rows: pa.Array) -> pa.Array:
+def _decode(model: PieceModel, rows: pa.Array) -> pa.Array:
     offsets = offsets_of(rows.value_lengths().fill_null(0).to_numpy())
-    ids, nothing = rows.flatten().fill_null(-1).to_numpy(), len(surfaces) - 1
+    ids, nothing = rows.flatten().fill_null(-1).to_numpy(), len(model.surfaces)
     ids = np.where((ids >= 0) & (ids < nothing), ids, nothing)
-    pieces = Texts.of(surfaces.take(ids))
+    pieces = Texts.of(pa.array([*model.surfaces, b""]).take(ids))
     texts = Texts(pieces.data, pieces.offsets[offsets])
 
     # Encoding puts a space before the text. It comes off if the first piece with bytes brings it.
@@ -154,9 +155,8 @@ def decode(token_ids: Column, model: PieceModel) -> Column:
     """
 
     def decode_rows(rows: pa.Array) -> pa.Array:
-        surfaces = pa.array([*model.surfaces, b""])
         parts = (rows[at : at + _ROWS_PER_DECODE] for at in range(0, len(rows), _ROWS_PER_DECODE))
-        return pa.concat_arrays([_decode(model, surfaces, part) for part in parts])
+        return pa.concat_arrays([_decode(model, part) for part in parts])
 
     return F.arrow_udf(decode_rows, "string")(token_ids)
 
@@ -166,7 +166,14 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     Columns that have these names already are replaced, and all others are passed through.
     """
-    ids = F.col("token_ids")
-    return docs.withColumn("token_ids", encode(whole_text(), model)).withColumns(
-        {"n_tokens": F.size(ids).cast("long"), "round_trip": decode(ids, model) == whole_text()}
-    )
+
+    def there_and_back(texts: Texts) -> pa.Array:
+        ids = _encode(model, texts)
+        is_restored = pc.equal(_decode(model, ids).cast(pa.binary()), texts.to_arrow())
+        parts = [ids, ids.value_lengths().cast(pa.int64()), is_restored]
+        return pa.StructArray.from_arrays(parts, _ENCODED)
+
+    returns = "struct<token_ids: array<int>, n_tokens: long, round_trip: boolean>"
+    others = F.struct(*docs.drop(*_ENCODED).columns).alias("others")
+    encoded = map_texts(there_and_back, whole_text(), returns).alias("encoded")
+    return docs.select(others, encoded).select("others.*", "encoded.*")

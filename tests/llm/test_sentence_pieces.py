@@ -48,6 +48,11 @@ def test_odd_rows_come_back_whole(spark, model, library):
     assert encode_documents(documents(spark, []), model).collect() == []
 
 
+def test_a_text_goes_to_python_once(spark, model):
+    plan = encode_documents(documents(spark, ["a"]), model)._jdf.queryExecution().executedPlan()
+    assert plan.toString().count("over_batches") == 1
+
+
 def test_decoding_odd_ids(spark, model, library):
     word, space_byte = library.piece_to_id("▁the"), library.piece_to_id("<0x20>")
     known = [[], [1, word, 2], [0, word], [word, word], [space_byte, word], [258, word], [1]]
