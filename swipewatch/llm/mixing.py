@@ -17,8 +17,8 @@ from swipewatch.llm.batches import WORD_PATTERN, whole_text
 from swipewatch.sources.scratch import materialize
 
 OTHER = "*"
-# A leaf's order is cut into 2^16 stretches, and only one of them is ever sorted.
-_STRETCH_SHIFT = 48
+# How many leading bits of a place name its stretch, in each step of the search for a cut-off.
+_STRETCH_BITS = (8, 16, 64)
 
 Path = tuple[str, ...]
 
@@ -96,32 +96,27 @@ def _place(seed: int) -> Column:
 
 
 def _cut_offs(sizes: DataFrame, leaves: DataFrame, seed: int) -> DataFrame:
-    """Each leaf's ``cut_off``: the first place at which its running total exceeds ``rest``."""
+    """Each leaf's ``cut_off``: the first place at which its running total exceeds ``rest``.
+
+    No leaf is sorted. Each step totals stretches of its order, and goes on with the one stretch in
+    which the budget runs out.
+    """
     leaf, tokens, rest = ["lang", "source"], F.col("tokens"), F.col("rest")
-    placed = (
-        sizes.join(F.broadcast(leaves), leaf)
-        .withColumn("place", _place(seed))
-        .withColumn("stretch", F.shiftright("place", _STRETCH_SHIFT))
-    )
     before = F.sum(tokens).over(Window.partitionBy(leaf).orderBy("stretch")) - tokens
-    # At most one stretch of a leaf holds its cut-off.
-    deciding = (
-        placed.groupBy(*leaf, "rest", "stretch")
-        .agg(F.sum(tokens).alias("tokens"))
-        .withColumn("rest", rest - before)
-        .where((rest >= 0) & (rest < tokens))
-        .drop("tokens")
-    )
-    return (
-        placed.drop("rest")
-        .join(F.broadcast(deciding), [*leaf, "stretch"])
-        .groupBy(*leaf, "rest", "place")
-        .agg(F.sum(tokens).alias("tokens"))
-        .withColumn("running", F.sum(tokens).over(Window.partitionBy(leaf).orderBy("place")))
-        .where(F.col("running") > rest)
-        .groupBy(leaf)
-        .agg(F.min("place").alias("cut_off"))
-    )
+    deciding, is_inside = leaves, F.lit(True)
+    for bits in _STRETCH_BITS:
+        stretch = F.shiftright(_place(seed), 64 - bits)
+        deciding = (
+            sizes.join(F.broadcast(deciding), leaf)
+            .where(is_inside)
+            .groupBy(*leaves.columns, stretch.alias("stretch"))
+            .agg(F.sum(tokens).alias("tokens"))
+            .withColumn("rest", rest - before)
+            .where((rest >= 0) & (rest < tokens))
+            .drop("tokens")
+        )
+        is_inside = stretch == F.col("stretch")
+    return deciding.withColumnRenamed("stretch", "cut_off").drop("rest")
 
 
 def plan_mixture(
@@ -153,9 +148,7 @@ def plan_mixture(
         + [(name, pa.int64()) for name in ("available", "budget", "whole_epochs", "rest")]
     )
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    leaves = docs.sparkSession.createDataFrame(table)
-    plan = _cut_offs(sizes, leaves, seed).join(F.broadcast(leaves), ["lang", "source"])
-    return materialize(plan.drop("rest"))
+    return materialize(_cut_offs(sizes, docs.sparkSession.createDataFrame(table), seed))
 
 
 def mix_sources(
