@@ -54,7 +54,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     return materialize(parts.groupBy("token").agg(F.sum("count").alias("count")))
 
 
-def _survey(vocabulary: DataFrame, max_frequent: int) -> tuple[int, int, Column]:
+def _measure(vocabulary: DataFrame, max_frequent: int) -> tuple[int, int, Column]:
     """All tokens, distinct tokens, and a test that the ``max_frequent`` commonest at most pass."""
     band = F.floor(4 * F.log2("count"))
     totals = F.count("*").alias("distinct"), F.sum("count").alias("all")
@@ -90,7 +90,7 @@ def score_words(
     scores 0. Null and repeated ids are passed through. The ``carried`` columns are computed in the
     same scan and follow in the result.
     """
-    n_all, n_distinct, is_frequent = _survey(vocabulary, max_frequent)
+    n_all, n_distinct, is_frequent = _measure(vocabulary, max_frequent)
     unknown_score = log10(smoothing / (n_all + smoothing * (n_distinct + 1)))
     # What a token scores above an unknown one.
     gains = vocabulary.withColumn("gain", F.log10(F.col("count") / smoothing + 1))
