@@ -109,16 +109,19 @@ class DatabaseTable:
         spark = rows.sparkSession
         stored = self._read_between(spark, low, high)
         contents = F.xxhash64(*rows.columns)
-        both = rows.join(stored.select(self.key, contents.alias("_stored")), self.key)
-        if clash := both.where(contents != F.col("_stored")).select(self.key).first():
-            raise ValueError(f"{self.name} holds a different row with {self.key} {clash[0]}")
+        both = rows.join(stored.select(self.key, contents.alias("_stored")), self.key, "left")
+        clashing = F.when(contents != F.col("_stored"), F.col(self.key))
+        clash, n_missing = both.agg(F.min(clashing), F.count_if(F.isnull("_stored"))).first()
+        if clash is not None:
+            raise ValueError(f"{self.name} holds a different row with {self.key} {clash}")
 
         def insert_missing() -> None:
             writer = rows.join(stored, self.key, "anti").write.format("jdbc").mode("append")
             writer.options(batchsize=_ROWS_PER_CALL, numPartitions=self.max_connections)
             writer.options(**self._options(spark), dbtable=self.name).save()
 
-        with_retries(insert_missing, retries)
+        if n_missing:
+            with_retries(insert_missing, retries)
 
     def _insert_without_key(self, rows: DataFrame, low: int, high: int, retries: int) -> None:
         """Insert the rows that no stored row equals in all other columns, time stamps included.

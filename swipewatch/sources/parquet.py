@@ -39,8 +39,9 @@ class Replacement(NamedTuple):
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that joins with it cost nothing."""
     row = F.lit(None).cast(f"struct<{schema}>").alias("row")
-    return spark.range(0).select(row).select("row.*")
+    return spark.range(0).select(row).select("row.*").limit(0)
 
 
 def _file_prefix(delivery_number: int) -> str:

@@ -19,6 +19,16 @@ _BULKY_EVENTS = [
     "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
 ]
 
+# The tests write thousands of tiny files, and each checksum file beside one costs as much again.
+_NO_CHECKSUM_FILES = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def _task_log(folder):
     """Settings for one plain event log, in which the tests of hot keys look up task metrics."""
@@ -53,6 +63,7 @@ def spark(tmp_path_factory):
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m "
                 f"-Dderby.stream.error.file={folder / 'derby.log'}"
             ),
+            **_NO_CHECKSUM_FILES,
             **_task_log(tmp_path_factory.mktemp("events")),
         },
     )
