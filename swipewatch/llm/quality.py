@@ -114,6 +114,19 @@ def _normal_equations(
     return equations
 
 
+def _inverse(matrix: np.ndarray) -> np.ndarray:
+    """Gauss-Jordan elimination, which needs no pivoting for a positive definite matrix.
+
+    ``np.linalg.inv`` with several threads can hang in a process that has forked to start the JVM.
+    """
+    both = np.hstack([matrix, np.eye(len(matrix))])
+    for at in range(len(matrix)):
+        row = both[at] / both[at, at]
+        both -= both[:, at, None] * row
+        both[at] = row
+    return both[:, len(matrix) :].copy()
+
+
 def isotonic_curve(bins: list[tuple[float, int, int]]) -> tuple[np.ndarray, np.ndarray]:
     """Pool adjacent violators. From (score, examples, positives), the corners of a rising curve."""
     pools = []
@@ -148,7 +161,7 @@ def fit_quality(
     examples = materialize(described.join(one_per_document(labels), "doc_id").drop("doc_id"))
     base_rate = examples.agg(F.coalesce(F.avg("label"), F.lit(0.5))).first()[0]
     equations = _normal_equations(examples, features, base_rate)
-    inverse = np.linalg.inv(equations[:, :-1] + ridge * np.eye(len(equations)))
+    inverse = _inverse(equations[:, :-1] + ridge * np.eye(len(equations)))
     weights = inverse @ equations[:, -1]
 
     def left_out_score(statistics: pa.Array, label: pa.Array) -> pa.Array:
