@@ -1,11 +1,4 @@
-"""With a third of all rows under one user, id or partition, no task is handed all of them.
-
-The made-up tables are small, so the session is told to treat small partitions as large. What each
-task read from a shuffle is taken from Spark's event log.
-"""
-
-import json
-from pathlib import Path
+"""With a third of all rows under one user, id or partition, no task is handed all of them."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,19 +11,11 @@ from swipewatch.session import configured
 from swipewatch.sources.stores import warehouse_table
 from swipewatch.sources.tables import read_table
 from tests.builders import write_parquet
+from tests.task_log import AS_IF_LARGE, rows_read_per_task
 
 ROWS = 150_000
 HOT_ROWS = ROWS // 3
 
-AS_IF_LARGE = {
-    "spark.sql.shuffle.partitions": "24",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
-}
-
 
 @pytest.fixture(scope="module")
 def hot_dir(spark, tmp_path_factory):
@@ -72,19 +57,6 @@ def hot_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-def rows_read_per_task(spark, query):
-    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("[!.]*")
-    listeners = spark.sparkContext._jsc.sc().listenerBus()
-    listeners.waitUntilEmpty()
-    start = log.stat().st_size
-    query().write.format("noop").mode("overwrite").save()
-    listeners.waitUntilEmpty()
-    with log.open("rb") as events:
-        events.seek(start)
-        ends = [json.loads(line) for line in events if b'"SparkListenerTaskEnd"' in line[:40]]
-    return [end["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"] for end in ends]
-
-
 def test_a_plain_shuffle_by_user_is_seen_to_be_skewed(spark, hot_dir):
     by_user = read_table(spark, hot_dir, "card_txns").repartition("user_id")
     with configured(spark, AS_IF_LARGE):
