@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from swipewatch.llm.batches import Texts, lists, map_texts, whole_text
 from swipewatch.llm.labels import one_per_document
 from swipewatch.llm.text_statistics import STATISTICS, text_statistics
+from swipewatch.operators.skew import attach
 from swipewatch.sources.scratch import materialize
 
 # Added to each standard deviation, so that a statistic that hardly varies does not amplify noise.
@@ -152,13 +153,15 @@ def fit_quality(
 
     ``kernel_width`` is in standard deviations over the whole corpus. The calibration uses each
     example's leave-one-out score, which ridge regression gives in closed form, so no example is
-    held back. With one class only, every text gets that class; with no examples, 0.5.
+    held back. A repeated row is one example. With one class only, every text gets that class; with
+    no examples, 0.5.
     """
     spreads = [F.stddev_pop(F.col("statistics")[at]) for at in range(len(STATISTICS))]
     spread = np.nan_to_num(np.array(described.agg(*spreads).first(), float))
     features = FourierFeatures.draw(kernel_width * (spread + _LEAST_SPREAD), n_features, seed)
 
-    examples = materialize(described.join(one_per_document(labels), "doc_id").drop("doc_id"))
+    labelled = attach(described.distinct(), one_per_document(labels), ["doc_id"], "inner")
+    examples = materialize(labelled.drop("doc_id"))
     base_rate = examples.agg(F.coalesce(F.avg("label"), F.lit(0.5))).first()[0]
     equations = _normal_equations(examples, features, base_rate)
     inverse = _inverse(equations[:, :-1] + ridge * np.eye(len(equations)))
