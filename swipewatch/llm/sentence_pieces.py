@@ -174,6 +174,6 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
         return pa.StructArray.from_arrays(parts, _ENCODED)
 
     returns = "struct<token_ids: array<int>, n_tokens: long, round_trip: boolean>"
-    others = F.struct(*docs.drop(*_ENCODED).columns).alias("others")
+    others = F.struct("*").alias("others")
     encoded = map_texts(there_and_back, whole_text(), returns).alias("encoded")
-    return docs.select(others, encoded).select("others.*", "encoded.*")
+    return docs.drop(*_ENCODED).select(others, encoded).select("others.*", "encoded.*")

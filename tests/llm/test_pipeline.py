@@ -44,6 +44,7 @@ def test_odd_rows_pass_through_all_stages(spark, tmp_path):
         f"{tmp_path}/labels.parquet"
     )
     docs, rows = awkward(spark)
+    docs = docs.withColumn("crawl.url", docs["source"])
     good, *_, encoded = run_stages(spark, docs, str(tmp_path))
     assert len(good) == len(rows) and encoded and all(row.round_trip for row in encoded)
 
