@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.llm.batches import Texts, lists, map_texts, whole_text
-from swipewatch.llm.groups import hand_back, keep_rows, summarise, text_key
+from swipewatch.llm.groups import hand_back, keep_rows, numbered, summarise, text_key
 from swipewatch.sources.scratch import materialize
 
 _WINDOW = 8
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# Of 64-bit digests, 100 TB of text are expected to leave a few hundred ambiguous.
+_DIGESTS_TO_BROADCAST = 100_000
 
 
 def cut_chunks(texts: Texts, chunk_bytes: int) -> pa.ListArray:
@@ -59,10 +61,11 @@ def _chunks(docs: DataFrame, chunk_bytes: int, digest_bits: int) -> DataFrame:
         "struct<text_sha256: string, chunks: array<binary>>",
     )
     return (
-        docs.select("doc_id", text_key(), cut.alias("cut"))
+        docs.select("doc_id", text_key(), F.spark_partition_id().alias("split"), cut.alias("cut"))
         .select(
             "doc_id",
             "text_key",
+            "split",
             "cut.text_sha256",
             F.posexplode_outer("cut.chunks").alias("position", "chunk"),
         )
@@ -75,17 +78,19 @@ def chunk_recipes(docs: DataFrame, chunk_bytes: int = 1024, digest_bits: int = 6
 
     A chunk's digest is its identifier once a comparison of the bytes has shown that no other chunk
     of the corpus has that digest. The rare chunks that do share one are spelled out in the recipe.
+    Repeats of a row are counted per ``split`` of the input, so ``n_rows`` never outgrows one task.
     """
     chunks = _chunks(docs, chunk_bytes, digest_bits)
     variants = chunks.select("digest", "chunk").distinct().groupBy("digest").count()
-    # Saved, so that Spark sees how small it is and leaves the chunks where they are for the join.
     ambiguous = materialize(variants.where(F.col("count") > 1).hint("rebalance"))
+    if ambiguous.count() <= _DIGESTS_TO_BROADCAST:
+        ambiguous = F.broadcast(ambiguous)
 
     spelled_out = F.when(F.col("count").isNotNull(), F.hex("chunk"))
     entry = F.struct("position", F.concat_ws("=", F.hex("digest"), spelled_out).alias("id"))
     return (
         chunks.join(ambiguous, "digest", "left")
-        .groupBy("doc_id", "text_key", "text_sha256")
+        .groupBy("doc_id", "text_key", "split", "text_sha256")
         .agg(
             F.sort_array(F.collect_set(entry))["id"].alias("recipe"),
             F.count_if(F.col("position") == 0).alias("n_rows"),
@@ -101,12 +106,12 @@ def find_exact_copies(docs: DataFrame, chunk_bytes: int = 1024, digest_bits: int
     counts in ``group_size`` each time and is kept at most once. No rows give no rows.
     """
     recipes = chunk_recipes(docs, chunk_bytes, digest_bits)
-    recipes = materialize(recipes.withColumn("recipe", F.array_join("recipe", " ")))
-    identity = F.struct("doc_id", "text_key")
+    recipes = numbered(recipes.withColumn("recipe", F.array_join("recipe", " ")))
+    identity = F.struct("doc_id", "text_key", "split")
     totals = F.max(identity).alias("winner"), F.sum("n_rows").alias("group_size")
-    groups = summarise(recipes, "recipe", "doc_id", *totals)
+    groups = summarise(recipes, "recipe", "row", *totals)
     return (
-        hand_back(recipes, groups, "recipe", "doc_id")
+        hand_back(recipes, groups, "recipe", "row")
         .withColumn("repeat", F.explode(F.sequence(F.lit(1), "n_rows")))
         .select(
             "doc_id",
@@ -121,4 +126,4 @@ def find_exact_copies(docs: DataFrame, chunk_bytes: int = 1024, digest_bits: int
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The rows that ``find_exact_copies`` keeps, with all their columns unchanged."""
-    return keep_rows(docs, find_exact_copies(docs).where("kept"))
+    return keep_rows(docs, find_exact_copies(docs))

@@ -3,9 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swipewatch.sources.scratch import materialize
+
 _SALTS = 64
 
 
+def numbered(rows: DataFrame) -> DataFrame:
+    """The rows, saved with a ``row`` number that spreads even the repeats of one row over salts."""
+    return materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+
+
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
     return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)).cast("int"))
 
@@ -34,13 +41,28 @@ def text_key() -> Column:
     return F.xxhash64(F.col("text").cast("string")).alias("text_key")
 
 
-def keep_rows(docs: DataFrame, winners: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``doc_id`` and ``text_key`` given."""
-    id_key = F.xxhash64("doc_id").alias("id_key")
-    keys = ["id_key", "text_key"]
-    return (
-        docs.select(id_key, text_key(), F.struct("*").alias("row"))
-        .join(winners.select(id_key, "text_key"), keys, "semi")
-        .dropDuplicates(keys)
-        .select("row.*")
+def keep_rows(docs: DataFrame, verdicts: DataFrame, max_broadcast: int = 100_000) -> DataFrame:
+    """The rows of ``docs`` that are to be kept, each once and with all its columns.
+
+    ``verdicts`` has ``doc_id``, ``text_key`` and ``kept`` for every row; a repeated row stays if
+    any of its repeats does. Each text is shuffled at most once.
+
+    Repeats compress too well for adaptive execution to see their skew. So the ``max_broadcast``
+    most repeated rows bypass the join, and each task sends one copy of them. No other row can then
+    make up more than one in ``max_broadcast`` of all rows.
+    """
+    id_key, keys = F.xxhash64("doc_id").alias("id_key"), ["id_key", "text_key"]
+    rows = docs.select(id_key, text_key(), F.struct("*").alias("row"))
+    counted = materialize(
+        verdicts.groupBy(id_key, "text_key")
+        .agg(F.count("*").alias("n_rows"), F.bool_or("kept").alias("kept"))
+        .where("kept OR n_rows > 1")
     )
+    wanted, repeated = counted.where("kept"), counted.where("n_rows > 1")
+    if repeated.isEmpty():
+        return rows.join(wanted, keys, "semi").select("row.*")
+
+    hot = materialize(repeated.orderBy(F.desc("n_rows")).limit(max_broadcast))
+    joined = rows.join(F.broadcast(hot), keys, "anti").join(wanted, keys, "semi")
+    bypassed = rows.join(F.broadcast(hot.where("kept")), keys, "semi")
+    return joined.dropDuplicates(keys).union(bypassed.dropDuplicates(keys)).select("row.*")

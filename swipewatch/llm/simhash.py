@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.llm.batches import Texts, map_texts, offsets_of, owners, scramble, whole_text
-from swipewatch.llm.groups import hand_back, keep_rows, summarise, text_key
+from swipewatch.llm.groups import hand_back, keep_rows, numbered, summarise, text_key
 from swipewatch.operators.graph import connected_components
 from swipewatch.operators.skew import attach
 from swipewatch.sources.scratch import materialize
@@ -245,15 +245,15 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     enter the search once. No rows give no rows.
     """
     fingerprint = simhash(whole_text(), shingle_words).alias("fingerprint")
-    rows = materialize(docs.select("doc_id", text_key(), fingerprint))
+    rows = numbered(docs.select("doc_id", text_key(), fingerprint))
     identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key")
-    points = materialize(summarise(rows, "fingerprint", "doc_id", F.min(identity).alias("least")))
+    points = materialize(summarise(rows, "fingerprint", "row", F.min(identity).alias("least")))
 
     linked = materialize(points.join(link_fingerprints(points, max_bits), "fingerprint"))
     leaders = summarise(linked, "root", "fingerprint", F.min("least").alias("leader"))
     led = hand_back(linked.select("fingerprint", "root"), leaders, "root", "fingerprint")
     leader = F.coalesce("leader", "least")
-    return hand_back(rows, points.join(led, "fingerprint", "left"), "fingerprint", "doc_id").select(
+    return hand_back(rows, points.join(led, "fingerprint", "left"), "fingerprint", "row").select(
         "doc_id",
         "fingerprint",
         leader["doc_id"].alias("component_id"),
@@ -264,4 +264,4 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """One row of each component of ``find_near_copies``, with all its columns unchanged."""
-    return keep_rows(docs, find_near_copies(docs, shingle_words, max_bits).where("kept"))
+    return keep_rows(docs, find_near_copies(docs, shingle_words, max_bits))

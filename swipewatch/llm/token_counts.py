@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.llm.batches import Texts, map_texts, offsets_of, whole_text
-from swipewatch.llm.groups import hand_back, summarise
+from swipewatch.llm.groups import hand_back, keep_rows, numbered, summarise, text_key
 from swipewatch.sources.files import Files
 from swipewatch.sources.scratch import materialize
 
@@ -111,22 +111,19 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
     """
     spark, counter = docs.sparkSession, TokenCounter(tokenizer_path)
     folder = f"{cache_path.rstrip('/')}/tokenizer={counter.version}"
-    texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text")).withColumns(
-        {"digest": F.unhex(F.sha2("text", 256)), "holder": F.xxhash64("doc_id")}
-    )
-    rows = materialize(
-        texts.withColumn("n_bytes", F.octet_length("text").cast("long")).drop("text")
-    )
-    contents = summarise(rows, "digest", "doc_id", F.min("holder").alias("holder"))
-
-    # Each miss is fetched from one document that holds it, so copies never gather in a task.
-    keys = ["digest", "holder"]
-    known = _stored_counts(spark, folder)
-    misses = materialize(contents.select(keys).join(known, "digest", "anti"))
+    texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    n_bytes = F.octet_length("text").cast("long").alias("n_bytes")
+    rows = numbered(texts.select("doc_id", text_key(), digest, n_bytes))
+    contents = materialize(summarise(rows, "digest", "row", F.min("row").alias("holder")))
+
+    # Each miss is fetched from one row that holds it, so copies never gather in a task.
+    misses = contents.join(_stored_counts(spark, folder), "digest", "anti")
+    holders = misses.select(F.col("holder").alias("row"), F.lit(True).alias("kept"))
     n_tokens = map_texts(counter, F.col("text"), "long", _BATCH_BYTES).alias("n_tokens")
-    fresh = texts.join(misses, keys, "semi").dropDuplicates(keys).select("digest", n_tokens)
+    fresh = keep_rows(texts, rows.join(holders, "row", "left")).select(digest, n_tokens)
     fresh.write.parquet(f"{folder}/run=r{uuid4().hex}")
 
     stored = _stored_counts(spark, folder)
     counted = contents.drop("holder").join(stored, "digest").dropDuplicates(["digest"])
-    return hand_back(rows, counted, "digest", "doc_id").select("doc_id", "n_bytes", "n_tokens")
+    return hand_back(rows, counted, "digest", "row").select("doc_id", "n_bytes", "n_tokens")

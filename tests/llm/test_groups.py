@@ -1,7 +1,9 @@
+import pytest
 from pyspark.sql import functions as F
 
-from swipewatch.llm.groups import hand_back, summarise
+from swipewatch.llm.groups import hand_back, keep_rows, summarise, text_key
 from swipewatch.session import configured
+from tests.llm.corpus import documents, unordered
 
 SHUFFLED_JOINS = {
     "spark.sql.adaptive.enabled": "false",
@@ -17,3 +19,16 @@ def test_a_group_with_half_of_all_rows_is_spread_over_tasks(spark):
         found = hand_back(rows, sizes, "key", "id").withColumn("task", F.spark_partition_id())
         assert dict(found.groupBy("size").count().collect()) == {1: 20_000, 20_000: 20_000}
         assert max(size for _, size in found.groupBy("task").count().collect()) < 5000
+
+
+@pytest.mark.parametrize(("settings", "max_broadcast"), [({}, 100), (SHUFFLED_JOINS, 1)])
+def test_kept_rows_come_once_whether_or_not_they_are_repeated(spark, settings, max_broadcast):
+    staying = [(1, "single"), (2, "twice"), (3, "shares its id"), (None, None)]
+    going = [(3, "drop"), (4, "drop"), (4, "drop"), (None, "drop")]
+    ids, texts = zip(*staying, *going, (2, "twice"), (None, None))
+    docs = documents(spark, texts, ids)
+    verdicts = docs.select("doc_id", text_key(), (~F.col("text").eqNullSafe("drop")).alias("kept"))
+    with configured(spark, settings):
+        kept = keep_rows(docs, verdicts, max_broadcast)
+        assert kept.dtypes == docs.dtypes
+        assert unordered(kept.select("doc_id", "text").collect()) == unordered(staying)
