@@ -121,9 +121,10 @@ class ContextModel:
         encoded = pa.array(events).dictionary_encode()
         distinct, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
         # What the corpus predicts for an event is worked out once, however often the event occurs.
-        parts = np.array_split(distinct, ceil(len(distinct) / _EVENTS_AT_ONCE))
-        padding = np.zeros((1, 8, _GATES + 1), np.float32)
-        logits = np.concatenate([*(self._predict(part)[0] for part in parts), padding])
+        logits = np.zeros((_GATES + 1, len(distinct) + 1, 8), np.float32)
+        for at in range(0, len(distinct), _EVENTS_AT_ONCE):
+            part = distinct[at : at + _EVENTS_AT_ONCE]
+            logits[:, at : at + len(part)] = np.moveaxis(self._predict(part)[0], -1, 0)
 
         by_length, losses = np.argsort(-texts.lengths), np.empty(len(texts))
         for some in np.array_split(by_length, ceil(len(texts) / _TEXTS_AT_ONCE)):
@@ -136,20 +137,25 @@ def _read_adaptively(
 ) -> np.ndarray:
     """The code lengths in nats of texts, given longest first, which advance block by block.
 
-    Each block is coded with weights that were learned from the blocks before it.
+    Each block is coded with weights that were learned from the blocks before it. ``logits`` is laid
+    out by predictor, event and bit; its last event is all zeros and pads a text's last block.
     """
-    weights = np.full((len(starts), logits.shape[-1], 1), 1 / logits.shape[-1], np.float32)
+    weights = np.full((len(starts), len(logits), 1), 1 / len(logits), np.float32)
     losses = np.zeros(len(starts))
     for done in range(0, ends[0] - starts[0], _BLOCK_BYTES):
         going = np.count_nonzero(starts + done < ends)
         at = starts[:going, None] + np.arange(done, done + _BLOCK_BYTES)
         inside = at < ends[:going, None]
-        block = logits.take(np.where(inside, places.take(at, mode="clip"), -1), axis=0)
-        block = block.reshape(going, 8 * _BLOCK_BYTES, -1)
+        block = logits.take(np.where(inside, places.take(at, mode="clip"), -1), axis=1)
+        block = block.reshape(len(logits), going, -1).transpose(1, 2, 0)
         odds_against = np.exp(np.minimum(block @ -weights[:going], 60))
-        per_bit = np.log1p(odds_against).reshape(going, _BLOCK_BYTES, 8)
-        losses[:going] += (inside[:, None].astype(np.float32) @ per_bit).sum(axis=(1, 2))
-        pull = block.mT @ (odds_against / (1 + odds_against))
+        one_in = 1 + odds_against
+        # Multiplying out a byte's bits first takes one logarithm in the place of eight.
+        per_byte = np.ones((going, _BLOCK_BYTES))
+        for bit in range(8):
+            per_byte *= one_in[:, bit::8, 0]
+        losses[:going] += np.log(per_byte).sum(axis=1, where=inside)
+        pull = block.mT @ (odds_against / one_in)
         weights[:going] += np.clip(_DOCUMENT_RATE * pull, -0.02, 0.02)
     return losses
 
