@@ -31,6 +31,8 @@ _FIRST_WEIGHTS = (0.0, 0.05, 0.1, 0.25, 0.6)
 _GATES, _GATE_VALUES, _MAP_STEPS = 3, 256, 25
 _EVENTS_PER_SHARD, _EVENTS_PER_STEP, _EVENTS_AT_ONCE = 250_000, 512, 4096
 _BLOCK_BYTES, _TEXTS_AT_ONCE = 256, 64
+# In a larger batch more events are repeats, which are predicted only once.
+_SCORING_BYTES = 4 << 20
 _CORPUS_RATE, _DOCUMENT_RATE = 0.03, 2e-4
 
 
@@ -40,8 +42,10 @@ def _events(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     padded = np.insert(texts.lower().data, gaps, _END)
     ending_at = np.ndarray(len(padded) - 7, ">u8", padded, strides=(1,))
     offsets = texts.offsets + np.arange(len(texts) + 1)
-    at = np.arange(1, offsets[-1] + 1) + np.repeat(7 * np.arange(len(texts)), np.diff(offsets))
-    return (ending_at[at] & (1 << 8 * (_MAX_ORDER + 1)) - 1).astype(np.int64), offsets
+    events = ending_at[1:].astype(np.int64)
+    events &= (1 << 8 * (_MAX_ORDER + 1)) - 1
+    between_texts = (offsets[1:] + 7 * np.arange(len(texts)))[:, None] + np.arange(7)
+    return np.delete(events, between_texts.ravel()), offsets
 
 
 def _bit_contexts(events: np.ndarray, table_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -67,7 +71,7 @@ class ContextModel:
 
     def score(self, text: Column) -> Column:
         """The log10 probability of a text, with A-Z in lower case, and of its end."""
-        return map_texts(self._scores, text, "double")
+        return map_texts(self._scores, text, "double", _SCORING_BYTES)
 
     def _predict(self, events: np.ndarray, counted: bool = False):
         """Four logits for each bit being what it is, and how they depend on ``learned``.
