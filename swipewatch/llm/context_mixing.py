@@ -1,7 +1,7 @@
 """Language-model scores by logistic context mixing (Mahoney, "Adaptive Weighing of Context Models
 for Lossless Data Compression", 2005).
 
-Every bit of a text is predicted from the hashed contexts of its last zero to four bytes. Three
+Every bit of a text is predicted from the exact counts after its last zero to four bytes. Three
 mixers, whose weights are chosen by different gates, combine the predictions, and a probability map
 refines their mean. All of these learn online from the corpus. A last mixer blends the four results
 and goes on learning while it reads a document. It starts afresh for each, so that a score depends
@@ -15,15 +15,18 @@ from math import ceil, log, log2
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.llm.batches import Texts, in_batches, map_texts, scramble, whole_text
+from swipewatch.llm.context_counts import MAX_ORDER, Counts, count_contexts, map_parts
+from swipewatch.llm.groups import numbered
 from swipewatch.llm.gru import sigmoid
 from swipewatch.llm.unigram import count_words, score_words
 from swipewatch.sources.scratch import materialize
 
-_MAX_ORDER = 4
+# So many counts, 32 MB, go to every task.
+_MAX_FREQUENT = 2_000_000
 # UTF-8 never has this byte. It ends each text and fills the context before its start.
 _END = 0xFF
 _PRIOR_COUNT = 0.3
@@ -43,45 +46,42 @@ def _events(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     ending_at = np.ndarray(len(padded) - 7, ">u8", padded, strides=(1,))
     offsets = texts.offsets + np.arange(len(texts) + 1)
     events = ending_at[1:].astype(np.int64)
-    events &= (1 << 8 * (_MAX_ORDER + 1)) - 1
+    events &= (1 << 8 * (MAX_ORDER + 1)) - 1
     between_texts = (offsets[1:] + 7 * np.arange(len(texts)))[:, None] + np.arange(7)
     return np.delete(events, between_texts.ravel()), offsets
 
 
-def _bit_contexts(events: np.ndarray, table_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """By event and bit: the bit, the byte's earlier bits behind a 1, and each order's slot."""
+def _bits(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By event and bit: the bit, and the byte's earlier bits behind a 1."""
     marked = events[:, None] & 0xFF | 0x100
-    earlier, bits = marked >> np.arange(8, 0, -1), marked >> np.arange(7, -1, -1) & 1
-    top = 1 << 8 * np.arange(_MAX_ORDER + 1)
-    contexts = scramble(events[:, None] >> 8 & top - 1 | top).view(np.int64)
-    return bits, earlier, (contexts[:, None] + earlier[..., None]) & (1 << table_bits) - 1
+    return marked >> np.arange(7, -1, -1) & 1, marked >> np.arange(8, 0, -1)
 
 
 @dataclass(frozen=True)
 class ContextModel:
-    """``counts`` holds each slot's zeros and ones; ``learned`` the mixers and the map, flat."""
+    """``learned`` holds the mixers and the map, flat.
 
-    counts: np.ndarray
+    ``counts`` has the contexts that are at hand, and ``rare`` all others, if there are any.
+    """
+
+    counts: Counts
     learned: np.ndarray
+    rare: DataFrame | None = None
 
     @classmethod
-    def untrained(cls, counts: np.ndarray) -> "ContextModel":
+    def untrained(cls, counts: Counts) -> "ContextModel":
         mixers = np.tile(_FIRST_WEIGHTS, _GATES * _GATE_VALUES)
         return cls(counts, np.pad(mixers, (0, _GATE_VALUES * _MAP_STEPS)).astype(np.float32))
 
-    def score(self, text: Column) -> Column:
-        """The log10 probability of a text, with A-Z in lower case, and of its end."""
-        return map_texts(self._scores, text, "double", _SCORING_BYTES)
-
     def _predict(self, events: np.ndarray, counted: bool = False):
         """Four logits for each bit being what it is, and how they depend on ``learned``.
 
         The second result lists, for each logit, the places in ``learned`` and their factors. Events
         that are ``counted`` in the table are predicted without their own occurrence.
         """
-        bits, earlier, slots = _bit_contexts(events, int(log2(len(self.counts))))
-        right = self.counts.take(2 * slots + bits[..., None]) - np.float32(counted)
-        wrong = self.counts.take(2 * slots + 1 - bits[..., None])
+        bits, earlier = _bits(events)
+        right, wrong = self.counts.by_bit(events)
+        right -= np.float32(counted)
         inputs = np.log((right + _PRIOR_COUNT) / (wrong + _PRIOR_COUNT))
 
         seen = np.minimum(np.log2(1 + right[..., -2:] + wrong[..., -2:]), 15).astype(np.int64)
@@ -126,9 +126,11 @@ class ContextModel:
         distinct, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
         # What the corpus predicts for an event is worked out once, however often the event occurs.
         logits = np.zeros((_GATES + 1, len(distinct) + 1, 8), np.float32)
+        # Events that end alike share their shorter contexts, which are then looked up once.
+        by_ending = np.argsort(distinct.byteswap())
         for at in range(0, len(distinct), _EVENTS_AT_ONCE):
-            part = distinct[at : at + _EVENTS_AT_ONCE]
-            logits[:, at : at + len(part)] = np.moveaxis(self._predict(part)[0], -1, 0)
+            some = by_ending[at : at + _EVENTS_AT_ONCE]
+            logits[:, some] = np.moveaxis(self._predict(distinct[some])[0], -1, 0)
 
         by_length, losses = np.argsort(-texts.lengths), np.empty(len(texts))
         for some in np.array_split(by_length, ceil(len(texts) / _TEXTS_AT_ONCE)):
@@ -172,65 +174,75 @@ def _count_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from pa.table({"event": totals["values"], "count": totals["counts_sum"]}).to_batches()
 
 
-def _bit_counts(events: DataFrame, table_bits: int) -> np.ndarray:
-    """The hash table of zeros and ones, summed by Spark."""
-
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(2 << table_bits, np.int64)
-        for batch in batches:
-            bits, _, slots = _bit_contexts(batch["event"].to_numpy(), table_bits)
-            counts = np.repeat(batch["count"].to_numpy(), slots[0].size)
-            np.add.at(table, (2 * slots + bits[..., None]).ravel(), counts)
-        for used in np.array_split(np.flatnonzero(table), 64):
-            yield pa.record_batch({"place": used.astype(np.int32), "count": table[used]})
-
-    parts = events.mapInArrow(spread, "place int, count long")
-    totals = parts.groupBy("place").agg(F.sum("count").cast("float").alias("count")).toArrow()
-    table = np.zeros(2 << table_bits, np.float32)
-    for batch in totals.to_batches():
-        table[batch["place"].to_numpy()] = batch["count"].to_numpy()
-    return table.reshape(-1, 2)
-
-
-def fit_context_model(docs: DataFrame, max_table_bits: int = 22) -> ContextModel:
+def fit_context_model(docs: DataFrame, max_frequent: int = _MAX_FREQUENT) -> ContextModel:
     """Learn from every byte of every text. No texts give a model that spends 8 bits on a byte.
 
-    Spark counts each distinct byte in context exactly. The hash table grows with their number up to
-    ``2 ** max_table_bits`` slots of 8 bytes, which bounds what is collected and sent to tasks;
-    beyond that, contexts share slots. Shards of bounded size train the mixers side by side, and
-    their weights are averaged.
+    Spark counts each distinct byte in context exactly. At most ``max_frequent`` counts are collected
+    and sent to tasks; the others are joined, so the bound has no effect on what is learned. Shards
+    of bounded size train the mixers side by side, and their weights are averaged.
     """
     texts = docs.select(whole_text().alias("text"))
     parts = texts.mapInArrow(_count_events, "event long, count long")
     events = materialize(parts.groupBy("event").agg(F.sum("count").alias("count")))
-    n_events = events.count()
-    table_bits = min(max_table_bits, max(12, (16 * n_events).bit_length()))
-    model = ContextModel.untrained(_bit_counts(events, table_bits))
+    frequent, rare = count_contexts(events, max_frequent)
+    learned = ContextModel.untrained(frequent).learned
 
-    def learn(shard: pa.Table) -> pa.Table:
-        return model.learn_shard(shard)
+    def events_of(shard: pa.Table) -> np.ndarray:
+        return shard["event"].to_numpy()
 
-    shard = F.pmod(F.xxhash64("event"), F.lit(1 + n_events // _EVENTS_PER_SHARD))
+    def learn(shard: pa.Table, counts: Counts) -> pa.Table:
+        return ContextModel(counts, learned).learn_shard(shard)
+
+    n_shards = 1 + events.count() // _EVENTS_PER_SHARD
+    shards = events.withColumn("part", F.pmod(F.xxhash64("event"), F.lit(n_shards)))
     averages = (
-        events.groupBy(shard.alias("shard"))
-        .applyInArrow(learn, "place long, value float, uses double")
+        map_parts(shards, frequent, rare, events_of, learn, "place long, value float, uses double")
         .groupBy("place")
         .agg((F.sum(F.col("value") * F.col("uses")) / F.sum("uses")).alias("value"))
         .toArrow()
     )
-    model.learned[averages["place"].to_numpy()] = averages["value"].to_numpy()
-    return model
+    learned[averages["place"].to_numpy()] = averages["value"].to_numpy()
+    return ContextModel(frequent, learned, rare)
+
+
+def _joined_scores(rows: DataFrame, model: ContextModel) -> DataFrame:
+    """``row`` and ``score`` of numbered texts, which meet their rare contexts a batch at a time."""
+    learned = model.learned
+
+    def batches(part: pa.Table) -> Iterator[Texts]:
+        return in_batches(part["text"].combine_chunks(), _SCORING_BYTES)
+
+    def events_of(part: pa.Table) -> np.ndarray:
+        return np.concatenate([pc.unique(_events(texts)[0]) for texts in batches(part)])
+
+    def score(part: pa.Table, counts: Counts) -> pa.Table:
+        scores = [ContextModel(counts, learned)._scores(texts) for texts in batches(part)]
+        return pa.table({"row": part["row"], "score": pa.concat_arrays(scores)})
+
+    (n_bytes,) = rows.agg(F.sum(F.octet_length("text") + 1)).first()
+    n_parts = 1 + (n_bytes or 0) // _SCORING_BYTES
+    parts = rows.select("row", "text", F.pmod(F.xxhash64("row"), F.lit(n_parts)).alias("part"))
+    return map_parts(parts, model.counts, model.rare, events_of, score, "row long, score double")
 
 
-def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
+def score_documents(
+    docs: DataFrame, training: DataFrame, max_frequent: int = _MAX_FREQUENT
+) -> DataFrame:
     """Score every row of ``docs`` with models that are learned from ``training``.
 
     Gives the columns of ``unigram.score_words``, then the mixing model's ``score`` (log10
     probability) and ``bits_per_byte``, in which the end of a text counts as a byte. Null texts
-    count as empty; null and repeated ids are passed through.
+    count as empty; null and repeated ids are passed through. Texts are shuffled only if the model
+    has more than ``max_frequent`` counts, and score the same either way.
     """
-    score = fit_context_model(training).score(whole_text()).alias("score")
+    model, vocabulary = fit_context_model(training, max_frequent), count_words(training)
     n_bytes = (F.octet_length(whole_text()) + 1).alias("n_bytes")
-    scored = score_words(docs, count_words(training), score, n_bytes)
+    if model.rare is None:
+        score = map_texts(model._scores, whole_text(), "double", _SCORING_BYTES)
+        scored = score_words(docs, vocabulary, score.alias("score"), n_bytes)
+    else:
+        rows = numbered(docs.select("doc_id", whole_text().alias("text")))
+        by_words = score_words(rows, vocabulary, F.col("row"), n_bytes)
+        scored = by_words.join(_joined_scores(rows, model), "row").drop("row")
     bits_per_byte = -log2(10) * F.col("score") / F.col("n_bytes")
     return scored.withColumn("bits_per_byte", bits_per_byte).drop("n_bytes")

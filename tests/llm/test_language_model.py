@@ -1,4 +1,5 @@
 import math
+import random
 import zlib
 from collections import Counter
 
@@ -85,6 +86,48 @@ def test_learning_helps_on_the_corpus_and_inside_a_document(model, monkeypatch):
     assert adapted > scores(model, strange)
 
 
+def plain_bits(text):
+    """For each byte, bit and order: the context with the byte's earlier bits, and the bit."""
+    padded = b"\xff" * 4 + text.encode().lower() + b"\xff"
+    for at in range(4, len(padded)):
+        for shift in range(7, -1, -1):
+            for order in range(5):
+                yield padded[at - order : at], (padded[at] | 0x100) >> shift
+
+
+def test_no_context_reads_the_counts_of_another(spark):
+    # Made-up strings of random letters, which have many distinct contexts.
+    draw = random.Random(0)
+    seen, unseen = ("".join(draw.choices("abcdefgh éßжя語🙂\0", k=size)) for size in (4000, 300))
+    counts, text = Counter(plain_bits(seen)), seen[:300] + unseen
+    expected = [
+        math.log((counts[context, bits] + 0.3) / (counts[context, bits ^ 1] + 0.3))
+        for context, bits in plain_bits(text)
+    ]
+    events, _ = context_mixing._events(Texts.of(pa.array([text])))
+    _, ((_, inputs), *_) = fit_context_model(documents(spark, [seen]))._predict(events)
+    np.testing.assert_allclose(inputs.ravel(), expected, atol=1e-5)
+
+
+@pytest.mark.parametrize("max_frequent", [0, 300])
+def test_odd_rows_score_the_same_whichever_contexts_are_joined(spark, monkeypatch, max_frequent):
+    monkeypatch.setattr(context_mixing, "_SCORING_BYTES", 20_000)
+    monkeypatch.setattr(context_mixing, "_EVENTS_PER_SHARD", 1000)
+    docs = awkward(spark)[0].union(documents(spark, [prose(seed) for seed in range(20)]))
+    training = docs.where("doc_id % 2 = 0")
+    model = fit_context_model(training, max_frequent)
+    assert len(model.counts.grams) <= max_frequent < model.rare.count()
+
+    found, expected = score_documents(docs, training, max_frequent), score_documents(docs, training)
+    assert found.dtypes == expected.dtypes
+    for row, wanted in zip(unordered(found.collect()), unordered(expected.collect()), strict=True):
+        assert row == pytest.approx(wanted)
+
+
+def test_no_documents_with_joined_contexts(spark):
+    assert score_documents(documents(spark, []), awkward(spark)[0], 0).collect() == []
+
+
 def test_without_training_a_byte_costs_eight_bits(spark):
     docs, rows = awkward(spark)
     found = score_documents(docs, documents(spark, [])).collect()
