@@ -27,6 +27,8 @@ _CUES = (
     "call|phone|tel|mobile|cell|fax|dial|text",
     "order|invoice|isbn|serial|sku|ref|tracking|version|build|id|total|timestamp|mac|part",
 )
+# What stands between two items of a list.
+_LIST_GAP = r"(?i)\A[\s,;/|&*-]*+(?:(?:and|or)\s++)?\z"
 # Shapes of a whole span.
 _SHAPES = (
     r"^\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}$",
@@ -131,23 +133,64 @@ def _hints(text: Column) -> Column:
     )
 
 
+def _any_word(words: str) -> str:
+    return rf"(?i)\b({words})\b"
+
+
 def _propose(text: Column, generator: Generator) -> Column:
-    """The matches with their places, which follow from the lengths of the gaps between them."""
+    """The matches with their places, which follow from the lengths of the gaps between them.
+
+    ``before`` and ``after`` are the text around a match, other matches included. They are pieced
+    together from its neighbours, since Spark finds an offset by reading a text from its start.
+    ``lead`` is where cues are sought: all items of a list share the words before the first, and a
+    cue since the previous match overrules those before that.
+    """
+    size = F.lit(_CONTEXT_CHARS)
+    cue = _any_word(f"{_CUES[KINDS.index(generator.kind)]}|{_CUES[-1]}")
 
     def locate(matches: Column, gaps: Column) -> Column:
-        def span(end: Column, at: Column) -> Column:
+        def before(at: Column) -> Column:
+            def widen(seen: Column, other: Column) -> Column:
+                wider = F.right(F.concat(gaps[other], matches[other], seen), size)
+                return F.when((other < at) & (F.length(seen) < size), wider).otherwise(seen)
+
+            earlier = F.sequence(at, F.greatest(at - size, F.lit(0)))
+            return F.aggregate(earlier, F.right(gaps[at], size), widen)
+
+        def after(at: Column) -> Column:
+            def widen(seen: Column, other: Column) -> Column:
+                wider = F.left(F.concat(seen, matches[other], gaps[other + 1]), size)
+                return F.when((other > at) & (F.length(seen) < size), wider).otherwise(seen)
+
+            later = F.sequence(at, F.least(at + size, F.size(matches) - 1))
+            return F.aggregate(later, F.left(gaps[at + 1], size), widen)
+
+        def span(end: Column, at: Column, words: Column) -> Column:
             return F.struct(
                 F.lit(KINDS.index(generator.kind)).alias("kind"),
                 (end - F.length(matches[at])).alias("start"),
                 end.alias("end"),
                 generator.certain(matches[at]).alias("certain"),
                 matches[at].alias("match"),
-                F.right(gaps[at], F.lit(_CONTEXT_CHARS)).alias("before"),
-                F.left(gaps[at + 1], F.lit(_CONTEXT_CHARS)).alias("after"),
+                before(at).alias("before"),
+                after(at).alias("after"),
+                words.alias("lead"),
             )
 
+        def lead(_: Column, at: Column) -> Column:
+            nearest = F.right(gaps[at], size)
+            words = F.when(nearest.rlike(cue), nearest).otherwise(before(at))
+            return F.when((at == 0) | ~gaps[at].rlike(_LIST_GAP), words)
+
+        def shared(leads: Column) -> Column:
+            firsts = F.transform(leads, lambda words, at: F.when(words.isNull(), 0).otherwise(at))
+            return F.transform(running(firsts, F.greatest), lambda first: leads[first])
+
         steps = F.transform(matches, lambda match, at: F.length(gaps[at]) + F.length(match))
-        return F.transform(running(steps), span)
+        return let(
+            let(F.transform(matches, lead), shared),
+            lambda leads: F.transform(running(steps), lambda end, at: span(end, at, leads[at])),
+        )
 
     def if_any(matches: Column) -> Column:
         gaps = F.split(text, generator.pattern)
@@ -158,7 +201,7 @@ def _propose(text: Column, generator: Generator) -> Column:
 
 def _with_features(span: Column) -> Column:
     match, before, after = span["match"], span["before"], span["after"]
-    cues = [before.rlike(rf"(?i)\b({words})\b") for words in _CUES]
+    cues = [span["lead"].rlike(_any_word(words)) for words in _CUES]
     features = [
         span["kind"],
         F.length(match),

@@ -86,6 +86,21 @@ def test_the_trees_add_what_the_strict_formats_miss(spark, model):
     assert [row.redacted for row in search(spark, model, list(cases))] == list(cases.values())
 
 
+def test_a_cue_holds_for_a_whole_list_until_the_next_cue(spark, model):
+    numbers = [str(2125550142 + at) for at in range(12)]
+    cases = {
+        "phone: {}, {}": "phone: [PHONE], [PHONE]",
+        "phone: " + "{}, " * 10 + "{} or {}.": "phone: " + "[PHONE], " * 10 + "[PHONE] or [PHONE].",
+        "Tel. {} home {}": "Tel. [PHONE] home [PHONE]",
+        "phone: {},{}": "phone: [PHONE],[PHONE]",
+        "Order {}, {}, {}": "Order {}, {}, {}",
+        "id {}, tel {}": "id {0}, tel [PHONE]",
+        "tel {}, id {}": "tel [PHONE], id {1}",
+    }
+    found = search(spark, model, [text.format(*numbers) for text in cases])
+    assert [row.redacted for row in found] == [text.format(*numbers) for text in cases.values()]
+
+
 def test_harmless_numbers_are_left_alone(spark, model):
     texts = [
         "Order 2125550142 has shipped",
