@@ -77,30 +77,76 @@ def merkle_tree(text: Column) -> Column:
     return let(let(let(parts, _paragraphs), _sections), tree)
 
 
-def _lacking(nodes: Column, others: Column) -> Column:
-    """The nodes whose hash none of the others has, in their order.
+def _pairs(keys: Column, others: Column, unique: bool) -> Column:
+    """``at`` and ``other``: the places of a key's nth occurrences in two lists, in order of ``at``.
 
-    Sorting both lists together takes n log n steps where searching one for each node takes n^2.
+    With ``unique``, only of the keys that each list has once. Sorting both lists together takes
+    n log n steps where searching one for each key takes n^2.
     """
 
-    def tag(source: Column, place) -> Column:
-        return F.transform(
-            source, lambda node, at: F.struct(node["hash"].alias("hash"), place(at).alias("at"))
-        )
+    def tag(source: Column, side: int) -> Column:
+        def entry(key: Column, at: Column) -> Column:
+            return F.struct(key.alias("key"), F.lit(side).alias("side"), at.alias("at"))
+
+        return F.transform(source, entry)
+
+    def match(merged: Column) -> Column:
+        def is_like(entry: Column, at: Column, field: str = "key") -> Column:
+            return F.get(merged, at)[field].eqNullSafe(entry[field])
+
+        def pair(own: Column, other: Column) -> Column:
+            return F.struct(merged[own]["at"].alias("at"), merged[other]["at"].alias("other"))
+
+        def only_pair(entry: Column, at: Column) -> Column:
+            meets = is_like(entry, at - 1) & ~is_like(entry, at - 1, "side")
+            alone = ~is_like(entry, at - 2) & ~is_like(entry, at + 1)
+            return F.when(meets & alone, pair(at, at - 1))
 
-    def unmatched(merged: Column) -> Column:
         def opens_run(entry: Column, at: Column) -> Column:
-            return F.when(F.get(merged, at - 1)["hash"] == entry["hash"], 0).otherwise(at)
+            return F.when(is_like(entry, at - 1) & is_like(entry, at - 1, "side"), 0).otherwise(at)
 
-        # In a run of equal hashes, an entry of the others comes first if there is one.
-        heads = running(F.transform(merged, opens_run), F.greatest)
-        places = F.zip_with(
-            merged, heads, lambda entry, head: F.when(merged[head]["at"] >= 0, entry["at"])
-        )
-        return F.transform(F.sort_array(F.array_compact(places)), lambda at: nodes[at])
+        def by_rank(heads: Column) -> Column:
+            # The others' run of a key lies just before the own one.
+            def nth_pair(entry: Column, at: Column) -> Column:
+                other = F.get(heads, heads[at] - 1) + at - heads[at]
+                return F.when((other < heads[at]) & is_like(entry, other), pair(at, other))
+
+            return F.transform(merged, nth_pair)
+
+        if unique:
+            return F.transform(merged, only_pair)
+        return let(running(F.transform(merged, opens_run), F.greatest), by_rank)
+
+    both = F.sort_array(F.concat(tag(others, 0), tag(keys, 1)))
+    return F.sort_array(F.array_compact(let(both, match)))
+
+
+def _in_order(pairs: Column) -> Column:
+    """Pairs that do not cross: those that no earlier one crosses, or if more, no later one."""
+
+    def rising(some: Column, sign: int) -> Column:
+        def keep(bound: Column) -> Column:
+            heights = F.transform(bound, lambda pair: sign * (pair["other"] - bound[0]["other"]))
+
+            def if_highest(pair: Column, top: Column) -> Column:
+                return F.when(pair["other"] == bound[0]["other"] + sign * top, pair)
 
-    both = F.concat(tag(others, lambda _: F.lit(-1)), tag(nodes, lambda at: at))
-    return let(F.sort_array(both), unmatched)
+            return F.array_compact(F.zip_with(bound, running(heights, F.greatest), if_highest))
+
+        return let(some, keep)
+
+    def longer(both: Column) -> Column:
+        return F.when(F.size(both[0]) >= F.size(both[1]), both[0]).otherwise(both[1])
+
+    choices = F.array(rising(pairs, 1), F.reverse(rising(F.reverse(pairs), -1)))
+    none_cross = pairs["other"] == F.sort_array(pairs["other"])
+    return F.when(none_cross, pairs).otherwise(let(choices, longer))
+
+
+def _between(nodes: Column, places: Column) -> Column:
+    """The stretches of nodes before, between and after some ascending places."""
+    lows, highs = F.array_prepend(places, -1), F.array_append(places, F.size(nodes))
+    return F.zip_with(lows, highs, lambda low, high: F.slice(nodes, low + 2, high - low - 1))
 
 
 def _all_paragraphs(sections: Column) -> Column:
@@ -108,18 +154,42 @@ def _all_paragraphs(sections: Column) -> Column:
 
 
 def edits(tree: Column, other: Column) -> Column:
-    """The ``start`` and ``end`` of the paragraphs of a tree that the other tree lacks.
+    """The paragraphs ``added`` in a tree and ``removed`` from the other, as ``start`` and ``end``.
 
-    Equal roots end the search at once, and sections that both trees have are not opened.
+    Without them the two texts are equal, so unequal roots always give one. A moved paragraph is in
+    both lists; after several moves or among repeats, they need not be the shortest possible. Equal
+    roots end the search at once, and sections that both have once and in order are not opened.
     """
 
-    def lacking(nodes: Column, others: Column) -> Column:
-        return let(nodes, lambda bound: _lacking(bound, others))
+    def opened(sections: Column, kept: Column) -> Column:
+        def keyed(stretch: Column, number: Column) -> Column:
+            def entry(node: Column) -> Column:
+                span = F.struct(node["start"].alias("start"), node["end"].alias("end"))
+                key = F.concat_ws(":", number, node["hash"])
+                return F.struct(key.alias("key"), span.alias("span"))
+
+            return F.transform(_all_paragraphs(stretch), entry)
+
+        return F.flatten(F.transform(_between(sections, kept), keyed))
+
+    def open_both(kept: Column) -> Column:
+        return F.array(
+            opened(tree["sections"], kept["at"]), opened(other["sections"], kept["other"])
+        )
+
+    def compare(both: Column) -> Column:
+        def rest(kept: Column) -> Column:
+            return F.struct(
+                F.flatten(_between(both[0], kept["at"]))["span"].alias("added"),
+                F.flatten(_between(both[1], kept["other"]))["span"].alias("removed"),
+            )
+
+        return let(let(_pairs(both[0]["key"], both[1]["key"], unique=False), _in_order), rest)
 
-    changed = lacking(tree["sections"], other["sections"])
-    found = lacking(_all_paragraphs(changed), _all_paragraphs(other["sections"]))
-    spans = F.transform(found, lambda paragraph: paragraph.dropFields("hash", "blank", "sentences"))
-    return F.when(tree["root"] == other["root"], F.array()).otherwise(spans)
+    shared = _pairs(tree["sections"]["hash"], other["sections"]["hash"], unique=True)
+    found = let(let(let(shared, _in_order), open_both), compare)
+    nothing = F.struct(F.array().alias("added"), F.array().alias("removed"))
+    return F.when(tree["root"] == other["root"], nothing).otherwise(found)
 
 
 def likeness(tree: Column, other: Column) -> Column:
@@ -152,18 +222,22 @@ def compare_versions(docs: DataFrame, *versions: str) -> DataFrame:
     """Compare each row's ``text`` with the texts in the columns named.
 
     Adds, or replaces, ``fingerprint`` and for each version ``NAME_fingerprint``, ``near_NAME`` (the
-    likeness) and ``NAME_edits`` (where the version has paragraphs that the text lacks).
+    likeness), ``NAME_edits`` (where the version has new, repeated or moved paragraphs) and
+    ``NAME_removals`` (where the text has paragraphs that the version dropped or moved).
     """
     # Longer than any column's name, so it takes the place of none.
     trees = "trees".ljust(1 + max(map(len, docs.columns)), "_")
     own = F.col(trees)["text"]
-    findings = {"fingerprint": own["root"]}
-    for name in versions:
-        other = F.col(trees)[name]
+    changes, findings = {}, {"fingerprint": own["root"]}
+    for number, name in enumerate(versions):
+        other, change = F.col(trees)[name], f"{trees}{number}"
+        changes[change] = edits(other, own)
         findings |= {
             f"{name}_fingerprint": other["root"],
             f"near_{name}": likeness(own, other),
-            f"{name}_edits": edits(other, own),
+            f"{name}_edits": F.col(change)["added"],
+            f"{name}_removals": F.col(change)["removed"],
         }
     built = F.struct(*[merkle_tree(whole_text(name)).alias(name) for name in ("text", *versions)])
-    return docs.withColumn(trees, built).withColumns(findings).drop(trees)
+    compared = docs.withColumn(trees, built).withColumns(changes)
+    return compared.withColumns(findings).drop(trees, *changes)
