@@ -23,7 +23,7 @@ from swipewatch.policy import HIGH_SPEND_THRESHOLD
 from swipewatch.schemas import LATE, MESSAGE_ORDER, MESSAGE_POSITION, TXN_FIELDS
 from swipewatch.sources import stores
 from swipewatch.sources.parquet import ParquetTable
-from swipewatch.sources.scratch import materialize
+from swipewatch.sources.scratch import materialize, materialize_split
 from swipewatch.streaming.monitor import MonitorLocations
 
 
@@ -70,7 +70,8 @@ def recover(
     judged over all deliveries, so streamed transactions can get alerts too. Open windows get a
     metric row as well; once the stream has closed them, the next recovery corrects them again.
     """
-    txns = materialize(_transactions(messages, at.held_back_messages.read(spark)))
+    held_back = at.held_back_messages.read(spark)
+    txns = materialize_split(_transactions(messages, held_back), "is_recovered")
     recovered = txns.where("is_recovered").drop("is_recovered")
     warehouse, metrics = stores.warehouse_table(at.warehouse), stores.metrics_table(at.metrics)
 

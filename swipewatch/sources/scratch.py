@@ -5,6 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from swipewatch.session import configured
 from swipewatch.sources.files import Files
 
 _RUN_FOLDER = f"swipewatch-{uuid4().hex}"
@@ -43,3 +44,13 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     path = path or scratch_folder(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_split(rows: DataFrame, flag: str) -> DataFrame:
+    """``materialize`` in a folder per value of a boolean column; a filter on it opens only one."""
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "rows")
+    # With more writers than the column has values, a task need not sort its rows by folder.
+    with configured(spark, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
+        rows.write.partitionBy(flag).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.functions import utc
@@ -14,7 +14,7 @@ from swipewatch.session import persisted
 from swipewatch.sources.parquet import ParquetTable
 from swipewatch.streaming.carry import CarriedRows
 from swipewatch.streaming.lateness import is_future, on_time, reason_to_hold_back, with_clock
-from swipewatch.streaming.runtime import Delivery, Stage, StreamJob
+from swipewatch.streaming.runtime import Delivery, Stage, StreamJob, fill_cache
 
 
 @dataclass(frozen=True)
@@ -27,8 +27,19 @@ class FirstCopies(Delivery):
     held_back: DataFrame
 
 
+def _spread(stream: DataFrame, order: Sequence[str], is_trusted: Column) -> DataFrame:
+    """The rows as ``on_time`` would shuffle them. Only trusted ones move the mark.
+
+    Spark shares a shuffle between readers only if they ask for the same columns, so those outside
+    ``order`` cross it as one struct, ``fields``.
+    """
+    fields = F.struct(*[c for c in stream.columns if c not in order]).alias("fields")
+    marked = with_clock(stream, F.when(is_trusted, F.col("event_time")))
+    return marked.select(*order, "clock", fields).repartition(*order, "clock")
+
+
 def _first_positions(
-    stream: DataFrame, order: Sequence[str], id_memory: timedelta | None
+    spread: DataFrame, order: Sequence[str], is_trusted: Column, id_memory: timedelta | None
 ) -> DataFrame:
     """Where each new ``txn_id`` first stands among the rows that are on time; needs update mode.
 
@@ -37,7 +48,9 @@ def _first_positions(
     """
     period = [F.window("clock", utc.interval_text(id_memory))] if id_memory else []
     return (
-        on_time(stream.select("txn_id", "event_time", *order), *order)
+        on_time(spread, *order)
+        .select(*order, "clock", "fields.*")
+        .where(is_trusted)
         .withColumn("delivered_at", F.current_timestamp())
         .groupBy("txn_id", *period)
         .agg(
@@ -58,8 +71,9 @@ def first_copies_stage(
 ) -> Stage:
     """Pass on the first copy in ``order`` of each ``txn_id``, among the rows that are on time.
 
-    Only ids, positions and times go through the stateful operators. The rows travel beside them
-    without a shuffle, and the winning positions pick them out of the same delivery.
+    The state holds only ids, positions and times. The rows pass beside the stateful operators, and
+    the winning positions pick them out of the same delivery. Both come from one shuffle, so the
+    source is read and parsed once.
 
     Ids are never forgotten, unless ``id_memory`` bounds the state. They are then remembered per
     event-time window of that length, until the mark has passed it. An unchanged copy still never
@@ -75,11 +89,14 @@ def first_copies_stage(
         chosen = admitted.join(delivery.rows.where(is_new).select(*order), list(order), "semi")
         # A source may repeat a row, position and all.
         with persisted(chosen.dropDuplicates(list(order)).select(*stream.columns)) as firsts:
+            fill_cache(firsts)
             stamps = delivery.id, delivery.started_ms, delivery.mark_ms
             handle(FirstCopies(firsts, *stamps, admitted, held_back))
 
-    positions = _first_positions(stream.where(~is_future(clock_tolerance)), order, id_memory)
-    both = stream.unionByName(positions, allowMissingColumns=True)
+    is_trusted = ~is_future(clock_tolerance)
+    spread = _spread(stream, order, is_trusted)
+    positions = _first_positions(spread, order, is_trusted, id_memory)
+    both = spread.select(*order, "fields.*").unionByName(positions, allowMissingColumns=True)
     return Stage(both, pick, checkpoint, mode="update")
 
 

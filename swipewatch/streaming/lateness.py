@@ -31,12 +31,13 @@ def with_clock(stream: DataFrame, time: ColumnOrName = "event_time") -> DataFram
     return marked.withWatermark("clock", utc.interval_text(ALLOWED_LATENESS))
 
 
-def on_time(stream: DataFrame, *identity: str) -> DataFrame:
+def on_time(clocked: DataFrame, *identity: str) -> DataFrame:
     """Drop the rows at or before the mark, and rows that the source delivers a second time.
 
-    ``identity`` names the columns that are unique for a row, so the work is spread evenly.
+    The rows come from ``with_clock``. ``identity`` names the columns that are unique for a row, so
+    the work is spread evenly.
     """
-    return with_clock(stream).dropDuplicates([*identity, "clock"])
+    return clocked.dropDuplicates([*identity, "clock"])
 
 
 def is_future(tolerance: timedelta | None) -> Column:

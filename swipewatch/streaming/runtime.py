@@ -85,12 +85,24 @@ def _defaults(spark: SparkSession) -> dict[str, str]:
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
         f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+        # Else each open store reserves 4 MB of disk, and a stopped query's stay open for a while.
+        f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
         "spark.sql.inMemoryColumnarStorage.compressed": "false",
         "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     }
     return {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
 
 
+def fill_cache(rows: DataFrame) -> None:
+    """Compute persisted rows now, in one stage.
+
+    Adaptive execution would start a stage for each scan of an empty cache, all at the same time,
+    and on different executors these compute the same partitions again.
+    """
+    with configured(rows.sparkSession, {_ADAPTIVE: "false"}):
+        rows.select().write.format("noop").mode("append").save()
+
+
 @dataclass(frozen=True)
 class Stage:
     """One streaming query. Its sink is a table for Spark's file sink, or handles each delivery."""

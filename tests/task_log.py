@@ -1,4 +1,4 @@
-"""What each task of a query read from a shuffle, according to Spark's event log."""
+"""What each task of a query read, according to Spark's event log."""
 
 import json
 from pathlib import Path
@@ -14,14 +14,24 @@ AS_IF_LARGE = {
 }
 
 
-def rows_read_per_task(spark, query):
+def tasks_of(spark, action):
     (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("[!.]*")
     listeners = spark.sparkContext._jsc.sc().listenerBus()
     listeners.waitUntilEmpty()
     start = log.stat().st_size
-    query().write.format("noop").mode("overwrite").save()
+    action()
     listeners.waitUntilEmpty()
     with log.open("rb") as events:
         events.seek(start)
-        ends = [json.loads(line) for line in events if b'"SparkListenerTaskEnd"' in line[:40]]
+        return [json.loads(line) for line in events if b'"SparkListenerTaskEnd"' in line[:40]]
+
+
+def rows_scanned(spark, action):
+    """Rows read from files. A cache counts one for each batch of rows."""
+    ends = tasks_of(spark, action)
+    return sum(end["Task Metrics"]["Input Metrics"]["Records Read"] for end in ends)
+
+
+def rows_read_per_task(spark, query):
+    ends = tasks_of(spark, lambda: query().write.format("noop").mode("overwrite").save())
     return [end["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"] for end in ends]
