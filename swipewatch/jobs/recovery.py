late_data_recovery_job: read only high-spend rows for that rule

Symptom: The recovery scanned its saved transactions four times, once at full width just to find the few above the spend threshold.
Evidence: At sf0.01 on three executors, finding the alerts read 16,323 rows for 5,441 transactions.
Fix: The saved transactions are also filed by whether they are high spend, so that rule opens only those folders. Travel and the totals still see every row.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2303 -> 2232 s, shuffle 3.94 -> 4.33 GB, spill 0.00 -> 0.00 GB, read 13.31 -> 6.56 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 7055 -> 6622 s, shuffle 26.83 -> 28.80 GB, spill 0.00 -> 0.00 GB, read 78.26 -> 39.49 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 2351 -> 2190 s, shuffle 3.94 -> 4.33 GB, spill 0.00 -> 0.00 GB, read 13.00 -> 6.56 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -18,9 +18,9 @@ from swipewatch.operators.dedupe import first_per_key, first_unseen
 from swipewatch.operators.hours import as_warehouse_rows
 from swipewatch.operators.messages import parse
 from swipewatch.operators.numbering import first_id_at, serial_id
-from swipewatch.operators.rules import is_valid
+from swipewatch.operators.rules import is_high_spend, is_valid
 from swipewatch.policy import HIGH_SPEND_THRESHOLD
-from swipewatch.schemas import LATE, MESSAGE_ORDER, MESSAGE_POSITION, TXN_FIELDS
+from swipewatch.schemas import HIGH_SPEND, LATE, MESSAGE_ORDER, MESSAGE_POSITION, TXN_FIELDS
 from swipewatch.sources import stores
 from swipewatch.sources.parquet import ParquetTable
 from swipewatch.sources.scratch import materialize, materialize_split
@@ -46,6 +46,13 @@ def _complete_warehouse(valid: DataFrame, warehouse: ParquetTable) -> None:
     warehouse.append(as_warehouse_rows(first_unseen(valid, stored, ["txn_id"])))
 
 
+def _candidates(txns: DataFrame, threshold: float) -> DataFrame:
+    """The alerts of both rules. Travel needs all rows; high spend reads only its own folders."""
+    by_amount = F.col("fraud_type") == HIGH_SPEND
+    high_spend = candidate_alerts(txns.where("is_high_spend"), threshold).where(by_amount)
+    return high_spend.union(candidate_alerts(txns, threshold).where(~by_amount))
+
+
 def _corrected_metrics(txns: DataFrame, metrics: DataFrame, now: datetime) -> DataFrame:
     """A new metric row for each window whose current one is missing or has other totals."""
     totals = ingress.totals(txns)
@@ -71,13 +78,14 @@ def recover(
     metric row as well; once the stream has closed them, the next recovery corrects them again.
     """
     held_back = at.held_back_messages.read(spark)
-    txns = materialize_split(_transactions(messages, held_back), "is_recovered")
-    recovered = txns.where("is_recovered").drop("is_recovered")
+    kept = _transactions(messages, held_back).withColumn("is_high_spend", is_high_spend(threshold))
+    txns = materialize_split(kept, "is_recovered", "is_high_spend")
+    recovered = txns.where("is_recovered").select(*TXN_FIELDS)
     warehouse, metrics = stores.warehouse_table(at.warehouse), stores.metrics_table(at.metrics)
 
     _complete_warehouse(recovered.where(is_valid(threshold)), warehouse)
     alert_tables = stores.alert_table(at.alerts), stores.refused_alert_table(at.refused_alerts)
-    add_missing(materialize(candidate_alerts(txns, threshold)), *alert_tables)
+    add_missing(materialize(_candidates(txns, threshold)), *alert_tables)
 
     corrected = materialize(_corrected_metrics(txns, metrics.read(spark), datetime.now(UTC)))
     # The metrics come last: as long as they differ, a new attempt writes the reports again.

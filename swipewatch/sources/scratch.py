@@ -46,11 +46,11 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_split(rows: DataFrame, flag: str) -> DataFrame:
-    """``materialize`` in a folder per value of a boolean column; a filter on it opens only one."""
+def materialize_split(rows: DataFrame, *flags: str) -> DataFrame:
+    """``materialize`` in folders by some boolean columns; a filter on one opens only its own."""
     spark = rows.sparkSession
     path = scratch_folder(spark, "rows")
-    # With more writers than the column has values, a task need not sort its rows by folder.
-    with configured(spark, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
-        rows.write.partitionBy(flag).parquet(path)
+    # With more writers than there can be folders, a task need not sort its rows by folder.
+    with configured(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(3 ** len(flags) + 1)}):
+        rows.write.partitionBy(*flags).parquet(path)
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
