stream_fraud_alerts: pick first copies in one pass over a delivery

Symptom: Each delivery was cached whole, scanned twice to join its rows with the winning positions, and then cached a second time.
Evidence: On 564,575 messages and three executors, the query ran 17 stages and 229 tasks and read 434 MB from caches, 207 MB of it for that join.
Fix: Each winning position is sorted next to its row and flags it, and only the flagged delivery is cached. First copies, admitted and held-back rows are filters on that cache. The sort groups by position, so a hot id or user stays spread; the state's layout is unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 920 -> 784 s, shuffle 1.95 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 5.88 -> 2.70 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3087 -> 2526 s, shuffle 11.82 -> 13.68 GB, spill 0.00 -> 0.00 GB, read 36.36 -> 16.41 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 913 -> 838 s, shuffle 1.95 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 5.96 -> 2.70 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -4,24 +4,28 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipewatch.functions import utc
+from swipewatch.functions.columns import is_true, names_where
 from swipewatch.operators.dedupe import first_unseen
 from swipewatch.policy import ALLOWED_LATENESS
 from swipewatch.session import persisted
 from swipewatch.sources.parquet import ParquetTable
 from swipewatch.streaming.carry import CarriedRows
 from swipewatch.streaming.lateness import is_future, on_time, reason_to_hold_back, with_clock
-from swipewatch.streaming.runtime import Delivery, Stage, StreamJob, fill_cache
+from swipewatch.streaming.runtime import Delivery, Stage, StreamJob
+
+# The order in which rows of one position are lined up.
+_WINNING_POSITION, _ADMITTED, _HELD_BACK = range(3)
 
 
 @dataclass(frozen=True)
 class FirstCopies(Delivery):
     """A delivery whose ``rows`` are the first copies of the ids that no earlier one let in."""
 
-    # All rows that were let in, copies included.
+    # All rows that were let in, copies included; ``is_first`` marks those that are in ``rows``.
     admitted: DataFrame
     # The others, each with its ``reason``.
     held_back: DataFrame
@@ -61,6 +65,28 @@ def _first_positions(
     )
 
 
+def _with_is_first(both: DataFrame, order: Sequence[str], is_admitted: Column) -> DataFrame:
+    """The rows of a delivery that also holds positions, with ``is_first`` where a position won.
+
+    Each winning position is sorted just ahead of its row. Unlike a join, this reads the delivery
+    once, and of a row that the source repeats, position and all, it marks only one.
+    """
+    is_row = F.col("is_new").isNull()
+    has_won = F.col("is_new") & (names_where({c: F.col(c).isNull() for c in order}) == "")
+    kind = F.when(~is_row, _WINNING_POSITION).when(is_admitted, _ADMITTED).otherwise(_HELD_BACK)
+    # As one struct, the columns that a position lacks take next to no room in the sort.
+    fields = F.struct(*[c for c in both.columns if c not in (*order, "is_new")])
+    previous = F.lag("kind").over(Window.partitionBy(*order).orderBy("kind"))
+    is_first = is_true(previous == _WINNING_POSITION) & (F.col("kind") == _ADMITTED)
+    return (
+        both.where(is_row | has_won)
+        .select(*order, kind.alias("kind"), F.when(is_row, fields).alias("fields"))
+        .withColumn("is_first", is_first)
+        .where(F.col("kind") != _WINNING_POSITION)
+        .select(*order, "fields.*", "is_first")
+    )
+
+
 def first_copies_stage(
     stream: DataFrame,
     order: Sequence[str],
@@ -81,23 +107,22 @@ def first_copies_stage(
     With a ``clock_tolerance``, future-dated rows neither move the mark nor use up their id.
     """
 
+    def mark_firsts(delivery: Delivery) -> DataFrame:
+        reason = reason_to_hold_back(delivery, clock_tolerance)
+        return _with_is_first(delivery.rows, order, reason.isNull())
+
     def pick(delivery: Delivery) -> None:
-        is_new, reason = F.col("is_new"), reason_to_hold_back(delivery, clock_tolerance)
-        rows = delivery.rows.where(is_new.isNull()).select(*stream.columns)
-        admitted = rows.where(reason.isNull())
-        held_back = rows.where(reason.isNotNull()).withColumn("reason", reason)
-        chosen = admitted.join(delivery.rows.where(is_new).select(*order), list(order), "semi")
-        # A source may repeat a row, position and all.
-        with persisted(chosen.dropDuplicates(list(order)).select(*stream.columns)) as firsts:
-            fill_cache(firsts)
-            stamps = delivery.id, delivery.started_ms, delivery.mark_ms
-            handle(FirstCopies(firsts, *stamps, admitted, held_back))
+        rows, reason = delivery.rows, reason_to_hold_back(delivery, clock_tolerance)
+        firsts = rows.where("is_first").select(*stream.columns)
+        held_back = rows.where(reason.isNotNull()).select(*stream.columns, reason.alias("reason"))
+        stamps = delivery.id, delivery.started_ms, delivery.mark_ms
+        handle(FirstCopies(firsts, *stamps, rows.where(reason.isNull()), held_back))
 
     is_trusted = ~is_future(clock_tolerance)
     spread = _spread(stream, order, is_trusted)
     positions = _first_positions(spread, order, is_trusted, id_memory)
     both = spread.select(*order, "fields.*").unionByName(positions, allowMissingColumns=True)
-    return Stage(both, pick, checkpoint, mode="update")
+    return Stage(both, pick, checkpoint, mode="update", prepare=mark_firsts)
 
 
 def dedupe_job(feed: DataFrame, output: ParquetTable, checkpoint: str) -> StreamJob:

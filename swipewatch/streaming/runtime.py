@@ -93,14 +93,14 @@ def _defaults(spark: SparkSession) -> dict[str, str]:
     return {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
 
 
-def fill_cache(rows: DataFrame) -> None:
-    """Compute persisted rows now, in one stage.
+def fill_cache(rows: DataFrame) -> int:
+    """Compute persisted rows now, in one stage, and count them.
 
     Adaptive execution would start a stage for each scan of an empty cache, all at the same time,
     and on different executors these compute the same partitions again.
     """
     with configured(rows.sparkSession, {_ADAPTIVE: "false"}):
-        rows.select().write.format("noop").mode("append").save()
+        return rows.count()
 
 
 @dataclass(frozen=True)
@@ -114,6 +114,8 @@ class Stage:
     # Whether a mark that has moved must emit windows without waiting for the next delivery.
     closes_windows: bool = False
     settings: Mapping[str, str] = field(default_factory=dict)
+    # What to cache and give the sink as a delivery's rows. It must read all of them, and only once.
+    prepare: Callable[[Delivery], DataFrame] | None = None
 
     def start(self, **trigger: object) -> StreamingQuery:
         spark = self.rows.sparkSession
@@ -138,17 +140,14 @@ class Stage:
 
     def _deliver(self, batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
-        with persisted(batch.select("row.*")) as rows:
+        delivery = _delivery(batch.select("row.*"), number, self.checkpoint)
+        rows = self.prepare(delivery) if self.prepare else delivery.rows
+        # Spark turns adaptive execution off for a stream, but the sinks rely on it for skew.
+        with configured(spark, {_ADAPTIVE: "true"}), persisted(rows):
             # State and mark advance only if the whole batch is read, even if no sink needs it.
-            with configured(spark, {_ADAPTIVE: "false"}):
-                size = rows.count()
-            if not size:
-                return
-            delivery = _delivery(rows, number, self.checkpoint)
-            log.info("%s has %d rows", delivery.id, size)
-            # Spark turns adaptive execution off for a stream, but the sinks rely on it for skew.
-            with configured(spark, {_ADAPTIVE: "true"}):
-                self.sink(delivery)
+            if size := fill_cache(rows):
+                log.info("%s has %d rows", delivery.id, size)
+                self.sink(replace(delivery, rows=rows))
 
 
 class StreamJob:

@@ -32,6 +32,13 @@ def rows_scanned(spark, action):
     return sum(end["Task Metrics"]["Input Metrics"]["Records Read"] for end in ends)
 
 
+def scanning_stages(spark, action):
+    """How many stages read rows from files or from a cache."""
+    ends = tasks_of(spark, action)
+    scans = [end for end in ends if end["Task Metrics"]["Input Metrics"]["Records Read"]]
+    return len({end["Stage ID"] for end in scans})
+
+
 def rows_read_per_task(spark, query):
     ends = tasks_of(spark, lambda: query().write.format("noop").mode("overwrite").save())
     return [end["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"] for end in ends]
